@@ -1,0 +1,55 @@
+"""The set of symbols that a job is about."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from quoteloom import schemas
+from quoteloom.functions.numbers import or_zero
+from quoteloom.runtime import BROADCAST_BYTES
+from quoteloom.sources.landed import from_records
+
+_BYTES_PER_ENTRY = 64
+_SALTS = 16
+
+
+class Symbols:
+    """The values of ``rows.company``. They match exactly: case and white space count.
+
+    The list grows with the market, so it is broadcast only after its size has been measured. A longer one
+    is joined on a salted key, which spreads the rows of a busy symbol over many tasks.
+    """
+
+    def __init__(self, rows: DataFrame, unique: bool = False):
+        self.frame = rows.select("company") if unique else rows.select("company").distinct()
+
+    @classmethod
+    def of(cls, spark: SparkSession, names: Iterable[str]) -> Symbols:
+        return cls(from_records(spark, [(name,) for name in sorted(set(names))], schemas.SYMBOLS), unique=True)
+
+    @cached_property
+    def _size(self) -> Row:
+        size = or_zero(F.sum(F.octet_length("company") + _BYTES_PER_ENTRY))
+        return self.frame.agg(F.count("company").alias("symbols"), size.alias("bytes")).collect()[0]
+
+    def count(self) -> int:
+        return self._size.symbols
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose company is in the set."""
+        return self._match(rows, "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows whose company is not in the set."""
+        return self._match(rows, "left_anti")
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._size.bytes <= BROADCAST_BYTES.of(rows.sparkSession):
+            return rows.join(F.broadcast(self.frame), "company", how).select(*rows.columns)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+        copies = self.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        return salted.join(copies, ["company", "_salt"], how).select(*rows.columns)
