@@ -15,9 +15,9 @@ from quoteloom.operators.ordered import preceding_max, preceding_value, with_pre
 from quoteloom.operators.requests import unanswered_requests
 from quoteloom.operators.sentiment import PLATFORMS
 from quoteloom.operators.symbols import Symbols
-from quoteloom.operators.trades import ARRIVAL_ORDER, FLUSH_SECONDS, delay_ms, message_type
+from quoteloom.operators.trades import ARRIVAL_ORDER, FLUSH_SECONDS, delay_ms
 from quoteloom.runtime import materialize
-from quoteloom.schemas import REQUEST_KEY
+from quoteloom.schemas import REQUEST_KEY, STRING, columns
 
 
 def _by_feed(**feeds: DataFrame) -> DataFrame:
@@ -89,12 +89,12 @@ def connection_health(messages: DataFrame) -> DataFrame:
     """Each connection's lifetime, redeliveries, pings and pauses. A collector cannot flush during a pause."""
     # A ping spells its type out or escapes it, so no other payload needs parsing.
     payload = F.col("payload")
-    parsed = payloads.with_document(messages, F.when(payload.contains("ping") | payload.contains("\\u"), payload))
-    arrivals = parsed.select(
+    may_be_ping = F.when(payload.contains("ping") | payload.contains("\\u"), payload)
+    arrivals = payloads.with_body(messages, columns(type=STRING), may_be_ping).select(
         "connection_id",
         "msg_seq",
         F.unix_millis("received_at").alias("received_ms"),
-        (message_type() == "ping").alias("is_ping"),
+        (F.col("body.type") == "ping").alias("is_ping"),
     )
     distinct = materialize(arrivals.groupBy(*arrivals.columns).agg(F.count("*").alias("copies")))
     timed = with_preceding(distinct, ["connection_id"], ["msg_seq"], previous_ms=preceding_value("received_ms"))

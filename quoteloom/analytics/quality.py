@@ -96,7 +96,7 @@ def reconcile_bars(bars: DataFrame, closes: DataFrame) -> DataFrame:
     key = ["company", "utc_day"]
     dated = bars.withColumn("utc_day", utc_day("seconds_timestamp"))
     candles = closes.join(F.broadcast(dated.select("utc_day").distinct()), "utc_day", "left_semi")
-    # Bars are folded per price and hour first, so that a busy symbol's day joins as few rows and in many tasks.
+    # Bars are folded per price first, so that a busy symbol's day reaches the join as few rows.
     levels = dated.groupBy(*key, "price").agg(
         F.max(F.struct(*bar_ops.BAR_ORDER)).alias("last_bar"),
         F.sum("volume").alias("volume"),
@@ -146,5 +146,9 @@ def snapshot(symbols: Symbols, closes: DataFrame, bars: DataFrame, sentiments: D
         .groupBy("company")
         .agg(F.max("seconds_timestamp").alias("sentiment_second"), F.sum("recent").alias("mention_24h"))
     )
-    joined = reduce(lambda left, right: left.join(right, "company", "left"), [last_close, last_bar, last_sentiment], symbols.frame)
-    return joined.fillna({"mention_24h": 0})
+    return (
+        symbols.frame.join(last_close, "company", "left")
+        .join(last_bar, "company", "left")
+        .join(last_sentiment, "company", "left")
+        .fillna({"mention_24h": 0})
+    )

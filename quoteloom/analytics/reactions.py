@@ -39,6 +39,14 @@ def returns_with_sentiment(closes: DataFrame, rows: DataFrame) -> DataFrame:
     return returns.select("company", "utc_day", "c", "day_return", "records", "mention", "tone")
 
 
+def _before_some_bar(rows: DataFrame, bars: DataFrame, min_age: int, max_age: int) -> DataFrame:
+    """Skip, in the file scan, the sentiment that is too old for the first bar or too new for the last."""
+    first, last = bars.agg(F.min("seconds_timestamp"), F.max("seconds_timestamp")).collect()[0]
+    if first is None:
+        return rows.limit(0)
+    return rows.where(F.col("seconds_timestamp").between(first - max_age, last - min_age))
+
+
 def bars_with_sentiment(stored: DataFrame, rows: DataFrame, min_age: int = HOUR, max_age: int = DAY) -> DataFrame:
     """Every bar beside the symbol's latest sentiment row that is between ``min_age`` and ``max_age`` old.
 
@@ -50,7 +58,8 @@ def bars_with_sentiment(stored: DataFrame, rows: DataFrame, min_age: int = HOUR,
     day_start = F.col("day") * DAY
     successor = F.lead(time).over(Window.partitionBy("company", "day").orderBy(time))
     spans = (
-        rows.withColumnRenamed("seconds_timestamp", "sentiment_timestamp")
+        _before_some_bar(rows, stored, min_age, max_age)
+        .withColumnRenamed("seconds_timestamp", "sentiment_timestamp")
         .withColumn("day", F.explode(F.sequence(day_number(time + min_age), day_number(time + max_age))))
         .select(
             F.col("company").alias("symbol"),
@@ -66,7 +75,8 @@ def bars_with_sentiment(stored: DataFrame, rows: DataFrame, min_age: int = HOUR,
         & (floor_div(second, HOUR) == F.col("hour"))
         & second.between(F.col("first"), F.col("last"))
     )
-    return stored.join(spans, matches, "left").select("row_id", *SECOND_KEY, "price", *values)
+    # Spark's size estimate overlooks that the spans were multiplied by their hours, and might broadcast them.
+    return stored.join(spans.hint("merge"), matches, "left").select("row_id", *SECOND_KEY, "price", *values)
 
 
 def price_reactions(rows: DataFrame, bars: DataFrame) -> DataFrame:
@@ -77,7 +87,7 @@ def price_reactions(rows: DataFrame, bars: DataFrame) -> DataFrame:
     """
     seconds = per_second(bars).select(*SECOND_KEY, "price", "volume")
     time = F.col("seconds_timestamp")
-    ends = rows.select(
+    ends = _before_some_bar(rows, bars, HOUR, 2 * HOUR).select(
         "company",
         time.alias("said_at"),
         "net_mention",

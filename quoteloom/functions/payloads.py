@@ -1,80 +1,132 @@
-"""Strict reading of JSON payloads.
+"""Strict reading of the JSON in a ``payload`` column.
 
-Validation has to tell a missing key from a null one, and a number from a quoted number. A typed
-``from_json`` blurs both, so a payload is parsed once into a variant and its values are taken by their
-JSON type. A value of another type reads as null.
+Validation has to tell a number from a quoted number, and one mistyped value must not spoil those around it.
+A variant keeps the JSON type of every value, so :func:`with_document` is the exact way to read a payload.
+:func:`with_body` gives the same answers at less than half the cost, by using a variant only for the payloads
+that a typed parse finds fault with.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-DOCUMENT = "_document"
+from quoteloom.schemas import BOOLEAN, DOUBLE, LONG, STRING, columns
 
-_END_MARK = "end of payload"
+_DOCUMENT = "_document"
+_TYPED = "_typed"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _NUMBER_TEXT = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
+# For each column type, the test of ``schema_of_variant`` that rules out values which a cast would let through.
+_JSON_TYPES = {STRING: "= 'STRING'", LONG: "= 'BIGINT'", DOUBLE: "NOT IN ('STRING', 'BOOLEAN')"}
 
-def with_document(rows: DataFrame, payload: Column | None = None) -> DataFrame:
-    """Add the parsed ``payload`` for :func:`field` to read; null unless it is exactly one JSON object."""
-    payload = F.col("payload") if payload is None else payload
-    # A repeated key is legal JSON and its last value counts, but Spark refuses it unless told otherwise.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Only a mark behind the payload shows that nothing else follows.
-    framed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get(DOCUMENT, "$[1]", "string") == _END_MARK
-    is_object = F.try_variant_get(DOCUMENT, "$[0]", "struct<>").isNotNull()
-    return rows.withColumn(DOCUMENT, framed).withColumn(DOCUMENT, F.when(whole & is_object, F.col(DOCUMENT)))
 
+def _framed(payload: Column) -> Column:
+    """Parsers stop after the first value. Only a mark behind the payload shows that nothing else follows it."""
+    return F.concat(F.lit('{"frame":['), payload, F.lit(',{"end_of_payload":true}]}'))
 
-def evaluate_once(rows: DataFrame, keep: list[str], **values: Column) -> DataFrame:
-    """Select ``keep`` and the named ``values``, computing each value once per row.
 
-    Catalyst copies a projected expression into every later filter on it, which would parse a payload
-    again for each mention. It does not look through a generator, so the values come from one.
-    """
-    named = [value.alias(name) for name, value in values.items()]
-    return rows.select(*keep, F.inline(F.array(F.struct(*named))))
+def with_document(rows: DataFrame, payload: Column | None = None) -> DataFrame:
+    """Parse each payload for :func:`field` and :func:`entries`, which give null unless it is one JSON object."""
+    # A repeated key is legal JSON and its last value counts, but Spark refuses it unless told otherwise.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = rows.withColumn(_DOCUMENT, F.try_parse_json(_framed(F.col("payload") if payload is None else payload)))
+    is_whole = F.try_variant_get(_DOCUMENT, "$.frame[1].end_of_payload", "boolean")
+    is_object = F.try_variant_get(_DOCUMENT, "$.frame[0]", "struct<>").isNotNull()
+    return parsed.withColumn(_DOCUMENT, F.when(is_whole & is_object, F.col(_DOCUMENT)))
 
 
 def unreadable() -> Column:
-    return F.col(DOCUMENT).isNull()
+    return F.col(_DOCUMENT).isNull()
 
 
 def entries() -> Column:
     """The payload's keys and values, as a map of variants."""
-    return F.try_variant_get(DOCUMENT, "$[0]", "map<string, variant>")
+    return F.try_variant_get(_DOCUMENT, "$.frame[0]", "map<string, variant>")
 
 
-def field(path: str, data_type: str = "variant") -> Column:
-    """The payload's value at ``path``, null if it is absent or does not have the shape of ``data_type``."""
-    return F.try_variant_get(DOCUMENT, f"$[0].{path}", data_type)
+def field(path: str, data_type: str) -> Column:
+    """The payload's value at ``path``, null if it is absent or cannot be cast to ``data_type``."""
+    return F.try_variant_get(_DOCUMENT, f"$.frame[0].{path}", data_type)
 
 
-def has_key(key: str) -> Column:
-    """Whether the payload has ``key``, even if it holds null."""
-    return field(key).isNotNull()
+def finite_number(text: Column) -> Column:
+    """The finite number that ``text`` spells, else null."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER_TEXT) & (F.abs(number) < float("inf")), number)
 
 
-def object_list(key: str, fields: tuple[str, ...]) -> Column:
-    """The array under ``key`` as structs of variants. Null if it is no array; so is any non-object in it."""
-    return field(key, f"array<struct<{', '.join(f'{name}: variant' for name in fields)}>>")
+def missing_keys(keys: Iterable[str]) -> Column:
+    """Those of ``keys`` that a readable payload lacks; one that holds null is present. This parses it anew."""
+    return F.array_except(F.lit(list(keys)), F.json_object_keys("payload"))
 
 
-def as_text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def lacks_keys(keys: Iterable[str]) -> Column:
+    return F.size(missing_keys(keys)) > 0
 
 
-def as_integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+def with_body(rows: DataFrame, schema: StructType, payload: Column | None = None) -> DataFrame:
+    """Add ``body``: the payload as a struct of ``schema``, or null unless it is exactly one JSON object.
 
+    At any depth, a value that is missing or has another JSON type than the schema's is null.
+    """
+    payload = F.col("payload") if payload is None else payload
+    marked = StructType(list(schema)).add("end_of_payload", BOOLEAN)
+    typed = F.from_json(_framed(payload), columns(frame=ArrayType(marked), fault=STRING), _STRICT_JSON)
+    # A typed parse turns any value into text without complaint, so the text fields are checked by their look.
+    may_not_be_text = payload.rlike(rf'"(?:{"|".join(_text_keys(schema))})"\s*+:\s*+[^"]') | payload.contains("\\u00")
+    is_plain = F.expr(f"{_TYPED}.fault IS NULL AND {_TYPED}.frame IS NOT NULL") & ~may_not_be_text
+    screened = rows.withColumn(_TYPED, typed).withColumn(_TYPED, F.when(is_plain, F.col(_TYPED)["frame"]))
+    parsed = with_document(screened, F.when(F.col(_TYPED).isNull(), payload))
+    shaped = parsed.withColumn(_DOCUMENT, F.try_variant_get(_DOCUMENT, "$.frame[0]", _variant_leaves(schema)))
+    body = f"IF(get({_TYPED}, 1).end_of_payload, get({_TYPED}, 0), NULL)"
+    return shaped.select(
+        *rows.columns,
+        F.coalesce(F.expr(body).dropFields("end_of_payload"), F.expr(_checked(_DOCUMENT, schema))).alias("body"),
+    )
+
+
+def _text_keys(data_type: DataType) -> Iterator[str]:
+    if isinstance(data_type, ArrayType):
+        yield from _text_keys(data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for member in data_type:
+            yield from [member.name] if member.dataType == STRING else _text_keys(member.dataType)
+
+
+def _variant_leaves(data_type: DataType) -> str:
+    """The type with the same arrays and structs but a variant for every value."""
+    if isinstance(data_type, ArrayType):
+        return f"array<{_variant_leaves(data_type.elementType)}>"
+    if isinstance(data_type, StructType):
+        return f"struct<{', '.join(f'`{member.name}`: {_variant_leaves(member.dataType)}' for member in data_type)}>"
+    return "variant"
+
+
+def _checked(value: str, data_type: DataType) -> str:
+    """SQL that casts each variant inside ``value`` to its place in ``data_type`` if its JSON type is right."""
+    if isinstance(data_type, ArrayType):
+        return f"transform({value}, item -> {_checked('item', data_type.elementType)})"
+    if isinstance(data_type, StructType):
+        members = [f"'{member.name}', {_checked(f'{value}.`{member.name}`', member.dataType)}" for member in data_type]
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(members)}))"
+    return f"IF(schema_of_variant({value}) {_JSON_TYPES[data_type]}, try_cast({value} AS {data_type.typeName()}), NULL)"
 
-def as_number(value: Column) -> Column:
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+def evaluate_once(rows: DataFrame, keep: list[str], **values: Column) -> DataFrame:
+    """Select ``keep`` and the named ``values``, computing each value once per row.
+
+    Catalyst copies a projected expression into every later filter on it, which would parse a payload
+    again for each mention. It does not look through a generator, so the values come from one.
+    """
+    named = [value.alias(name) for name, value in values.items()]
+    return rows.select(*keep, F.inline(F.array(F.struct(*named))))
 
 
-def as_finite_number(value: Column) -> Column:
-    """A finite number, whether or not it is quoted."""
-    number = value.try_cast("double")
-    return F.when(value.try_cast("string").rlike(_NUMBER_TEXT) & (F.abs(number) < float("inf")), number)
+def without_good_payloads(judged: DataFrame, is_rejected: Column) -> DataFrame:
+    """Blank the payloads that have been decoded. Only a rejected row still needs its text, for quarantine."""
+    return judged.withColumn("payload", F.when(is_rejected, F.col("payload")))

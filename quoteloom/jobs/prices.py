@@ -109,7 +109,7 @@ def backfill(
     ``rejected`` or ``unanswered``, and the ``volume_loaded``.
     """
     responses = read_responses(warehouse.spark, responses_path, start, end, file_format)
-    end = end or requests.last_answered_day(responses)
+    end = end or requests.answered_span(responses)[1]
     raw = warehouse.raw_prices
     stored = raw.read(requests.day_numbers(start, end)).select("company", utc_day("day_timestamp").alias("ds"))
     present = symbols.keep(stored.distinct())

@@ -14,6 +14,7 @@ from quoteloom.operators.latest import once_each
 from quoteloom.runtime import materialize
 from quoteloom.schemas import DAY_KEY
 from quoteloom.sources import edits
+from quoteloom.sources.table import Table
 from quoteloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,14 +28,19 @@ class MergeReport:
     inserted: int
 
 
-def replace_by_key_sets(warehouse: Warehouse, revisions: DataFrame) -> edits.Change:
-    """Let the batch replace all raw candles of its symbols on its days, even pairs that it does not hold.
+def _as_raw_rows(revisions: DataFrame, raw: Table) -> DataFrame:
+    """Each revision once, a later one under a greater ``row_id``."""
+    return materialize(edits.with_row_ids(once_each(revisions), raw, ["revision_id"], rising=True))
 
-    Every revision is inserted, a later one under a greater ``row_id``.
-    """
-    raw = warehouse.raw_prices
-    in_order = once_each(revisions).repartitionByRange("revision_id")
-    change = edits.replace_key_sets(raw, materialize(edits.with_row_ids(in_order, raw, ["revision_id"])))
+
+def append(warehouse: Warehouse, revisions: DataFrame) -> int:
+    """Add the revisions as the latest raw candles of their days. The rows that they supersede stay stored."""
+    return warehouse.raw_prices.append(_as_raw_rows(revisions, warehouse.raw_prices))
+
+
+def replace_by_key_sets(warehouse: Warehouse, revisions: DataFrame) -> edits.Change:
+    """Let the batch replace all raw candles of its symbols on its days, even pairs that it does not hold."""
+    change = edits.replace_key_sets(warehouse.raw_prices, _as_raw_rows(revisions, warehouse.raw_prices))
     log.info("Raw prices: %s", change)
     return change
 

@@ -15,7 +15,6 @@ from quoteloom.functions.times import epoch_day, sentiment_ds, sentiment_range
 from quoteloom.jobs.loading import LoadReport, quarantine
 from quoteloom.operators import requests, sentiment
 from quoteloom.operators.symbols import Symbols
-from quoteloom.runtime import materialize
 from quoteloom.schemas import REQUEST_KEY
 from quoteloom.sources import edits
 from quoteloom.sources.landed import read_responses
@@ -68,11 +67,11 @@ def backfill(
     or ``unanswered``, and the ``rows_added`` with their ``mentions_added``.
     """
     responses = read_responses(warehouse.spark, responses_path, start, end, file_format)
-    end = end or requests.last_answered_day(responses)
+    end = end or requests.answered_span(responses)[1]
     stored = warehouse.sentiments.read(day - 1 for day in requests.day_numbers(start, end))
     present = symbols.keep(stored.select("company", sentiment_ds("seconds_timestamp").alias("ds")).distinct())
     missing = requests.latest_responses(responses, symbols).join(present, REQUEST_KEY, "left_anti")
-    judged = _judge(missing)
+    judged = sentiment.judge_once(missing)
     quarantine(warehouse.rejected_sentiments, judged, ~sentiment.is_accepted(), "response_id")
     log.info("Backfilled %d sentiment rows", warehouse.sentiments.append(_new_rows(warehouse, judged)))
 
@@ -92,12 +91,6 @@ def backfill(
     return outcomes.join(added, "ds", "left").fillna({"rows_added": 0, "mentions_added": 0})
 
 
-def _judge(responses: DataFrame) -> DataFrame:
-    """Parse once for all that follows. Only a rejected response still needs its payload."""
-    judged = sentiment.judge_responses(responses).drop("records")
-    return materialize(judged.withColumn("payload", F.when(~sentiment.is_accepted(), F.col("payload"))))
-
-
 def _new_rows(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
     return edits.with_row_ids(sentiment.blend(judged), warehouse.sentiments, ["company", "at_time"])
 
@@ -105,7 +98,7 @@ def _new_rows(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
 def _load_days(
     warehouse: Warehouse, responses: DataFrame, symbols: Symbols, days: list[dt.date], fail_on_reject: bool
 ) -> LoadReport:
-    judged = _judge(requests.latest_responses(responses, symbols))
+    judged = sentiment.judge_once(requests.latest_responses(responses, symbols))
     read, rejected = quarantine(
         warehouse.rejected_sentiments, judged, ~sentiment.is_accepted(), "response_id", fail_on_reject
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from quoteloom.functions.payloads import without_good_payloads
 from quoteloom.jobs.loading import LoadReport, quarantine
 from quoteloom.operators import trades
 from quoteloom.operators.latest import once_each
@@ -19,8 +19,7 @@ log = logging.getLogger(__name__)
 
 def screen_messages(warehouse: Warehouse, messages: DataFrame) -> tuple[DataFrame, LoadReport]:
     """Judge each message once and quarantine the rejected ones. Returns all the judged messages."""
-    judged = trades.judge_messages(once_each(messages))
-    judged = materialize(judged.withColumn("payload", F.when(trades.is_rejected(), F.col("payload"))))
+    judged = materialize(without_good_payloads(trades.judge_messages(once_each(messages)), trades.is_rejected()))
     return judged, LoadReport(*quarantine(warehouse.rejected_messages, judged, trades.is_rejected(), "msg_seq"))
 
 

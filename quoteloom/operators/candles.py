@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions import payloads
-from quoteloom.functions.numbers import all_of
 from quoteloom.functions.times import midnight
+from quoteloom.operators.prices import is_complete
 from quoteloom.schemas import MEASURES
 
+REQUIRED_KEYS = (*MEASURES, "t")
+
+
+def first_values() -> dict[str, Column]:
+    """Per measure, the first element of its array in a parsed payload; null unless that is a finite number."""
+    return {name: payloads.finite_number(payloads.field(f"{name}[0]", "string")) for name in MEASURES}
+
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``verdict`` and, if that is ``ok``, its five measures.
@@ -18,19 +25,14 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     closed), ``bad_status``, ``missing_keys``, ``bad_value`` (a measure's array does not start with a finite
     number, quoted or not), or ``ok``.
     """
-    parsed = payloads.with_document(responses).withColumns(
-        {
-            "status": payloads.as_text(payloads.field("s")),
-            **{name: payloads.as_finite_number(payloads.field(f"{name}[0]")) for name in MEASURES},
-        }
-    )
+    parsed = payloads.with_document(responses).withColumns({"status": payloads.field("s", "string"), **first_values()})
     verdict = (
         F.when(payloads.unreadable(), "unreadable")
         .when(F.col("status") == "no_data", "no_data")
         .when(~F.col("status").eqNullSafe("ok"), "bad_status")
-        .when(~all_of(payloads.has_key(key) for key in (*MEASURES, "t")), "missing_keys")
-        .when(~all_of(F.col(name).isNotNull() for name in MEASURES), "bad_value")
-        .otherwise("ok")
+        .when(is_complete() & payloads.field("t", "variant").isNotNull(), "ok")
+        .when(payloads.lacks_keys(REQUIRED_KEYS), "missing_keys")
+        .otherwise("bad_value")
     )
     measures = {name: F.when(F.col("verdict") == "ok", F.col(name)) for name in MEASURES}
     judged = parsed.withColumn("verdict", verdict)

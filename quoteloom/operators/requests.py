@@ -24,8 +24,9 @@ def answered_days(responses: DataFrame) -> list[dt.date]:
     return sorted(responses.agg(F.collect_set("ds")).collect()[0][0])
 
 
-def last_answered_day(responses: DataFrame) -> dt.date | None:
-    return responses.agg(F.max("ds")).collect()[0][0]
+def answered_span(responses: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """The first and the last day for which any response has landed."""
+    return tuple(responses.agg(F.min("ds"), F.max("ds")).collect()[0])
 
 
 def day_numbers(start: dt.date, end: dt.date | None) -> range:
@@ -51,8 +52,7 @@ def request_grid(symbols: Symbols, start: dt.date | None, end: dt.date | None) -
 
 def unanswered_requests(responses: DataFrame, symbols: Symbols) -> DataFrame:
     """The requests without any attempt, between the first and the last day that has one."""
-    start, end = responses.agg(F.min("ds"), F.max("ds")).collect()[0]
-    days = _days(start, end)
+    days = _days(*answered_span(responses))
     answered = responses.groupBy("company").agg(F.collect_set("ds").alias("answered"))
     missing = F.coalesce(F.array_except(days, "answered"), days)
     return symbols.frame.join(answered, "company", "left").select("company", F.explode(missing).alias("ds"))

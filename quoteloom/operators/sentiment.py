@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quoteloom.functions import payloads
 from quoteloom.functions.numbers import all_of, floor_to, or_zero, per_positive
 from quoteloom.functions.times import MINUTE, parse_time_text, sentiment_range, utc_day
 from quoteloom.operators.latest import latest_per_key
-from quoteloom.schemas import COUNTS, SCORES, SECOND_KEY
+from quoteloom.runtime import materialize
+from quoteloom.schemas import COUNTS, DOUBLE, LONG, SCORES, SECOND_KEY, STRING, columns
 
 PLATFORMS = ("twitter", "reddit")
 
@@ -25,6 +27,8 @@ RECORD_KEYS = {
     "positive_score": "positiveScore",
     "negative_score": "negativeScore",
 }
+_RECORD = columns(atTime=STRING, **{key: LONG if name in COUNTS else DOUBLE for name, key in RECORD_KEYS.items()})
+_RESPONSE = columns(symbol=STRING, **dict.fromkeys(PLATFORMS, ArrayType(_RECORD)))
 
 
 def is_accepted() -> Column:
@@ -32,20 +36,18 @@ def is_accepted() -> Column:
 
 
 def _listed_records(platform: str) -> Column:
-    """A platform's list as typed records. Their first three fields are the order in which to sort them."""
+    """A platform's records under this library's names. Their first three fields are the order to sort them by."""
 
-    def typed(record: Column, position: Column) -> Column:
-        at_time = payloads.as_text(record["atTime"])
+    def renamed(record: Column, position: Column) -> Column:
         return F.struct(
-            parse_time_text(at_time).alias("at_second"),
+            parse_time_text(record["atTime"]).alias("at_second"),
             F.lit(platform).alias("platform"),
             position.alias("list_index"),
-            at_time.alias("at_time"),
-            *[payloads.as_integer(record[RECORD_KEYS[name]]).alias(name) for name in COUNTS],
-            *[payloads.as_number(record[RECORD_KEYS[name]]).alias(name) for name in SCORES],
+            record["atTime"].alias("at_time"),
+            *[record[key].alias(name) for name, key in RECORD_KEYS.items()],
         )
 
-    return F.transform(payloads.object_list(platform, ("atTime", *RECORD_KEYS.values())), typed)
+    return F.transform(f"body.{platform}", renamed)
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -54,12 +56,12 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     The verdict is the first that applies: ``unreadable`` (no JSON object), ``missing_keys``,
     ``wrong_symbol``, ``bad_records`` (a list is no array, or a record has no valid time), or ``ok``.
     """
-    parsed = payloads.with_document(responses).withColumn("records", F.concat(*map(_listed_records, PLATFORMS)))
-    records = F.col("records")
+    parsed = payloads.with_body(responses, _RESPONSE).withColumn("records", F.concat(*map(_listed_records, PLATFORMS)))
+    symbol, records = F.col("body.symbol"), F.col("records")
     verdict = (
-        F.when(payloads.unreadable(), "unreadable")
-        .when(~all_of(payloads.has_key(key) for key in ("symbol", *PLATFORMS)), "missing_keys")
-        .when(~payloads.as_text(payloads.field("symbol")).eqNullSafe(F.col("company")), "wrong_symbol")
+        F.when(F.col("body").isNull(), "unreadable")
+        .when((symbol.isNull() | records.isNull()) & payloads.lacks_keys(_RESPONSE.names), "missing_keys")
+        .when(~symbol.eqNullSafe(F.col("company")), "wrong_symbol")
         .when(records.isNull() | F.exists(records, lambda record: record["at_second"].isNull()), "bad_records")
         .otherwise("ok")
     )
@@ -134,6 +136,11 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return payloads.evaluate_once(aligned, [*responses.columns, "records"], verdict=verdict, times=F.col("times"))
 
 
+def judge_once(responses: DataFrame) -> DataFrame:
+    """The judged responses, materialized with just what quarantine and blending need."""
+    return materialize(payloads.without_good_payloads(judge_responses(responses).drop("records"), ~is_accepted()))
+
+
 def platform_records(responses: DataFrame) -> DataFrame:
     """The unblended first record per platform and time of every well-formed response."""
     firsts = with_first_records(decode_responses(responses)).select("company", F.inline("firsts"))

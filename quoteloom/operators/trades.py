@@ -4,27 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quoteloom.functions import payloads
 from quoteloom.functions.numbers import any_of, floor_div
 from quoteloom.functions.times import MILLIS
 from quoteloom.operators.latest import once_each
 from quoteloom.operators.symbols import Symbols
+from quoteloom.schemas import DOUBLE, LONG, STRING, columns
 
 FLUSH_SECONDS = 30
 ARRIVAL_ORDER = ["msg_seq", "list_index"]
 
-# The feed's key and JSON type for each field of a trade.
-_TRADE_FIELDS = {
-    "company": ("s", payloads.as_text),
-    "price": ("p", payloads.as_number),
-    "volume": ("v", payloads.as_number),
-    "trade_ms": ("t", payloads.as_integer),
-}
-
-
-def message_type() -> Column:
-    return payloads.as_text(payloads.field("type"))
+# A trade in the feed: symbol, price, epoch milliseconds and volume.
+_TRADE = columns(s=STRING, p=DOUBLE, t=LONG, v=DOUBLE)
+_MESSAGE = columns(type=STRING, data=ArrayType(_TRADE))
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
@@ -33,22 +27,17 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     The verdict is the first that applies: ``unreadable`` (no JSON object), ``no_type``, ``other`` (a ping,
     say), ``bad_data`` (no array of trades), ``bad_trade`` (one has a field missing or mistyped), or ``ok``.
     """
-    listed = F.transform(
-        payloads.object_list("data", tuple(key for key, _ in _TRADE_FIELDS.values())),
-        lambda item: F.struct(*[read(item[key]).alias(name) for name, (key, read) in _TRADE_FIELDS.items()]),
-    )
-    parsed = payloads.with_document(messages).withColumns({"message_type": message_type(), "trades": listed})
-    kind, trades = F.col("message_type"), F.col("trades")
+    kind, trades = F.col("body.type"), F.col("body.data")
     verdict = (
-        F.when(payloads.unreadable(), "unreadable")
+        F.when(F.col("body").isNull(), "unreadable")
         .when(kind.isNull(), "no_type")
         .when(kind != "trade", "other")
         .when(trades.isNull(), "bad_data")
-        .when(F.exists(trades, lambda trade: any_of(trade[name].isNull() for name in _TRADE_FIELDS)), "bad_trade")
+        .when(F.exists(trades, lambda trade: any_of(trade[key].isNull() for key in _TRADE.names)), "bad_trade")
         .otherwise("ok")
     )
     return payloads.evaluate_once(
-        parsed.withColumn("verdict", verdict),
+        payloads.with_body(messages, _MESSAGE).withColumn("verdict", verdict),
         messages.columns,
         message_type=kind,
         verdict=F.col("verdict"),
@@ -71,8 +60,11 @@ def unpack_trades(judged: DataFrame, keep_empty: bool = False) -> DataFrame:
     return judged.select(*message, explode("trades").alias("list_index", "trade")).select(
         *message,
         "list_index",
-        "trade.*",
-        floor_div("trade.trade_ms", MILLIS).alias("seconds_timestamp"),
+        F.col("trade.s").alias("company"),
+        F.col("trade.p").alias("price"),
+        F.col("trade.v").alias("volume"),
+        F.col("trade.t").alias("trade_ms"),
+        floor_div("trade.t", MILLIS).alias("seconds_timestamp"),
         F.unix_millis("received_at").alias("received_ms"),
     )
 

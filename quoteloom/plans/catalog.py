@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.plans import daily, health, intraday, live, loads, social, studies, upkeep
+from quoteloom.plans import daily, health, intraday, live, loads, social, stages, studies, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (loads, upkeep, health, daily, intraday, social, live, studies)
+MODULES = (loads, upkeep, health, daily, intraday, social, live, studies, stages)
 
 
 def queries() -> dict[str, Query]:

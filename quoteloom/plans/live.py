@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from quoteloom.plans import sql
 from quoteloom.plans.inputs import Inputs
 from quoteloom.runtime import materialize, scratch_path
+from quoteloom.schemas import SECOND_KEY
 from quoteloom.streaming.bars import MinuteCandles, SecondBars, SlidingVwap, TradeBursts
 from quoteloom.streaming.intake import TradeStream
 from quoteloom.streaming.quotes import LatestQuotes, PriceJumpAlerts
@@ -35,15 +37,19 @@ def _flush_evenly(data: Inputs, flushes: int) -> SecondBars:
     return job
 
 
+def _flushed_messages(flushes: int) -> str:
+    return f"""
+    SELECT msg_seq, epoch_us(received_at) // 1000 AS received_ms,
+           {flushes} * (row_number() OVER (ORDER BY msg_seq) - 1) // count(*) OVER () AS push_count
+    FROM (SELECT DISTINCT * FROM trade_messages)"""
+
+
 def _flushed_bars(flushes: int) -> str:
     return f"""
     WITH {sql.TRADES}
     SELECT company, seconds_timestamp, push_count, last(price ORDER BY msg_seq, list_index) AS price,
            sum(volume) AS volume
-    FROM trades
-    JOIN (SELECT msg_seq, {flushes} * (row_number() OVER (ORDER BY msg_seq) - 1) // count(*) OVER () AS push_count
-          FROM message_docs) USING (msg_seq)
-    GROUP BY ALL"""
+    FROM trades JOIN ({_flushed_messages(flushes)}) USING (msg_seq) GROUP BY ALL"""
 
 
 def trade_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +63,47 @@ FROM ({_flushed_bars(DELIVERIES)}) GROUP BY ALL
 """
 
 
+def trade_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that the bar stream took in, once, with the flush that took it."""
+    receipts = _flush_evenly(Inputs(spark, data_dir), DELIVERIES).messages.receipts.read()
+    received_ms = F.unix_millis("received_at").alias("received_ms")
+    return receipts.select("msg_seq", received_ms, F.col("batch_id").alias("push_count"))
+
+
+TRADE_STREAM_SOURCE_SQL = _flushed_messages(DELIVERIES)
+
+
+def stream_flush(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each flush of the bar stream wrote: its bars, their symbols and their volume."""
+    bars = _flush_evenly(Inputs(spark, data_dir), DELIVERIES).bars.read()
+    return bars.groupBy("push_count").agg(
+        F.count("*").alias("bars"), F.count_distinct("company").alias("companies"), F.sum("volume").alias("volume")
+    )
+
+
+STREAM_FLUSH_SQL = f"""
+SELECT push_count, count(*) AS bars, count(DISTINCT company) AS companies, sum(volume) AS volume
+FROM ({_flushed_bars(DELIVERIES)}) GROUP BY ALL
+"""
+
+
+def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The further bars that late trades made, over three flushes, for seconds that had been flushed before."""
+    bars = _flush_evenly(Inputs(spark, data_dir), 3).bars.read()
+    first_flush = F.min("push_count").over(Window.partitionBy(*SECOND_KEY)).alias("first_push_count")
+    return bars.select(*SECOND_KEY, "push_count", "price", "volume", first_flush).where("push_count > first_push_count")
+
+
+STREAM_LATE_TRADES_SQL = f"""
+SELECT *, min(push_count) OVER (PARTITION BY company, seconds_timestamp) AS first_push_count
+FROM ({_flushed_bars(3)}) QUALIFY push_count > first_push_count
+"""
+
+
 def trade_bars_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of six flushes, with the stream stopped and resumed between them, as if it had never stopped."""
     bars = _flush_evenly(Inputs(spark, data_dir), 6).bars.read()
-    return bars.select("company", "seconds_timestamp", "push_count", "price", "volume")
+    return bars.select(*SECOND_KEY, "push_count", "price", "volume")
 
 
 TRADE_BARS_RESTART_SQL = _flushed_bars(6)

@@ -36,6 +36,30 @@ def raw_day_purge(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY
 RAW_DAY_PURGE_SQL = f"SELECT * FROM raw_daily_prices WHERE day_timestamp <> epoch(DATE '{DEFAULT_DAY}')"
 
 
+def delete_day_symbols(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+    """The raw price table after one day has been deleted for the tracked symbols only."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.warehouse(raw_prices="raw_daily_prices")
+    prices.purge_day(warehouse, day, data.symbols)
+    return warehouse.raw_prices.read()
+
+
+DELETE_DAY_SYMBOLS_SQL = f"{RAW_DAY_PURGE_SQL} OR NOT {sql.TRACKED}"
+
+
+def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw price table after the revisions have been appended to it, replacing nothing."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.warehouse(raw_prices="raw_daily_prices")
+    revisions.append(warehouse, data["price_revisions"])
+    return warehouse.raw_prices.read().drop("row_id")
+
+
+APPEND_SINK_SQL = """
+SELECT * EXCLUDE (row_id) FROM (SELECT * FROM raw_daily_prices UNION ALL SELECT DISTINCT * FROM price_revisions)
+"""
+
+
 def replace_by_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw price table after the revisions have replaced all rows of their symbols on their days."""
     data = Inputs(spark, data_dir)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Action = Callable[[], Any]
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -30,14 +31,18 @@ BROADCAST_BYTES = Limit("spark.quoteloom.broadcastBytes", 64 * 1024 * 1024)
 TILE_SYMBOLS = Limit("spark.quoteloom.tileSymbols", 1024)
 
 
-def build_session(app_name: str = "quoteloom") -> SparkSession:
-    """The session of the command line. Master, memory and checkpoint folder come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
+def session_builder(app_name: str = "quoteloom") -> SparkSession.Builder:
+    """The settings that suit these jobs; no result depends on them. Master and sizes come from ``spark-submit``."""
+    return SparkSession.Builder().appName(app_name).config(
+        map={
+            "spark.sql.session.timeZone": "UTC",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # A stream materializes every micro-batch, and would otherwise fill the shared folder.
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Recording the Python line of each expression doubles the time that it takes to build a plan.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.ui.enabled": "false",
+        }
     )
 
 
@@ -65,17 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Action) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

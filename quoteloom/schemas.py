@@ -78,7 +78,6 @@ TICKS = columns(
     seconds_timestamp=LONG,
     received_ms=LONG,
 )
-FLUSHED_BARS = columns(**_BAR, push_count=LONG)
 STORED_BARS = columns(row_id=LONG, **_BAR, push_count=LONG)
 COMPACT_BARS = columns(**_BAR, fragments=LONG)
 SUSPECT_BARS = columns(row_id=LONG, **_BAR, push_count=LONG, local_median=DOUBLE, reason=STRING)

@@ -1,5 +1,5 @@
 """Deletes, upserts and merges on a stored table. Each is one atomic change that rewrites only the slices
-it concerns. They read their input more than once, so pass rows that are cached or cheap to compute.
+it concerns. They read their input more than once, so pass rows that are materialized or cheap to compute.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from quoteloom.operators.symbols import Symbols
 from quoteloom.sources.table import Table
 
+_MAX_PARTITIONS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Change:
@@ -22,13 +24,18 @@ class Change:
     inserted: int = 0
 
 
-def with_row_ids(rows: DataFrame, table: Table, order: list[str]) -> DataFrame:
-    """Give ``rows`` unique ids above every id in ``table``.
+def with_row_ids(rows: DataFrame, table: Table, order: list[str], rising: bool = False) -> DataFrame:
+    """Give ``rows`` unique ids above every id in ``table``. With ``rising``, the ids also follow ``order``.
 
     ``order`` must tell the rows apart, so that a task that is run again hands out the same ids.
     """
-    first = (table.last_id() or 0) + 1
-    return rows.sortWithinPartitions(*order).withColumn("row_id", F.monotonically_increasing_id() + first)
+    number = F.monotonically_increasing_id()
+    if rising:
+        rows = rows.repartitionByRange(*order)
+    else:
+        # Spark gives each partition 2**33 numbers. Interleaved, they last a stream for decades instead of months.
+        number = number % (1 << 33) * _MAX_PARTITIONS + F.spark_partition_id()
+    return rows.sortWithinPartitions(*order).withColumn("row_id", number + (table.last_id() or 0) + 1)
 
 
 def replace_rows(
@@ -62,13 +69,17 @@ def replace_key_sets(table: Table, batch: DataFrame) -> Change:
 def upsert(table: Table, rows: DataFrame, key: list[str], batch_id: int | None = None) -> None:
     """Let ``rows`` replace the stored rows with the same ``key``, and insert those that match none."""
     rows = rows.select(*table.schema.names)
-    table.rewrite(
-        table.slices_touched_by(rows),
-        lambda stored: stored.join(rows, key, "left_anti").unionByName(rows),
-        batch_id,
-    )
+    _change_touched(table, rows, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows), batch_id)
 
 
 def merge(table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
     """Combine a micro-batch's partial results with the stored ones. ``fold`` gets both and aggregates them."""
-    table.rewrite(table.slices_touched_by(rows), lambda stored: fold(stored.unionByName(rows)), batch_id)
+    _change_touched(table, rows, lambda stored: fold(stored.unionByName(rows, allowMissingColumns=True)), batch_id)
+
+
+def _change_touched(
+    table: Table, rows: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int | None
+) -> None:
+    slices = table.slices_touched_by(rows)
+    if slices or not rows.isEmpty():
+        table.rewrite(slices, change, batch_id)

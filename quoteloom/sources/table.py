@@ -29,7 +29,7 @@ from quoteloom.sources.files import Folder
 from quoteloom.sources.landed import no_rows
 
 # Neighbouring slices share a directory, so that a long but thin history does not become a file per day.
-SLICES_PER_SHELF = 32
+SLICES_PER_SHELF = 128
 # A slice that appends have spread over more folders than this is worth merging.
 MAX_FOLDERS_PER_SLICE = 16
 

@@ -1,4 +1,4 @@
-"""The tables that the batch jobs keep below one root folder. All are sliced by UTC day."""
+"""The tables that the jobs keep below one root folder. Those of the batch jobs are sliced by UTC day."""
 
 from __future__ import annotations
 
@@ -9,7 +9,12 @@ from pyspark.sql.types import StructType
 from quoteloom import schemas
 from quoteloom.functions.numbers import floor_div
 from quoteloom.functions.times import DAY, MILLIS, day_number
-from quoteloom.sources.table import Table
+from quoteloom.sources.table import Table, hour_slice
+
+
+def bar_table(spark: SparkSession, stream_path: str) -> Table:
+    """The bars of the stream that lives at ``stream_path``."""
+    return Table(spark, f"{stream_path}/bars", schemas.STORED_BARS, hour_slice("seconds_timestamp"), "row_id")
 
 
 class Warehouse:
@@ -23,6 +28,10 @@ class Warehouse:
         id_column = "row_id" if "row_id" in schema.names else None
         return Table(self.spark, f"{self.path}/{name}", schema, day, id_column)
 
+    def stream_path(self, name: str) -> str:
+        """The folder for the tables and the progress of one streaming job."""
+        return f"{self.path}/streams/{name}"
+
     @property
     def raw_prices(self) -> Table:
         """Candles as they were loaded."""
@@ -79,6 +88,11 @@ class Warehouse:
         arrival_day = day_number(F.unix_seconds("received_at"))
         return self._table("rejected_messages", schemas.REJECTED_MESSAGES, arrival_day)
 
+    @property
+    def bars(self) -> Table:
+        """One-second bars, flush by flush, as the ``second-bars`` stream appends them."""
+        return bar_table(self.spark, self.stream_path("second-bars"))
+
     @property
     def compact_bars(self) -> Table:
         """One bar per symbol and second."""

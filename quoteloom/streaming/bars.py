@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quoteloom import schemas
 from quoteloom.functions.numbers import floor_div, floor_to, per_positive
@@ -15,8 +14,9 @@ from quoteloom.operators.symbols import Symbols
 from quoteloom.operators.trades import ARRIVAL_ORDER, is_on_time
 from quoteloom.runtime import concurrently
 from quoteloom.schemas import DOUBLE, INT, LONG, STRING, columns
-from quoteloom.sources.edits import merge
+from quoteloom.sources.edits import merge, with_row_ids
 from quoteloom.sources.table import hour_slice
+from quoteloom.sources.warehouse import bar_table
 from quoteloom.streaming.intake import TradeStream, append_flush
 
 _PRICE_POINT = columns(trade_ms=LONG, msg_seq=LONG, list_index=INT, price=DOUBLE)
@@ -42,10 +42,13 @@ class SecondBars(TradeStream):
 
     def __init__(self, spark: SparkSession, path: str, symbols: Symbols):
         super().__init__(spark, path, symbols)
-        self.bars = self._table("bars", schemas.FLUSHED_BARS, hour_slice("seconds_timestamp"))
+        self.bars = bar_table(spark, self.path)
 
     def update(self, trades: DataFrame, batch_id: int) -> None:
-        append_flush(self.bars, second_bars(trades).withColumn("push_count", F.lit(batch_id)), batch_id)
+        append_flush(self.bars, trades.withColumn("push_count", F.lit(batch_id)), batch_id, self._to_bars)
+
+    def _to_bars(self, trades: DataFrame) -> DataFrame:
+        return with_row_ids(second_bars(trades, "push_count"), self.bars, schemas.SECOND_KEY)
 
     def result(self) -> DataFrame:
         """One bar per symbol and second, folded from as many ``flushes`` as added to it."""

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
+from quoteloom.functions.payloads import without_good_payloads
 from quoteloom.operators.latest import once_each
 from quoteloom.operators.symbols import Symbols
 from quoteloom.operators.trades import is_rejected, judge_messages, unpack_trades
-from quoteloom.runtime import cached, concurrently
+from quoteloom.runtime import Action, concurrently, materialize
 from quoteloom.schemas import LONG, TIMESTAMP
 from quoteloom.sources.table import Table, hour_slice
 from quoteloom.streaming.job import StreamJob
@@ -20,9 +21,11 @@ from quoteloom.streaming.job import StreamJob
 _RECEIPTS = schemas.columns(msg_seq=LONG, received_at=TIMESTAMP, batch_id=LONG)
 
 
-def append_flush(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch's rows, and tidy up the slices that the stream has moved on from."""
-    if table.append(rows, batch_id):
+def append_flush(
+    table: Table, rows: DataFrame, batch_id: int, shape: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Append ``shape(rows)`` unless there are no ``rows``, and tidy the slices that the stream has moved on from."""
+    if not rows.isEmpty() and table.append(shape(rows), batch_id):
         table.merge_small_files()
 
 
@@ -32,19 +35,16 @@ class MessageIntake:
     def __init__(self, spark: SparkSession, path: str, symbols: Symbols):
         self._symbols = symbols
         arrival_hour = hour_slice(F.unix_seconds("received_at"))
-        self._receipts = Table(spark, f"{path}/receipts", _RECEIPTS, arrival_hour, id_column="msg_seq")
+        self.receipts = Table(spark, f"{path}/receipts", _RECEIPTS, arrival_hour, id_column="msg_seq")
         self.rejected = Table(spark, f"{path}/rejected_messages", schemas.REJECTED_MESSAGES, arrival_hour)
 
-    def take(self, batch: DataFrame, batch_id: int, apply: Callable[[DataFrame], None]) -> None:
-        """Call ``apply`` with the tracked symbols' trades in the batch's new messages."""
-        with cached(judge_messages(self._unseen(batch, batch_id))) as judged:
-            judged.count()
-            concurrently(
-                batch.sparkSession,
-                lambda: apply(self._symbols.keep(unpack_trades(judged))),
-                lambda: append_flush(self.rejected, judged.where(is_rejected()), batch_id),
-                lambda: append_flush(self._receipts, judged.withColumn("batch_id", F.lit(batch_id)), batch_id),
-            )
+    def take(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[Action]]:
+        """The tracked trades in the batch's new messages, and the writes that record it. They may run in any order."""
+        judged = materialize(without_good_payloads(judge_messages(self._unseen(batch, batch_id)), is_rejected()))
+        return self._symbols.keep(unpack_trades(judged)), [
+            lambda: append_flush(self.rejected, judged.where(is_rejected()), batch_id),
+            lambda: append_flush(self.receipts, judged.withColumn("batch_id", F.lit(batch_id)), batch_id),
+        ]
 
     def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The messages that no earlier batch held, however long ago that was.
@@ -52,11 +52,11 @@ class MessageIntake:
         Only a number that is not above the highest so far can be a redelivery, and a copy has the arrival
         time of its original. So only those hours' receipts are read, and in an orderly feed none.
         """
-        messages, highest = once_each(batch), self._receipts.last_id()
+        messages, highest = once_each(batch), self.receipts.last_id()
         if highest is None:
             return messages
-        hours = self._receipts.slices_touched_by(batch.where(F.col("msg_seq") <= highest))
-        earlier = self._receipts.read(hours).where(F.col("batch_id") < batch_id)
+        hours = self.receipts.slices_touched_by(batch.where(F.col("msg_seq") <= highest))
+        earlier = self.receipts.read(hours).where(F.col("batch_id") < batch_id)
         return messages.join(earlier, "msg_seq", "left_anti")
 
 
@@ -70,7 +70,8 @@ class TradeStream(StreamJob):
         self.messages = MessageIntake(spark, self.path, symbols)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.messages.take(batch, batch_id, lambda trades: self.update(trades, batch_id))
+        trades, records = self.messages.take(batch, batch_id)
+        concurrently(self.spark, lambda: self.update(trades, batch_id), *records)
 
     @abstractmethod
     def update(self, trades: DataFrame, batch_id: int) -> None:

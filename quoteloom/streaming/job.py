@@ -60,5 +60,5 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stream has stored so far."""
 
-    def _table(self, name: str, schema: StructType, slice_by: Column, id_column: str | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", schema, slice_by, id_column)
+    def _table(self, name: str, schema: StructType, slice_by: Column) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", schema, slice_by)

@@ -12,10 +12,13 @@ from quoteloom.functions.times import DAY, MILLIS
 from quoteloom.operators.ordered import preceding_value, with_preceding
 from quoteloom.operators.symbols import Symbols
 from quoteloom.operators.trades import ARRIVAL_ORDER
+from quoteloom.runtime import materialize
 from quoteloom.schemas import DOUBLE, INT, LONG, STRING, columns
+from quoteloom.sources.edits import merge
 from quoteloom.sources.table import hash_slice, hour_slice
 from quoteloom.streaming.intake import TradeStream, append_flush
 
+_QUOTE = ["trade_ms", *ARRIVAL_ORDER, "price"]
 _QUOTES = columns(
     company=STRING, trade_ms=LONG, msg_seq=LONG, list_index=INT, price=DOUBLE, trades=LONG, prior_close=DOUBLE
 )
@@ -44,15 +47,11 @@ class LatestQuotes(TradeStream):
         self.quotes = self._table("quotes", _QUOTES, hash_slice("company"))
 
     def update(self, trades: DataFrame, batch_id: int) -> None:
-        trade = ["trade_ms", *ARRIVAL_ORDER, "price"]
-        single = trades.select("company", *trade, F.lit(1).alias("trades"))
+        merge(self.quotes, trades.select("company", *_QUOTE, F.lit(1).alias("trades")), self._fold, batch_id)
 
-        def upserted(stored: DataFrame) -> DataFrame:
-            both = stored.drop("prior_close").unionByName(single)
-            latest = both.groupBy("company").agg(F.max(F.struct(*trade)).alias("last"), F.sum("trades").alias("trades"))
-            return self._with_prior_close(latest).select("company", "last.*", "trades", "prior_close")
-
-        self.quotes.rewrite(self.quotes.slices(), upserted, batch_id)
+    def _fold(self, quotes: DataFrame) -> DataFrame:
+        latest = quotes.groupBy("company").agg(F.max(F.struct(*_QUOTE)).alias("last"), F.sum("trades").alias("trades"))
+        return self._with_prior_close(latest).select("company", "last.*", "trades", "prior_close")
 
     def _with_prior_close(self, quotes: DataFrame) -> DataFrame:
         is_earlier = F.unix_date("utc_day") < floor_div("last.trade_ms", DAY * MILLIS)
@@ -90,7 +89,7 @@ class PriceJumpAlerts(TradeStream):
             .withColumn("price_ratio", F.col("price") / F.col("previous_price"))
             .where(F.col("trade_ms").isNotNull() & ~F.col("price_ratio").between(*self.band))
         )
-        append_flush(self.alerts, jumps, batch_id)
+        append_flush(self.alerts, materialize(jumps), batch_id)
         last = series.groupBy("company").agg(F.max(F.struct(*ARRIVAL_ORDER, "price")).alias("last"))
         self.last_prices.rewrite(self.last_prices.slices(), lambda _: last.select("company", "last.*"), batch_id)
 

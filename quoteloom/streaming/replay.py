@@ -15,7 +15,8 @@ from quoteloom.streaming.job import StreamJob
 
 def rough_bounds(log: DataFrame, id_column: str, deliveries: int) -> list[int]:
     """Ids at which to cut a log into deliveries of about equal size."""
-    return [int(bound) for bound in log.approxQuantile(id_column, [n / deliveries for n in range(1, deliveries)], 0.01)]
+    shares = [number / deliveries for number in range(1, deliveries)]
+    return [int(bound) for bound in log.approxQuantile(id_column, shares, 0.01)]
 
 
 def exact_bounds(log: DataFrame, id_column: str, deliveries: int) -> list[int]:
@@ -51,12 +52,12 @@ class LogReplay:
             self._no_rows.write.parquet(f"{self.inbox}/{number}")
 
 
-def replay(job: StreamJob, *logs: LogReplay, deliveries: range | None = None) -> DataFrame:
+def replay(job: StreamJob, *logs: LogReplay) -> DataFrame:
     """Land each delivery in turn and let ``job`` flush it, then return the job's result.
 
     The stream stops after every flush and resumes from its saved progress for the next.
     """
-    for number in range(max(log.deliveries for log in logs)) if deliveries is None else deliveries:
+    for number in range(max(log.deliveries for log in logs)):
         for log in logs:
             log.deliver(number)
         job.start(*[log.inbox for log in logs], flush_seconds=None).awaitTermination()

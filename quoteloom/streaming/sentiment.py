@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from quoteloom.functions.times import HOUR, day_number, sentiment_ds, sentiment_
 from quoteloom.operators import sentiment
 from quoteloom.operators.latest import latest_per_key, once_each
 from quoteloom.operators.symbols import Symbols
-from quoteloom.runtime import cached, concurrently
+from quoteloom.runtime import Action, concurrently, materialize
 from quoteloom.schemas import DATE, DOUBLE, LONG, REQUEST_KEY, STRING, columns
 from quoteloom.sources import edits
 from quoteloom.sources.table import Table, hour_slice
@@ -33,21 +31,16 @@ class ResponseIntake:
         self._in_force = Table(spark, f"{path}/responses_in_force", _ANSWERS, F.unix_date("ds"))
         self.rejected = Table(spark, f"{path}/rejected_responses", schemas.REJECTED_RESPONSES, F.unix_date("ds"))
 
-    def take(self, batch: DataFrame, batch_id: int, apply: Callable[[DataFrame, DataFrame], None]) -> None:
-        """Call ``apply`` with the requests that the batch answers anew, and with their blended rows."""
-        responses = self._symbols.keep(once_each(batch))
-        with cached(sentiment.judge_responses(responses).drop("records")) as judged:
-            entrants = judged if self._rejected_can_win else judged.where(sentiment.is_accepted())
-            with cached(self._winners(entrants.select(*_ANSWERS.names))) as winners:
-                winners.count()
-                rows = sentiment.blend(judged.join(winners, "response_id", "left_semi"))
-                rejected = judged.where(~sentiment.is_accepted())
-                concurrently(
-                    batch.sparkSession,
-                    lambda: apply(winners.select(*REQUEST_KEY), rows),
-                    lambda: edits.upsert(self._in_force, winners, REQUEST_KEY, batch_id),
-                    lambda: edits.upsert(self.rejected, rejected, ["response_id"], batch_id),
-                )
+    def take(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, list[Action]]:
+        """The requests that the batch answers anew, their blended rows, and the writes that record the batch."""
+        judged = sentiment.judge_once(self._symbols.keep(once_each(batch)))
+        entrants = judged if self._rejected_can_win else judged.where(sentiment.is_accepted())
+        winners = materialize(self._winners(entrants.select(*_ANSWERS.names)))
+        records = [
+            lambda: edits.upsert(self._in_force, winners, REQUEST_KEY, batch_id),
+            lambda: edits.upsert(self.rejected, judged.where(~sentiment.is_accepted()), ["response_id"], batch_id),
+        ]
+        return winners.select(*REQUEST_KEY), sentiment.blend(judged.join(winners, "response_id", "left_semi")), records
 
     def _winners(self, entrants: DataFrame) -> DataFrame:
         """The response in force wins again, with the same rows, so the tables may be written in any order."""
@@ -71,7 +64,8 @@ class SentimentUpsert(StreamJob):
         self.sentiments = self._table("sentiments", schemas.LIVE_SENTIMENTS, day_number("seconds_timestamp"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.responses.take(batch, batch_id, lambda requests, rows: self._replace(requests, rows, batch_id))
+        requests, rows, records = self.responses.take(batch, batch_id)
+        concurrently(self.spark, lambda: self._replace(requests, rows, batch_id), *records)
 
     def _replace(self, requests: DataFrame, rows: DataFrame, batch_id: int) -> None:
         def replaced(stored: DataFrame) -> DataFrame:
@@ -107,13 +101,12 @@ class HourlyActivity(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         messages = batch.where(F.col("msg_seq").isNotNull()).select(*schemas.MESSAGES.names)
         responses = batch.where(F.col("response_id").isNotNull()).select(*schemas.RESPONSES.names)
-
-        def with_trades(trades: DataFrame) -> None:
-            self.responses.take(
-                responses, batch_id, lambda requests, rows: self._update(trades, requests, rows, batch_id)
-            )
-
-        self.messages.take(messages, batch_id, with_trades)
+        (trades, message_records), (requests, blended, response_records) = concurrently(
+            self.spark, lambda: self.messages.take(messages, batch_id), lambda: self.responses.take(responses, batch_id)
+        )
+        concurrently(
+            self.spark, lambda: self._update(trades, requests, blended, batch_id), *message_records, *response_records
+        )
 
     def _update(self, trades: DataFrame, requests: DataFrame, blended: DataFrame, batch_id: int) -> None:
         hour = floor_to("seconds_timestamp", HOUR).alias("hour_start")

@@ -54,3 +54,7 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str | Path) -
         types = [_SPARK_TYPES.get(str(name), str(name).lower()) for name in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types))
         assert_rows(frame, expected.fetchall())
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
