@@ -12,6 +12,7 @@ from quoteloom.operators import series
 from quoteloom.operators.prices import by_day
 
 _RSI_ROWS = 14
+_MOMENTUM = "company string, utc_day date, ema_12 double, ema_26 double, macd double, macd_signal double, rsi_14 double"
 
 
 def period_candles(closes: DataFrame, kinds: tuple[str, ...] = ("week", "month", "quarter")) -> DataFrame:
@@ -95,8 +96,7 @@ def _momentum_rows(batch: pa.RecordBatch) -> dict:
 
 def momentum(closes: DataFrame) -> DataFrame:
     """Exponential averages over 12 and 26 rows, MACD with its 9-row signal line, and Wilder's 14-row RSI."""
-    schema = "company string, utc_day date, ema_12 double, ema_26 double, macd double, macd_signal double, rsi_14 double"
-    return series.map_batches(series.gather(closes, "c"), _momentum_rows, schema)
+    return series.map_batches(series.gather(closes, "c"), _momentum_rows, _MOMENTUM)
 
 
 def max_drawdown(closes: DataFrame) -> DataFrame:

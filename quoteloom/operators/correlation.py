@@ -30,7 +30,9 @@ _CANCELLATION = 1e-5
 # Hashing sees missing days as zeros, which weakens the likeness of two symbols by up to this factor.
 _MIN_COVERAGE = 0.9
 _MISS_RATE = 0.02
-_MAX_DIRECTIONS = 256
+_MAX_PARTS_PER_DIGIT = 256
+# The chance that a pair shares a bucket has no closed form, so it is measured on this many simulated pairs.
+_TRIALS = 20_000
 _SEED = 7
 
 
@@ -129,8 +131,9 @@ def map_tiles(dealt: DataFrame, keep: Callable[[Tile], pa.Table], schema: str) -
 def _deal(units: DataFrame, bucket: Column, blocks: Column | int, partners: Column | int, first: int = 0) -> DataFrame:
     """Spread series over ``blocks`` blocks numbered from ``first``. Each meets the blocks below ``partners``."""
     block = first + F.pmod(F.xxhash64("company"), F.lit(blocks))
-    dealt = {"bucket": bucket, "block": block, "partners": F.lit(partners)}
-    return units.select("company", "days", "values", *[value.cast("long").alias(name) for name, value in dealt.items()])
+    place = {"bucket": bucket, "block": block, "partners": F.lit(partners)}
+    numbers = [value.cast("long").alias(name) for name, value in place.items()]
+    return units.select("company", "days", "values", *numbers)
 
 
 def _blocks_for(units: DataFrame, symbols: int) -> int:
@@ -143,35 +146,53 @@ def all_tiles(units: DataFrame) -> DataFrame:
     return _deal(units, F.lit(0), blocks, blocks)
 
 
+def _nearest(likeness: np.ndarray, count: int) -> np.ndarray:
+    return np.argpartition(-likeness, count, axis=-1)[..., :count]
+
+
 @dataclass(frozen=True)
 class DirectionHash:
-    """Locality-sensitive hashing on the sphere: a series goes with the random direction nearest to it.
+    """Locality-sensitive hashing on the sphere: a series goes with the random directions nearest to it.
 
-    A bucket is named by ``digits`` such choices among ``directions``, and there are ``tables`` tries.
+    It picks ``probes`` of ``directions`` for each of ``digits``, and every combination of its picks names a
+    bucket. That is repeated for ``tables`` independent tries.
     """
 
     directions: int
+    probes: int
     digits: int
     tables: int
 
+    @property
+    def copies(self) -> int:
+        return self.tables * self.probes**self.digits
+
     @classmethod
-    def sized(cls, buckets: int, cosine: float) -> DirectionHash:
-        """Enough tables of about ``buckets`` buckets to miss only ``_MISS_RATE`` of the pairs at ``cosine``."""
-        digits = max(1, math.ceil(math.log(buckets, _MAX_DIRECTIONS)))
-        directions = max(2, math.ceil(buckets ** (1 / digits)))
-        first, noise = np.random.default_rng(_SEED).standard_normal((2, 20_000, directions))
-        second = cosine * first + math.sqrt(1 - cosine**2) * noise
-        meets = np.mean(first.argmax(axis=1) == second.argmax(axis=1)) ** digits
-        return cls(directions, digits, math.ceil(math.log(_MISS_RATE) / math.log1p(-meets)))
+    def sized(cls, parts: int, cosine: float) -> DirectionHash:
+        """The cheapest that splits the series ``parts`` ways and misses ``_MISS_RATE`` of the pairs at ``cosine``."""
+        digits = max(1, math.ceil(math.log(parts, _MAX_PARTS_PER_DIGIT)))
+
+        def with_probes(probes: int) -> DirectionHash:
+            directions = probes * max(2, math.ceil(parts ** (1 / digits)))
+            first, noise = np.random.default_rng(_SEED).standard_normal((2, _TRIALS // probes, directions))
+            second = cosine * first + math.sqrt(1 - cosine**2) * noise
+            met = (_nearest(first, probes)[:, :, None] == _nearest(second, probes)[:, None]).any(axis=(1, 2))
+            chance = (max(met.sum(), 1) / (len(met) + 1)) ** digits
+            return cls(directions, probes, digits, math.ceil(math.log(_MISS_RATE) / math.log1p(-chance)))
+
+        return min(map(with_probes, (1, 2, 4, 8)), key=lambda hashing: hashing.copies)
 
     def buckets(self, matrix: np.ndarray) -> np.ndarray:
-        """Each row's bucket in every table, as numbers that differ between tables."""
-        found = np.empty((len(matrix), self.tables), np.int64)
+        """The ``copies`` buckets of each row, as numbers that differ between tables."""
+        found = []
         for table in range(self.tables):
-            random = np.random.default_rng([_SEED, table])
-            nearest = (matrix @ random.standard_normal((self.digits, matrix.shape[1], self.directions))).argmax(axis=2)
-            found[:, table] = np.ravel_multi_index(nearest, (self.directions,) * self.digits) * self.tables + table
-        return found
+            random, names = np.random.default_rng([_SEED, table]), np.full((len(matrix), 1), table)
+            for _ in range(self.digits):
+                drawn = random.standard_normal((matrix.shape[1], self.directions))
+                picks = _nearest(matrix @ (drawn / np.linalg.norm(drawn, axis=0)), self.probes)
+                names = (names[:, :, None] * self.directions + picks[:, None]).reshape(len(matrix), -1)
+            found.append(names)
+        return np.hstack(found)
 
 
 def likely_tiles(units: DataFrame, threshold: float) -> DataFrame:
@@ -183,7 +204,7 @@ def likely_tiles(units: DataFrame, threshold: float) -> DataFrame:
     """
     blocks = _blocks_for(units, units.count())
     hashing = DirectionHash.sized(blocks, threshold * _MIN_COVERAGE)
-    if hashing.tables >= blocks:
+    if hashing.copies >= blocks:
         return _deal(units, F.lit(0), blocks, blocks)
 
     calendar = calendar_of(units)

@@ -41,6 +41,8 @@ def session_builder(app_name: str = "quoteloom") -> SparkSession.Builder:
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording the Python line of each expression doubles the time that it takes to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One micro-batch generates more classes than the default cache holds, so each would compile them anew.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
         }
     )

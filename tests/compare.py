@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from quoteloom.plans.inputs import TABLES
@@ -26,6 +27,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def table_of(frame: DataFrame) -> pd.DataFrame:
+    return frame.toArrow().to_pandas()
+
+
 def _order(row: Sequence) -> tuple:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)], [value is None for value in row]
