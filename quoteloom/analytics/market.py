@@ -57,6 +57,7 @@ def breadth_index(closes: DataFrame) -> DataFrame:
         .join(F.broadcast(days), "utc_day")
         .where(F.abs(2 * F.col("place") - last_place) <= 1)
     )
+    # Only one row per day is left for this window.
     so_far = Window.orderBy("utc_day")
     return (
         middle.groupBy(*days.columns)

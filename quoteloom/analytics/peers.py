@@ -82,19 +82,24 @@ def _backbone_of_tile(tile: Tile, threshold: float) -> pa.Table:
     return pa.concat_tables([backbone, degrees], promote_options="default")
 
 
-def _tile_backbones(returns: DataFrame, threshold: float) -> DataFrame:
+def _tile_backbones(dealt: DataFrame, threshold: float) -> DataFrame:
     schema = "company_a string, company_b string, correlation double, company string, links long"
-    return map_tiles(all_tiles(unit_series(returns)), lambda tile: _backbone_of_tile(tile, threshold), schema)
+    return map_tiles(dealt, lambda tile: _backbone_of_tile(tile, threshold), schema)
 
 
-def backbone(returns: DataFrame, threshold: float = STRONG) -> DataFrame:
-    """The strongest links that keep each group of correlated symbols connected."""
-    return forest.spanning_forest(_tile_backbones(returns, threshold).where(F.col("company").isNull()))
+def backbone(returns: DataFrame, threshold: float = STRONG, exact: bool = True) -> DataFrame:
+    """The strongest links that keep each group of correlated symbols connected.
+
+    Unless ``exact``, they are chosen among the pairs that :func:`strong_pairs` finds.
+    """
+    units = unit_series(returns)
+    tiles = _tile_backbones(all_tiles(units) if exact else likely_tiles(units, threshold), threshold)
+    return forest.spanning_forest(tiles.where(F.col("company").isNull()))
 
 
 def groups(returns: DataFrame, companies: DataFrame, threshold: float = STRONG) -> DataFrame:
     """Each of ``companies`` with the group that strong correlations tie it to, named after its least member."""
-    tiles = materialize(_tile_backbones(returns, threshold))
+    tiles = materialize(_tile_backbones(all_tiles(unit_series(returns)), threshold))
     roots = forest.connected_groups(tiles.where(F.col("company").isNull())).withColumnRenamed("node", "company")
     members = materialize(
         companies.select("company")

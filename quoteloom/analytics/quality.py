@@ -61,6 +61,7 @@ def history_gaps(raw: DataFrame, symbols: Symbols) -> DataFrame:
     stored days, so the missing days themselves are never listed.
     """
     stored = raw.select("company", utc_day("day_timestamp").alias("utc_day"))
+    # The market days are no more than the calendar has, so they can share one window and be broadcast.
     in_order = Window.orderBy("utc_day")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     market_days = (
@@ -104,7 +105,8 @@ def reconcile_bars(bars: DataFrame, closes: DataFrame) -> DataFrame:
     )
     outside = (F.col("price") < F.col("l")) | (F.col("price") > F.col("h"))
     days = (
-        levels.join(candles, key, "full")
+        levels.join(candles.select(*key, "l", "h"), key, "left")
+        .unionByName(candles.select(*key, "c", "v"), allowMissingColumns=True)
         .groupBy(*key)
         .agg(
             F.max_by("price", "last_bar").alias("bar_close"),

@@ -53,6 +53,8 @@ _OPTIONS = {
     "--fail-on-reject": {"action": "store_true", "help": "stop before any change if a response is bad"},
     "--how": {"choices": ("upsert", "append", "replace"), "default": "upsert"},
     "--table": {"required": True, "choices": _TABLES},
+    "--rename": {"nargs": "*", "default": [], "metavar": "FIELD=COLUMN", "help": "the files' names for columns"},
+    "--new-ids": {"action": "store_true", "help": "the files have no row_id"},
     "--flush-seconds": {"type": int, "default": FLUSH_SECONDS},
     "--once": {"action": "store_true", "help": "take what has landed so far, then stop"},
     "--data": {"required": True, "help": "folder of the eight input tables"},
@@ -202,10 +204,13 @@ def screen_bars(run: Run):
     return maintenance.screen_bars(run.warehouse, run.warehouse.bars.read())
 
 
-@_command(*_FILES, "--table")
+@_command(*_FILES, "--table", "--rename", "--new-ids")
 def import_history(run: Run):
-    """Fill an empty table with rows that were collected elsewhere."""
-    return maintenance.import_history(run.table, run.input(run.table.schema))
+    """Fill an empty table with rows that were collected elsewhere, such as a document store's export."""
+    renamed = dict(pair.split("=") for pair in run.args.rename)
+    wanted = run.table.read([]).drop(*["row_id"] if run.args.new_ids else [])
+    in_files = wanted.withColumnsRenamed({column: field for field, column in renamed.items()})
+    return maintenance.import_history(run.table, run.input(in_files.schema).withColumnsRenamed(renamed))
 
 
 @_command("--warehouse", "--table", "--output", "--format")

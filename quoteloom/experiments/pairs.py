@@ -66,15 +66,18 @@ def backtest(
 ) -> DataFrame:
     """One row per candidate pair: how its spread behaved on the earlier days, and what it earned on the rest.
 
-    Candidates are the strongly correlated pairs of the earlier days. There, ``log a`` is regressed on
-    ``log b``; ``reverts`` says whether the residual passes the Engle-Granger test. On the latest
-    ``traded_share`` of the days, the spread is sold above ``entry_z`` standard deviations, bought below minus
-    that, and closed when it crosses its mean. A position earns from the next close on, per unit of gross
-    exposure, less ``cost`` per unit traded. Pairs that do not revert are traded too, as a control group.
+    Candidates are the backbone of the earlier days' strong correlations. Within a group of like symbols any
+    other spread is a sum of the spreads along that backbone, so a group of n needs only n - 1 pairs.
+
+    On the earlier days ``log a`` is regressed on ``log b``, and ``reverts`` says whether the residual passes
+    the Engle-Granger test. On the latest ``traded_share`` of the days, the spread is sold above ``entry_z``
+    standard deviations, bought below minus that, and closed when it crosses its mean. A position earns from
+    the next close on, per unit of gross exposure, less ``cost`` per unit traded. Pairs that do not revert
+    are traded too, as a control group.
     """
     days = materialize(closes.select("company", "utc_day", "c"))
     trading = F.col("utc_day") >= first_held_out_day(days, traded_share)
-    candidates = peers.strong_pairs(prices.returns(days.where(~trading))).drop("shared_days")
+    candidates = peers.backbone(prices.returns(days.where(~trading)), exact=False)
     traded = _trade(_spreads(candidates, days, trading), trading, entry_z, cost)
 
     # The Dickey-Fuller regression of the spread's daily step on its level the day before.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.analytics import sketches
@@ -28,9 +28,14 @@ class VolumeMismatch(RuntimeError):
 
 
 def import_history(table: Table, rows: DataFrame) -> int:
-    """Fill an empty table with rows that were collected elsewhere. Columns that they lack stay null."""
+    """Fill an empty table with rows that were collected elsewhere.
+
+    Rows that come without a ``row_id`` column are given one. Other columns that they lack stay null.
+    """
     if table.slices():
         raise ValueError(f"{table.path} already holds rows")
+    if "row_id" in table.schema.names and "row_id" not in rows.columns:
+        rows = edits.with_row_ids(rows, table, rows.columns)
     return table.append(table.read().unionByName(rows, allowMissingColumns=True))
 
 
@@ -69,7 +74,7 @@ def deduplicate_sentiments(warehouse: Warehouse, stored: DataFrame) -> int:
     ``copies`` counts the rows that it stands for, and ``conflicting`` says whether any of them differ.
     """
 
-    def differs(name: str):
+    def differs(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | varies(or_zero(name))
 

@@ -11,6 +11,7 @@ more than once, so materialize it if it is costly to compute.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -41,30 +42,26 @@ def find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> Cuts | None
     positions = rows.select(*keys, *order)
     position = F.struct(*positions.columns)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    summary = [F.count("*"), F.to_json(F.sort_array(F.collect_list(position))), F.collect_set(F.xxhash64(*keys))]
     block_rows = BLOCK_ROWS.of(rows.sparkSession)
     while True:
         step = min(block_rows, _SAMPLES_PER_BLOCK)
         sample = positions.sample(step / block_rows, seed=0).withColumn("_place", place)
-        cuts = sample.where(F.col("_place") % step == 0).limit(MAX_CUTS + 1)
-        count, ordered, groups = cuts.agg(
-            F.count("*"), F.to_json(F.sort_array(F.collect_list(position))), F.collect_set(F.xxhash64(*keys))
-        ).collect()[0]
+        cuts = sample.where(F.col("_place") % step == 0)
+        count, ordered, groups = cuts.limit(MAX_CUTS + 1).agg(*summary).collect()[0]
         if count <= MAX_CUTS:
             break
-        block_rows *= 16
+        block_rows *= max(2, math.ceil(cuts.count() / MAX_CUTS))
     if not count:
         return None
 
-    # A binary search that counts the cuts lying before the row.
     bounds = F.from_json(F.lit(ordered), f"array<{positions.schema.simpleString()}>")
-    strides = F.lit([1 << power for power in reversed(range(count.bit_length()))])
-    cuts_before = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(bounds, passed + stride - 1) < position, passed + stride).otherwise(
-            passed
-        ),
-    )
+
+    def advance(passed: Column, stride: Column) -> Column:
+        """One step of a binary search that counts the cuts lying before the row."""
+        return F.when(F.get(bounds, passed + stride - 1) < position, passed + stride).otherwise(passed)
+
+    cuts_before = F.aggregate(F.lit([1 << power for power in reversed(range(count.bit_length()))]), F.lit(0), advance)
     is_cut = F.xxhash64(*keys).isin(groups)
     return Cuts(is_cut, F.when(is_cut, cuts_before).otherwise(UNCUT))
 

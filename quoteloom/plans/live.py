@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from quoteloom.plans import sql
 from quoteloom.plans.inputs import Inputs
-from quoteloom.runtime import materialize, scratch_path
+from quoteloom.runtime import scratch_path
 from quoteloom.schemas import SECOND_KEY
 from quoteloom.streaming.bars import MinuteCandles, SecondBars, SlidingVwap, TradeBursts
 from quoteloom.streaming.intake import TradeStream
 from quoteloom.streaming.quotes import LatestQuotes, PriceJumpAlerts
-from quoteloom.streaming.replay import LogReplay, exact_bounds, replay
+from quoteloom.streaming.replay import LogReplay, count_bounds, range_bounds, replay
 from quoteloom.streaming.revisions import RevisionMerge
 from quoteloom.streaming.sentiment import HourlyActivity, SentimentUpsert
 
@@ -22,7 +22,7 @@ _IDS = {"trade_messages": "msg_seq", "sentiment_responses": "response_id", "pric
 
 
 def _log(data: Inputs, table: str) -> LogReplay:
-    return LogReplay.in_equal_parts(data[table], _IDS[table], DELIVERIES)
+    return LogReplay(data[table], _IDS[table], range_bounds(data[table], _IDS[table], DELIVERIES))
 
 
 def _replay_trades(data: Inputs, job: type[TradeStream], **options) -> DataFrame:
@@ -33,33 +33,39 @@ def _replay_trades(data: Inputs, job: type[TradeStream], **options) -> DataFrame
 def _flush_evenly(data: Inputs, flushes: int) -> SecondBars:
     """Run the bar stream with the distinct messages shared out evenly over ``flushes`` flushes."""
     job, messages = SecondBars(data.spark, scratch_path(data.spark, "stream"), data.symbols), data["trade_messages"]
-    replay(job, LogReplay(messages, "msg_seq", exact_bounds(messages, "msg_seq", flushes)))
+    replay(job, LogReplay(messages, "msg_seq", count_bounds(messages, "msg_seq", flushes)))
     return job
 
 
-def _flushed_messages(flushes: int) -> str:
+def _even_flushes(flushes: int) -> str:
     return f"""
     SELECT msg_seq, epoch_us(received_at) // 1000 AS received_ms,
            {flushes} * (row_number() OVER (ORDER BY msg_seq) - 1) // count(*) OVER () AS push_count
     FROM (SELECT DISTINCT * FROM trade_messages)"""
 
 
-def _flushed_bars(flushes: int) -> str:
+_RANGE_FLUSHES = f"""
+    SELECT msg_seq, len([n FOR n IN range(1, {DELIVERIES}) IF msg_seq >= low + span * n // {DELIVERIES}]) AS push_count
+    FROM (SELECT DISTINCT msg_seq, min(msg_seq) OVER () AS low, max(msg_seq) OVER () - low AS span
+          FROM trade_messages)"""
+
+
+def _bars_of(flushes: str) -> str:
     return f"""
     WITH {sql.TRADES}
     SELECT company, seconds_timestamp, push_count, last(price ORDER BY msg_seq, list_index) AS price,
            sum(volume) AS volume
-    FROM trades JOIN ({_flushed_messages(flushes)}) USING (msg_seq) GROUP BY ALL"""
+    FROM trades JOIN ({flushes}) USING (msg_seq) GROUP BY ALL"""
 
 
 def trade_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade feed streamed into one-second bars, with the pieces that late trades made folded together."""
-    return _flush_evenly(Inputs(spark, data_dir), DELIVERIES).result()
+    return _replay_trades(Inputs(spark, data_dir), SecondBars)
 
 
 TRADE_BARS_STREAM_SQL = f"""
 SELECT company, seconds_timestamp, arg_max(price, push_count) AS price, sum(volume) AS volume, count(*) AS flushes
-FROM ({_flushed_bars(DELIVERIES)}) GROUP BY ALL
+FROM ({_bars_of(_RANGE_FLUSHES)}) GROUP BY ALL
 """
 
 
@@ -70,7 +76,7 @@ def trade_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.select("msg_seq", received_ms, F.col("batch_id").alias("push_count"))
 
 
-TRADE_STREAM_SOURCE_SQL = _flushed_messages(DELIVERIES)
+TRADE_STREAM_SOURCE_SQL = _even_flushes(DELIVERIES)
 
 
 def stream_flush(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,7 @@ def stream_flush(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_FLUSH_SQL = f"""
 SELECT push_count, count(*) AS bars, count(DISTINCT company) AS companies, sum(volume) AS volume
-FROM ({_flushed_bars(DELIVERIES)}) GROUP BY ALL
+FROM ({_bars_of(_even_flushes(DELIVERIES))}) GROUP BY ALL
 """
 
 
@@ -96,7 +102,7 @@ def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_LATE_TRADES_SQL = f"""
 SELECT *, min(push_count) OVER (PARTITION BY company, seconds_timestamp) AS first_push_count
-FROM ({_flushed_bars(3)}) QUALIFY push_count > first_push_count
+FROM ({_bars_of(_even_flushes(3))}) QUALIFY push_count > first_push_count
 """
 
 
@@ -106,7 +112,7 @@ def trade_bars_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select(*SECOND_KEY, "push_count", "price", "volume")
 
 
-TRADE_BARS_RESTART_SQL = _flushed_bars(6)
+TRADE_BARS_RESTART_SQL = _bars_of(_even_flushes(6))
 
 _ON_TIME = "abs(received_ms - trade_ms) <= 30000"
 
@@ -141,8 +147,7 @@ FROM (SELECT *, unnest(range(0, 300, 60)) AS back FROM trades) GROUP BY ALL
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest trade and its move since the last stored close."""
     data = Inputs(spark, data_dir)
-    closes = materialize(data.closes.select("company", "utc_day", "c"))
-    return _replay_trades(data, LatestQuotes, closes=lambda: closes)
+    return _replay_trades(data, LatestQuotes, closes=lambda: data.closes)
 
 
 STREAM_LATEST_QUOTES_SQL = f"""

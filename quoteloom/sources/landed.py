@@ -35,10 +35,13 @@ def read_responses(
     return responses
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """The files that land anywhere below ``path``, as a stream."""
-    reader = spark.readStream.schema(schema).options(mode="FAILFAST", recursiveFileLookup="true")
-    return reader.format(file_format).load(path)
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """The files that land anywhere below ``path``, as a stream. ``options`` are those of Spark's file source."""
+    # By default Spark silently skips a file that was written a week before the newest one that it has seen.
+    defaults = {"mode": "FAILFAST", "recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**defaults | options).format(file_format).load(path)
 
 
 def from_records(spark: SparkSession, records: Iterable[Sequence], schema: StructType) -> DataFrame:

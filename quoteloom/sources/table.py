@@ -122,6 +122,8 @@ class Table:
         version = index.version + 1
         folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         written = self._write(change(self._scan(index, replaced)), version, folder)
+        if written["unplaced"]:
+            raise ValueError(f"{written['unplaced']} rows for {self.path} have no time or no id")
         if not replaced and not written["rows"]:
             return 0
 
@@ -171,6 +173,7 @@ class Table:
     def _write(self, rows: DataFrame, version: int, folder: str) -> dict:
         """Write ``rows`` sorted by ``_part`` (version and slice), so that a scan skips the parts it ignores."""
         written = Observation()
+        row_id = F.col(self._id_column) if self._id_column else F.lit(0)
         (
             rows.select(*self.schema.names, self.slice_by.cast("long").alias("_slice"))
             .to(StructType(list(self.schema)).add("_slice", "long"))
@@ -179,7 +182,8 @@ class Table:
                 written,
                 F.count("*").alias("rows"),
                 F.collect_set("_slice").alias("slices"),
-                F.max(self._id_column or F.lit(None).cast("long")).alias("last_id"),
+                F.max(row_id).alias("last_id"),
+                F.count_if(F.col("_slice").isNull() | row_id.isNull()).alias("unplaced"),
             )
             .select(
                 *self.schema.names,

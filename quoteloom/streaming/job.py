@@ -30,14 +30,15 @@ class StreamJob(ABC):
         self.path = path.rstrip("/")
 
     def start(
-        self, *inboxes: str, flush_seconds: int | None = FLUSH_SECONDS, file_format: str = "parquet"
+        self, *inboxes: str, flush_seconds: int | None = FLUSH_SECONDS, file_format: str = "parquet", **options: str
     ) -> StreamingQuery:
         """Follow the files that land in ``inboxes``, one folder per feed, flushing every ``flush_seconds``.
 
-        With ``flush_seconds=None`` the stream takes what has landed so far and then stops.
+        With ``flush_seconds=None`` the stream takes what has landed so far and then stops. ``options`` go to
+        the file source, such as ``maxBytesPerTrigger`` to work off a backlog in steps.
         """
         streams = [
-            stream_files(self.spark, inbox, schema, file_format)
+            stream_files(self.spark, inbox, schema, file_format, **options)
             for inbox, schema in zip(inboxes, self.feeds, strict=True)
         ]
         writer = self.combine(*streams).writeStream.option("checkpointLocation", f"{self.path}/progress")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import floor_div
-from quoteloom.functions.times import DAY, MILLIS
+from quoteloom.functions.times import DAY, HOUR, MILLIS
+from quoteloom.operators.latest import latest_per_key
 from quoteloom.operators.ordered import preceding_value, with_preceding
 from quoteloom.operators.symbols import Symbols
 from quoteloom.operators.trades import ARRIVAL_ORDER
@@ -20,7 +23,14 @@ from quoteloom.streaming.intake import TradeStream, append_flush
 
 _QUOTE = ["trade_ms", *ARRIVAL_ORDER, "price"]
 _QUOTES = columns(
-    company=STRING, trade_ms=LONG, msg_seq=LONG, list_index=INT, price=DOUBLE, trades=LONG, prior_close=DOUBLE
+    company=STRING,
+    trade_ms=LONG,
+    msg_seq=LONG,
+    list_index=INT,
+    price=DOUBLE,
+    trades=LONG,
+    trade_day=LONG,
+    prior_close=DOUBLE,
 )
 _LAST_PRICES = columns(company=STRING, msg_seq=LONG, list_index=INT, price=DOUBLE)
 _ALERTS = columns(
@@ -37,29 +47,56 @@ _ALERTS = columns(
 class LatestQuotes(TradeStream):
     """Keeps each symbol's latest trade by trade time, its number of trades and its move since the last close.
 
-    ``closes`` gives the daily closes (``company``, ``utc_day``, ``c``). It is called for every batch, so a
-    stream that runs for days sees the closes loaded in the meantime.
+    ``closes`` gives the daily closes (``company``, ``utc_day``, ``c``). It is called again every
+    ``refresh_seconds``, so a stream that runs for days sees the closes loaded in the meantime.
     """
 
-    def __init__(self, spark: SparkSession, path: str, symbols: Symbols, closes: Callable[[], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        symbols: Symbols,
+        closes: Callable[[], DataFrame],
+        refresh_seconds: float = HOUR,
+    ):
         super().__init__(spark, path, symbols)
-        self.closes = closes
         self.quotes = self._table("quotes", _QUOTES, hash_slice("company"))
+        self._closes, self._refresh_seconds = closes, refresh_seconds
+        self._last_closes: DataFrame | None = None
+        self._refreshed_at = -math.inf
 
     def update(self, trades: DataFrame, batch_id: int) -> None:
         merge(self.quotes, trades.select("company", *_QUOTE, F.lit(1).alias("trades")), self._fold, batch_id)
 
     def _fold(self, quotes: DataFrame) -> DataFrame:
-        latest = quotes.groupBy("company").agg(F.max(F.struct(*_QUOTE)).alias("last"), F.sum("trades").alias("trades"))
-        return self._with_prior_close(latest).select("company", "last.*", "trades", "prior_close")
+        latest = quotes.groupBy("company").agg(
+            F.max(F.struct(*_QUOTE)).alias("last"),
+            F.sum("trades").alias("trades"),
+            F.max("trade_day").alias("stored_day"),
+            F.max("prior_close").alias("stored_close"),
+        )
+        trade_day = floor_div("last.trade_ms", DAY * MILLIS).alias("trade_day")
+        return self._with_prior_close(latest.select("*", "last.*", trade_day).drop("last"))
 
     def _with_prior_close(self, quotes: DataFrame) -> DataFrame:
-        is_earlier = F.unix_date("utc_day") < floor_div("last.trade_ms", DAY * MILLIS)
-        return (
-            quotes.join(self.closes().select("company", "utc_day", "c"), "company", "left")
-            .groupBy(*quotes.columns)
-            .agg(F.max_by("c", F.when(is_earlier, F.col("utc_day"))).alias("prior_close"))
-        )
+        """A symbol's last close is nearly always the prior one, so a batch rarely has to search the history."""
+        if time.monotonic() - self._refreshed_at >= self._refresh_seconds:
+            self._last_closes = materialize(latest_per_key(self._history(), ["company"], "close_day"))
+            self._refreshed_at = time.monotonic()
+
+        is_prior = F.col("close_day") < F.col("trade_day")
+        is_known = F.col("close_day").isNull() | is_prior | F.col("stored_day").eqNullSafe(F.col("trade_day"))
+        joined = materialize(quotes.join(self._last_closes, "company", "left"))
+        prior_close = F.when(is_prior, F.col("c")).otherwise(F.col("stored_close")).alias("prior_close")
+        known = joined.where(is_known).select(*quotes.columns, prior_close)
+        unknown = joined.where(~is_known).select(*quotes.columns)
+        if unknown.isEmpty():
+            return known
+        searched = unknown.join(self._history(), "company", "left").groupBy(*quotes.columns)
+        return known.union(searched.agg(F.max_by("c", F.when(is_prior, F.col("close_day")))))
+
+    def _history(self) -> DataFrame:
+        return self._closes().select("company", F.unix_date("utc_day").alias("close_day"), "c")
 
     def result(self) -> DataFrame:
         ratio = (F.col("price") / F.col("prior_close")).alias("close_ratio")

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.ordered import with_place
-from quoteloom.runtime import scratch_path
+from quoteloom.runtime import materialize, scratch_path
 from quoteloom.sources.files import Folder
 from quoteloom.streaming.job import StreamJob
 
 
-def rough_bounds(log: DataFrame, id_column: str, deliveries: int) -> list[int]:
-    """Ids at which to cut a log into deliveries of about equal size."""
-    shares = [number / deliveries for number in range(1, deliveries)]
-    return [int(bound) for bound in log.approxQuantile(id_column, shares, 0.01)]
+def range_bounds(log: DataFrame, id_column: str, deliveries: int) -> list[int]:
+    """Ids at which to cut a log so that its deliveries span equal ranges of ids."""
+    low, high = log.agg(F.min(id_column), F.max(id_column)).collect()[0]
+    return [] if low is None else [low + (high - low) * number // deliveries for number in range(1, deliveries)]
 
 
-def exact_bounds(log: DataFrame, id_column: str, deliveries: int) -> list[int]:
+def count_bounds(log: DataFrame, id_column: str, deliveries: int) -> list[int]:
     """Ids at which to cut so that the ``i``-th of ``n`` distinct ids is in delivery ``deliveries * i // n``."""
-    ids = log.select(id_column, F.lit(0).alias("log")).distinct()
+    ids = materialize(log.select(id_column, F.lit(0).alias("log")).distinct())
     total = ids.count()
     firsts = [-(-total * number // deliveries) for number in range(1, deliveries)]
     found = with_place(ids, ["log"], [id_column]).where(F.col("place").isin(firsts))
@@ -40,10 +40,6 @@ class LogReplay:
         delivery = sum(((F.col(id_column) >= bound).cast("int") for bound in bounds), F.lit(0))
         log.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
 
-    @classmethod
-    def in_equal_parts(cls, log: DataFrame, id_column: str, deliveries: int) -> LogReplay:
-        return cls(log, id_column, rough_bounds(log, id_column, deliveries))
-
     def deliver(self, number: int) -> None:
         """Land one piece. An empty piece lands as an empty file, so that it still counts as a flush."""
         if self._folder.has(f"waiting/delivery={number}"):

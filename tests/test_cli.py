@@ -35,6 +35,17 @@ def test_prices_from_import_to_revision(call, warehouse, awkward_dir, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 2
 
 
+def test_documents_of_another_store_are_imported_under_new_ids(call, warehouse, tmp_path):
+    (tmp_path / "export.json").write_text('{"company": "AAA", "timestamp": 86400, "c": 2, "v": 7}\n' * 2)
+    command = f"import-history HERE --table raw_prices --input {tmp_path}/export.json --format json"
+    for incomplete in ("--new-ids", "--rename timestamp=day_timestamp"):
+        with pytest.raises(ValueError, match="2 rows .* have no time or no id"):
+            call(f"{command} {incomplete}")
+    call(f"{command} --new-ids --rename timestamp=day_timestamp")
+    stored = warehouse.raw_prices.read()
+    assert_rows(stored.distinct().drop("row_id"), [("AAA", 86400, 2.0, None, None, None, 7.0)] * 2)
+
+
 def test_sentiment_from_load_to_export(call, spark, awkward_dir, tmp_path):
     call("load-sentiment HERE SYMBOLS IN=sentiment_responses --end 2022-10-21")
     call("backfill-sentiment HERE SYMBOLS IN=sentiment_responses")

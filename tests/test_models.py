@@ -186,7 +186,7 @@ def test_a_planted_reverting_pair_is_found_and_traded(spark, tmp_path):
     prices = samples.price_rows({name: (50 * np.exp(values)).tolist() for name, values in logs.items()})
     found = run(studies.pairs_trading_backtest, Inputs(spark, samples.write_tables(tmp_path, raw_daily_prices=prices)))
     found = found.set_index(["company_a", "company_b"])
-    assert found.reverts.to_dict() == {("A", "B"): True, ("A", "DRIFT"): False, ("B", "DRIFT"): False}
+    assert found.reverts.to_dict() == {("A", "B"): True, ("B", "DRIFT"): False}
 
     hedge = np.polyfit(base[:formation], logs["A"][:formation], 1)[0]
     residual = logs["A"] - hedge * base

@@ -92,6 +92,7 @@ def test_hashing_finds_nearly_all_pairs_with_fewer_comparisons(spark):
     assert_rows(found, [expected[pair[:2]] for pair in found])
     assert len(found) >= 0.95 * len(expected) > 500
     assert {pair for pair in expected if pair[0].endswith("00")} <= {pair[:2] for pair in found}
+    assert_rows(peers.backbone(returns, exact=False), kruskal(found)[0])
 
     units = correlation.unit_series(returns)
     hashed, exhaustive = correlation.likely_tiles(units, 0.6), correlation.all_tiles(units)

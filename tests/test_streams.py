@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
+from quoteloom.operators import prices
 from quoteloom.operators.symbols import Symbols
 from quoteloom.operators.trades import is_on_time, is_rejected, judge_messages
 from quoteloom.plans import live
@@ -16,7 +17,7 @@ from quoteloom.plans.inputs import TABLES, Inputs
 from quoteloom.sources.landed import from_records
 from quoteloom.streaming.bars import MinuteCandles, SecondBars, SlidingVwap, TradeBursts
 from quoteloom.streaming.quotes import LatestQuotes, PriceJumpAlerts
-from quoteloom.streaming.replay import LogReplay, exact_bounds, replay
+from quoteloom.streaming.replay import LogReplay, count_bounds, replay
 from quoteloom.streaming.revisions import RevisionMerge
 from quoteloom.streaming.sentiment import HourlyActivity, SentimentUpsert
 from tests import awkward_market, samples
@@ -27,11 +28,11 @@ SECOND = 1666224000
 MS = SECOND * 1000
 
 
-def flush(job, *inboxes: Path) -> None:
+def flush(job, *inboxes: Path | str) -> None:
     job.start(*map(str, inboxes), flush_seconds=None).awaitTermination()
 
 
-def flush_without_acknowledging(job, *inboxes: Path) -> None:
+def flush_without_acknowledging(job, *inboxes: Path | str) -> None:
     """Let the job write a batch to all its tables, and fail before Spark records that it did."""
     process = job.process
 
@@ -76,10 +77,37 @@ def test_late_trades_make_further_bars_and_empty_flushes_count(spark, tmp_path):
 def test_a_short_log_still_gets_every_flush_number(spark, tmp_path):
     log = from_records(spark, [message(n, MS, trades(("AAA", 1, MS, 1))) for n in (5, 5, 8)], schemas.MESSAGES)
     job = SecondBars(spark, str(tmp_path), Symbols.of(spark, ["AAA"]))
-    replay(job, LogReplay(log, "msg_seq", exact_bounds(log, "msg_seq", 6)))
+    replay(job, LogReplay(log, "msg_seq", count_bounds(log, "msg_seq", 6)))
     assert_rows(job.bars.read().select("push_count"), [(0,), (3,)])
 
 
+def test_an_unacknowledged_flush_of_bars_is_not_written_again(spark, awkward_dir, tmp_path):
+    data = Inputs(spark, awkward_dir)
+    log = LogReplay(data["trade_messages"], "msg_seq", count_bounds(data["trade_messages"], "msg_seq", 6))
+    for number in range(6):
+        job = SecondBars(spark, str(tmp_path), data.symbols)
+        log.deliver(number)
+        (flush_without_acknowledging if number == 2 else flush)(job, log.inbox)
+    bars = job.bars.read().select(*schemas.SECOND_KEY, "push_count", "price", "volume")
+    assert_matches_sql(bars, live.TRADE_BARS_RESTART_SQL, awkward_dir)
+
+
+def test_the_prior_close_follows_the_trade_day_and_newly_loaded_closes(spark, tmp_path):
+    loaded = [10.0, 20.0, 30.0]
+
+    def closes():
+        return prices.closes(from_records(spark, samples.price_rows({"AAA": loaded}, 18), schemas.RAW_PRICES))
+
+    job = LatestQuotes(spark, str(tmp_path / "job"), Symbols.of(spark, ["AAA"]), closes, refresh_seconds=0)
+    steps = [(18, [], None), (20, [], 20.0), (20, [], 20.0), (22, [], 30.0), (22, [40.0], 40.0)]
+    for number, (day, new_closes, prior_close) in enumerate(steps):
+        loaded += new_closes
+        traded = message(number, MS, trades(("AAA", 60, samples.midnight(day) * 1000, 1)))
+        samples.write(tmp_path / f"inbox/{number}.parquet", schemas.MESSAGES, [traded])
+        flush(job, tmp_path / "inbox")
+        assert_rows(job.result().select("trades", "prior_close"), [(number + 1, prior_close)])
+
+
 def _seeded_revisions(data: Inputs, path: str) -> RevisionMerge:
     job = RevisionMerge(data.spark, path)
     job.seed(data["raw_daily_prices"])
