@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import periods, utc_day
@@ -47,9 +47,15 @@ def daily_coverage_sketches(stored: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_estimate(sketch: str) -> Column:
+    """An unmerged sketch's estimate depends on the order of its rows. That of its union with itself does not."""
+    merged = F.hll_union_agg(sketch)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def coverage(sketches: DataFrame, kinds: tuple[str, ...] = ("day", "week", "month")) -> DataFrame:
     """How many symbols and symbol-seconds the feed covered in each period, from the daily sketches alone."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("companies", "company_seconds")]
+    estimates = [_distinct_estimate(name).alias(name) for name in ("companies", "company_seconds")]
     return (
         sketches.select("*", periods("utc_day", kinds))
         .groupBy("period_kind", "period_start")

@@ -6,7 +6,7 @@ import argparse
 import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,9 +37,8 @@ _STREAMS = {
     "jump-alerts": PriceJumpAlerts,
     "sentiment": SentimentUpsert,
     "hourly-activity": HourlyActivity,
-    "revisions": RevisionMerge,
 }
-_TABLES = [name for name, member in vars(Warehouse).items() if isinstance(member, property)]
+_TABLES = [name for name, member in vars(Warehouse).items() if isinstance(member, cached_property)]
 
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the tables"},
@@ -64,14 +63,18 @@ _OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
 class Run:
-    """One call of the command line."""
+    """One call of the command line. Spark starts when a command first needs it."""
 
-    spark: SparkSession
-    args: argparse.Namespace
+    def __init__(self, args: argparse.Namespace, spark: SparkSession | None):
+        self.args = args
+        self._spark = spark
 
-    @property
+    @cached_property
+    def spark(self) -> SparkSession:
+        return self._spark or session_builder().getOrCreate()
+
+    @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse)
 
@@ -93,6 +96,12 @@ class Run:
         given = {name: value for name in option_names if (value := getattr(self.args, name)) is not None}
         return job(self.warehouse, self.args.input, self.symbols, file_format=self.args.format, **given)
 
+    def follow(self, job: StreamJob) -> DataFrame:
+        """Run a stream until it is stopped or, with ``--once``, has caught up."""
+        flush_seconds = None if self.args.once else self.args.flush_seconds
+        job.start(*self.args.inbox, flush_seconds=flush_seconds, file_format=self.args.format).awaitTermination()
+        return job.result()
+
 
 _commands: list[tuple[Callable[[Run], object], tuple[str, ...]]] = []
 
@@ -108,6 +117,7 @@ def _command(*options: str) -> Callable:
 _FILES = ("--warehouse", "--input", "--format")
 _RANGE = (*_FILES, "--symbols", "--start", "--end")
 _ONE_DAY = (*_FILES, "--symbols", "--day", "--fail-on-reject")
+_FOLLOW = ("--warehouse", "--inbox", "--format", "--flush-seconds", "--once", "--output")
 
 
 @_command(*_RANGE, "--fail-on-reject")
@@ -221,28 +231,24 @@ def read_table(run: Run):
 
 @_command("--warehouse", "--table")
 def list_obsolete(run: Run):
-    """List the folders that a table no longer reads."""
-    return "\n".join(run.table.obsolete_folders())
+    """List the paths that a table no longer reads."""
+    return "\n".join(run.table.obsolete_paths())
 
 
-@_command("stream", "--warehouse", "--inbox", "--format", "--symbols", "--flush-seconds", "--once", "--output")
+@_command("stream", *_FOLLOW, "--symbols")
 def stream(run: Run):
-    """Start or resume a streaming job. With --once, it ends by giving its result."""
-    job = _stream_job(run)
-    flush_seconds = None if run.args.once else run.args.flush_seconds
-    job.start(*run.args.inbox, flush_seconds=flush_seconds, file_format=run.args.format).awaitTermination()
-    return job.result()
+    """Start or resume a stream over trades or sentiment."""
+    kind, path, raw = _STREAMS[run.args.stream], run.warehouse.stream_path(run.args.stream), run.warehouse.raw_prices
+    options = {"closes": lambda: closes(raw.read())} if kind is LatestQuotes else {}
+    return run.follow(kind(run.spark, path, run.symbols, **options))
 
 
-def _stream_job(run: Run) -> StreamJob:
-    kind, path, raw = _STREAMS[run.args.stream], run.warehouse.stream_path(run.args.stream), run.warehouse.raw_prices
-    if kind is RevisionMerge:
-        job = RevisionMerge(run.spark, path)
-        job.seed(raw.read())
-        return job
-    if kind is LatestQuotes:
-        return LatestQuotes(run.spark, path, run.symbols, lambda: closes(raw.read()))
-    return kind(run.spark, path, run.symbols)
+@_command(*_FOLLOW)
+def stream_revisions(run: Run):
+    """Start or resume the stream that applies revisions to its own copy of the raw prices."""
+    job = RevisionMerge(run.spark, run.warehouse.stream_path("revisions"))
+    job.seed(run.warehouse.raw_prices.read())
+    return run.follow(job)
 
 
 @_command("query", "--data", "--output", "--format")
@@ -273,7 +279,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("quoteloom").setLevel(logging.INFO)
-    result = args.command(Run(spark or session_builder().getOrCreate(), args))
+    result = args.command(Run(args, spark))
     if not isinstance(result, DataFrame):
         print(result)
     elif args.output is None:

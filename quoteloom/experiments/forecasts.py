@@ -96,9 +96,13 @@ def _split(
 
 
 def _margin(model: Model, names: tuple[str, ...]) -> Column:
-    """A linear model's prediction as a plain expression, which spares every scored row a vector."""
-    terms = [F.col(name) * weight for name, weight in zip(names, model.coefficients.toArray().tolist())]
-    return clip(sum(terms, F.lit(model.intercept)), -_MAX_MARGIN, _MAX_MARGIN)
+    """A linear model's prediction as a plain expression, which spares every scored row a vector.
+
+    The last digits of a weight depend on the order in which tasks finished, so they are left out.
+    """
+    intercept, *weights = (round(float(value), 8) for value in (model.intercept, *model.coefficients))
+    margin = intercept + sum(F.col(name) * weight for name, weight in zip(names, weights))
+    return clip(margin, -_MAX_MARGIN, _MAX_MARGIN)
 
 
 def _publish(model: Model, names: tuple[str, ...], quality: DataFrame, path: str) -> dict[str, float | None]:

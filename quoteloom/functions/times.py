@@ -28,8 +28,8 @@ def day_number(seconds: Column | str) -> Column:
 
 
 def utc_day(seconds: Column | str) -> Column:
-    """The UTC date holding an epoch second."""
-    return F.date_from_unix_date(day_number(seconds).cast("int"))
+    """The UTC date holding an epoch second; null for a nonsensical time beyond all dates."""
+    return F.date_from_unix_date(day_number(seconds).try_cast("int"))
 
 
 def iso_date(seconds: Column | str) -> Column:

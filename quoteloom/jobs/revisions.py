@@ -66,9 +66,8 @@ def update_changes(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
     effects = materialize(prices.revision_effects(processed.read(), revisions))
     remaining = effects.where(F.col("change_type") != "delete").drop("change_type")
     fresh = remaining.withColumn("price_date", iso_date("day_timestamp"))
-    processed.rewrite(
-        processed.slices_touched_by(effects),
-        lambda stored: stored.join(effects, DAY_KEY, "left_anti").unionByName(fresh),
+    edits.rewrite_touched(
+        processed, effects, lambda stored: stored.join(effects, DAY_KEY, "left_anti").unionByName(fresh)
     )
     return effects
 

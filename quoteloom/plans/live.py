@@ -154,11 +154,11 @@ STREAM_LATEST_QUOTES_SQL = f"""
 WITH {sql.TRADES}, {sql.CLOSES},
 quotes AS (
     SELECT company, last(price ORDER BY trade_ms, msg_seq, list_index) AS price, max(trade_ms) AS trade_ms,
-           count(*) AS trades, {sql.date_of("max(seconds_timestamp)")} AS trade_day
+           count(*) AS trades, {sql.floor_to("max(seconds_timestamp)", 86400)} AS day_start
     FROM trades GROUP BY company
 )
 SELECT q.company, price, trade_ms, trades, c AS prior_close, price / c AS close_ratio
-FROM quotes q ASOF LEFT JOIN closes k ON k.company = q.company AND trade_day > utc_day
+FROM quotes q ASOF LEFT JOIN closes k ON k.company = q.company AND day_start > epoch(utc_day)::BIGINT
 """
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.symbols import Symbols
@@ -69,17 +69,22 @@ def replace_key_sets(table: Table, batch: DataFrame) -> Change:
 def upsert(table: Table, rows: DataFrame, key: list[str], batch_id: int | None = None) -> None:
     """Let ``rows`` replace the stored rows with the same ``key``, and insert those that match none."""
     rows = rows.select(*table.schema.names)
-    _change_touched(table, rows, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows), batch_id)
+    rewrite_touched(table, rows, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows), batch_id)
 
 
 def merge(table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
     """Combine a micro-batch's partial results with the stored ones. ``fold`` gets both and aggregates them."""
-    _change_touched(table, rows, lambda stored: fold(stored.unionByName(rows, allowMissingColumns=True)), batch_id)
+    rewrite_touched(table, rows, lambda stored: fold(stored.unionByName(rows, allowMissingColumns=True)), batch_id)
 
 
-def _change_touched(
-    table: Table, rows: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int | None
+def rewrite_touched(
+    table: Table,
+    rows: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+    batch_id: int | None = None,
+    slice_by: Column | None = None,
 ) -> None:
-    slices = table.slices_touched_by(rows)
+    """Apply ``change`` to the slices into which ``rows`` fall. Without ``rows`` nothing is written."""
+    slices = table.slices_touched_by(rows, slice_by)
     if slices or not rows.isEmpty():
         table.rewrite(slices, change, batch_id)

@@ -9,7 +9,7 @@ keep their files, and nothing is ever overwritten or deleted::
     prices/data/0000000002-9f3c1a7e/_shelf=602/part-*.parquet
     prices/index/0000000002.json
 
-A table has one writer at a time; a second one fails when it tries to publish the same version.
+A table must have one writer at a time. A writer that finds its version already published fails.
 """
 
 from __future__ import annotations
@@ -80,6 +80,7 @@ class Table:
         self.slice_by = slice_by
         self._id_column = id_column
         self._folder = Folder(spark, path)
+        self._seen = _Index()
         self.path = self._folder.path
 
     def read(self, slices: Iterable[int] | None = None) -> DataFrame:
@@ -132,7 +133,8 @@ class Table:
             folders[key] = [*folders.get(key, []), folder]
         last_id = max((value for value in (index.last_id, written["last_id"]) if value is not None), default=None)
         following = _Index(version, folders, last_id, index.last_batch if batch_id is None else batch_id)
-        self._folder.publish_text(f"index/{version:010d}.json", json.dumps(asdict(following)))
+        self._folder.publish_text(_index_file(version), json.dumps(asdict(following)))
+        self._seen = following
         return written["rows"]
 
     def merge_small_files(self) -> None:
@@ -146,19 +148,25 @@ class Table:
         if scattered:
             self.rewrite(scattered, lambda stored: stored)
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that the current version no longer reads, for a retention policy to remove."""
+    def obsolete_paths(self) -> list[str]:
+        """The folders and old indexes that the current version does not read, for a retention policy to remove."""
         index = self._index()
         live = {name for names in index.folders.values() for name in names}
         unused = [name for name in self._folder.names("data/*-*") if name not in live]
-        return [f"{self.path}/data/{name}" for name in unused if _version_of(name) <= index.version]
+        return [
+            *(f"{self.path}/data/{name}" for name in unused if _version_of(name) <= index.version),
+            *(f"{self.path}/index/{name}" for name in self._folder.names("index/*.json")[:-1]),
+        ]
 
     def _index(self) -> _Index:
-        name = self._folder.last_name("index/*.json")
-        if name is None:
-            return _Index()
-        stored = json.loads(self._folder.read_text(f"index/{name}"))
-        return _Index(**{**stored, "folders": {int(key): names for key, names in stored["folders"].items()}})
+        """The current index. Its folder is listed only if the one seen last has been superseded."""
+        seen = self._seen.version
+        if self._folder.has(_index_file(seen + 1)) or not self._folder.has(_index_file(seen)):
+            if name := self._folder.last_name("index/*.json"):
+                stored = json.loads(self._folder.read_text(f"index/{name}"))
+                folders = {int(key): names for key, names in stored.pop("folders").items()}
+                self._seen = _Index(folders=folders, **stored)
+        return self._seen
 
     def _scan(self, index: _Index, slices: Iterable[int] | None) -> DataFrame:
         wanted = index.folders.keys() if slices is None else index.folders.keys() & set(slices)
@@ -197,5 +205,9 @@ class Table:
         return written.get
 
 
+def _index_file(version: int) -> str:
+    return f"index/{version:010d}.json"
+
+
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])

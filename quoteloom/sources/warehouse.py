@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,83 +34,83 @@ class Warehouse:
         """The folder for the tables and the progress of one streaming job."""
         return f"{self.path}/streams/{name}"
 
-    @property
+    @cached_property
     def raw_prices(self) -> Table:
         """Candles as they were loaded."""
         return self._table("raw_prices", schemas.RAW_PRICES, day_number("day_timestamp"))
 
-    @property
+    @cached_property
     def daily_prices(self) -> Table:
         """One complete candle per symbol and day, with its changes."""
         return self._table("daily_prices", schemas.DAILY_PRICES, day_number("day_timestamp"))
 
-    @property
+    @cached_property
     def incomplete_prices(self) -> Table:
         """Quarantine: raw candles that were left out of ``daily_prices`` for a null measure."""
         return self._table("incomplete_prices", schemas.RAW_PRICES, day_number("day_timestamp"))
 
-    @property
+    @cached_property
     def price_versions(self) -> Table:
         """Every distinct version of each candle."""
         return self._table("price_versions", schemas.PRICE_VERSIONS, day_number("day_timestamp"))
 
-    @property
+    @cached_property
     def rejected_candles(self) -> Table:
         """Quarantine: candle responses with the reason they failed."""
         return self._table("rejected_candles", schemas.REJECTED_RESPONSES, F.unix_date("ds"))
 
-    @property
+    @cached_property
     def day_commits(self) -> Table:
         """The latest outcome of each day's all-or-nothing load."""
         return self._table("day_commits", schemas.DAY_COMMITS, F.unix_date("ds"))
 
-    @property
+    @cached_property
     def sentiments(self) -> Table:
         """The blended sentiment series."""
         return self._table("sentiments", schemas.SENTIMENTS, day_number("seconds_timestamp"))
 
-    @property
+    @cached_property
     def clean_sentiments(self) -> Table:
         """One sentiment row per symbol and time."""
         return self._table("clean_sentiments", schemas.CLEAN_SENTIMENTS, day_number("seconds_timestamp"))
 
-    @property
+    @cached_property
     def rejected_sentiments(self) -> Table:
         """Quarantine: sentiment responses with the reason they failed."""
         return self._table("rejected_sentiments", schemas.REJECTED_RESPONSES, F.unix_date("ds"))
 
-    @property
+    @cached_property
     def ticks(self) -> Table:
         """Single trades, by day of arrival."""
         return self._table("ticks", schemas.TICKS, floor_div("received_ms", DAY * MILLIS))
 
-    @property
+    @cached_property
     def rejected_messages(self) -> Table:
         """Quarantine: feed messages with the reason they failed."""
         arrival_day = day_number(F.unix_seconds("received_at"))
         return self._table("rejected_messages", schemas.REJECTED_MESSAGES, arrival_day)
 
-    @property
+    @cached_property
     def bars(self) -> Table:
         """One-second bars, flush by flush, as the ``second-bars`` stream appends them."""
         return bar_table(self.spark, self.stream_path("second-bars"))
 
-    @property
+    @cached_property
     def compact_bars(self) -> Table:
         """One bar per symbol and second."""
         return self._table("compact_bars", schemas.COMPACT_BARS, day_number("seconds_timestamp"))
 
-    @property
+    @cached_property
     def clean_bars(self) -> Table:
         """The bars whose price passed screening."""
         return self._table("clean_bars", schemas.STORED_BARS, day_number("seconds_timestamp"))
 
-    @property
+    @cached_property
     def suspect_bars(self) -> Table:
         """Quarantine: bars whose price is missing or far from that of their neighbours."""
         return self._table("suspect_bars", schemas.SUSPECT_BARS, day_number("seconds_timestamp"))
 
-    @property
+    @cached_property
     def coverage_sketches(self) -> Table:
         """One fixed-size summary of each day's bars."""
         return self._table("coverage_sketches", schemas.COVERAGE_SKETCHES, F.unix_date("utc_day"))

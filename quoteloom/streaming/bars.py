@@ -147,18 +147,11 @@ class TradeBursts(TradeStream):
         )
         # No pause fits inside a stretch of quiet_ms, so the window below sees one row per stretch, not per trade.
         stretches = self._fold(single.withColumn("burst", floor_div("start_ms", self.quiet_ms)))
-        self.bursts.rewrite(
-            self._hours_in_reach(single), lambda stored: self._join_up(stored.unionByName(stretches)), batch_id
-        )
-
-    def _hours_in_reach(self, single: DataFrame) -> list[int]:
-        """Bursts are sliced by their end, so those that a trade can join lie from just before its time on."""
-        stored = self.bursts.slices()
-        if not stored:
-            return []
-        reach = hour_slice(floor_div(F.col("start_ms") - self.quiet_ms, MILLIS))
-        earliest = single.agg(F.min(reach)).collect()[0][0]
-        return [] if earliest is None else [hour for hour in stored if hour >= earliest]
+        # Bursts are sliced by their end, so those that a trade can join lie from just before its time on.
+        first_hour = single.agg(F.min(hour_slice(floor_div(F.col("start_ms") - self.quiet_ms, MILLIS)))).collect()[0][0]
+        if first_hour is not None:
+            hours = [hour for hour in self.bursts.slices() if hour >= first_hour]
+            self.bursts.rewrite(hours, lambda stored: self._join_up(stored.unionByName(stretches)), batch_id)
 
     def _join_up(self, stretches: DataFrame) -> DataFrame:
         order = ["start_ms", "end_ms"]

@@ -116,10 +116,10 @@ class PriceJumpAlerts(TradeStream):
         self.last_prices = self._table("last_prices", _LAST_PRICES, hash_slice("company"))
 
     def update(self, trades: DataFrame, batch_id: int) -> None:
+        priced = trades.where(F.col("price") > 0).select(*_LAST_PRICES.names, "trade_ms")
         # The prices are saved after the alerts, so a repeated batch is never compared with its own prices.
-        if self.last_prices.holds_batch(batch_id):
+        if self.last_prices.holds_batch(batch_id) or priced.isEmpty():
             return
-        priced = trades.where(F.col("price") > 0).select(*_LAST_PRICES.names, "trade_ms")
         series = priced.unionByName(self.last_prices.read(), allowMissingColumns=True)
         jumps = (
             with_preceding(series, ["company"], ARRIVAL_ORDER, previous_price=preceding_value("price"))

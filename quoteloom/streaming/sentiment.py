@@ -72,8 +72,7 @@ class SentimentUpsert(StreamJob):
             dated = stored.withColumn("ds", sentiment_ds("seconds_timestamp"))
             return dated.join(requests, REQUEST_KEY, "left_anti").unionByName(rows)
 
-        days = self.sentiments.slices_touched_by(requests, F.unix_date("ds") - 1)
-        self.sentiments.rewrite(days, replaced, batch_id)
+        edits.rewrite_touched(self.sentiments, requests, replaced, batch_id, slice_by=F.unix_date("ds") - 1)
 
     def result(self) -> DataFrame:
         return self.sentiments.read()
@@ -127,8 +126,7 @@ class HourlyActivity(StreamJob):
             return hours.where(F.col("trades").isNotNull() | F.col("mention").isNotNull())
 
         requested = requests.select(F.explode(F.sequence(*sentiment_range("ds"), F.lit(HOUR))).alias("hour_start"))
-        touched = self.hours.slices_touched_by(traded.select("hour_start").union(requested))
-        self.hours.rewrite(touched, updated, batch_id)
+        edits.rewrite_touched(self.hours, traded.select("hour_start").union(requested), updated, batch_id)
 
     def result(self) -> DataFrame:
         """The hours with a trade. Sentiment for the other hours waits in the table for one."""

@@ -120,21 +120,23 @@ def _messages(random: Random) -> list[tuple]:
     others = ['{"type":"ping"}', '{"type":"p\\u0069ng"}', '{"type":"Trade"}', '{"type":5}', '{"data":[]}', trades()]
     others += ['{"type":"trade"}', '{"type":"trade","data":{}}', '{"type":"trade","data":[1]}']
     others += [trades(("HOT", 1, 1, 1), odd) for odd in ((7203, 1, 1, 1), ("A", "1", 1, 1), ("A", 1, 1.5, 1), ("A",))]
-    rows, now = [], (midnight(25) - 1_500) * 1000
+    delays, now = [0, 0, 700, 30_000, 30_001, -30_000, 7_200_000], (midnight(25) - 1_500) * 1000
+    in_nanoseconds = trades(("Zoë", 100, now * 10**6, 1), ("Zoë", 100, -now * 1000, 1))
+    rows = [message(msg_seq, now, in_nanoseconds, connection_id=6) for msg_seq in (-600, 2_500)]
     for place in range(420):
         now += random.choice([0, 1, 400, 400, 5_000, 10_000, 30_000, 60_000, -20_000])
         items = [
             (
                 _busy_symbol(random),
                 _mostly(random, round(random.uniform(98, 102), 2), 0, -3, 150, share=0.1),
-                _mostly(random, now - random.choice([0, 0, 700, 30_000, 30_001, -30_000, 7_200_000]), -1, now // 1000),
+                _mostly(random, now - random.choice(delays), -1, now // 1000),
                 _mostly(random, random.randrange(50), 0, 0.125),
             )
             for _ in range(random.randrange(1, 5))
         ]
         payload = _mostly(random, trades(*items), *UNREADABLE, *others, share=0.25)
         rows.append(message(5 * place - 100, now + 0.5, payload, _mostly(random, 1, 2, 3, 4, share=0.4)))
-    return [*rows, message(9_999, now, trades(("HOT", 99, now, 1)), connection_id=5)]
+    return [*rows, message(2_600, now, trades(("HOT", 99, now, 1)), connection_id=5)]
 
 
 def _stored_sentiments(random: Random) -> list[tuple]:

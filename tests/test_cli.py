@@ -32,7 +32,7 @@ def test_prices_from_import_to_revision(call, warehouse, awkward_dir, capsys):
     assert_rows(revised, warehouse.daily_prices.read())
     capsys.readouterr()
     call("list-obsolete HERE --table daily_prices")
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert [line.split("/")[-2] for line in capsys.readouterr().out.splitlines()] == ["data", "data", "index", "index"]
 
 
 def test_documents_of_another_store_are_imported_under_new_ids(call, warehouse, tmp_path):

@@ -67,6 +67,17 @@ def test_coverage(market):
         assert all(abs(estimate - truth) <= max(2, 0.05 * truth) for estimate, truth in zip(estimates, truths))
 
 
+def test_coverage_is_unmoved_by_repeats_and_by_the_order_of_rows(spark):
+    def estimates(bars) -> list[tuple]:
+        return sorted(rows_of(sketches.coverage(sketches.daily_coverage_sketches(bars)).drop("row_count")))
+
+    bars = spark.range(80_000, numPartitions=1).selectExpr("string(id % 9000) AS company", "id AS seconds_timestamp")
+    once = estimates(bars)
+    assert all(abs(companies - 9_000) < 450 and abs(seconds - 80_000) < 4_000 for *_, companies, seconds in once)
+    assert estimates(bars.union(bars).repartition(5)) == once
+    assert estimates(bars.sortWithinPartitions("company")) == once
+
+
 def assert_heavy_symbols(bars) -> None:
     counts = table_of(bars.groupBy(utc_day("seconds_timestamp").alias("utc_day"), "company").count())
     counts["total"] = counts.groupby("utc_day")["count"].transform("sum")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -112,11 +113,23 @@ def test_small_files_are_merged_once_appends_have_moved_on(spark, table, monkeyp
     for text, obsolete in (("a7", 0), ("b7", 0), ("a8", 2)):
         table.append(cells(spark, text))
         table.merge_small_files()
-        assert len(table.obsolete_folders()) == obsolete
+        assert sum("/data/" in path for path in table.obsolete_paths()) == obsolete
     assert len(table.read([7]).inputFiles()) == 1
     assert content(table) == "a1 a2 a3 a7 a8 b1 b2 b7 x1"
 
 
+def test_a_table_needs_none_of_its_obsolete_paths(spark, table, tmp_path):
+    reader = Table(spark, table.path, SCHEMA, F.col("day"))
+    assert content(reader) == "a1 a2 a3 b1 b2 x1"
+    for text in ("a1' b4", "c5"):
+        table.replace_all(cells(spark, text))
+    assert content(reader) == "c5"
+
+    obsolete = [Path(path).name for path in table.obsolete_paths()]
+    shutil.copytree(table.path, tmp_path / "retained", ignore=shutil.ignore_patterns(*obsolete))
+    assert len(obsolete) == 4 and content(Table(spark, str(tmp_path / "retained"), SCHEMA, F.col("day"))) == "c5"
+
+
 def test_documents_keep_nulls_integers_and_digits(spark, tmp_path):
     schema, folder = columns(name=STRING, count=LONG, score=DOUBLE), tmp_path / "documents"
     rows = [(' Zoë "𝒵"\n', 2**63 - 1, 0.1 + 0.2), ("", None, 5e-324), (None, None, None)]
