@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from quoteloom.functions import payloads
 from quoteloom.functions.numbers import floor_div, or_zero
 from quoteloom.functions.times import MILLIS, midnight, sentiment_range, time_text, utc_day
-from quoteloom.operators.latest import once_each
+from quoteloom.operators import candles as candle_ops
+from quoteloom.operators import sentiment as sentiment_ops
+from quoteloom.operators.latest import latest_per_key, once_each
 from quoteloom.operators.ordered import preceding_max, preceding_value, with_preceding
 from quoteloom.operators.requests import unanswered_requests
-from quoteloom.operators.sentiment import PLATFORMS
-from quoteloom.operators.symbols import Symbols
 from quoteloom.operators.trades import ARRIVAL_ORDER, FLUSH_SECONDS, delay_ms
 from quoteloom.runtime import materialize
 from quoteloom.schemas import REQUEST_KEY, STRING, columns
+from quoteloom.sources.symbols import Symbols
 
 
 def _by_feed(**feeds: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def key_drift(candles: DataFrame, sentiment: DataFrame, messages: DataFrame) ->
 
     found = _by_feed(
         candles=keys(candles, F.col("ds"), ()),
-        sentiment=keys(sentiment, F.col("ds"), PLATFORMS),
+        sentiment=keys(sentiment, F.col("ds"), sentiment_ops.PLATFORMS),
         trades=keys(messages, utc_day(F.unix_seconds("received_at")), ("data",)),
     )
     return found.groupBy("feed", "depth", "key_name").agg(
@@ -125,3 +126,31 @@ def late_trades(trades: DataFrame) -> DataFrame:
         or_zero(F.sum(F.when(is_late, F.col("volume")))).alias("late_volume"),
         F.max(delay_ms()).alias("max_delay_ms"),
     )
+
+
+def untracked_symbols(trades: DataFrame, symbols: Symbols) -> DataFrame:
+    """The symbols whose trades the loads leave out.
+
+    ``resembles`` is a tracked symbol that differs from one only in case or surrounding spaces, if there is any.
+    """
+    totals = trades.groupBy("company").agg(F.count("*").alias("trades"), F.sum("volume").alias("volume"))
+    spelling = F.upper(F.trim("company")).alias("spelling")
+    tracked = symbols.frame.groupBy(spelling).agg(F.min("company").alias("resembles"))
+    return symbols.drop(totals).select("*", spelling).join(tracked, "spelling", "left").drop("spelling")
+
+
+def spoiled_requests(candles: DataFrame, sentiment: DataFrame, symbols: Symbols) -> DataFrame:
+    """The tracked requests whose last attempt was rejected, and so left the store without a value.
+
+    ``usable_id`` is the latest earlier attempt that was sound, if there is one to fall back on.
+    """
+
+    def attempts(judged: DataFrame, is_rejected: Column) -> DataFrame:
+        return judged.select(*REQUEST_KEY, "response_id", F.when(is_rejected, F.col("verdict")).alias("verdict"))
+
+    judged = _by_feed(
+        candles=attempts(candle_ops.judge_responses(symbols.keep(candles)), candle_ops.is_rejected()),
+        sentiment=attempts(sentiment_ops.judge_responses(symbols.keep(sentiment)), ~sentiment_ops.is_accepted()),
+    )
+    usable = F.max(F.when(F.col("verdict").isNull(), F.col("response_id"))).alias("usable_id")
+    return latest_per_key(judged, ["feed", *REQUEST_KEY], "response_id", usable).where(F.col("verdict").isNotNull())

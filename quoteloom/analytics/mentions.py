@@ -1,4 +1,4 @@
-"""What is being said about the symbols. ``rows`` are ``operators.sentiment.counted_rows``."""
+"""What is being said about the symbols. ``sentiments`` are ``operators.sentiment.counted_rows``."""
 
 from __future__ import annotations
 
@@ -12,10 +12,10 @@ from quoteloom.operators.prices import by_day
 from quoteloom.schemas import COUNTS, SCORES
 
 
-def daily_sentiment(rows: DataFrame) -> DataFrame:
+def daily_sentiment(sentiments: DataFrame) -> DataFrame:
     """One record per symbol and day, with scores and platform ratio weighted by each hour's mentions."""
     weighted = (*SCORES, "twitter_reddit_ratio")
-    days = sentiment.daily_totals(rows, *[weighted_mean(name, "mention").alias(name) for name in weighted])
+    days = sentiment.daily_totals(sentiments, *[weighted_mean(name, "mention").alias(name) for name in weighted])
     return days.select("company", "utc_day", "records", *COUNTS, "tone", *weighted)
 
 
@@ -40,16 +40,16 @@ def platform_disagreement(responses: DataFrame) -> DataFrame:
     )
 
 
-def spikes(rows: DataFrame, baseline_days: int = 14, min_mentions: int = 20, min_ratio: int = 3) -> DataFrame:
+def spikes(sentiments: DataFrame, baseline_days: int = 14, min_mentions: int = 20, min_ratio: int = 3) -> DataFrame:
     """The days on which a symbol has ``min_ratio`` times its mean mentions of the preceding calendar days.
 
     Silent days count as 0, and days without a full baseline in the table are not judged.
     """
-    first_day = rows.agg(utc_day(F.min("seconds_timestamp"))).scalar()
+    first_day = sentiments.agg(utc_day(F.min("seconds_timestamp"))).scalar()
     mention, earlier = F.col("mention"), F.col("earlier")
     baseline = earlier / baseline_days
     return (
-        sentiment.daily_totals(rows)
+        sentiment.daily_totals(sentiments)
         .withColumn("earlier", or_zero(F.sum(mention).over(by_day().rangeBetween(-baseline_days, -1))))
         .where(F.datediff("utc_day", first_day) >= baseline_days)
         .where((mention >= min_mentions) & (mention * baseline_days >= earlier * min_ratio))
@@ -64,7 +64,7 @@ def spikes(rows: DataFrame, baseline_days: int = 14, min_mentions: int = 20, min
     )
 
 
-def trending(rows: DataFrame, places: int = 10) -> DataFrame:
+def trending(sentiments: DataFrame, places: int = 10) -> DataFrame:
     """For every hour that has a row, the most mentioned symbols of the 24 hours ending with it.
 
     A symbol's total changes only when an hour enters or leaves its window, so just those changes are
@@ -75,7 +75,7 @@ def trending(rows: DataFrame, places: int = 10) -> DataFrame:
     leaves = F.struct((hour + DAY).alias("since"), (-F.col("mention")).alias("step"))
     in_time = Window.partitionBy("company").orderBy("since")
     totals = (
-        rows.select("company", F.inline(F.array(enters, leaves)))
+        sentiments.select("company", F.inline(F.array(enters, leaves)))
         .groupBy("company", "since")
         .agg(F.sum("step").alias("step"))
         .withColumns({"mention_24h": F.sum("step").over(in_time), "until": F.lead("since").over(in_time) - HOUR})
@@ -85,7 +85,7 @@ def trending(rows: DataFrame, places: int = 10) -> DataFrame:
     hours = (
         totals.groupBy("hour_start")
         .agg(F.sum("mention_24h").alias("all_mentions"))
-        .join(rows.select(hour.alias("hour_start")).distinct(), "hour_start", "left_semi")
+        .join(sentiments.select(hour.alias("hour_start")).distinct(), "hour_start", "left_semi")
     )
     ranking = Window.partitionBy("hour_start").orderBy(F.desc("mention_24h"), "company")
     share = (F.col("mention_24h") / F.col("all_mentions")).alias("mention_share")

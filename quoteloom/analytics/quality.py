@@ -11,8 +11,8 @@ from quoteloom.functions.numbers import any_of, or_zero, per_positive
 from quoteloom.functions.times import DAY, utc_day
 from quoteloom.operators import bars as bar_ops
 from quoteloom.operators.prices import by_day, candle_faults
-from quoteloom.operators.symbols import Symbols
 from quoteloom.schemas import DAY_KEY
+from quoteloom.sources.symbols import Symbols
 
 
 def store_counts(**stores: tuple[DataFrame, str]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Prices beside the sentiment that was known at the time. Nothing here looks ahead."""
+"""Prices beside the sentiment that was known at the time. Nothing here looks ahead.
+
+``closes`` are ``operators.prices.closes``, and ``sentiments`` have one row per symbol and time.
+"""
 
 from __future__ import annotations
 
@@ -13,13 +16,13 @@ from quoteloom.operators.prices import by_day
 from quoteloom.schemas import SCORES, SECOND_KEY
 
 
-def sentiment_before_close(closes: DataFrame, rows: DataFrame) -> DataFrame:
+def sentiment_before_close(closes: DataFrame, sentiments: DataFrame) -> DataFrame:
     """Add the ``records``, ``mention`` and ``tone`` from the symbol's previous trading day up to this one.
 
     Monday gets Friday to Sunday, and nothing from Monday itself. The first close gets all that came before.
     """
     totals = ("records", "mention", "net_mention")
-    known = sentiment.daily_totals(rows).select("company", F.date_add("utc_day", 1).alias("utc_day"), *totals)
+    known = sentiment.daily_totals(sentiments).select("company", F.date_add("utc_day", 1).alias("utc_day"), *totals)
     from_last = Window.partitionBy("company").orderBy(F.desc("utc_day"))
     next_trading_day = F.min(F.when(F.col("c").isNotNull(), F.col("utc_day"))).over(from_last)
     carried = [F.max(name).alias(name) for name in closes.columns if name not in ("company", "utc_day")]
@@ -33,21 +36,21 @@ def sentiment_before_close(closes: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def returns_with_sentiment(closes: DataFrame, rows: DataFrame) -> DataFrame:
+def returns_with_sentiment(closes: DataFrame, sentiments: DataFrame) -> DataFrame:
     """Each daily return beside the sentiment gathered since the previous close."""
-    returns = prices.returns(sentiment_before_close(closes, rows))
+    returns = prices.returns(sentiment_before_close(closes, sentiments))
     return returns.select("company", "utc_day", "c", "day_return", "records", "mention", "tone")
 
 
-def _before_some_bar(rows: DataFrame, bars: DataFrame, min_age: int, max_age: int) -> DataFrame:
+def _before_some_bar(sentiments: DataFrame, bars: DataFrame, min_age: int, max_age: int) -> DataFrame:
     """Skip, in the file scan, the sentiment that is too old for the first bar or too new for the last."""
     first, last = bars.agg(F.min("seconds_timestamp"), F.max("seconds_timestamp")).collect()[0]
     if first is None:
-        return rows.limit(0)
-    return rows.where(F.col("seconds_timestamp").between(first - max_age, last - min_age))
+        return sentiments.limit(0)
+    return sentiments.where(F.col("seconds_timestamp").between(first - max_age, last - min_age))
 
 
-def bars_with_sentiment(stored: DataFrame, rows: DataFrame, min_age: int = HOUR, max_age: int = DAY) -> DataFrame:
+def bars_with_sentiment(stored: DataFrame, sentiments: DataFrame, min_age: int = HOUR, max_age: int = DAY) -> DataFrame:
     """Every bar beside the symbol's latest sentiment row that is between ``min_age`` and ``max_age`` old.
 
     Each sentiment row is given the span of time in which it is the match. Bars then find theirs by an
@@ -58,7 +61,7 @@ def bars_with_sentiment(stored: DataFrame, rows: DataFrame, min_age: int = HOUR,
     day_start = F.col("day") * DAY
     successor = F.lead(time).over(Window.partitionBy("company", "day").orderBy(time))
     spans = (
-        _before_some_bar(rows, stored, min_age, max_age)
+        _before_some_bar(sentiments, stored, min_age, max_age)
         .withColumnRenamed("seconds_timestamp", "sentiment_timestamp")
         .withColumn("day", F.explode(F.sequence(day_number(time + min_age), day_number(time + max_age))))
         .select(
@@ -79,7 +82,7 @@ def bars_with_sentiment(stored: DataFrame, rows: DataFrame, min_age: int = HOUR,
     return stored.join(spans.hint("merge"), matches, "left").select("row_id", *SECOND_KEY, "price", *values)
 
 
-def price_reactions(rows: DataFrame, bars: DataFrame) -> DataFrame:
+def price_reactions(sentiments: DataFrame, bars: DataFrame) -> DataFrame:
     """Price move and volume in the hour that starts when a sentiment row's own hour has ended.
 
     That period is the tail of one clock hour and the head of the next. Its two ends are sorted in among
@@ -87,7 +90,7 @@ def price_reactions(rows: DataFrame, bars: DataFrame) -> DataFrame:
     """
     seconds = per_second(bars).select(*SECOND_KEY, "price", "volume")
     time = F.col("seconds_timestamp")
-    ends = _before_some_bar(rows, bars, HOUR, 2 * HOUR).select(
+    ends = _before_some_bar(sentiments, bars, HOUR, 2 * HOUR).select(
         "company",
         time.alias("said_at"),
         "net_mention",
@@ -135,9 +138,9 @@ def price_reactions(rows: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def lead_lag(closes: DataFrame, rows: DataFrame, max_lag: int = 5, min_pairs: int = 10) -> DataFrame:
+def lead_lag(closes: DataFrame, sentiments: DataFrame, max_lag: int = 5, min_pairs: int = 10) -> DataFrame:
     """Per symbol, the correlation of a day's tone with the return ``lag_days`` calendar days later."""
-    tones = sentiment.daily_totals(rows).select("company", "utc_day", "tone").where(F.col("tone").isNotNull())
+    tones = sentiment.daily_totals(sentiments).select("company", "utc_day", "tone").where(F.col("tone").isNotNull())
     returns = prices.returns(closes).select("company", "utc_day", "day_return")
     lagged = [
         F.struct(F.lit(lag).alias("lag_days"), F.max("day_return").over(by_day().rangeBetween(lag, lag)).alias("later"))

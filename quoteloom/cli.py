@@ -14,12 +14,12 @@ from pyspark.sql.types import StructType
 from quoteloom import schemas
 from quoteloom.jobs import maintenance, prices, revisions, sentiment, ticks
 from quoteloom.operators.prices import closes
-from quoteloom.operators.symbols import Symbols
 from quoteloom.operators.trades import FLUSH_SECONDS
 from quoteloom.plans import catalog
 from quoteloom.runtime import session_builder
 from quoteloom.sources import exports
 from quoteloom.sources.landed import read_files
+from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.table import Table
 from quoteloom.sources.warehouse import Warehouse
 from quoteloom.streaming.bars import MinuteCandles, SecondBars, SlidingVwap, TradeBursts

@@ -32,11 +32,11 @@ _IMPLAUSIBLE = 10.0
 _RIDGE = 0.1
 
 
-def _measures(raw: DataFrame, rows: DataFrame, bars: DataFrame) -> DataFrame:
+def _measures(raw: DataFrame, sentiments: DataFrame, bars: DataFrame) -> DataFrame:
     """Per current candle: log return, range, volume and mentions, and the log gap from the feed's last price."""
     key = ["company", "utc_day"]
     candles = current_candles(raw).withColumn("utc_day", utc_day("day_timestamp"))
-    said = sentiment.daily_totals(rows).select(*key, "mention")
+    said = sentiment.daily_totals(sentiments).select(*key, "mention")
     feed = bars.groupBy("company", utc_day("seconds_timestamp").alias("utc_day")).agg(last_price().alias("bar_close"))
     log_close = F.log("c")
     previous = F.last(log_close, ignorenulls=True).over(by_day().rowsBetween(Window.unboundedPreceding, -1))
@@ -81,14 +81,14 @@ def _distance(scaled: DataFrame) -> Column:
     return F.sqrt(sum(part * part for part in independent))
 
 
-def score_days(raw: DataFrame, rows: DataFrame, bars: DataFrame) -> DataFrame:
+def score_days(raw: DataFrame, sentiments: DataFrame, bars: DataFrame) -> DataFrame:
     """Every current candle with its scaled measures, null where unknown, its ``score`` and a ``finding``.
 
     ``bad_data`` is a candle that is incomplete or impossible, that the live feed contradicts, or whose huge
     move does not show in its range, like an unadjusted split. Any other unusual day is ``hype`` if its
     mentions stand out and ``unusual_trading`` if not. The rest are ``normal``.
     """
-    scaled = materialize(_scaled_per_symbol(_measures(raw, rows, bars)))
+    scaled = materialize(_scaled_per_symbol(_measures(raw, sentiments, bars)))
     unseen_move = (F.abs("return_z") > _IMPLAUSIBLE) & (F.col("range_z") < _STANDS_OUT)
     finding = (
         F.when(F.col("broken") | unseen_move | (F.abs("feed_gap_z") > _IMPLAUSIBLE), "bad_data")

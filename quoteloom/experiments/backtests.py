@@ -1,6 +1,6 @@
 """Trading rules and portfolio studies on stored history, without costs.
 
-``closes`` are ``operators.prices.closes`` and ``rows`` are ``operators.sentiment.counted_rows``.
+``closes`` are ``operators.prices.closes`` and ``sentiments`` are ``operators.sentiment.counted_rows``.
 """
 
 from __future__ import annotations
@@ -96,14 +96,14 @@ def trailing_stop(closes: DataFrame, breakout_rows: int = 20, stop: float = 0.9)
     )
 
 
-def _with_yesterdays_tone(returns: DataFrame, rows: DataFrame) -> DataFrame:
-    tones = sentiment.daily_totals(rows).select("company", F.date_add("utc_day", 1).alias("utc_day"), "tone")
+def _with_yesterdays_tone(returns: DataFrame, sentiments: DataFrame) -> DataFrame:
+    tones = sentiment.daily_totals(sentiments).select("company", F.date_add("utc_day", 1).alias("utc_day"), "tone")
     return returns.join(tones, ["company", "utc_day"], "left")
 
 
-def sentiment_quintiles(closes: DataFrame, rows: DataFrame) -> DataFrame:
+def sentiment_quintiles(closes: DataFrame, sentiments: DataFrame) -> DataFrame:
     """Five portfolios, formed each day by the previous calendar day's tone from worst to best, and their growth."""
-    toned = _with_yesterdays_tone(prices.returns(closes), rows).where(F.col("tone").isNotNull())
+    toned = _with_yesterdays_tone(prices.returns(closes), sentiments).where(F.col("tone").isNotNull())
     toned = materialize(toned.select("utc_day", "company", "tone", "day_return"))
     sizes = toned.groupBy("utc_day").agg(F.count("*").alias("size")).where(F.col("size") >= 5)
     so_far = Window.partitionBy("quintile").orderBy("utc_day")
@@ -116,14 +116,14 @@ def sentiment_quintiles(closes: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def spike_event_study(closes: DataFrame, rows: DataFrame, before: int = 5, after: int = 10) -> DataFrame:
+def spike_event_study(closes: DataFrame, sentiments: DataFrame, before: int = 5, after: int = 10) -> DataFrame:
     """The mean return over the market's on the trading days around spikes in mentions, by the spike's tone.
 
     Offset 0 is the symbol's first trading day after the spike.
     """
     tone = F.col("tone")
-    side = F.when(tone > 0, "positive").when(tone < 0, "negative").otherwise("neutral")
-    events = mentions.spikes(rows).select("company", F.unix_date("utc_day").alias("spike_day"), side.alias("side"))
+    side = F.when(tone > 0, "positive").when(tone < 0, "negative").otherwise("neutral").alias("side")
+    events = mentions.spikes(sentiments).select("company", F.unix_date("utc_day").alias("spike_day"), side)
     days = prices.with_market_return(prices.with_returns(closes))
     history = series.gather(days.withColumn("excess", F.col("day_return") - F.col("market_return")), "excess")
     so_far = Window.partitionBy("side").orderBy("row_offset")
@@ -140,7 +140,7 @@ def spike_event_study(closes: DataFrame, rows: DataFrame, before: int = 5, after
     )
 
 
-def sentiment_regression(closes: DataFrame, rows: DataFrame) -> DataFrame:
+def sentiment_regression(closes: DataFrame, sentiments: DataFrame) -> DataFrame:
     """Per symbol, the least-squares fit of its return on yesterday's tone and on its previous return.
 
     Two inputs have a closed form in their covariances, so all symbols are fitted by one window. The fit is
@@ -148,7 +148,7 @@ def sentiment_regression(closes: DataFrame, rows: DataFrame) -> DataFrame:
     """
     tone, last, target = F.col("tone"), F.col("last_return"), F.col("day_return")
     lagged = prices.returns(closes).withColumn("last_return", F.lag(target).over(by_day()))
-    examples = _with_yesterdays_tone(lagged.where(last.isNotNull()), rows).fillna({"tone": 0.0})
+    examples = _with_yesterdays_tone(lagged.where(last.isNotNull()), sentiments).fillna({"tone": 0.0})
 
     def cov(x: Column, y: Column) -> Column:
         return F.covar_pop(x, y).over(Window.partitionBy("company"))

@@ -23,12 +23,12 @@ _PRIOR_MENTIONS = 5
 MAX_MOVE = 0.15
 
 
-def daily_features(closes: DataFrame, rows: DataFrame) -> DataFrame:
+def daily_features(closes: DataFrame, sentiments: DataFrame) -> DataFrame:
     """Each close with its ``day_return``, ``previous_v``, ``usual_log_volume`` and all features.
 
     A feature that the history cannot give, as for a symbol that nobody mentions, is 0.
     """
-    said = sentiment.daily_totals(rows).select("company", "utc_day", "mention", "net_mention")
+    said = sentiment.daily_totals(sentiments).select("company", "utc_day", "mention", "net_mention")
 
     def said_in(days: int, name: str) -> Column:
         return or_zero(F.sum(name).over(by_day().rangeBetween(-days, -1)))

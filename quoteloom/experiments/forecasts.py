@@ -35,21 +35,21 @@ class Forecast:
     quality: dict[str, float | None]
 
 
-def next_day_direction(closes: DataFrame, rows: DataFrame, model_path: str) -> Forecast:
+def next_day_direction(closes: DataFrame, sentiments: DataFrame, model_path: str) -> Forecast:
     """How likely each symbol was to close higher, by logistic regression on its past returns and sentiment."""
     names = features.PRICE_FEATURES + features.SENTIMENT_FEATURES
     went_up = F.col("day_return") > 0
-    training, held_out = _split(features.daily_features(closes, rows), names, went_up.cast("double"), (0.0, 1.0))
+    training, held_out = _split(features.daily_features(closes, sentiments), names, went_up.cast("double"), (0.0, 1.0))
     model = LogisticRegression(regParam=1e-3, family="binomial").fit(training)
     probability = 1 / (1 + F.exp(-_margin(model, names)))
     predictions = held_out.select("company", "utc_day", went_up.alias("went_up"), probability.alias("probability"))
     return Forecast(predictions, _publish(model, names, ranking_quality(predictions), model_path))
 
 
-def next_day_volume(closes: DataFrame, rows: DataFrame, model_path: str) -> Forecast:
+def next_day_volume(closes: DataFrame, sentiments: DataFrame, model_path: str) -> Forecast:
     """Each symbol's volume, by regressing its distance from the usual level on recent volume and mentions."""
     names = features.VOLUME_FEATURES
-    examples = features.daily_features(closes.where(F.col("v") > 0), rows)
+    examples = features.daily_features(closes.where(F.col("v") > 0), sentiments)
     training, held_out = _split(examples, names, F.log("v") - F.col("usual_log_volume"), (-1.0, 1.0))
     model = LinearRegression(regParam=1e-3, solver="normal").fit(training)
     forecast = F.exp(F.col("usual_log_volume") + _margin(model, names))

@@ -101,7 +101,7 @@ def _trade(predictions: DataFrame) -> DataFrame:
 
 def search(
     closes: DataFrame,
-    rows: DataFrame,
+    sentiments: DataFrame,
     experiments: Mapping[str, Sequence[str]] = EXPERIMENTS,
     penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
@@ -113,7 +113,7 @@ def search(
     """
     names = sorted({name for chosen in experiments.values() for name in chosen})
     examples = materialize(
-        daily_features(closes, rows)
+        daily_features(closes, sentiments)
         .where(F.col("day_return").isNotNull())
         .select("utc_day", F.trunc("utc_day", "month").alias("test_month"), "day_return", *names)
     )

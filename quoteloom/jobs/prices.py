@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from quoteloom.functions.times import epoch_day, utc_day
 from quoteloom.jobs.loading import LoadReport, quarantine
 from quoteloom.operators import candles, prices, requests
-from quoteloom.operators.symbols import Symbols
 from quoteloom.runtime import materialize
 from quoteloom.schemas import DAY_KEY, REQUEST_KEY
 from quoteloom.sources import edits
 from quoteloom.sources.landed import read_responses
+from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

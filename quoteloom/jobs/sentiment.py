@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from quoteloom.functions.times import epoch_day, sentiment_ds, sentiment_range
 from quoteloom.jobs.loading import LoadReport, quarantine
 from quoteloom.operators import requests, sentiment
-from quoteloom.operators.symbols import Symbols
 from quoteloom.schemas import REQUEST_KEY
 from quoteloom.sources import edits
 from quoteloom.sources.landed import read_responses
+from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -10,8 +10,8 @@ from quoteloom.functions.payloads import without_good_payloads
 from quoteloom.jobs.loading import LoadReport, quarantine
 from quoteloom.operators import trades
 from quoteloom.operators.latest import once_each
-from quoteloom.operators.symbols import Symbols
 from quoteloom.runtime import materialize
+from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

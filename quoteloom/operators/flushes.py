@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from quoteloom.operators.bars import second_bars
 from quoteloom.operators.latest import once_each
 from quoteloom.operators.ordered import BLOCK, UNCUT, earlier_rows, find_cuts
-from quoteloom.operators.symbols import Symbols
 from quoteloom.operators.trades import FLUSH_SECONDS, judge_messages, unpack_trades
+from quoteloom.sources.symbols import Symbols
 
 _BLOCK_KEY = ["connection_id", BLOCK]
 _ENTRY = ("entry_clock", "flushes_before", "flushes_in_all")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from quoteloom.functions.numbers import or_zero
 from quoteloom.functions.times import epoch_day
 from quoteloom.operators.latest import latest_per_key
-from quoteloom.operators.symbols import Symbols
 from quoteloom.schemas import REQUEST_KEY
+from quoteloom.sources.symbols import Symbols
 
 
 def latest_responses(responses: DataFrame, symbols: Symbols) -> DataFrame:

@@ -10,8 +10,8 @@ from quoteloom.functions import payloads
 from quoteloom.functions.numbers import any_of, floor_div
 from quoteloom.functions.times import MILLIS
 from quoteloom.operators.latest import once_each
-from quoteloom.operators.symbols import Symbols
 from quoteloom.schemas import DOUBLE, LONG, STRING, columns
+from quoteloom.sources.symbols import Symbols
 
 FLUSH_SECONDS = 30
 ARRIVAL_ORDER = ["msg_seq", "list_index"]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.analytics import feeds, quality, sketches
 from quoteloom.jobs import maintenance
+from quoteloom.operators.latest import once_each
+from quoteloom.operators.trades import judge_messages, unpack_trades
 from quoteloom.plans import sql
 from quoteloom.plans.inputs import Inputs
 
@@ -218,6 +220,37 @@ GROUP BY ALL
 """
 
 
+def untracked_trade_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols whose trades are left out for not being tracked, and the tracked symbol that each resembles."""
+    data = Inputs(spark, data_dir)
+    return feeds.untracked_symbols(unpack_trades(judge_messages(once_each(data["trade_messages"]))), data.symbols)
+
+
+UNTRACKED_TRADE_SYMBOLS_SQL = f"""
+WITH {sql.TRADES}
+SELECT company, count(*) AS trades, sum(volume) AS volume,
+       (SELECT min(s.company) FROM tracked_symbols s WHERE upper(trim(s.company)) = upper(trim(t.company))) AS resembles
+FROM valid_trades t WHERE NOT {sql.TRACKED} GROUP BY company
+"""
+
+
+def spoiled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to fetch again because their last attempt was bad, with any earlier attempt that was sound."""
+    data = Inputs(spark, data_dir)
+    return feeds.spoiled_requests(data["candle_responses"], data["sentiment_responses"], data.symbols)
+
+
+SPOILED_REQUESTS_SQL = f"WITH {sql.CANDLES}, {sql.SENTIMENT}" + sql.each(
+    ("candles", "sentiment"),
+    """
+    SELECT '{x}' AS feed, company, ds, response_id, verdict,
+           (SELECT max(response_id) FROM judged_{x} j
+            WHERE j.company = k.company AND j.ds = k.ds AND j.verdict IN ('ok', 'no_data')) AS usable_id
+    FROM counting_{x} k WHERE verdict NOT IN ('ok', 'no_data')""",
+    " UNION ALL ",
+)
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each symbol's median and tail feed delay, for choosing a flush interval."""
     return sketches.delay_quantiles(Inputs(spark, data_dir).trades)

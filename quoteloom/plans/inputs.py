@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom import schemas
 from quoteloom.jobs.maintenance import import_history
 from quoteloom.operators import bars, prices, requests, sentiment, trades
-from quoteloom.operators.symbols import Symbols
 from quoteloom.runtime import scratch_path
 from quoteloom.sources.landed import read_files
+from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.warehouse import Warehouse
 
 TABLES = {

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.operators.symbols import Symbols
+from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.table import Table
 
 _MAX_PARTITIONS = 1 << 20

@@ -10,11 +10,11 @@ from quoteloom.functions.numbers import floor_div, floor_to, per_positive
 from quoteloom.functions.times import MILLIS, MINUTE
 from quoteloom.operators.bars import merge_fragments, second_bars, turnover
 from quoteloom.operators.ordered import earlier_rows
-from quoteloom.operators.symbols import Symbols
 from quoteloom.operators.trades import ARRIVAL_ORDER, is_on_time
 from quoteloom.runtime import concurrently
 from quoteloom.schemas import DOUBLE, INT, LONG, STRING, columns
 from quoteloom.sources.edits import merge, with_row_ids
+from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.table import hour_slice
 from quoteloom.sources.warehouse import bar_table
 from quoteloom.streaming.intake import TradeStream, append_flush

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from quoteloom import schemas
 from quoteloom.functions.payloads import without_good_payloads
 from quoteloom.operators.latest import once_each
-from quoteloom.operators.symbols import Symbols
 from quoteloom.operators.trades import is_rejected, judge_messages, unpack_trades
 from quoteloom.runtime import Action, concurrently, materialize
 from quoteloom.schemas import LONG, TIMESTAMP
+from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.table import Table, hour_slice
 from quoteloom.streaming.job import StreamJob
 

@@ -13,11 +13,11 @@ from quoteloom.functions.numbers import floor_div
 from quoteloom.functions.times import DAY, HOUR, MILLIS
 from quoteloom.operators.latest import latest_per_key
 from quoteloom.operators.ordered import preceding_value, with_preceding
-from quoteloom.operators.symbols import Symbols
 from quoteloom.operators.trades import ARRIVAL_ORDER
 from quoteloom.runtime import materialize
 from quoteloom.schemas import DOUBLE, INT, LONG, STRING, columns
 from quoteloom.sources.edits import merge
+from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.table import hash_slice, hour_slice
 from quoteloom.streaming.intake import TradeStream, append_flush
 

@@ -10,10 +10,10 @@ from quoteloom.functions.numbers import floor_to, or_zero
 from quoteloom.functions.times import HOUR, day_number, sentiment_ds, sentiment_range
 from quoteloom.operators import sentiment
 from quoteloom.operators.latest import latest_per_key, once_each
-from quoteloom.operators.symbols import Symbols
 from quoteloom.runtime import Action, concurrently, materialize
 from quoteloom.schemas import DATE, DOUBLE, LONG, REQUEST_KEY, STRING, columns
 from quoteloom.sources import edits
+from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.table import Table, hour_slice
 from quoteloom.streaming.intake import MessageIntake
 from quoteloom.streaming.job import StreamJob

@@ -12,11 +12,11 @@ from quoteloom import schemas
 from quoteloom.jobs import maintenance, prices, revisions, sentiment, ticks
 from quoteloom.jobs.loading import LoadReport, RejectedInput
 from quoteloom.operators.prices import current_candles, daily_changes
-from quoteloom.operators.symbols import Symbols
 from quoteloom.plans.inputs import Inputs
 from quoteloom.schemas import DIFFS
 from quoteloom.sources.files import Folder
 from quoteloom.sources.landed import from_records
+from quoteloom.sources.symbols import Symbols
 from tests import samples
 from tests.compare import assert_rows, rows_of
 from tests.samples import candle, midnight, october, record, response

@@ -13,9 +13,9 @@ from quoteloom import schemas
 from quoteloom.functions import payloads, times
 from quoteloom.functions.numbers import floor_div
 from quoteloom.operators import candles, sentiment, trades
-from quoteloom.operators.symbols import Symbols
 from quoteloom.schemas import BLEND, DOUBLE, LONG, MEASURES, STRING, columns
 from quoteloom.sources.landed import from_records
+from quoteloom.sources.symbols import Symbols
 from tests import samples
 from tests.compare import assert_rows, physical_plan
 from tests.samples import candle, message, record, response

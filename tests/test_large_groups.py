@@ -11,10 +11,10 @@ from quoteloom import schemas
 from quoteloom.operators import ordered
 from quoteloom.operators.flushes import replay_flushes
 from quoteloom.operators.ordered import preceding_max, preceding_sum, preceding_value
-from quoteloom.operators.symbols import Symbols
 from quoteloom.runtime import BLOCK_ROWS
 from quoteloom.schemas import LONG, STRING, columns
 from quoteloom.sources.landed import from_records
+from quoteloom.sources.symbols import Symbols
 from tests.compare import assert_rows, physical_plan, rows_of
 from tests.samples import message, trades
 

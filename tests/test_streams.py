@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.operators import prices
-from quoteloom.operators.symbols import Symbols
 from quoteloom.operators.trades import is_on_time, is_rejected, judge_messages
 from quoteloom.plans import live
 from quoteloom.plans.inputs import TABLES, Inputs
 from quoteloom.sources.landed import from_records
+from quoteloom.sources.symbols import Symbols
+from quoteloom.sources.table import Table
 from quoteloom.streaming.bars import MinuteCandles, SecondBars, SlidingVwap, TradeBursts
 from quoteloom.streaming.quotes import LatestQuotes, PriceJumpAlerts
 from quoteloom.streaming.replay import LogReplay, count_bounds, replay
@@ -45,6 +46,18 @@ def flush_without_acknowledging(job, *inboxes: Path | str) -> None:
         flush(job, *inboxes)
 
 
+def flush_half_way(job, *inboxes: Path) -> None:
+    """Let the job record a batch as taken, and fail to write the last of its own tables."""
+
+    def fail(*_):
+        raise ConnectionError("lost between two tables")
+
+    last_table = [member for member in vars(job).values() if isinstance(member, Table)][-1]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="between two tables"):
+        patch.setattr(last_table, "rewrite", fail)
+        flush(job, *inboxes)
+
+
 def test_late_trades_make_further_bars_and_empty_flushes_count(spark, tmp_path):
     first = message(0, MS, trades(("AAA", 10, MS + 900, 1), ("AAA", 11, MS + 100, 2), ("AAA", 12, MS + 1000, 3)))
     broken = message(1, MS, "{")
@@ -146,6 +159,7 @@ def test_result_survives_disorder_redelivery_and_a_repeated_batch(spark, awkward
             samples.write(inbox / f"{number}.parquet", TABLES[feed], rows[start:end] + rows[:start:5])
         job = make_job(data, str(tmp_path / "job"))
         if number == 1:
+            flush_half_way(job, *inboxes)
             flush_without_acknowledging(job, *inboxes)
         flush(job, *inboxes)
 

@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from quoteloom.operators.symbols import Symbols
 from quoteloom.schemas import DOUBLE, LONG, STRING, columns
 from quoteloom.sources import edits, exports
 from quoteloom.sources import table as table_module
 from quoteloom.sources.landed import from_records
+from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.table import Table
 from tests.compare import assert_rows, physical_plan, rows_of
 
