@@ -79,9 +79,9 @@ class Table:
         self.schema = schema
         self.slice_by = slice_by
         self._id_column = id_column
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
         self._seen = _Index()
-        self.path = self._folder.path
+        self.path = self.folder.path
 
     def read(self, slices: Iterable[int] | None = None) -> DataFrame:
         """The rows of some slices, or of all, as they are now. Later changes do not affect the result."""
@@ -133,7 +133,7 @@ class Table:
             folders[key] = [*folders.get(key, []), folder]
         last_id = max((value for value in (index.last_id, written["last_id"]) if value is not None), default=None)
         following = _Index(version, folders, last_id, index.last_batch if batch_id is None else batch_id)
-        self._folder.publish_text(_index_file(version), json.dumps(asdict(following)))
+        self.folder.publish_text(_index_file(version), json.dumps(asdict(following)))
         self._seen = following
         return written["rows"]
 
@@ -152,18 +152,18 @@ class Table:
         """The folders and old indexes that the current version does not read, for a retention policy to remove."""
         index = self._index()
         live = {name for names in index.folders.values() for name in names}
-        unused = [name for name in self._folder.names("data/*-*") if name not in live]
+        unused = [name for name in self.folder.names("data/*-*") if name not in live]
         return [
             *(f"{self.path}/data/{name}" for name in unused if _version_of(name) <= index.version),
-            *(f"{self.path}/index/{name}" for name in self._folder.names("index/*.json")[:-1]),
+            *(f"{self.path}/index/{name}" for name in self.folder.names("index/*.json")[:-1]),
         ]
 
     def _index(self) -> _Index:
         """The current index. Its folder is listed only if the one seen last has been superseded."""
         seen = self._seen.version
-        if self._folder.has(_index_file(seen + 1)) or not self._folder.has(_index_file(seen)):
-            if name := self._folder.last_name("index/*.json"):
-                stored = json.loads(self._folder.read_text(f"index/{name}"))
+        if self.folder.has(_index_file(seen + 1)) or not self.folder.has(_index_file(seen)):
+            if name := self.folder.last_name("index/*.json"):
+                stored = json.loads(self.folder.read_text(f"index/{name}"))
                 folders = {int(key): names for key, names in stored.pop("folders").items()}
                 self._seen = _Index(folders=folders, **stored)
         return self._seen

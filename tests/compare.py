@@ -8,8 +8,9 @@ from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from quoteloom.plans import catalog
 from quoteloom.plans.inputs import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -63,3 +64,14 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str | Path) -
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def check_query(query: catalog.Query, spark: SparkSession, data_dir: Path) -> None:
+    """No cross join or row-by-row Python, and the rows of the query's SQL. Without SQL, the tables must be empty."""
+    result = query(spark, str(data_dir))
+    plan = physical_plan(result)
+    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+    if statement := catalog.sql_of(query):
+        assert_matches_sql(result, statement, data_dir)
+    else:
+        assert result.collect() == []

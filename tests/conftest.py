@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from quoteloom import runtime
 from quoteloom.plans.inputs import Inputs
 from quoteloom.sources.warehouse import Warehouse
 from tests import awkward_market, samples
+from tests.compare import check_query
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +64,25 @@ def market(request, spark, cramped, sample_dir, awkward_dir) -> Inputs:
     return Inputs(spark, sample_dir) if request.param == "sample" else Inputs(cramped, awkward_dir)
 
 
+@pytest.fixture(scope="session")
+def background() -> Iterator[ThreadPoolExecutor]:
+    """Threads for independent cases. One small Spark job leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_checks(request, spark, cramped, sample_dir, awkward_dir, empty_dir, background) -> dict[tuple, Future]:
+    """The selected cases of ``test_query``, started at once so that they run beside the other tests."""
+    setups = {"sample": (spark, sample_dir), "awkward": (cramped, awkward_dir), "empty": (spark, empty_dir)}
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
+    return {
+        (case["tables"], case["query"]): background.submit(check_query, case["query"], *setups[case["tables"]])
+        for case in cases
+    }
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

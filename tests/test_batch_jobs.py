@@ -14,7 +14,6 @@ from quoteloom.jobs.loading import LoadReport, RejectedInput
 from quoteloom.operators.prices import current_candles, daily_changes
 from quoteloom.plans.inputs import Inputs
 from quoteloom.schemas import DIFFS
-from quoteloom.sources.files import Folder
 from quoteloom.sources.landed import from_records
 from quoteloom.sources.symbols import Symbols
 from tests import samples
@@ -94,7 +93,7 @@ def test_a_withdrawn_candle_leaves_the_changes_but_a_purged_day_does_not(warehou
 def test_a_day_reload_that_was_stopped_is_completed_by_the_next(warehouse, landed, symbols, monkeypatch):
     store_closes(warehouse, {"AAA": [5.0, 6.0], "OUT": [7.0]}, first_day=20)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Folder, "move", _interrupt)
+        patch.setattr(warehouse.raw_prices.folder, "move", _interrupt)
         prices.reload_day(warehouse, landed, symbols, october(20))
     assert stored_closes(warehouse.raw_prices) == [("AAA", 20, 5.0), ("AAA", 21, 6.0), ("OUT", 20, 7.0)]
 

@@ -2,45 +2,18 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from quoteloom.plans import catalog
-from tests.compare import assert_matches_sql, physical_plan
 
-QUERIES = catalog.queries()
 CASES = [
-    (tables, name)
+    pytest.param(tables, query, id=f"{tables}-{name}")
     for tables in ("sample", "awkward", "empty")
-    for name, query in QUERIES.items()
+    for name, query in catalog.queries().items()
     if tables == "empty" or catalog.sql_of(query)
 ]
 
 
-def check(session, data_dir, query: catalog.Query) -> None:
-    result = query(session, str(data_dir))
-    plan = physical_plan(result)
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
-    if statement := catalog.sql_of(query):
-        assert_matches_sql(result, statement, data_dir)
-    else:
-        assert result.collect() == []
-
-
-@pytest.fixture(scope="module")
-def outcomes(request, spark, cramped, sample_dir, awkward_dir, empty_dir) -> dict[tuple[str, str], Future]:
-    """The selected cases, run a few at a time, since one small query leaves most cores idle."""
-    setups = {"sample": (spark, sample_dir), "awkward": (cramped, awkward_dir), "empty": (spark, empty_dir)}
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["tables"], case["name"]): pool.submit(check, *setups[case["tables"]], QUERIES[case["name"]])
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize(("tables", "name"), CASES)
-def test_query(outcomes, tables, name):
-    outcomes[tables, name].result()
+@pytest.mark.parametrize(("tables", "query"), CASES)
+def test_query(query_checks, tables, query):
+    query_checks[tables, query].result()

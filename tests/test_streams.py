@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future
 from pathlib import Path
 
 import pytest
@@ -148,8 +149,19 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def rough_runs(spark, awkward_dir, tmp_path_factory, background) -> dict[str, Future]:
+    folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
+    return {name: background.submit(check_rough_run, spark, awkward_dir, folders[name], name) for name in JOBS}
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_result_survives_disorder_redelivery_and_a_repeated_batch(spark, awkward_dir, tmp_path, name):
+def test_result_survives_disorder_redelivery_and_a_repeated_batch(rough_runs, name):
+    rough_runs[name].result()
+
+
+def check_rough_run(spark, awkward_dir: Path, tmp_path: Path, name: str) -> None:
+    """Three deliveries that repeat earlier rows, in no order where the job allows it. The second fails twice."""
     make_job, feeds, statement = JOBS[name]
     data, tables, inboxes = Inputs(spark, awkward_dir), awkward_market.tables(), [tmp_path / feed for feed in feeds]
     for number in range(3):
