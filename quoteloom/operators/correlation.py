@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import varies
+from quoteloom.functions.numbers import or_zero, varies
 from quoteloom.operators import series
 from quoteloom.operators.prices import MIN_RETURNS
 from quoteloom.runtime import TILE_SYMBOLS, materialize
@@ -34,6 +34,9 @@ _MAX_PARTS_PER_DIGIT = 256
 # The chance that a pair shares a bucket has no closed form, so it is measured on this many simulated pairs.
 _TRIALS = 20_000
 _SEED = 7
+# An ordinary bucket fills about one side of a tile, and chance alone does not make it this many times larger.
+_CROWD_TILES = 8
+_UNHASHED, _POOLED = -1, -2
 
 
 def unit_series(returns: DataFrame) -> DataFrame:
@@ -195,6 +198,24 @@ class DirectionHash:
         return np.hstack(found)
 
 
+def _with_bucket_sizes(members: DataFrame) -> DataFrame:
+    return members.join(members.groupBy("bucket").agg(F.count("*").alias("size")), "bucket")
+
+
+def _pool_crowds(members: DataFrame, crowd_size: float) -> DataFrame:
+    """Merge the buckets larger than ``crowd_size`` into one, if that takes fewer comparisons.
+
+    Near-copies of one series share a bucket in every table, and would be compared as many times.
+    """
+    is_crowded = F.col("size") > crowd_size
+    crowd = members.where(is_crowded).groupBy("company").agg(F.sum(F.col("size").cast("double")).alias("meets"))
+    pooled, comparisons = crowd.agg(F.count("*"), or_zero(F.sum("meets"))).collect()[0]
+    if pooled**2 >= comparisons:
+        return members
+    pool = crowd.select("company", F.lit(_POOLED).alias("bucket"), F.lit(pooled).alias("size"))
+    return members.where(~is_crowded).unionByName(pool)
+
+
 def likely_tiles(units: DataFrame, threshold: float) -> DataFrame:
     """Deal the series so that nearly all pairs with a correlation of ``threshold`` meet, some more than once.
 
@@ -202,25 +223,26 @@ def likely_tiles(units: DataFrame, threshold: float) -> DataFrame:
     the others, such as late listings, so they meet every block. If hashing would not save any tiles, as in
     a small market, every pair meets.
     """
-    blocks = _blocks_for(units, units.count())
+    symbols, tile_symbols = units.count(), TILE_SYMBOLS.of(units.sparkSession)
+    blocks = _blocks_for(units, symbols)
     hashing = DirectionHash.sized(blocks, threshold * _MIN_COVERAGE)
     if hashing.copies >= blocks:
         return _deal(units, F.lit(0), blocks, blocks)
 
     calendar = calendar_of(units)
 
-    def with_buckets(batch: pa.RecordBatch) -> dict:
-        buckets = hashing.buckets(series.by_calendar(batch, calendar)[0])
-        return {**dict(zip(batch.schema.names, batch.columns)), "buckets": pa.array(list(buckets))}
+    def hashed(batch: pa.RecordBatch) -> dict:
+        buckets = hashing.buckets(series.by_calendar(batch, calendar)[0]).ravel()
+        return {"company": batch["company"].take(np.arange(len(buckets)) // hashing.copies), "bucket": buckets}
 
     is_full = F.size("days") >= _MIN_COVERAGE * len(calendar)
     full, short = units.where(is_full), units.where(~is_full)
-    schema = "company string, days array<int>, values array<double>, buckets array<long>"
-    hashed = materialize(series.map_batches(full, with_buckets, schema)).withColumn("bucket", F.explode("buckets"))
-    sizes = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * TILE_SYMBOLS.of(units.sparkSession))).alias("n"))
-    dealt = _deal(hashed.join(sizes, "bucket"), F.col("bucket"), F.col("n"), F.col("n"))
+    members = _with_bucket_sizes(materialize(series.map_batches(full, hashed, "company string, bucket long")))
+    members = _pool_crowds(members, max(_CROWD_TILES * tile_symbols, symbols / hashing.copies))
+    bucket_blocks = F.ceil(F.col("size") / (2 * tile_symbols))
+    dealt = _deal(full.join(members, "company"), F.col("bucket"), bucket_blocks, bucket_blocks)
     if short_symbols := short.count():
-        short_blocks, unhashed = _blocks_for(units, short_symbols), F.lit(-1)
+        short_blocks, unhashed = _blocks_for(units, short_symbols), F.lit(_UNHASHED)
         dealt = dealt.union(_deal(short, unhashed, short_blocks, partners=short_blocks + blocks))
         dealt = dealt.union(_deal(full, unhashed, blocks, partners=short_blocks, first=short_blocks))
     return dealt

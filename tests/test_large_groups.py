@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from quoteloom import schemas
+from quoteloom.analytics.reactions import bars_with_sentiment
 from quoteloom.operators import ordered
 from quoteloom.operators.flushes import replay_flushes
 from quoteloom.operators.ordered import preceding_max, preceding_sum, preceding_value
@@ -89,6 +90,19 @@ def test_flush_replay_equals_following_the_clock(spark, block_rows):
     assert_rows(replay_flushes(messages, Symbols.of(session, ["AAA"])), expected)
 
 
+def test_spark_can_split_a_busy_hour_in_the_join_of_bars_and_sentiment(spark):
+    session = spark.newSession()
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "8k")
+    bars = session.range(30_000, numPartitions=8).selectExpr(
+        "id AS row_id", "if(id % 3 = 0, string(id), 'HOT') AS company", "7200L AS seconds_timestamp", "1D AS price"
+    )
+    said = from_records(session, [(1, "HOT", 0, 1.0, 5, 1, 1, 0.5, -0.5)], schemas.STORED_SENTIMENTS)
+    matched = bars_with_sentiment(bars, said)
+    assert Counter(row.mention for row in matched.collect()) == {5: 20_000, None: 10_000}
+    assert "skew=true" in physical_plan(matched)
+
+
 def test_a_symbol_list_is_broadcast_only_below_its_size_limit(spark, cramped):
     for session, is_broadcast in ((spark, True), (cramped, False)):
         rows, symbols = session.range(90).selectExpr("id", "string(id % 3) AS company"), Symbols.of(session, "1")

@@ -99,6 +99,18 @@ def test_hashing_finds_nearly_all_pairs_with_fewer_comparisons(spark):
     assert hashed.groupBy().sum("partners").first()[0] < 0.6 * exhaustive.groupBy().sum("partners").first()[0]
 
 
+def test_hashing_compares_a_crowd_of_copies_only_once(spark):
+    values = np.random.default_rng(6).normal(0, 0.02, (60, 600))
+    values[:, :200] = values[:, :1]
+    session = spark.newSession()
+    session.conf.set(TILE_SYMBOLS.key, 10)
+    returns = as_returns(session, pd.DataFrame(values, columns=[f"S{number:03}" for number in range(600)]))
+
+    assert peers.strong_pairs(returns).count() == 200 * 199 // 2
+    dealt = correlation.likely_tiles(correlation.unit_series(returns), 0.6)
+    assert dealt.where("company < 'S200'").count() == 200 < dealt.select("bucket").distinct().count()
+
+
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_forest_and_groups_of_long_chains_and_ties(request, session):
     random = Random(5)
