@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.intraday import per_second
 from quoteloom.functions.numbers import floor_div, or_zero, pearson, per_positive
-from quoteloom.functions.times import DAY, HOUR, day_number
+from quoteloom.functions.times import DAY, HOUR
 from quoteloom.operators import prices, sentiment
+from quoteloom.operators.ordered import preceding_value, with_preceding
 from quoteloom.operators.prices import by_day
+from quoteloom.runtime import materialize
 from quoteloom.schemas import SCORES, SECOND_KEY
 
 
@@ -53,33 +55,25 @@ def _before_some_bar(sentiments: DataFrame, bars: DataFrame, min_age: int, max_a
 def bars_with_sentiment(stored: DataFrame, sentiments: DataFrame, min_age: int = HOUR, max_age: int = DAY) -> DataFrame:
     """Every bar beside the symbol's latest sentiment row that is between ``min_age`` and ``max_age`` old.
 
-    Each sentiment row is given the span of time in which it is the match. Bars then find theirs by an
-    equi-join on symbol and hour, so they are never sorted by symbol, and a busy hour can be split by Spark.
+    Sentiment rows are sorted in among the bars at the time when they come of age, and each bar takes the
+    nearest one before it. So no bar is compared with several rows, and a busy symbol is cut into blocks.
     """
-    time = F.col("sentiment_timestamp")
-    values = ["sentiment_timestamp", "mention", *SCORES]
-    day_start = F.col("day") * DAY
-    successor = F.lead(time).over(Window.partitionBy("company", "day").orderBy(time))
-    spans = (
-        _before_some_bar(sentiments, stored, min_age, max_age)
-        .withColumnRenamed("seconds_timestamp", "sentiment_timestamp")
-        .withColumn("day", F.explode(F.sequence(day_number(time + min_age), day_number(time + max_age))))
-        .select(
-            F.col("company").alias("symbol"),
-            *values,
-            F.greatest(time + min_age, day_start).alias("first"),
-            F.least(time + max_age, successor + min_age - 1, day_start + DAY - 1).alias("last"),
-        )
-        .withColumn("hour", F.explode(F.sequence(floor_div("first", HOUR), floor_div("last", HOUR))))
+    time = F.col("seconds_timestamp")
+    said = _before_some_bar(sentiments, stored, min_age, max_age).select(
+        "row_id",
+        "company",
+        (time + min_age).alias("seconds_timestamp"),
+        F.lit(False).alias("is_bar"),
+        F.struct(time.alias("sentiment_timestamp"), "mention", *SCORES).alias("said"),
     )
-    second = F.col("seconds_timestamp")
-    matches = (
-        (F.col("company") == F.col("symbol"))
-        & (floor_div(second, HOUR) == F.col("hour"))
-        & second.between(F.col("first"), F.col("last"))
+    bar = ["row_id", *SECOND_KEY, "price"]
+    both = stored.select(*bar, F.lit(True).alias("is_bar")).unionByName(materialize(said), allowMissingColumns=True)
+    return (
+        with_preceding(both, ["company"], ["seconds_timestamp", "is_bar", "row_id"], match=preceding_value("said"))
+        .where("is_bar")
+        .withColumn("match", F.when(time - F.col("match.sentiment_timestamp") <= max_age, F.col("match")))
+        .select(*bar, "match.*")
     )
-    # Spark's size estimate overlooks that the spans were multiplied by their hours, and might broadcast them.
-    return stored.join(spans.hint("merge"), matches, "left").select("row_id", *SECOND_KEY, "price", *values)
 
 
 def price_reactions(sentiments: DataFrame, bars: DataFrame) -> DataFrame:

@@ -117,16 +117,6 @@ def _checked(value: str, data_type: DataType) -> str:
     return f"IF(schema_of_variant({value}) {_JSON_TYPES[data_type]}, try_cast({value} AS {data_type.typeName()}), NULL)"
 
 
-def evaluate_once(rows: DataFrame, keep: list[str], **values: Column) -> DataFrame:
-    """Select ``keep`` and the named ``values``, computing each value once per row.
-
-    Catalyst copies a projected expression into every later filter on it, which would parse a payload
-    again for each mention. It does not look through a generator, so the values come from one.
-    """
-    named = [value.alias(name) for name, value in values.items()]
-    return rows.select(*keep, F.inline(F.array(F.struct(*named))))
-
-
 def without_good_payloads(judged: DataFrame, is_rejected: Column) -> DataFrame:
     """Blank the payloads that have been decoded. Only a rejected row still needs its text, for quarantine."""
     return judged.withColumn("payload", F.when(is_rejected, F.col("payload")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions import payloads
 from quoteloom.functions.times import midnight
 from quoteloom.operators.prices import is_complete
+from quoteloom.runtime import evaluate_once
 from quoteloom.schemas import MEASURES
 
 REQUIRED_KEYS = (*MEASURES, "t")
@@ -36,7 +37,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     )
     measures = {name: F.when(F.col("verdict") == "ok", F.col(name)) for name in MEASURES}
     judged = parsed.withColumn("verdict", verdict)
-    return payloads.evaluate_once(judged, responses.columns, verdict=F.col("verdict"), **measures)
+    return evaluate_once(judged, responses.columns, verdict=F.col("verdict"), **measures)
 
 
 def is_rejected() -> Column:

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quoteloom.operators.bars import second_bars
 from quoteloom.operators.latest import once_each
@@ -35,26 +34,31 @@ def _keyed(group: pa.Table, keys: list[str], **values: np.ndarray) -> pa.Table:
     return pa.table({**{key: pa.repeat(group[key][0], size) for key in keys}, **values})
 
 
+def _chain_ends(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From each place, the last one that ``following`` leads to before it leaves the array, and in how many steps."""
+    goes_on = following < len(following)
+    last, steps = np.where(goes_on, following, np.arange(len(following))), goes_on.astype(np.int64)
+    while (last != last[last]).any():
+        last, steps = last[last], steps + steps[last]
+    return last, steps
+
+
 def _block_outcomes(block: pa.Table, interval: int) -> pa.Table:
     """For each time that could be the block's ``first_close``: how many flushes close, and the final clock."""
     times = np.unique(_in_arrival_order(block)[1])
     latest_before = block["latest_before"][0].as_py()
     latest_clock = times[0] if latest_before is None else latest_before
-    following = np.searchsorted(times, times + interval)
-    first = np.arange(min(np.searchsorted(times, latest_clock + interval) + 1, len(times)))
-    last, closes = first.copy(), np.ones(len(first), np.int64)
-    while (going_on := following[last] < len(times)).any():
-        last[going_on] = following[last[going_on]]
-        closes += going_on
+    starts = min(np.searchsorted(times, latest_clock + interval) + 1, len(times))
+    last, further = (values[:starts] for values in _chain_ends(np.searchsorted(times, times + interval)))
     # Neighbouring starts soon fall into step, and the latest of them can then stand for all.
-    distinct = np.append((np.diff(last) != 0) | (np.diff(closes) != 0), True)
+    distinct = np.flatnonzero(np.append((np.diff(last) != 0) | (np.diff(further) != 0), True))
     return _keyed(
         block,
         _BLOCK_KEY,
-        first_close=times[first[distinct]],
-        closes=closes[distinct],
+        first_close=times[distinct],
+        closes=further[distinct] + 1,
         exit_clock=times[last[distinct]],
-        first_time=np.full(distinct.sum(), times[0]),
+        first_time=np.full(len(distinct), times[0]),
     )
 
 
@@ -124,16 +128,15 @@ def replay_flushes(messages: DataFrame, symbols: Symbols, flush_seconds: int = F
     cuts = find_cuts(arrivals, ["connection_id"], ["msg_seq"])
 
     trade = ["list_index", "company", "seconds_timestamp", "price", "volume"]
-    block = F.lit(UNCUT) if cuts is None else cuts.block
     unpacked = unpack_trades(judge_messages(once_each(messages)), keep_empty=True)
-    rows = unpacked.select("connection_id", block.alias(BLOCK), "msg_seq", received_us, *trade)
-    schema = StructType(list(rows.schema)).add("push_count", "long").add("flushed", "boolean").toNullable()
+    rows = unpacked.select("connection_id", "msg_seq", received_us, *trade)
     if cuts is None:
-        rows = rows.withColumns(dict.fromkeys(_ENTRY, F.lit(None).cast("long")))
+        rows = rows.withColumns({BLOCK: F.lit(UNCUT), **dict.fromkeys(_ENTRY, F.lit(None).cast("long"))})
     else:
-        busy = once_each(arrivals.where(cuts.is_cut)).withColumn(BLOCK, cuts.block)
-        rows = rows.join(F.broadcast(_entry_states(busy, interval)), _BLOCK_KEY, "left")
+        entries = _entry_states(cuts.with_block(once_each(arrivals.where(cuts.is_cut))), interval)
+        rows = cuts.with_block(rows).join(F.broadcast(entries), _BLOCK_KEY, "left")
 
+    schema = rows.drop(*_ENTRY).schema.toNullable().add("push_count", "long").add("flushed", "boolean")
     numbered = rows.groupBy(*_BLOCK_KEY).applyInArrow(lambda part: _number_flushes(part, interval), schema)
     bars = second_bars(symbols.keep(numbered), "connection_id", "push_count", "flushed")
     return bars.select("connection_id", "push_count", "company", "seconds_timestamp", "price", "volume", "flushed")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import as_column, or_zero
-from quoteloom.runtime import BLOCK_ROWS
+from quoteloom.runtime import BLOCK_ROWS, evaluate_once
 
 BLOCK = "_block"
 UNCUT = -1
@@ -31,10 +31,26 @@ _SAMPLES_PER_BLOCK = 20
 
 @dataclass(frozen=True)
 class Cuts:
-    """``is_cut`` says whether a row's group is cut; ``block`` rises along such a group and is else ``UNCUT``."""
+    """Where the large groups are cut.
+
+    ``is_cut`` says whether a row's group is one of them. ``levels`` are the cuts as a binary search tree, one
+    array per level from the root, to be compared with a row's ``position``.
+    """
 
     is_cut: Column
-    block: Column
+    position: Column
+    levels: list[Column]
+
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add ``BLOCK``: the number of cuts before the row, or ``UNCUT`` in a group that has none.
+
+        One projection per level keeps the search in generated code, where a loop over an array would not be.
+        """
+        searched = rows.withColumn(BLOCK, F.when(self.is_cut, 0))
+        for level in self.levels:
+            is_past = F.get(level, BLOCK) < self.position
+            searched = searched.withColumn(BLOCK, 2 * F.col(BLOCK) + F.when(is_past, 1).otherwise(0))
+        return evaluate_once(searched, rows.columns, **{BLOCK: F.coalesce(BLOCK, F.lit(UNCUT))})
 
 
 def find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> Cuts | None:
@@ -42,28 +58,25 @@ def find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> Cuts | None
     positions = rows.select(*keys, *order)
     position = F.struct(*positions.columns)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    summary = [F.count("*"), F.to_json(F.sort_array(F.collect_list(position))), F.collect_set(F.xxhash64(*keys))]
+    as_json = F.transform(F.sort_array(F.collect_list(position)), lambda cut: F.to_json(cut))
     block_rows = BLOCK_ROWS.of(rows.sparkSession)
     while True:
         step = min(block_rows, _SAMPLES_PER_BLOCK)
         sample = positions.sample(step / block_rows, seed=0).withColumn("_place", place)
-        cuts = sample.where(F.col("_place") % step == 0)
-        count, ordered, groups = cuts.limit(MAX_CUTS + 1).agg(*summary).collect()[0]
-        if count <= MAX_CUTS:
+        chosen = sample.where(F.col("_place") % step == 0)
+        cuts, groups = chosen.limit(MAX_CUTS + 1).agg(as_json, F.collect_set(F.xxhash64(*keys))).collect()[0]
+        if len(cuts) <= MAX_CUTS:
             break
-        block_rows *= max(2, math.ceil(cuts.count() / MAX_CUTS))
-    if not count:
+        block_rows *= max(2, math.ceil(chosen.count() / MAX_CUTS))
+    if not cuts:
         return None
 
-    bounds = F.from_json(F.lit(ordered), f"array<{positions.schema.simpleString()}>")
+    def level(stride: int) -> Column:
+        literal = f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"
+        return F.from_json(F.lit(literal), f"array<{positions.schema.simpleString()}>")
 
-    def advance(passed: Column, stride: Column) -> Column:
-        """One step of a binary search that counts the cuts lying before the row."""
-        return F.when(F.get(bounds, passed + stride - 1) < position, passed + stride).otherwise(passed)
-
-    cuts_before = F.aggregate(F.lit([1 << power for power in reversed(range(count.bit_length()))]), F.lit(0), advance)
-    is_cut = F.xxhash64(*keys).isin(groups)
-    return Cuts(is_cut, F.when(is_cut, cuts_before).otherwise(UNCUT))
+    levels = [level(1 << power) for power in reversed(range(len(cuts).bit_length()))]
+    return Cuts(F.xxhash64(*keys).isin(groups), position, levels)
 
 
 @dataclass(frozen=True)
@@ -112,8 +125,7 @@ def with_preceding(rows: DataFrame, keys: list[str], order: list[str], **wanted:
 
     block_keys = [*keys, BLOCK]
     summaries = (
-        rows.where(cuts.is_cut)
-        .withColumn(BLOCK, cuts.block)
+        cuts.with_block(rows.where(cuts.is_cut))
         .groupBy(*block_keys)
         .agg(*[how.of_block(how.value, F.struct(*order)).alias(name) for name, how in wanted.items()])
     )
@@ -122,12 +134,12 @@ def with_preceding(rows: DataFrame, keys: list[str], order: list[str], **wanted:
         *block_keys,
         *[how.running(F.col(name)).over(earlier_blocks).alias(f"_{name}") for name, how in wanted.items()],
     )
-    results = [
-        how.join(F.col(f"_{name}"), how.running(how.value).over(in_block)).alias(name)
-        for name, how in wanted.items()
-    ]
-    blocks = rows.withColumn(BLOCK, cuts.block).join(F.broadcast(carried), block_keys, "left")
-    return blocks.select(*rows.columns, *results)
+    return (
+        cuts.with_block(rows)
+        .withColumns({name: how.running(how.value).over(in_block) for name, how in wanted.items()})
+        .join(F.broadcast(carried), block_keys, "left")
+        .select(*rows.columns, *[how.join(F.col(f"_{name}"), F.col(name)).alias(name) for name, how in wanted.items()])
+    )
 
 
 def with_place(rows: DataFrame, keys: list[str], order: list[str], name: str = "place") -> DataFrame:
@@ -153,8 +165,11 @@ def with_neighbours(rows: DataFrame, keys: list[str], order: list[str], value: s
         return (F.col(BLOCK) != UNCUT) & runs_out
 
     # Rows near a block's edge are done again among the edges of all blocks, which hold all their neighbours.
-    blocks = rows.withColumn(BLOCK, cuts.block).withColumns(
-        {"neighbours": neighbours(in_block), "_short": near_edge(reach), "_edge": near_edge(2 * reach)}
+    inner = cuts.with_block(rows).withColumns({"neighbours": neighbours(in_block), "_short": near_edge(reach)})
+    mended = (
+        cuts.with_block(rows.where(cuts.is_cut))
+        .withColumns({"_short": near_edge(reach), "_edge": near_edge(2 * reach)})
+        .where("_edge")
+        .withColumn("neighbours", neighbours(in_group))
     )
-    mended = blocks.where("_edge").withColumn("neighbours", neighbours(in_group)).where("_short")
-    return blocks.where(~F.col("_short")).unionByName(mended).select(*rows.columns, "neighbours")
+    return inner.where("NOT _short").unionByName(mended.where("_short").drop("_edge")).drop(BLOCK, "_short")

@@ -14,7 +14,7 @@ from quoteloom.functions import payloads
 from quoteloom.functions.numbers import all_of, floor_to, or_zero, per_positive
 from quoteloom.functions.times import MINUTE, parse_time_text, sentiment_range, utc_day
 from quoteloom.operators.latest import latest_per_key
-from quoteloom.runtime import materialize
+from quoteloom.runtime import evaluate_once, materialize
 from quoteloom.schemas import COUNTS, DOUBLE, LONG, SCORES, SECOND_KEY, STRING, columns
 
 PLATFORMS = ("twitter", "reddit")
@@ -65,7 +65,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .when(records.isNull() | F.exists(records, lambda record: record["at_second"].isNull()), "bad_records")
         .otherwise("ok")
     )
-    return payloads.evaluate_once(
+    return evaluate_once(
         parsed.withColumn("verdict", verdict),
         responses.columns,
         verdict=F.col("verdict"),
@@ -94,7 +94,7 @@ def with_first_records(decoded: DataFrame) -> DataFrame:
     runs = decoded.withColumn("_ordered", F.sort_array(requested_records())).withColumn(
         "_starts", F.array_compact(F.transform(ordered, start_of_run))
     )
-    return payloads.evaluate_once(runs, decoded.columns, firsts=F.transform(starts, first_of_run))
+    return evaluate_once(runs, decoded.columns, firsts=F.transform(starts, first_of_run))
 
 
 def _aligned(firsts: Column) -> Column:
@@ -133,7 +133,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     decoded = decode_responses(responses)
     aligned = with_first_records(decoded).withColumn("times", _aligned(F.col("firsts")))
     verdict = F.when(F.exists("times", _cannot_blend), "bad_pair").otherwise(F.col("verdict"))
-    return payloads.evaluate_once(aligned, [*responses.columns, "records"], verdict=verdict, times=F.col("times"))
+    return evaluate_once(aligned, [*responses.columns, "records"], verdict=verdict, times=F.col("times"))
 
 
 def judge_once(responses: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from quoteloom.functions import payloads
 from quoteloom.functions.numbers import any_of, floor_div
 from quoteloom.functions.times import MILLIS
 from quoteloom.operators.latest import once_each
+from quoteloom.runtime import evaluate_once
 from quoteloom.schemas import DOUBLE, LONG, STRING, columns
 from quoteloom.sources.symbols import Symbols
 
@@ -36,7 +37,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
         .when(F.exists(trades, lambda trade: any_of(trade[key].isNull() for key in _TRADE.names)), "bad_trade")
         .otherwise("ok")
     )
-    return payloads.evaluate_once(
+    return evaluate_once(
         payloads.with_body(messages, _MESSAGE).withColumn("verdict", verdict),
         messages.columns,
         message_type=kind,

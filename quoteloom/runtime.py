@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Action = Callable[[], Any]
 
@@ -72,6 +73,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def evaluate_once(rows: DataFrame, keep: list[str], **values: Column) -> DataFrame:
+    """Select ``keep`` and the named ``values``, computing each value once per row.
+
+    Catalyst copies a projected expression into every later filter on it, which would, for one, parse a
+    payload again for each mention. It does not look through a generator, so the values come from one.
+    """
+    named = [value.alias(name) for name, value in values.items()]
+    return rows.select(*keep, F.inline(F.array(F.struct(*named))))
+
+
 def concurrently(spark: SparkSession, *actions: Action) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -55,7 +55,7 @@ def _block_sizes(spark) -> Counter:
     rows = with_blocks_of(spark, 1_000).range(150_000)
     rows = rows.selectExpr("string(if(id % 3 = 0, -1, id % 5000)) AS key", "0L AS second", "id AS row_id")
     cuts = ordered.find_cuts(rows, ["key"], ORDER)
-    return Counter(rows_of(rows.select("key", cuts.block)))
+    return Counter(rows_of(cuts.with_block(rows).select("key", ordered.BLOCK)))
 
 
 def test_only_the_busy_group_is_cut_and_into_even_blocks(spark):
@@ -69,6 +69,11 @@ def test_blocks_grow_rather_than_exceed_the_bound_on_cuts(spark, monkeypatch):
     assert 2 <= sum(key == "-1" for key, _ in _block_sizes(spark)) <= 11
 
 
+def test_nearly_the_greatest_number_of_cuts_still_numbers_every_row(spark):
+    rows = with_blocks_of(spark, 2).range(39_000).selectExpr("'one' AS key", "id")
+    assert ordered.with_place(rows, ["key"], ["id"]).where("place = id").count() == 39_000
+
+
 @pytest.mark.parametrize("block_rows", [1, 9, 60, 10_000])
 def test_flush_replay_equals_following_the_clock(spark, block_rows):
     random, log, expected = Random(block_rows), [], []
@@ -90,17 +95,17 @@ def test_flush_replay_equals_following_the_clock(spark, block_rows):
     assert_rows(replay_flushes(messages, Symbols.of(session, ["AAA"])), expected)
 
 
-def test_spark_can_split_a_busy_hour_in_the_join_of_bars_and_sentiment(spark):
-    session = spark.newSession()
-    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
-        session.conf.set(f"spark.sql.adaptive.{setting}", "8k")
+def test_a_busy_second_is_spread_over_tasks_when_bars_meet_sentiment(spark):
+    session = with_blocks_of(spark, 500)
+    session.conf.set("spark.sql.adaptive.enabled", False)
     bars = session.range(30_000, numPartitions=8).selectExpr(
         "id AS row_id", "if(id % 3 = 0, string(id), 'HOT') AS company", "7200L AS seconds_timestamp", "1D AS price"
     )
-    said = from_records(session, [(1, "HOT", 0, 1.0, 5, 1, 1, 0.5, -0.5)], schemas.STORED_SENTIMENTS)
-    matched = bars_with_sentiment(bars, said)
-    assert Counter(row.mention for row in matched.collect()) == {5: 20_000, None: 10_000}
-    assert "skew=true" in physical_plan(matched)
+    said = [(second, "HOT", second, 1.0, second, 1, 1, 0.5, -0.5) for second in range(4_000)]
+    matched = bars_with_sentiment(bars, from_records(session, said, schemas.STORED_SENTIMENTS))
+    mentions, tasks = zip(*rows_of(matched.selectExpr("mention", "spark_partition_id()")))
+    assert Counter(mentions) == {3_600: 20_000, None: 10_000}
+    assert max(Counter(tasks).values()) < 30_000 / 3
 
 
 def test_a_symbol_list_is_broadcast_only_below_its_size_limit(spark, cramped):
