@@ -1 +1 @@
-"""Batch jobs that load and maintain the warehouse. Every job can be run again after a failure."""
+"""Batch jobs that load and maintain the warehouse. Each change to a table happens whole or not at all."""

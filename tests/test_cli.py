@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from quoteloom import cli, schemas
-from quoteloom.plans import catalog, daily, loads, stages
+from quoteloom.plans import catalog, daily, live, loads, stages
 from quoteloom.sources import exports
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -54,12 +57,48 @@ def test_sentiment_from_load_to_export(call, spark, awkward_dir, tmp_path):
     assert_matches_sql(exported.drop("row_id"), loads.SENTIMENT_JOB_SQL, awkward_dir)
 
 
-def test_bars_from_stream_to_compaction(call, warehouse, awkward_dir, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox/log.parquet").write_bytes((awkward_dir / "trade_messages.parquet").read_bytes())
-    call(f"stream second-bars HERE SYMBOLS --once --inbox {tmp_path}/inbox")
+@pytest.fixture
+def inbox(awkward_dir, tmp_path):
+    """Gives a folder in which the named table has landed."""
+
+    def landed(table: str) -> Path:
+        (tmp_path / table).mkdir(exist_ok=True)
+        return Path(shutil.copy(awkward_dir / f"{table}.parquet", tmp_path / table)).parent
+
+    return landed
+
+
+def test_bars_from_stream_to_compaction(call, inbox, warehouse, awkward_dir):
+    call(f"stream second-bars HERE SYMBOLS --once --inbox {inbox('trade_messages')}")
     call("compact-bars HERE")
     assert_matches_sql(warehouse.compact_bars.read().drop("price", "fragments"), stages.SECOND_VOLUME_SQL, awkward_dir)
+    call("screen-bars HERE")
+    assert warehouse.clean_bars.read().count() + warehouse.suspect_bars.read().count() == warehouse.bars.read().count()
+
+
+def test_streams_that_start_from_the_raw_prices(call, inbox, spark, awkward_dir, tmp_path):
+    call("import-history HERE --table raw_prices IN=raw_daily_prices")
+    call(f"stream latest-quotes HERE SYMBOLS --once --inbox {inbox('trade_messages')} --output {tmp_path}/quotes")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/quotes"), live.STREAM_LATEST_QUOTES_SQL, awkward_dir)
+    call(f"stream-revisions HERE --once --inbox {inbox('price_revisions')} --output {tmp_path}/revised")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/revised"), live.STREAM_REVISION_MERGE_SQL, awkward_dir)
+
+
+def test_each_remaining_command_changes_its_table(call, warehouse):
+    for command, table in (
+        ("reload-candles SYMBOLS IN=candle_responses --day 2022-10-21 --fail-on-reject", warehouse.raw_prices),
+        ("purge-day --day 2022-10-21", warehouse.raw_prices),
+        ("load-candles-strictly SYMBOLS IN=candle_responses", warehouse.day_commits),
+        ("backfill-prices SYMBOLS IN=candle_responses", warehouse.daily_prices),
+        ("record-versions IN=price_revisions", warehouse.price_versions),
+        ("revise-prices IN=price_revisions --how replace", warehouse.daily_prices),
+        ("reload-sentiment SYMBOLS IN=sentiment_responses --day 2022-10-20", warehouse.sentiments),
+        ("deduplicate-sentiments", warehouse.clean_sentiments),
+        ("load-ticks SYMBOLS IN=trade_messages", warehouse.ticks),
+    ):
+        before = table.slices()
+        call(f"{command} HERE")
+        assert table.slices() != before, command
 
 
 def test_queries_are_listed_and_run_by_name(call, spark, awkward_dir, tmp_path, capsys):
