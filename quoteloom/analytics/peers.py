@@ -2,35 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom import schemas
 from quoteloom.functions.numbers import or_zero
-from quoteloom.operators import forest, series
-from quoteloom.operators.correlation import Tile, all_tiles, calendar_of, likely_tiles, map_tiles, unit_series
+from quoteloom.operators import forest
+from quoteloom.operators.correlation import Tile, all_tiles, map_tiles, unit_series
+from quoteloom.operators.likely_pairs import likely_tiles, strong_cells
 from quoteloom.runtime import materialize
-from quoteloom.schemas import DOUBLE, INT, STRING
-from quoteloom.sources.landed import no_rows
 
 STRONG = 0.6
 
-# The factors come from a day-by-day matrix, which at this size (some thirty years) takes 512 MB.
-MAX_FACTOR_DAYS = 8_000
-_FACTORS = schemas.columns(company=STRING, factor=INT, loading=DOUBLE, variance_share=DOUBLE)
-
 
 def _best_in_tile(tile: Tile, places: int) -> pa.Table:
     """Each symbol's best partners in the tile. Names are sorted, so the first maximum is the lesser name."""
     found = []
     for own, other, correlation, shared in (
-        (tile.left, tile.right, tile.correlation, tile.shared_days),
-        (tile.right, tile.left, tile.correlation.T, tile.shared_days.T),
+        (tile.left["company"], tile.right["company"], tile.correlation, tile.shared_days),
+        (tile.right["company"], tile.left["company"], tile.correlation.T, tile.shared_days.T),
     ):
         remaining = np.ascontiguousarray(np.where(np.isnan(correlation), -np.inf, correlation))
         for _ in range(places):
@@ -53,15 +45,12 @@ def top_peers(returns: DataFrame, places: int = 5) -> DataFrame:
 
 
 def strong_pairs(returns: DataFrame, threshold: float = STRONG) -> DataFrame:
-    """Nearly all pairs with a correlation of at least ``threshold``. The values given are exact."""
-    found = map_tiles(
+    """Nearly all pairs with a correlation of at least ``threshold``, each once. The values given are exact."""
+    return map_tiles(
         likely_tiles(unit_series(returns), threshold),
-        lambda tile: tile.pairs(*np.nonzero(tile.correlation >= threshold)),
+        lambda tile: tile.pairs(*strong_cells(tile, threshold)),
         "company_a string, company_b string, correlation double, shared_days long",
     )
-    return found.groupBy("company_a", "company_b").agg(
-        F.max("correlation").alias("correlation"), F.max("shared_days").alias("shared_days")
-    )
 
 
 def _backbone_of_tile(tile: Tile, threshold: float) -> pa.Table:
@@ -71,7 +60,8 @@ def _backbone_of_tile(tile: Tile, threshold: float) -> pa.Table:
     everything is linked leaves a tile with fewer links than symbols.
     """
     rows, columns = np.nonzero(tile.correlation >= threshold)
-    names = tile.left if tile.is_diagonal else pa.concat_arrays([tile.left, tile.right])
+    sides = [tile.left] if tile.left is tile.right else [tile.left, tile.right]
+    names = pa.concat_arrays([side["company"] for side in sides])
     by_name = np.argsort(pc.sort_indices(names).to_numpy())
     a, b = by_name[rows], by_name[columns + len(names) - len(tile.right)]
     ranked = np.lexsort((np.maximum(a, b), np.minimum(a, b), -tile.correlation[rows, columns]))
@@ -82,24 +72,19 @@ def _backbone_of_tile(tile: Tile, threshold: float) -> pa.Table:
     return pa.concat_tables([backbone, degrees], promote_options="default")
 
 
-def _tile_backbones(dealt: DataFrame, threshold: float) -> DataFrame:
+def _tile_backbones(returns: DataFrame, threshold: float) -> DataFrame:
     schema = "company_a string, company_b string, correlation double, company string, links long"
-    return map_tiles(dealt, lambda tile: _backbone_of_tile(tile, threshold), schema)
+    return map_tiles(all_tiles(unit_series(returns)), lambda tile: _backbone_of_tile(tile, threshold), schema)
 
 
-def backbone(returns: DataFrame, threshold: float = STRONG, exact: bool = True) -> DataFrame:
-    """The strongest links that keep each group of correlated symbols connected.
-
-    Unless ``exact``, they are chosen among the pairs that :func:`strong_pairs` finds.
-    """
-    units = unit_series(returns)
-    tiles = _tile_backbones(all_tiles(units) if exact else likely_tiles(units, threshold), threshold)
-    return forest.spanning_forest(tiles.where(F.col("company").isNull()))
+def backbone(returns: DataFrame, threshold: float = STRONG) -> DataFrame:
+    """The strongest links that keep each group of correlated symbols connected."""
+    return forest.spanning_forest(_tile_backbones(returns, threshold).where(F.col("company").isNull()))
 
 
 def groups(returns: DataFrame, companies: DataFrame, threshold: float = STRONG) -> DataFrame:
     """Each of ``companies`` with the group that strong correlations tie it to, named after its least member."""
-    tiles = materialize(_tile_backbones(all_tiles(unit_series(returns)), threshold))
+    tiles = materialize(_tile_backbones(returns, threshold))
     roots = forest.connected_groups(tiles.where(F.col("company").isNull())).withColumnRenamed("node", "company")
     members = materialize(
         companies.select("company")
@@ -110,54 +95,3 @@ def groups(returns: DataFrame, companies: DataFrame, threshold: float = STRONG)
     )
     named = members.groupBy("root").agg(F.min("company").alias("group_name"), F.count("*").alias("group_size"))
     return members.join(named, "root").select("company", "group_name", "group_size", "links")
-
-
-def _day_products(units: DataFrame, calendar: np.ndarray) -> np.ndarray:
-    """The day-by-day Gram matrix of the symbol-by-day matrix. Tasks add up their symbols, Spark the tasks."""
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((len(calendar), len(calendar)))
-        for batch in series.in_steps(batches):
-            matrix, _ = series.by_calendar(batch, calendar)
-            products += matrix.T @ matrix
-        cells = np.flatnonzero(np.tril(products))
-        yield pa.record_batch([cells, products.flat[cells]], ["cell", "product"])
-
-    summed = units.mapInArrow(partial, "cell long, product double").groupBy("cell").agg(F.sum("product")).toArrow()
-    products = np.zeros((len(calendar), len(calendar)))
-    products.flat[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
-    return products
-
-
-def factors(returns: DataFrame, count: int = 3) -> DataFrame:
-    """The strongest singular vectors of the standardized returns, as each symbol's ``loading`` on them.
-
-    Symbols are many and days are few, so only the small day-by-day matrix is decomposed. A factor's sign
-    is that of its largest loading.
-    """
-    units = unit_series(returns)
-    calendar = calendar_of(units)
-    if len(calendar) > MAX_FACTOR_DAYS:
-        raise ValueError(f"Factors can be drawn from {MAX_FACTOR_DAYS} days at a time, not {len(calendar)}")
-    if not len(calendar):
-        return no_rows(returns.sparkSession, _FACTORS)
-
-    strengths, directions = np.linalg.eigh(_day_products(units, calendar), UPLO="L")
-    noise = strengths[-1] * len(calendar) * np.finfo(float).eps
-    strongest = np.flatnonzero(strengths > noise)[::-1][:count]
-    directions, shares = directions[:, strongest], strengths[strongest] / round(strengths.sum())
-
-    def project(batch: pa.RecordBatch) -> dict:
-        loadings = series.by_calendar(batch, calendar)[0] @ directions
-        symbol, factor = np.indices(loadings.shape, np.int32).reshape(2, -1)
-        return {
-            "company": batch["company"].take(symbol),
-            "factor": factor + 1,
-            "loading": loadings.ravel(),
-            "variance_share": shares[factor],
-        }
-
-    loadings = materialize(series.map_batches(units, project, _FACTORS))
-    signs = loadings.groupBy("factor").agg(F.max_by(F.signum("loading"), F.abs("loading")).alias("sign"))
-    signed = loadings.join(F.broadcast(signs), "factor").withColumn("loading", F.col("loading") * F.col("sign"))
-    return signed.select(*_FACTORS.names)

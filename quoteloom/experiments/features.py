@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from fractions import Fraction
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.numbers import clip, or_zero
 from quoteloom.operators import prices, sentiment
 from quoteloom.operators.prices import by_day
+from quoteloom.runtime import materialize_measuring
 
 PRICE_FEATURES = ("last_return", "week_return", "month_return", "month_move")
 SENTIMENT_FEATURES = ("last_tone", "week_tone", "mention_surprise")
@@ -79,7 +79,8 @@ def daily_features(closes: DataFrame, sentiments: DataFrame) -> DataFrame:
     )
 
 
-def first_held_out_day(rows: DataFrame, share: Fraction) -> dt.date:
-    """The day from which the latest ``share`` of the distinct days, rounded up, is kept back from learning."""
-    days = sorted(rows.agg(F.collect_set("utc_day")).collect()[0][0])
-    return days[-math.ceil(len(days) * share)] if days else dt.date.max
+def hold_out(rows: DataFrame, share: Fraction) -> tuple[DataFrame, Column]:
+    """The rows, materialized, and whether one is in the latest ``share`` of their distinct days, rounded up."""
+    rows, seen = materialize_measuring(rows, days=F.sort_array(F.collect_set(F.unix_date("utc_day"))))
+    days = seen["days"]
+    return rows, F.unix_date("utc_day") >= (days[-math.ceil(len(days) * share)] if days else 0)

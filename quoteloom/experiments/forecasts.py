@@ -7,7 +7,7 @@ import logging
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.experiments import features
 from quoteloom.functions.numbers import clip
-from quoteloom.runtime import concurrently, materialize
+from quoteloom.runtime import concurrently
 from quoteloom.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -39,8 +39,8 @@ def next_day_direction(closes: DataFrame, sentiments: DataFrame, model_path: str
     """How likely each symbol was to close higher, by logistic regression on its past returns and sentiment."""
     names = features.PRICE_FEATURES + features.SENTIMENT_FEATURES
     went_up = F.col("day_return") > 0
-    training, held_out = _split(features.daily_features(closes, sentiments), names, went_up.cast("double"), (0.0, 1.0))
-    model = LogisticRegression(regParam=1e-3, family="binomial").fit(training)
+    training, held_out = _split(features.daily_features(closes, sentiments), names, went_up.cast("double"))
+    model = _fit(LogisticRegression(regParam=1e-3, family="binomial"), training)
     probability = 1 / (1 + F.exp(-_margin(model, names)))
     predictions = held_out.select("company", "utc_day", went_up.alias("went_up"), probability.alias("probability"))
     return Forecast(predictions, _publish(model, names, ranking_quality(predictions), model_path))
@@ -50,8 +50,8 @@ def next_day_volume(closes: DataFrame, sentiments: DataFrame, model_path: str) -
     """Each symbol's volume, by regressing its distance from the usual level on recent volume and mentions."""
     names = features.VOLUME_FEATURES
     examples = features.daily_features(closes.where(F.col("v") > 0), sentiments)
-    training, held_out = _split(examples, names, F.log("v") - F.col("usual_log_volume"), (-1.0, 1.0))
-    model = LinearRegression(regParam=1e-3, solver="normal").fit(training)
+    training, held_out = _split(examples, names, F.log("v") - F.col("usual_log_volume"))
+    model = _fit(LinearRegression(regParam=1e-3, solver="normal"), training)
     forecast = F.exp(F.col("usual_log_volume") + _margin(model, names))
     predictions = held_out.select("company", "utc_day", "v", "previous_v", forecast.alias("forecast_v"))
     quality = predictions.agg(
@@ -77,38 +77,42 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _split(
-    days: DataFrame, names: tuple[str, ...], label: Column, prior: tuple[float, float]
-) -> tuple[DataFrame, DataFrame]:
-    """The earlier examples, in the columns that Spark ML expects, and the held-out ones.
+def _split(days: DataFrame, names: tuple[str, ...], label: Column) -> tuple[DataFrame, DataFrame]:
+    """The earlier examples, in the columns that Spark ML expects, and the held-out ones."""
+    kept = ["company", "utc_day", "day_return", "v", "previous_v", "usual_log_volume", *names]
+    examples, is_held_out = features.hold_out(days.where(F.col("day_return").isNotNull()).select(*kept), HELD_OUT)
+    training = examples.where(~is_held_out).select(array_to_vector(F.array(*names)), label)
+    return training.toDF("features", "label"), examples.where(is_held_out)
+
+
+def _fit(estimator: Estimator, training: DataFrame) -> Model | None:
+    """The fitted model, or none if the history is too short or too one-sided to have two different labels.
 
-    Two featureless examples with the ``prior`` labels join the training rows, so that a history too short or
-    too one-sided to learn from gives an undecided model instead of none.
+    Both looks at the labels stop at the first row that answers them.
     """
-    kept = ["company", "utc_day", "day_return", "v", "previous_v", "usual_log_volume", *names]
-    examples = materialize(days.where(F.col("day_return").isNotNull()).select(*kept))
-    is_held_out = F.col("utc_day") >= features.first_held_out_day(examples, HELD_OUT)
-    undecided = days.sparkSession.range(1, numPartitions=1).select(
-        *[F.lit(0.0).alias(name) for name in names], F.explode(F.lit(list(prior))).alias("label")
-    )
-    training = examples.where(~is_held_out).select(*names, label.alias("label")).union(undecided)
-    return training.select(array_to_vector(F.array(*names)).alias("features"), "label"), examples.where(is_held_out)
+    first = training.select("label").first()
+    if first is None or training.where(F.col("label") != first.label).isEmpty():
+        log.warning("There is nothing to learn from, so the forecasts are undecided")
+        return None
+    return estimator.fit(training)
 
 
-def _margin(model: Model, names: tuple[str, ...]) -> Column:
+def _margin(model: Model | None, names: tuple[str, ...]) -> Column:
     """A linear model's prediction as a plain expression, which spares every scored row a vector.
 
     The last digits of a weight depend on the order in which tasks finished, so they are left out.
     """
+    if model is None:
+        return F.lit(0.0)
     intercept, *weights = (round(float(value), 8) for value in (model.intercept, *model.coefficients))
     margin = intercept + sum(F.col(name) * weight for name, weight in zip(names, weights))
     return clip(margin, -_MAX_MARGIN, _MAX_MARGIN)
 
 
-def _publish(model: Model, names: tuple[str, ...], quality: DataFrame, path: str) -> dict[str, float | None]:
-    """Save ``model`` below ``path``, which must be new, beside a report of its features and quality."""
+def _publish(model: Model | None, names: tuple[str, ...], quality: DataFrame, path: str) -> dict[str, float | None]:
+    """Save ``model``, if any, below ``path``, which must be new, beside a report of its features and quality."""
     spark = quality.sparkSession
-    _, measured = concurrently(spark, lambda: model.save(f"{path}/model"), lambda: quality.collect()[0].asDict())
+    _, measured = concurrently(spark, lambda: model and model.save(f"{path}/model"), lambda: quality.first().asDict())
     Folder(spark, path).publish_text("report.json", json.dumps({"features": names, **measured}, indent=2))
     log.info("Saved a model to %s. On held-out days: %s", path, measured)
     return measured

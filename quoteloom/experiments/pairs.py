@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quoteloom.analytics import peers
-from quoteloom.experiments.features import first_held_out_day
-from quoteloom.functions.numbers import or_zero, pearson, per_positive, slope
-from quoteloom.operators import prices
-from quoteloom.runtime import materialize
+from quoteloom.analytics.peers import STRONG
+from quoteloom.experiments.features import hold_out
+from quoteloom.functions.numbers import or_zero
+from quoteloom.operators import prices, series
+from quoteloom.operators.correlation import Tile, map_tiles, unit_series
+from quoteloom.operators.likely_pairs import likely_tiles, strong_cells
 
 PAIR = ["company_a", "company_b"]
 
@@ -20,30 +23,70 @@ PAIR = ["company_a", "company_b"]
 REVERSION_CRITICAL_T = -3.34
 # A log spread that varies less than this is rounding noise between two listings of the same prices.
 _MIN_SPREAD = 1e-9
+_PAIRS_PER_STEP = 1024
+_FIT = ("hedge_ratio", "spread_mean", "spread_deviation", "pull", "reversion_t")
+
+
+def _engle_granger(a: np.ndarray, b: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The ``_FIT`` of each row of log prices ``a`` on the same row of ``b``, over their ``shared`` days.
+
+    ``pull`` and its t statistic are from the Dickey-Fuller regression of the spread's step on its level before it.
+    """
+
+    def regress(y: np.ndarray, x: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        x, y = ((values - values.mean(axis=1, where=used, keepdims=True)) * used for values in (x, y))
+        xx, xy, yy = (x * x).sum(axis=1), (x * y).sum(axis=1), (y * y).sum(axis=1)
+        return xy / xx, xy * np.sqrt((used.sum(axis=1) - 2) / (xx * yy - xy * xy))
+
+    with np.errstate(divide="ignore", invalid="ignore"):
+        hedge, _ = regress(a, b, shared)
+        spread = a - hedge[:, None] * b
+        day_before = np.maximum.accumulate(np.where(shared, np.arange(shared.shape[1]), -1), axis=1)[:, :-1]
+        level = np.take_along_axis(spread, day_before, axis=1)
+        reversion = regress(spread[:, 1:] - level, level, shared[:, 1:] & (day_before >= 0))
+        return np.stack([hedge, spread.mean(axis=1, where=shared), spread.std(axis=1, where=shared), *reversion])
+
+
+def _reverting_in_tile(tile: Tile) -> pa.Table:
+    """Test every strong pair where its series already are, so that only those which pass become rows."""
+    rows, columns = strong_cells(tile, STRONG)
+    sides = [pa.RecordBatch.from_struct_array(side["log_closes"]) for side in (tile.left, tile.right)]
+    calendar = np.union1d(*(side["days"].flatten().unique() for side in sides))
+    left, right = (series.by_calendar(side, calendar) for side in sides)
+    logs, filled = (np.vstack(both) for both in zip(left, right))
+    pairs = tile.pairs(rows, columns).drop_columns("shared_days")
+    is_a = pairs["company_a"].to_numpy() == tile.left["company"].take(rows).to_numpy(zero_copy_only=False)
+    legs = np.where(is_a, [rows, columns + len(tile.left)], [columns + len(tile.left), rows])
+    steps = np.array_split(legs, len(rows) // _PAIRS_PER_STEP + 1, axis=1)
+    fit = dict(zip(_FIT, np.hstack([_engle_granger(logs[a], logs[b], filled[a] & filled[b]) for a, b in steps])))
+    reverts = (fit["reversion_t"] < REVERSION_CRITICAL_T) & (fit["spread_deviation"] > _MIN_SPREAD)
+    return pa.table({**dict(zip(pairs.column_names, pairs.columns)), **fit}).filter(reverts)
+
+
+def reverting_pairs(closes: DataFrame) -> DataFrame:
+    """The strongly correlated pairs whose log spread passes the Engle-Granger test, with the fit of that spread."""
+    logs = series.gather(closes.withColumn("log_close", F.log("c")), "log_close")
+    dealt = likely_tiles(unit_series(prices.returns(closes)), STRONG)
+    dealt = dealt.join(logs.select("company", F.struct("days", "values").alias("log_closes")), "company")
+    measures = ", ".join(f"{name} double" for name in ("correlation", *_FIT))
+    return map_tiles(dealt, _reverting_in_tile, f"company_a string, company_b string, {measures}")
 
 
 def _in_time() -> WindowSpec:
     return Window.partitionBy(*PAIR).orderBy("utc_day")
 
 
-def _spreads(pairs: DataFrame, days: DataFrame, trading: Column) -> DataFrame:
-    """Per pair and shared day: the log prices ``a`` and ``b``, and their spread ``z`` as the early days scale it."""
+def _spreads(pairs: DataFrame, days: DataFrame) -> DataFrame:
+    """Per pair and shared day: the log prices ``a`` and ``b``, and their spread ``z`` as the pair's fit scales it."""
 
     def side(name: str) -> DataFrame:
         return days.select(F.col("company").alias(f"company_{name}"), "utc_day", F.log("c").alias(name))
 
-    def early(name: str) -> Column:
-        return F.when(~trading, F.col(name))
-
-    pair = Window.partitionBy(*PAIR)
-    hedge = per_positive(F.covar_pop(early("a"), early("b")).over(pair), F.var_pop(early("b")).over(pair))
-    mean, deviation = F.avg(early("spread")).over(pair), F.stddev_pop(early("spread")).over(pair)
+    spread = F.col("a") - F.col("hedge_ratio") * F.col("b")
     return (
         pairs.join(side("a"), "company_a")
         .join(side("b"), ["company_b", "utc_day"])
-        .withColumn("hedge_ratio", hedge)
-        .withColumn("spread", F.col("a") - F.col("hedge_ratio") * F.col("b"))
-        .withColumn("z", F.when(deviation > _MIN_SPREAD, (F.col("spread") - mean) / deviation))
+        .withColumn("z", (spread - F.col("spread_mean")) / F.col("spread_deviation"))
         .withColumn("last_z", F.lag("z").over(_in_time()))
     )
 
@@ -64,33 +107,19 @@ def _trade(spreads: DataFrame, trading: Column, entry_z: float, cost: float) ->
 def backtest(
     closes: DataFrame, traded_share: Fraction = Fraction(1, 4), entry_z: float = 2.0, cost: float = 0.0005
 ) -> DataFrame:
-    """One row per candidate pair: how its spread behaved on the earlier days, and what it earned on the rest.
-
-    Candidates are the backbone of the earlier days' strong correlations. Within a group of like symbols any
-    other spread is a sum of the spreads along that backbone, so a group of n needs only n - 1 pairs.
+    """One row per pair whose spread reverted on the earlier days, with what trading it earned on the rest.
 
-    On the earlier days ``log a`` is regressed on ``log b``, and ``reverts`` says whether the residual passes
-    the Engle-Granger test. On the latest ``traded_share`` of the days, the spread is sold above ``entry_z``
-    standard deviations, bought below minus that, and closed when it crosses its mean. A position earns from
-    the next close on, per unit of gross exposure, less ``cost`` per unit traded. Pairs that do not revert
-    are traded too, as a control group.
+    On the earlier days ``log a`` is regressed on ``log b`` for every strongly correlated pair. On the latest
+    ``traded_share`` of the days, a reverting spread is sold above ``entry_z`` standard deviations, bought below minus
+    that, and closed when it crosses its mean. A position earns from the next close on, per unit of gross exposure,
+    less ``cost`` per unit traded.
     """
-    days = materialize(closes.select("company", "utc_day", "c"))
-    trading = F.col("utc_day") >= first_held_out_day(days, traded_share)
-    candidates = peers.backbone(prices.returns(days.where(~trading)), exact=False)
-    traded = _trade(_spreads(candidates, days, trading), trading, entry_z, cost)
-
-    # The Dickey-Fuller regression of the spread's daily step on its level the day before.
-    level, step = F.when(~trading, F.col("last_z")), F.when(~trading, F.col("z") - F.col("last_z"))
-    pull, fit = slope(step, level), pearson(step, level)
-    t_statistic = fit * F.sqrt(per_positive(F.count(step) - 2, 1 - fit * fit))
-    position, held = F.col("position"), F.col("held")
+    days, trading = hold_out(closes.select("company", "utc_day", "c"), traded_share)
+    traded = _trade(_spreads(reverting_pairs(days.where(~trading)), days), trading, entry_z, cost)
+    pull, position, held = F.max("pull"), F.col("position"), F.col("held")
     return traded.groupBy(*PAIR).agg(
-        F.max("correlation").alias("correlation"),
-        F.max("hedge_ratio").alias("hedge_ratio"),
-        t_statistic.alias("reversion_t"),
-        F.when((pull < 0) & (pull > -1), -math.log(2) / F.log1p(pull)).alias("half_life_days"),
-        F.coalesce(t_statistic < REVERSION_CRITICAL_T, F.lit(False)).alias("reverts"),
+        *[F.max(name).alias(name) for name in ("correlation", "hedge_ratio", "reversion_t")],
+        F.when(pull > -1, -math.log(2) / F.log1p(pull)).alias("half_life_days"),
         F.count_if(trading).alias("trading_days"),
         F.count_if(held != 0).alias("held_days"),
         F.count_if((position != 0) & (position != held)).alias("entries"),

@@ -3,9 +3,9 @@
 Two symbols' correlation is Pearson's over the days on which both have a return. It needs ``MIN_RETURNS``
 such days and neither side constant on them.
 
-Pairs never become rows. Symbols are dealt into blocks of bounded size, a task compares two blocks (a
-*tile*) by matrix products, and it hands back only what its caller keeps of them. An exact answer needs every
-tile. :func:`likely_tiles` gets by with far fewer, at the price of missing a small share of strong pairs.
+Pairs never become rows. Symbols are dealt into blocks of bounded size, and a task gets two blocks. It compares them
+by matrix products, one *tile* at a time, and hands back only what its caller keeps of each. An exact answer needs
+every two blocks to meet; ``operators.likely_pairs`` gets by with far less, and misses a small share of strong pairs.
 """
 
 from __future__ import annotations
@@ -13,30 +13,21 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import or_zero, varies
+from quoteloom.functions.numbers import varies
 from quoteloom.operators import series
 from quoteloom.operators.prices import MIN_RETURNS
-from quoteloom.runtime import TILE_SYMBOLS, materialize
+from quoteloom.runtime import BLOCK_RETURNS, TILE_SYMBOLS, materialize
 
 # A variance below this share of the sum of squares has lost too many digits to trust.
 _CANCELLATION = 1e-5
-# Hashing sees missing days as zeros, which weakens the likeness of two symbols by up to this factor.
-_MIN_COVERAGE = 0.9
-_MISS_RATE = 0.02
-_MAX_PARTS_PER_DIGIT = 256
-# The chance that a pair shares a bucket has no closed form, so it is measured on this many simulated pairs.
-_TRIALS = 20_000
-_SEED = 7
-# An ordinary bucket fills about one side of a tile, and chance alone does not make it this many times larger.
-_CROWD_TILES = 8
-_UNHASHED, _POOLED = -1, -2
 
 
 def unit_series(returns: DataFrame) -> DataFrame:
@@ -60,20 +51,19 @@ def calendar_of(units: DataFrame) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tile:
-    """The correlations of ``left`` with ``right`` symbols, both sorted by name; NaN where there is none.
+    """The correlations of the ``left`` with the ``right`` series, both sorted by name; NaN where there is none.
 
-    When a block meets itself, each pair appears once, above the diagonal.
+    When the two sides are the same, each pair appears once, above the diagonal.
     """
 
-    left: pa.Array
-    right: pa.Array
+    left: pa.RecordBatch
+    right: pa.RecordBatch
     correlation: np.ndarray
     shared_days: np.ndarray
-    is_diagonal: bool
 
     def pairs(self, rows: np.ndarray, columns: np.ndarray) -> pa.Table:
         """The chosen cells as rows, with the lesser name first."""
-        left, right = self.left.take(rows), self.right.take(columns)
+        left, right = self.left["company"].take(rows), self.right["company"].take(columns)
         return pa.table(
             {
                 "company_a": pc.min_element_wise(left, right),
@@ -111,138 +101,41 @@ def _correlate(left: pa.RecordBatch, right: pa.RecordBatch) -> Tile:
             others = doubtful[row]
             correlation[row, others] = _careful_correlation(x[row], y[others], has_x[row] & has_y[others])
     correlation = np.where(counts, correlation.clip(-1, 1), np.nan)
-    return Tile(left["company"], right["company"], correlation, shared, left is right)
+    return Tile(left, right, correlation, shared)
 
 
 def map_tiles(dealt: DataFrame, keep: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
-    """What ``keep`` returns for every tile of series that :func:`all_tiles` or :func:`likely_tiles` dealt."""
+    """What ``keep`` returns for every tile. Within a ``bucket``, each ``block`` meets those below its ``partners``."""
+    tile_symbols = TILE_SYMBOLS.of(dealt.sparkSession)
 
     def compare(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         _, low, high = key
         members = members.sort_by("company")
-        sides = [members.filter(pc.equal(members["block"], block)).combine_chunks() for block in (low, high)]
-        if not all(side.num_rows for side in sides):
-            return pa.table({})
-        left, right = (side.to_batches()[0] for side in sides)
-        return keep(_correlate(left, left if low == high else right))
+        left, right = (
+            members.filter(pc.equal(members["block"], block)).combine_chunks().to_batches(tile_symbols)
+            for block in (low, high)
+        )
+        sides = combinations_with_replacement(left, 2) if low == high else product(left, right)
+        kept = [keep(_correlate(a, b)) for a, b in sides if len(a) and len(b)]
+        return pa.concat_tables(kept).combine_chunks() if kept else pa.table({})
 
     copies = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-    tiles = copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(lambda key, members: compare(key, members), schema)
-
-
-def _deal(units: DataFrame, bucket: Column, blocks: Column | int, partners: Column | int, first: int = 0) -> DataFrame:
-    """Spread series over ``blocks`` blocks numbered from ``first``. Each meets the blocks below ``partners``."""
-    block = first + F.pmod(F.xxhash64("company"), F.lit(blocks))
-    place = {"bucket": bucket, "block": block, "partners": F.lit(partners)}
-    numbers = [value.cast("long").alias(name) for name, value in place.items()]
-    return units.select("company", "days", "values", *numbers)
+    meetings = copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    return meetings.groupBy("bucket", "low", "high").applyInArrow(lambda key, members: compare(key, members), schema)
 
 
-def _blocks_for(units: DataFrame, symbols: int) -> int:
-    return max(1, math.ceil(symbols / TILE_SYMBOLS.of(units.sparkSession)))
+def market_size(units: DataFrame) -> tuple[int, int]:
+    """The number of series, and how many of them make a block."""
+    symbols, longest = units.agg(F.count("*"), F.max(F.size("days"))).first()
+    return symbols, max(1, BLOCK_RETURNS.of(units.sparkSession) // (longest or 1))
 
 
 def all_tiles(units: DataFrame) -> DataFrame:
-    """Deal the series so that every two meet in exactly one tile."""
-    blocks = _blocks_for(units, units.count())
-    return _deal(units, F.lit(0), blocks, blocks)
-
-
-def _nearest(likeness: np.ndarray, count: int) -> np.ndarray:
-    return np.argpartition(-likeness, count, axis=-1)[..., :count]
-
-
-@dataclass(frozen=True)
-class DirectionHash:
-    """Locality-sensitive hashing on the sphere: a series goes with the random directions nearest to it.
-
-    It picks ``probes`` of ``directions`` for each of ``digits``, and every combination of its picks names a
-    bucket. That is repeated for ``tables`` independent tries.
-    """
-
-    directions: int
-    probes: int
-    digits: int
-    tables: int
-
-    @property
-    def copies(self) -> int:
-        return self.tables * self.probes**self.digits
-
-    @classmethod
-    def sized(cls, parts: int, cosine: float) -> DirectionHash:
-        """The cheapest that splits the series ``parts`` ways and misses ``_MISS_RATE`` of the pairs at ``cosine``."""
-        digits = max(1, math.ceil(math.log(parts, _MAX_PARTS_PER_DIGIT)))
-
-        def with_probes(probes: int) -> DirectionHash:
-            directions = probes * max(2, math.ceil(parts ** (1 / digits)))
-            first, noise = np.random.default_rng(_SEED).standard_normal((2, _TRIALS // probes, directions))
-            second = cosine * first + math.sqrt(1 - cosine**2) * noise
-            met = (_nearest(first, probes)[:, :, None] == _nearest(second, probes)[:, None]).any(axis=(1, 2))
-            chance = (max(met.sum(), 1) / (len(met) + 1)) ** digits
-            return cls(directions, probes, digits, math.ceil(math.log(_MISS_RATE) / math.log1p(-chance)))
-
-        return min(map(with_probes, (1, 2, 4, 8)), key=lambda hashing: hashing.copies)
-
-    def buckets(self, matrix: np.ndarray) -> np.ndarray:
-        """The ``copies`` buckets of each row, as numbers that differ between tables."""
-        found = []
-        for table in range(self.tables):
-            random, names = np.random.default_rng([_SEED, table]), np.full((len(matrix), 1), table)
-            for _ in range(self.digits):
-                drawn = random.standard_normal((matrix.shape[1], self.directions))
-                picks = _nearest(matrix @ (drawn / np.linalg.norm(drawn, axis=0)), self.probes)
-                names = (names[:, :, None] * self.directions + picks[:, None]).reshape(len(matrix), -1)
-            found.append(names)
-        return np.hstack(found)
-
-
-def _with_bucket_sizes(members: DataFrame) -> DataFrame:
-    return members.join(members.groupBy("bucket").agg(F.count("*").alias("size")), "bucket")
-
-
-def _pool_crowds(members: DataFrame, crowd_size: float) -> DataFrame:
-    """Merge the buckets larger than ``crowd_size`` into one, if that takes fewer comparisons.
-
-    Near-copies of one series share a bucket in every table, and would be compared as many times.
-    """
-    is_crowded = F.col("size") > crowd_size
-    crowd = members.where(is_crowded).groupBy("company").agg(F.sum(F.col("size").cast("double")).alias("meets"))
-    pooled, comparisons = crowd.agg(F.count("*"), or_zero(F.sum("meets"))).collect()[0]
-    if pooled**2 >= comparisons:
-        return members
-    pool = crowd.select("company", F.lit(_POOLED).alias("bucket"), F.lit(pooled).alias("size"))
-    return members.where(~is_crowded).unionByName(pool)
-
-
-def likely_tiles(units: DataFrame, threshold: float) -> DataFrame:
-    """Deal the series so that nearly all pairs with a correlation of ``threshold`` meet, some more than once.
+    """Deal the series so that every two meet in exactly one tile.
 
-    Series that cover most of the calendar meet only those hashed to the same bucket. Hashing cannot judge
-    the others, such as late listings, so they meet every block. If hashing would not save any tiles, as in
-    a small market, every pair meets.
+    A series is shuffled once per block, so there are as few blocks as fit in memory and keep the cores busy.
     """
-    symbols, tile_symbols = units.count(), TILE_SYMBOLS.of(units.sparkSession)
-    blocks = _blocks_for(units, symbols)
-    hashing = DirectionHash.sized(blocks, threshold * _MIN_COVERAGE)
-    if hashing.copies >= blocks:
-        return _deal(units, F.lit(0), blocks, blocks)
-
-    calendar = calendar_of(units)
-
-    def hashed(batch: pa.RecordBatch) -> dict:
-        buckets = hashing.buckets(series.by_calendar(batch, calendar)[0]).ravel()
-        return {"company": batch["company"].take(np.arange(len(buckets)) // hashing.copies), "bucket": buckets}
-
-    is_full = F.size("days") >= _MIN_COVERAGE * len(calendar)
-    full, short = units.where(is_full), units.where(~is_full)
-    members = _with_bucket_sizes(materialize(series.map_batches(full, hashed, "company string, bucket long")))
-    members = _pool_crowds(members, max(_CROWD_TILES * tile_symbols, symbols / hashing.copies))
-    bucket_blocks = F.ceil(F.col("size") / (2 * tile_symbols))
-    dealt = _deal(full.join(members, "company"), F.col("bucket"), bucket_blocks, bucket_blocks)
-    if short_symbols := short.count():
-        short_blocks, unhashed = _blocks_for(units, short_symbols), F.lit(_UNHASHED)
-        dealt = dealt.union(_deal(short, unhashed, short_blocks, partners=short_blocks + blocks))
-        dealt = dealt.union(_deal(full, unhashed, blocks, partners=short_blocks, first=short_blocks))
-    return dealt
+    spark, (symbols, block_symbols) = units.sparkSession, market_size(units)
+    for_cores = min(symbols / TILE_SYMBOLS.of(spark), 2 * math.sqrt(spark.sparkContext.defaultParallelism))
+    blocks = F.lit(math.ceil(max(1, symbols / block_symbols, for_cores))).cast("long")
+    return units.withColumns({"bucket": F.lit(0), "block": F.pmod(F.xxhash64("company"), blocks), "partners": blocks})

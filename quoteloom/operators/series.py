@@ -53,3 +53,19 @@ def by_calendar(series: pa.RecordBatch, calendar: np.ndarray) -> tuple[np.ndarra
     matrix, filled = np.zeros((series.num_rows, len(calendar))), np.zeros((series.num_rows, len(calendar)), bool)
     matrix[symbol, day], filled[symbol, day] = series["values"].flatten().to_numpy(), True
     return matrix, filled
+
+
+def sum_over_symbols(
+    series: DataFrame, calendar: np.ndarray, term: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of ``term``, an array of ``shape``, over the symbol-by-day matrices of all batches of series."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((term(by_calendar(batch, calendar)[0]) for batch in in_steps(batches)), np.zeros(shape))
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
+
+    summed = series.mapInArrow(add_up, "cell long, value double").groupBy("cell").agg(F.sum("value")).toArrow()
+    total = np.zeros(shape)
+    total.flat[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
+    return total

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.analytics import indicators, market, peers
+from quoteloom.analytics import factors, indicators, market, peers
 from quoteloom.plans import sql
 from quoteloom.plans.inputs import Inputs
 
@@ -204,4 +204,4 @@ def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three strongest common factors of daily returns, and each symbol's exposure to them."""
-    return peers.factors(Inputs(spark, data_dir).returns)
+    return factors.factors(Inputs(spark, data_dir).returns)

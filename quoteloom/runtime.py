@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 Action = Callable[[], Any]
@@ -29,13 +29,28 @@ class Limit:
 
 BLOCK_ROWS = Limit("spark.quoteloom.blockRows", 250_000)
 BROADCAST_BYTES = Limit("spark.quoteloom.broadcastBytes", 64 * 1024 * 1024)
+BLOCK_RETURNS = Limit("spark.quoteloom.blockReturns", 4_000_000)
 TILE_SYMBOLS = Limit("spark.quoteloom.tileSymbols", 1024)
 
+# A repeated key is legal JSON and its last value counts, but Spark refuses it unless told otherwise.
+_REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the one setting that results depend on.
+
+    Opening a warehouse, a stream or a data folder does this.
+    """
+    for key, value in _REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
 
 def session_builder(app_name: str = "quoteloom") -> SparkSession.Builder:
-    """The settings that suit these jobs; no result depends on them. Master and sizes come from ``spark-submit``."""
+    """The settings that suit these jobs. Master and sizes come from ``spark-submit``."""
     return SparkSession.Builder().appName(app_name).config(
         map={
+            **_REQUIRED_SETTINGS,
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             # A stream materializes every micro-batch, and would otherwise fill the shared folder.
@@ -73,6 +88,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, and the named ``aggregates`` over all rows from the same pass."""
+    seen = Observation()
+    return materialize(rows.observe(seen, *(value.alias(name) for name, value in aggregates.items()))), seen.get
+
+
 def evaluate_once(rows: DataFrame, keep: list[str], **values: Column) -> DataFrame:
     """Select ``keep`` and the named ``values``, computing each value once per row.
 

@@ -6,15 +6,16 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from quoteloom.analytics import peers
-from quoteloom.operators import correlation, forest
-from quoteloom.runtime import TILE_SYMBOLS
-from quoteloom.schemas import DATE, DOUBLE, STRING, columns
+from quoteloom.analytics import factors, peers
+from quoteloom.operators import correlation, forest, likely_pairs
+from quoteloom.plans.inputs import Inputs
+from quoteloom.runtime import BLOCK_RETURNS, TILE_SYMBOLS
+from quoteloom.schemas import DOUBLE, STRING, columns
 from quoteloom.sources.landed import from_records
 from tests.compare import assert_rows, rows_of, table_of
-from tests.samples import october
 
 
 def return_matrix(returns) -> pd.DataFrame:
@@ -22,8 +23,10 @@ def return_matrix(returns) -> pd.DataFrame:
 
 
 def as_returns(spark, matrix: pd.DataFrame):
-    rows = [(company, october(day), value) for (day, company), value in matrix.stack().items()]
-    return from_records(spark, rows, columns(company=STRING, utc_day=DATE, day_return=DOUBLE)).repartition(4)
+    cells = matrix.stack().rename_axis(["day", "company"]).reset_index(name="day_return")
+    days = pa.array(19_265 + cells.day, pa.int32()).cast(pa.date32())
+    table = pa.table({"company": cells.company, "utc_day": days, "day_return": cells.day_return})
+    return spark.createDataFrame(table).repartition(4)
 
 
 def strong_pairs(matrix: pd.DataFrame) -> list[tuple]:
@@ -41,15 +44,25 @@ def kruskal(links: list[tuple]) -> tuple[list[tuple], set[frozenset]]:
     return kept, set(group.values())
 
 
-def test_pairs_and_backbone_of_a_small_market_are_exact(market):
-    expected = strong_pairs(return_matrix(market.returns))
-    assert len(expected) > 5
-    assert_rows(peers.strong_pairs(market.returns), expected)
-    assert_rows(peers.backbone(market.returns), kruskal(expected)[0])
+def found_pairs(returns, matrix: pd.DataFrame, recall: float) -> list[tuple]:
+    """The hashed pairs, after checking that they are true, unrepeated and nearly all."""
+    expected, found = {pair[:2]: pair for pair in strong_pairs(matrix)}, rows_of(peers.strong_pairs(returns))
+    assert_rows(found, [expected[pair] for pair in {pair[:2] for pair in found}])
+    assert len(found) >= recall * len(expected) > 5
+    return found
 
 
-def test_factors_are_the_leading_singular_vectors(market):
+def test_the_backbone_is_exact_and_hashing_finds_nearly_all_pairs(market):
     matrix = return_matrix(market.returns)
+    assert_rows(peers.backbone(market.returns), kruskal(strong_pairs(matrix))[0])
+    found_pairs(market.returns, matrix, 0.9)
+
+
+def test_hashed_pairs_do_not_depend_on_how_the_work_is_divided(spark, cramped, sample_dir):
+    assert_rows(*(peers.strong_pairs(Inputs(session, sample_dir).returns) for session in (spark, cramped)))
+
+
+def singular_triples(matrix: pd.DataFrame) -> list[tuple]:
     matrix = matrix.loc[:, (matrix.count() >= 30) & (matrix.nunique() > 1)]
     centred = (matrix - matrix.mean()).fillna(0)
     left, values, _ = np.linalg.svd((centred / np.linalg.norm(centred, axis=0)).T, full_matrices=False)
@@ -57,7 +70,18 @@ def test_factors_are_the_leading_singular_vectors(market):
     for factor, (vector, value) in enumerate(zip(left.T[:3], values), start=1):
         loadings = vector * value * np.sign(vector[np.abs(vector).argmax()])
         expected += [(name, factor, loading, value**2 / len(vector)) for name, loading in zip(matrix, loadings)]
-    assert_rows(peers.factors(market.returns), expected)
+    return expected
+
+
+def test_factors_are_the_leading_singular_vectors(market):
+    assert_rows(factors.factors(market.returns), singular_triples(return_matrix(market.returns)))
+
+
+def test_factors_converge_on_decades_of_days(spark):
+    random = np.random.default_rng(1)
+    values = random.normal(size=(8001, 120)) + random.normal(size=(8001, 2)) @ random.normal(0, 0.4, (2, 120))
+    matrix = pd.DataFrame(values / 50, columns=[f"S{number:03}" for number in range(120)])
+    assert_rows(factors.factors(as_returns(spark, matrix)), singular_triples(matrix))
 
 
 def test_a_side_that_is_constant_on_the_shared_days_has_no_correlation(cramped):
@@ -73,42 +97,46 @@ def test_copies_of_one_series_leave_a_tile_with_few_links(spark):
     returns = as_returns(spark, pd.DataFrame({f"S{number:03}": series for number in range(120)}))
     assert peers.backbone(returns).count() == 119
     assert_rows(peers.groups(returns, returns).drop("company").distinct(), [("S000", 120, 119)])
-    assert_rows(peers.factors(returns).select("factor", "variance_share").distinct(), [(1, 1.0)])
+    assert_rows(factors.factors(returns).select("factor", "variance_share").distinct(), [(1, 1.0)])
 
 
-def test_hashing_finds_nearly_all_pairs_with_fewer_comparisons(spark):
-    random = np.random.default_rng(3)
-    sectors = np.repeat(random.normal(size=(100, 400)), 3, axis=1)
-    values = 0.35 * random.normal(size=(100, 1)) + 0.7 * sectors + 0.62 * random.normal(size=sectors.shape)
+def test_hashing_saves_most_comparisons_despite_late_listings_and_a_weekend_symbol(spark):
+    random, symbols, days = np.random.default_rng(3), 3000, 168
+    sectors = np.repeat(random.normal(size=(days, symbols // 3)), 3, axis=1)
+    values = 0.2 * random.normal(size=(days, 1)) + 0.75 * sectors + 0.58 * random.normal(size=sectors.shape)
     values[random.random(values.shape) < 0.02] = np.nan
-    values[:60, ::100] = np.nan
-    matrix = pd.DataFrame(values / 50, columns=[f"S{number:04}" for number in range(1200)])
-    session = spark.newSession()
-    session.conf.set(TILE_SYMBOLS.key, 20)
-    returns = as_returns(session, matrix)
-
-    expected = {pair[:2]: pair for pair in strong_pairs(matrix)}
-    found = rows_of(peers.strong_pairs(returns))
-    assert_rows(found, [expected[pair[:2]] for pair in found])
-    assert len(found) >= 0.95 * len(expected) > 500
-    assert {pair for pair in expected if pair[0].endswith("00")} <= {pair[:2] for pair in found}
-    assert_rows(peers.backbone(returns, exact=False), kruskal(found)[0])
-
-    units = correlation.unit_series(returns)
-    hashed, exhaustive = correlation.likely_tiles(units, 0.6), correlation.all_tiles(units)
-    assert hashed.groupBy().sum("partners").first()[0] < 0.6 * exhaustive.groupBy().sum("partners").first()[0]
-
-
-def test_hashing_compares_a_crowd_of_copies_only_once(spark):
-    values = np.random.default_rng(6).normal(0, 0.02, (60, 600))
-    values[:, :200] = values[:, :1]
+    values[np.arange(days) % 7 >= 5, :-1] = np.nan
+    values[:, ::5][np.arange(days)[:, None] < random.integers(20, 100, symbols // 5)] = np.nan
+    matrix = pd.DataFrame(values / 50, columns=[f"S{number:04}" for number in range(symbols)])
+    planted = {
+        (a, b)
+        for first in range(0, symbols, 3)
+        for (a, b), value in matrix.iloc[:, first : first + 3].corr(min_periods=30).stack().items()
+        if a < b and value >= 0.6
+    }
+    is_late = {pair: any(int(name[1:]) % 5 == 0 for name in pair) for pair in planted}
+
+    def compared_and_found(tile: correlation.Tile) -> pa.Table:
+        found = tile.pairs(*likely_pairs.strong_cells(tile, 0.6)).select(["company_a", "company_b"])
+        compared = pa.table({"compared": [np.isfinite(tile.correlation).sum()]})
+        return pa.concat_tables([found, compared], promote_options="default")
+
+    dealt = likely_pairs.likely_tiles(correlation.unit_series(as_returns(spark, matrix)), 0.6)
+    schema = "company_a string, company_b string, compared long"
+    work = table_of(correlation.map_tiles(dealt, compared_and_found, schema))
+    found = set(zip(work.company_a, work.company_b))
+    for late in (False, True):
+        assert np.mean([pair in found for pair in planted if is_late[pair] == late]) >= 0.95
+    assert work.compared.sum() < 0.5 * symbols * (symbols - 1) / 2
+
+
+def test_the_exact_search_ships_a_series_once_per_block_and_not_once_per_tile(spark):
+    values = np.random.default_rng(6).normal(0, 0.02, (50, 600))
     session = spark.newSession()
-    session.conf.set(TILE_SYMBOLS.key, 10)
+    session.conf.set(TILE_SYMBOLS.key, 2)
+    session.conf.set(BLOCK_RETURNS.key, 50 * 20)
     returns = as_returns(session, pd.DataFrame(values, columns=[f"S{number:03}" for number in range(600)]))
-
-    assert peers.strong_pairs(returns).count() == 200 * 199 // 2
-    dealt = correlation.likely_tiles(correlation.unit_series(returns), 0.6)
-    assert dealt.where("company < 'S200'").count() == 200 < dealt.select("bucket").distinct().count()
+    assert_rows(correlation.all_tiles(correlation.unit_series(returns)).select("partners").distinct(), [(30,)])
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
