@@ -26,30 +26,40 @@ MEASURE_FLOORS = {"return_z": 0.002, "range_z": 0.002, "volume_z": 0.1, "mention
 # With five normal measures, about one day in 7,000 would lie further out than this.
 UNUSUAL_SCORE = 5.0
 
+# A normal measure's deviation is this many times the median, and the 90th percentile, of its distance from the centre.
 _MAD_TO_DEVIATION = 1.4826
+_P90_TO_DEVIATION = 0.608
+# Added to a day's mentions before the logarithm, so that a few posts about a silent symbol are no surge.
+_BACKGROUND_MENTIONS = 5
 _STANDS_OUT = 3.0
 _IMPLAUSIBLE = 10.0
 _RIDGE = 0.1
 
 
 def _measures(raw: DataFrame, sentiments: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per current candle: log return, range, volume and mentions, and the log gap from the feed's last price."""
+    """Per current candle: log return, range, volume and mentions, and the log gap from the feed's last price.
+
+    The sentiment store has no row for silence. So on a day for which it has any row, a symbol without one had no
+    mentions; on other days its mentions are unknown.
+    """
     key = ["company", "utc_day"]
     candles = current_candles(raw).withColumn("utc_day", utc_day("day_timestamp"))
     said = sentiment.daily_totals(sentiments).select(*key, "mention")
+    collected_days = said.select("utc_day", F.lit(0).alias("silence")).distinct()
     feed = bars.groupBy("company", utc_day("seconds_timestamp").alias("utc_day")).agg(last_price().alias("bar_close"))
     log_close = F.log("c")
     previous = F.last(log_close, ignorenulls=True).over(by_day().rowsBetween(Window.unboundedPreceding, -1))
     return (
         candles.join(said, key, "left")
         .join(feed, key, "left")
+        .join(F.broadcast(collected_days), "utc_day", "left")
         .select(
             *key,
             F.greatest(*candle_faults().values()).alias("broken"),
             (log_close - previous).alias("return_z"),
             (F.log("h") - F.log("l")).alias("range_z"),
             F.log1p("v").alias("volume_z"),
-            F.log1p("mention").alias("mention_z"),
+            F.log(F.coalesce("mention", "silence") + _BACKGROUND_MENTIONS).alias("mention_z"),
             (F.log("bar_close") - log_close).alias("feed_gap_z"),
         )
     )
@@ -58,11 +68,11 @@ def _measures(raw: DataFrame, sentiments: DataFrame, bars: DataFrame) -> DataFra
 def _scaled_per_symbol(measures: DataFrame) -> DataFrame:
     symbol = Window.partitionBy("company")
     centred = measures.withColumns({name: F.col(name) - F.median(name).over(symbol) for name in MEASURE_FLOORS})
+    spreads = {name: F.median(F.abs(name)).over(symbol) * _MAD_TO_DEVIATION for name in MEASURE_FLOORS}
+    # Most days of most symbols are silent, and a median would make every ordinary day of talk look extreme.
+    spreads["mention_z"] = F.percentile(F.abs("mention_z"), 0.9).over(symbol) * _P90_TO_DEVIATION
     return centred.withColumns(
-        {
-            name: F.col(name) / F.greatest(F.median(F.abs(name)).over(symbol) * _MAD_TO_DEVIATION, F.lit(floor))
-            for name, floor in MEASURE_FLOORS.items()
-        }
+        {name: F.col(name) / F.greatest(spreads[name], F.lit(floor)) for name, floor in MEASURE_FLOORS.items()}
     )
 
 
@@ -85,15 +95,18 @@ def score_days(raw: DataFrame, sentiments: DataFrame, bars: DataFrame) -> DataFr
     """Every current candle with its scaled measures, null where unknown, its ``score`` and a ``finding``.
 
     ``bad_data`` is a candle that is incomplete or impossible, that the live feed contradicts, or whose huge
-    move does not show in its range, like an unadjusted split. Any other unusual day is ``hype`` if its
-    mentions stand out and ``unusual_trading`` if not. The rest are ``normal``.
+    move does not show in its range, like an unadjusted split; such a fault adds ``UNUSUAL_SCORE``, so it outranks
+    every normal day. Any other unusual day is ``hype`` if its mentions stand out and ``unusual_trading`` if not.
+    The rest are ``normal``.
     """
     scaled = materialize(_scaled_per_symbol(_measures(raw, sentiments, bars)))
     unseen_move = (F.abs("return_z") > _IMPLAUSIBLE) & (F.col("range_z") < _STANDS_OUT)
+    is_faulty = F.col("broken") | unseen_move | (F.abs("feed_gap_z") > _IMPLAUSIBLE)
+    score = _distance(scaled) + F.when(is_faulty, UNUSUAL_SCORE).otherwise(0)
     finding = (
-        F.when(F.col("broken") | unseen_move | (F.abs("feed_gap_z") > _IMPLAUSIBLE), "bad_data")
+        F.when(is_faulty, "bad_data")
         .when(F.col("score") < UNUSUAL_SCORE, "normal")
         .when(F.col("mention_z") > _STANDS_OUT, "hype")
         .otherwise("unusual_trading")
     )
-    return scaled.withColumn("score", _distance(scaled)).withColumn("finding", finding).drop("broken")
+    return scaled.withColumn("score", score).withColumn("finding", finding).drop("broken")

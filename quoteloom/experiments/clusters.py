@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import varies
@@ -13,7 +15,6 @@ from quoteloom.operators.prices import MIN_RETURNS
 from quoteloom.runtime import materialize
 
 FEATURES = ("log_price", "log_turnover", "mean_move")
-_MAX_STARTS = 10
 _SYMBOLS_PER_PARTITION = 100_000
 
 
@@ -34,24 +35,44 @@ def profiles(closes: DataFrame) -> DataFrame:
     )
 
 
-def cluster_symbols(closes: DataFrame, clusters: int = 6) -> DataFrame:
-    """Each profile with its ``cluster_id`` from k-means, run to convergence on features of unit variance.
+def settle(points: DataFrame, coordinates: list[Column], centres: list[list[float]], clusters: int) -> Column:
+    """Continue Lloyd's passes from ``centres`` until none improves, and return each point's cluster.
 
-    A start that leaves a cluster empty although there are enough distinct symbols is replaced by another.
+    While fewer than ``clusters`` have members, the point furthest from its centre starts another. There must be as
+    many distinct points.
     """
+    least_cost = math.inf
+    while True:
+        distances = F.array(*(sum((x - at) * (x - at) for x, at in zip(coordinates, centre)) for centre in centres))
+        distance = F.array_min(distances)
+        cluster = (F.array_position(distances, distance) - 1).cast("int")
+        groups = points.groupBy(cluster).agg(
+            F.array(*map(F.avg, coordinates)).alias("mean"),
+            F.sum(distance).alias("cost"),
+            F.max(F.array(distance, *coordinates)).alias("furthest"),
+        )
+        groups = sorted(groups.collect())
+        centres, cost = [group.mean for group in groups], sum(group.cost for group in groups)
+        if len(groups) < clusters:
+            centres.append(max(group.furthest for group in groups)[1:])
+        elif cost >= least_cost:
+            return cluster
+        least_cost = cost
+
+
+def cluster_symbols(closes: DataFrame, clusters: int = 6) -> DataFrame:
+    """Each profile with its ``cluster_id`` from k-means, run to convergence on features of unit variance."""
     symbols = materialize(profiles(closes))
     measures = [F.when(varies(name), F.stddev_pop(name)) for name in FEATURES]
-    count, distinct, *spreads = symbols.agg(F.count("*"), F.count_distinct(*FEATURES), *measures).collect()[0]
+    count, *spreads = symbols.agg(F.count("*"), *measures).collect()[0]
     scaled = [F.col(name) / spread for name, spread in zip(FEATURES, spreads) if spread]
     if not scaled:
         return symbols.withColumn("cluster_id", F.lit(0))
 
     # Seeding samples partition by partition. A layout that depends on the data alone makes reruns agree.
     laid_out = symbols.repartition(count // _SYMBOLS_PER_PARTITION + 1, "company").sortWithinPartitions("company")
-    points = materialize(laid_out).withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=clusters, initSteps=4, maxIter=500, predictionCol="cluster_id")
-    for seed in range(_MAX_STARTS):
-        model = k_means.setSeed(seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(clusters, distinct):
-            break
-    return model.transform(points).drop("features")
+    points = materialize(laid_out)
+    vectors = points.select(array_to_vector(F.array(*scaled)).alias("features"))
+    centres = KMeans(k=clusters, initSteps=4, maxIter=500, seed=0).fit(vectors).clusterCenters()
+    wanted = points.select(*scaled).distinct().limit(clusters).count()
+    return points.withColumn("cluster_id", settle(points, scaled, [centre.tolist() for centre in centres], wanted))

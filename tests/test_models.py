@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
-from quoteloom.experiments import features, forecasts, walk_forward
+from quoteloom.experiments import clusters, features, forecasts, pairs, walk_forward
 from quoteloom.functions.times import DAY, epoch_day
 from quoteloom.operators.sentiment import daily_totals
 from quoteloom.plans import studies
@@ -103,6 +103,13 @@ def test_few_distinct_symbols_get_a_cluster_each(spark, tmp_path, levels):
     assert len(found) == len(levels) and set(found.cluster_id) == set(range(len(set(levels))))
 
 
+def test_an_empty_cluster_is_reseeded(spark):
+    points = spark.createDataFrame([(float(x),) for x in (0, 1, 10, 11, 20, 21)], "x double")
+    cluster = clusters.settle(points, [F.col("x")], [[0.0], [12.0], [500.0]], 3)
+    members = points.groupBy(cluster).agg(F.sort_array(F.collect_list("x")).alias("members")).select("members")
+    assert_rows(members, [([0.0, 1.0],), ([10.0, 11.0],), ([20.0, 21.0],)])
+
+
 def test_direction_is_predicted_for_the_held_out_days(market, tmp_path):
     forecast = forecasts.next_day_direction(market.closes, market.sentiments, str(tmp_path))
     found, expected = history(forecast.predictions), held_out(history(market.returns))
@@ -148,6 +155,12 @@ def test_a_history_too_short_to_learn_from_gives_undecided_forecasts(spark, tmp_
     assert_rows(studies.next_day_volume_forecast(spark, folder), [("AAA", october(2), 1000.0, 1000.0, 1000.0)])
 
 
+def test_a_history_that_only_rose_gives_an_undecided_direction(spark, tmp_path):
+    prices = samples.price_rows({"AAA": [1.0, 2.0, 3.0, 5.0, 6.0, 9.0]})
+    folder = samples.write_tables(tmp_path, raw_daily_prices=prices)
+    assert_rows(studies.next_day_direction(spark, folder), [("AAA", october(6), True, 0.5)])
+
+
 def test_walk_forward_equals_refitting_each_month(market):
     examples = history(features.daily_features(market.closes, market.sentiments)).dropna(subset="day_return")
     month = examples.utc_day.map(lambda day: day.replace(day=1))
@@ -186,7 +199,7 @@ def test_a_planted_reverting_pair_is_found_and_traded(spark, tmp_path):
     prices = samples.price_rows({name: (50 * np.exp(values)).tolist() for name, values in logs.items()})
     found = run(studies.pairs_trading_backtest, Inputs(spark, samples.write_tables(tmp_path, raw_daily_prices=prices)))
     found = found.set_index(["company_a", "company_b"])
-    assert found.reverts.to_dict() == {("A", "B"): True, ("B", "DRIFT"): False}
+    assert list(found.index) == [("A", "B")]
 
     hedge = np.polyfit(base[:formation], logs["A"][:formation], 1)[0]
     residual = logs["A"] - hedge * base
@@ -202,27 +215,58 @@ def test_a_planted_reverting_pair_is_found_and_traded(spark, tmp_path):
     assert pair.growth > 1 and pair.trading_days == days - formation and 0.5 < pair.half_life_days < 3
 
 
+def test_a_reverting_pair_is_found_beside_a_drifting_symbol_that_is_closer_to_both(spark, tmp_path):
+    random, days = np.random.default_rng(8), 240
+    base, spread = np.cumsum(random.normal(0, 0.02, days)), random.normal(0, 0.006, days)
+    logs = {"A": base + spread, "B": base + np.cumsum(random.normal(0.002, 0.003, days)), "C": base - spread}
+    moves = pd.DataFrame(logs).diff().corr()
+    assert moves.A.C < min(moves.A.B, moves.B.C)
+    prices = samples.price_rows({name: (50 * np.exp(values)).tolist() for name, values in logs.items()})
+    found = studies.pairs_trading_backtest(spark, samples.write_tables(tmp_path, raw_daily_prices=prices))
+    assert_rows(found.select("company_a", "company_b"), [("A", "C")])
+
+
+def test_every_strong_pair_is_tested_for_reversion(spark, sample_dir):
+    closes = Inputs(spark, sample_dir.with_name("sf0.1")).closes
+    days = history(closes).assign(move=lambda rows: rows.groupby("company").c.pct_change())
+    logs, moves = np.log(days.pivot(index="utc_day", columns="company", values="c")), days.pivot(
+        index="utc_day", columns="company", values="move"
+    )
+    expected = []
+    for (a, b), correlation in moves.corr(min_periods=30).stack().items():
+        if a < b and correlation >= 0.6:
+            first, second = logs[[a, b]].dropna().to_numpy().T
+            spread = first - np.polyfit(second, first, 1)[0] * second
+            fit = np.corrcoef(np.diff(spread), spread[:-1])[0, 1]
+            expected.append((a, b, fit * math.sqrt((len(spread) - 3) / (1 - fit**2))))
+    passing = [pair for pair in expected if pair[2] < pairs.REVERSION_CRITICAL_T]
+    assert 5 <= len(passing) < len(expected)
+    assert_rows(pairs.reverting_pairs(closes).select("company_a", "company_b", "reversion_t"), passing)
+
+
 def test_planted_hype_and_bad_data_score_highest(spark, tmp_path):
     random, prices, moods, bars = np.random.default_rng(2), [], [], []
-    for company in ("CALM", "HYPED", "SPLIT", "MISFED", "BROKEN", "BUSY"):
+    for company in ("CALM", "HYPED", "SPLIT", "MISFED", "BROKEN", "BUSY", "QUIET", "SPORADIC"):
         close = 100.0
         for day in range(1, 61):
-            odd = company if day == 40 else None
+            odd = {"QUIET": "HYPED"}.get(company, company) if day == 40 else None
             close *= {"HYPED": 1.08, "SPLIT": 0.25}.get(odd, random.uniform(0.98, 1.02))
             reach = close * (0.06 if odd == "HYPED" else random.uniform(0.01, 0.02))
             volume = 1000 * random.uniform(0.7, 1.3) * (20 if odd in ("HYPED", "BUSY") else 1)
             opening = None if odd == "BROKEN" else close
             prices.append((len(prices), company, midnight(day), close, opening, close - reach, close + reach, volume))
             mention = 900 if odd == "HYPED" else int(random.integers(8, 14))
-            moods.append((len(moods), company, midnight(day), 1.0, mention, 1, 1, 0.5, -0.5))
+            if {"QUIET": day == 40, "SPORADIC": day % 4 == 0}.get(company, True):
+                moods.append((len(moods), company, midnight(day), 1.0, mention, 1, 1, 0.5, -0.5))
             bars.append((len(bars), company, midnight(day) + 9, close * (1.5 if odd == "MISFED" else 1), 1.0, 0))
     folder = samples.write_tables(tmp_path, raw_daily_prices=prices, stored_sentiments=moods, stored_bars=bars)
     scored = studies.unusual_day_scores(spark, folder)
 
     assert scored.where("score >= 0").count() == len(prices)
-    findings = {"HYPED": "hype", "BUSY": "unusual_trading", **dict.fromkeys(("SPLIT", "MISFED", "BROKEN"), "bad_data")}
+    findings = {"HYPED": "hype", "QUIET": "hype", "BUSY": "unusual_trading"}
+    findings |= dict.fromkeys(("SPLIT", "MISFED", "BROKEN"), "bad_data")
     assert_rows(
         scored.where("finding <> 'normal'").select("company", "utc_day", "finding"),
         [(company, october(40), finding) for company, finding in findings.items()],
     )
-    assert set(rows_of(scored.orderBy(F.desc("score")).limit(4).select("utc_day"))) == {(october(40),)}
+    assert ("normal",) not in rows_of(scored.orderBy(F.desc("score")).limit(len(findings)).select("finding"))
