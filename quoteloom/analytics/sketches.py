@@ -10,32 +10,54 @@ from quoteloom.operators.bars import turnover
 from quoteloom.operators.trades import delay_ms
 from quoteloom.schemas import SECOND_KEY
 
-# An estimated quantile lies within one part in this many of the wanted rank.
-_RANK_ACCURACY = 10_000
+# A KLL sketch of this size keeps real values and places them within 0.02% of their rank.
+_QUANTILE_SKETCH_SIZE = 16_384
+# The sketches of one key meet in this many tasks before they meet in one.
+_MERGE_WIDTH = 64
 # 2**15 registers estimate a distinct count with a standard error of 0.6%.
 _LOG_REGISTERS = 15
 # With this many counters, a count is off by less than 0.1% of the rows.
 _TRACKED_SYMBOLS = 4_096
 
 
+def _quantile_sketches(rows: DataFrame, key: str, kind: str) -> DataFrame:
+    """Per ``key``: its ``count`` of rows, and the ``greatest`` and a ``sketch`` of its values of type ``kind``."""
+    sketch = F.call_function(f"kll_sketch_agg_{kind}", "value", F.lit(_QUANTILE_SKETCH_SIZE))
+    parts = rows.withColumn("part", F.spark_partition_id() % _MERGE_WIDTH).groupBy(key, "part")
+    parts = parts.agg(F.count("*").alias("count"), F.max("value").alias("greatest"), sketch.alias("sketch"))
+    return _merged(parts, key, kind)
+
+
+def _merged(sketches: DataFrame, key: str, kind: str) -> DataFrame:
+    sketch = F.call_function(f"kll_merge_agg_{kind}", "sketch", F.lit(_QUANTILE_SKETCH_SIZE))
+    totals = F.sum("count").alias("count"), F.max("greatest").alias("greatest")
+    return sketches.groupBy(key).agg(*totals, sketch.alias("sketch"))
+
+
+def _quantiles(kind: str, **shares: float) -> list[Column]:
+    values = F.call_function(f"kll_sketch_get_quantile_{kind}", "sketch", F.lit(list(shares.values())))
+    return [F.when(F.col("greatest").isNotNull(), values)[place].alias(name) for place, name in enumerate(shares)]
+
+
 def delay_quantiles(trades: DataFrame) -> DataFrame:
-    """Each symbol's median, 95th and 99th percentile delay from trade to arrival, in milliseconds."""
-    quantiles = F.percentile_approx(delay_ms(), [0.5, 0.95, 0.99], _RANK_ACCURACY)
-    named = [quantiles[place].alias(name) for place, name in enumerate(("p50_ms", "p95_ms", "p99_ms"))]
-    return trades.groupBy("company").agg(F.count("*").alias("trades"), *named)
+    """Each symbol's median, 95th and 99th percentile delay from trade to arrival, in exact 64-bit milliseconds."""
+    sketches = _quantile_sketches(trades.select("company", delay_ms().alias("value")), "company", "bigint")
+    quantiles = _quantiles("bigint", p50_ms=0.5, p95_ms=0.95, p99_ms=0.99)
+    return sketches.select("company", F.col("count").alias("trades"), *quantiles)
 
 
 def turnover_quantiles(stored: DataFrame) -> DataFrame:
-    """The typical and extreme money traded per bar, for each day and for ``all`` of the table."""
+    """The typical and extreme money traded per bar, for each day and, from the days' sketches, for ``all`` of them."""
     traded = stored.where((F.col("price") > 0) & (F.col("volume") > 0))
-    quantiles = F.percentile_approx("turnover", [0.5, 0.9, 0.99], _RANK_ACCURACY)
-    named = [quantiles[place].alias(name) for place, name in enumerate(("p50", "p90", "p99"))]
-    summary = (
-        traded.select(utc_day("seconds_timestamp").alias("period_name"), turnover().alias("turnover"))
-        .rollup("period_name")
-        .agg(F.count("*").alias("bars"), *named, F.max("turnover").alias("max_turnover"))
+    bars = traded.select(utc_day("seconds_timestamp").alias("utc_day"), turnover().alias("value"))
+    days = _quantile_sketches(bars, "utc_day", "double")
+    names = F.array_compact(F.array(F.col("utc_day").cast("string"), F.lit("all")))
+    return _merged(days.withColumn("period_name", F.explode(names)), "period_name", "double").select(
+        "period_name",
+        F.col("count").alias("bars"),
+        *_quantiles("double", p50=0.5, p90=0.9, p99=0.99),
+        F.col("greatest").alias("max_turnover"),
     )
-    return summary.withColumn("period_name", F.coalesce(F.col("period_name").cast("string"), F.lit("all")))
 
 
 def daily_coverage_sketches(stored: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quoteloom.analytics import sketches
 from quoteloom.functions.times import utc_day
 from quoteloom.plans import health
-from tests.compare import rows_of, table_of
+from tests.compare import physical_plan, rows_of, table_of
 
 
 def assert_quantiles(values, estimates: dict[float, float], error: float) -> None:
@@ -33,6 +33,12 @@ def test_delay_quantiles(market):
         assert_quantiles(delays.get_group(company), dict(zip((0.5, 0.95, 0.99), estimates)), 0.002)
 
 
+def test_a_delay_keeps_all_its_digits(spark):
+    rows = [("NANOS", 1666600000000, 1666600000000123457), ("BEYOND", 1666600000000, -(2**63))]
+    found = sketches.delay_quantiles(spark.createDataFrame(rows, "company string, received_ms long, trade_ms long"))
+    assert sorted(rows_of(found)) == [("BEYOND", 1, None, None, None), ("NANOS", 1, *[-1666598333400123457] * 3)]
+
+
 def test_turnover_quantiles(market):
     bars = dated_bars(market).query("price > 0 and volume > 0").eval("turnover = price * volume")
     periods = {"all": bars.turnover, **{str(day): group.turnover for day, group in bars.groupby("utc_day")}}
@@ -49,6 +55,8 @@ def test_quantiles_hold_when_many_summaries_are_merged(spark):
     )
     for _, _, *estimates, _ in rows_of(sketches.turnover_quantiles(bars)):
         assert_quantiles(np.arange(1.0, 400_001), dict(zip((0.5, 0.9, 0.99), estimates)), 0.001)
+    plan = physical_plan(sketches.turnover_quantiles(bars))
+    assert "Expand" not in plan and plan.count("partial_kll_merge_agg") == 2
 
 
 def test_coverage(market):
