@@ -3,11 +3,12 @@
 Validation has to tell a number from a quoted number, and one mistyped value must not spoil those around it.
 A variant keeps the JSON type of every value, so :func:`with_document` is the exact way to read a payload.
 :func:`with_body` gives the same answers at less than half the cost, by using a variant only for the payloads
-that a typed parse finds fault with.
+that a typed parse finds fault with. A repeated key needs the setting that ``runtime.prepare`` makes.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ from quoteloom.schemas import BOOLEAN, DOUBLE, LONG, STRING, columns
 
 _DOCUMENT = "_document"
 _TYPED = "_typed"
+# The keys around a payload are drawn at random, so that it can neither close its frame early nor open another.
+_FRAME, _END = (f"k{secrets.token_hex(6)}" for _ in range(2))
+_PAYLOAD = f"$.{_FRAME}[0]"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _NUMBER_TEXT = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
@@ -27,16 +31,14 @@ _JSON_TYPES = {STRING: "= 'STRING'", LONG: "= 'BIGINT'", DOUBLE: "NOT IN ('STRIN
 
 def _framed(payload: Column) -> Column:
     """Parsers stop after the first value. Only a mark behind the payload shows that nothing else follows it."""
-    return F.concat(F.lit('{"frame":['), payload, F.lit(',{"end_of_payload":true}]}'))
+    return F.concat(F.lit(f'{{"{_FRAME}":['), payload, F.lit(f',{{"{_END}":true}}]}}'))
 
 
 def with_document(rows: DataFrame, payload: Column | None = None) -> DataFrame:
     """Parse each payload for :func:`field` and :func:`entries`, which give null unless it is one JSON object."""
-    # A repeated key is legal JSON and its last value counts, but Spark refuses it unless told otherwise.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = rows.withColumn(_DOCUMENT, F.try_parse_json(_framed(F.col("payload") if payload is None else payload)))
-    is_whole = F.try_variant_get(_DOCUMENT, "$.frame[1].end_of_payload", "boolean")
-    is_object = F.try_variant_get(_DOCUMENT, "$.frame[0]", "struct<>").isNotNull()
+    is_whole = F.try_variant_get(_DOCUMENT, f"$.{_FRAME}[1].{_END}", "boolean")
+    is_object = F.try_variant_get(_DOCUMENT, _PAYLOAD, "struct<>").isNotNull()
     return parsed.withColumn(_DOCUMENT, F.when(is_whole & is_object, F.col(_DOCUMENT)))
 
 
@@ -46,12 +48,12 @@ def unreadable() -> Column:
 
 def entries() -> Column:
     """The payload's keys and values, as a map of variants."""
-    return F.try_variant_get(_DOCUMENT, "$.frame[0]", "map<string, variant>")
+    return F.try_variant_get(_DOCUMENT, _PAYLOAD, "map<string, variant>")
 
 
 def field(path: str, data_type: str) -> Column:
     """The payload's value at ``path``, null if it is absent or cannot be cast to ``data_type``."""
-    return F.try_variant_get(_DOCUMENT, f"$.frame[0].{path}", data_type)
+    return F.try_variant_get(_DOCUMENT, f"{_PAYLOAD}.{path}", data_type)
 
 
 def finite_number(text: Column) -> Column:
@@ -75,18 +77,18 @@ def with_body(rows: DataFrame, schema: StructType, payload: Column | None = None
     At any depth, a value that is missing or has another JSON type than the schema's is null.
     """
     payload = F.col("payload") if payload is None else payload
-    marked = StructType(list(schema)).add("end_of_payload", BOOLEAN)
-    typed = F.from_json(_framed(payload), columns(frame=ArrayType(marked), fault=STRING), _STRICT_JSON)
+    marked = StructType(list(schema)).add(_END, BOOLEAN)
+    typed = F.from_json(_framed(payload), columns(**{_FRAME: ArrayType(marked)}, fault=STRING), _STRICT_JSON)
     # A typed parse turns any value into text without complaint, so the text fields are checked by their look.
     may_not_be_text = payload.rlike(rf'"(?:{"|".join(_text_keys(schema))})"\s*+:\s*+[^"]') | payload.contains("\\u00")
-    is_plain = F.expr(f"{_TYPED}.fault IS NULL AND {_TYPED}.frame IS NOT NULL") & ~may_not_be_text
-    screened = rows.withColumn(_TYPED, typed).withColumn(_TYPED, F.when(is_plain, F.col(_TYPED)["frame"]))
+    is_plain = F.expr(f"{_TYPED}.fault IS NULL AND {_TYPED}.{_FRAME} IS NOT NULL") & ~may_not_be_text
+    screened = rows.withColumn(_TYPED, typed).withColumn(_TYPED, F.when(is_plain, F.col(_TYPED)[_FRAME]))
     parsed = with_document(screened, F.when(F.col(_TYPED).isNull(), payload))
-    shaped = parsed.withColumn(_DOCUMENT, F.try_variant_get(_DOCUMENT, "$.frame[0]", _variant_leaves(schema)))
-    body = f"IF(get({_TYPED}, 1).end_of_payload, get({_TYPED}, 0), NULL)"
+    shaped = parsed.withColumn(_DOCUMENT, F.try_variant_get(_DOCUMENT, _PAYLOAD, _variant_leaves(schema)))
+    body = f"IF(get({_TYPED}, 1).{_END}, get({_TYPED}, 0), NULL)"
     return shaped.select(
         *rows.columns,
-        F.coalesce(F.expr(body).dropFields("end_of_payload"), F.expr(_checked(_DOCUMENT, schema))).alias("body"),
+        F.coalesce(F.expr(body).dropFields(_END), F.expr(_checked(_DOCUMENT, schema))).alias("body"),
     )
 
 

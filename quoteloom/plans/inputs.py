@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom import schemas
 from quoteloom.jobs.maintenance import import_history
 from quoteloom.operators import bars, prices, requests, sentiment, trades
-from quoteloom.runtime import scratch_path
+from quoteloom.runtime import prepare, scratch_path
 from quoteloom.sources.landed import read_files
 from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ class Inputs:
     """A folder that holds each of ``TABLES`` as a Parquet file or folder named ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.data_dir = str(data_dir).rstrip("/")
 
     def path(self, table: str) -> str:

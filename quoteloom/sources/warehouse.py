@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from quoteloom import schemas
 from quoteloom.functions.numbers import floor_div
 from quoteloom.functions.times import DAY, MILLIS, day_number
+from quoteloom.runtime import prepare
 from quoteloom.sources.table import Table, hour_slice
 
 
@@ -23,7 +24,7 @@ class Warehouse:
     """A table comes into being with its first rows; until then it reads as empty."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.path = path.rstrip("/")
 
     def _table(self, name: str, schema: StructType, day: Column) -> Table:

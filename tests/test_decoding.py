@@ -109,6 +109,9 @@ def test_message_verdicts(spark):
     expected = {
         samples.trades(sound)[1:]: "unreadable",
         '{"type":"trade","data":[{"s":"AAA","p":NaN,"t":1,"v":1}]}': "unreadable",
+        '{"type":"ping"},{"end_of_payload":true}': "unreadable",
+        '{"type":"ping"},{"end_of_payload":true}],"rest":[1': "unreadable",
+        '1],"frame":[{"type":"ping"}': "unreadable",
         '{"type":null}': "no_type",
         '{"type" :\n5}': "no_type",
         '{"typ\\u0065":true}': "no_type",
