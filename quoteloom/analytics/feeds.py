@@ -64,9 +64,9 @@ def key_drift(candles: DataFrame, sentiment: DataFrame, messages: DataFrame) ->
     Depth 0 is the payload itself, and depth 1 the objects in its lists of records or trades.
     """
 
-    def keys(rows: DataFrame, day: Column, lists: tuple[str, ...]) -> DataFrame:
+    def keys(rows: DataFrame, id_column: str, day: Column, lists: tuple[str, ...]) -> DataFrame:
         nested = [F.coalesce(payloads.field(name, "array<map<string, variant>>"), F.array()) for name in lists]
-        objects = payloads.with_document(once_each(rows)).select(
+        objects = payloads.with_document(once_each(rows, id_column)).select(
             day.alias("day"), F.posexplode(F.concat(F.array(payloads.entries()), *nested)).alias("place", "object")
         )
         entries = objects.select("day", "place", F.explode("object").alias("key_name", "value"))
@@ -74,9 +74,9 @@ def key_drift(candles: DataFrame, sentiment: DataFrame, messages: DataFrame) ->
         return entries.select("day", depth, "key_name", F.is_variant_null("value").alias("is_null"))
 
     found = _by_feed(
-        candles=keys(candles, F.col("ds"), ()),
-        sentiment=keys(sentiment, F.col("ds"), sentiment_ops.PLATFORMS),
-        trades=keys(messages, utc_day(F.unix_seconds("received_at")), ("data",)),
+        candles=keys(candles, "response_id", F.col("ds"), ()),
+        sentiment=keys(sentiment, "response_id", F.col("ds"), sentiment_ops.PLATFORMS),
+        trades=keys(messages, "msg_seq", utc_day(F.unix_seconds("received_at")), ("data",)),
     )
     return found.groupBy("feed", "depth", "key_name").agg(
         F.count("*").alias("objects"),

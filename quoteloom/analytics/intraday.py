@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import floor_div, floor_to, or_zero, per_positive
 from quoteloom.functions.times import DAY, MINUTE, day_number, utc_day
-from quoteloom.operators.bars import BAR_ORDER, last_price, ohlc, turnover
+from quoteloom.operators.bars import BAR_ORDER, last_price, ohlc, order_in_day, turnover
 from quoteloom.operators.ordered import preceding_sum, with_preceding
 from quoteloom.schemas import SECOND_KEY
 
@@ -32,8 +32,11 @@ def per_second(bars: DataFrame) -> DataFrame:
 
 def candles(bars: DataFrame, widths: tuple[int, ...] = (60, 300, 3600)) -> DataFrame:
     """Candles of several widths in seconds. The bars are folded once, at the finest width that all share."""
-    finest = bars.groupBy("company", floor_to("seconds_timestamp", math.gcd(*widths)).alias("start")).agg(
-        *ohlc(), F.sum("volume").alias("v"), F.sum(turnover()).alias("turnover"), F.count("*").alias("bars")
+    finest = bars.groupBy("company", floor_to("seconds_timestamp", math.gcd(DAY, *widths)).alias("start")).agg(
+        *ohlc(order_in_day()),
+        F.sum("volume").alias("v"),
+        F.sum(turnover()).alias("turnover"),
+        F.count("*").alias("bars"),
     )
     buckets = [
         F.struct(F.lit(width).alias("width_seconds"), floor_to("start", width).alias("bucket_start"))
@@ -148,7 +151,7 @@ def volume_candles(bars: DataFrame, candle_volume: int = 10_000) -> DataFrame:
     return running.groupBy("company", number).agg(
         F.min("seconds_timestamp").alias("first_second"),
         F.max("seconds_timestamp").alias("last_second"),
-        *ohlc(),
+        *ohlc(or_zero("earlier")),
         (F.sum("thousandths") / 1000).alias("v"),
         F.count("*").alias("bars"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import any_of, or_zero, per_positive
-from quoteloom.functions.times import DAY, utc_day
+from quoteloom.functions.times import DAY, day_number, utc_day
 from quoteloom.operators import bars as bar_ops
 from quoteloom.operators.prices import by_day, candle_faults
 from quoteloom.schemas import DAY_KEY
@@ -99,7 +99,7 @@ def reconcile_bars(bars: DataFrame, closes: DataFrame) -> DataFrame:
     candles = closes.join(F.broadcast(dated.select("utc_day").distinct()), "utc_day", "left_semi")
     # Bars are folded per price first, so that a busy symbol's day reaches the join as few rows.
     levels = dated.groupBy(*key, "price").agg(
-        F.max(F.struct(*bar_ops.BAR_ORDER)).alias("last_bar"),
+        F.max(bar_ops.order_in_day()).alias("last_bar"),
         F.sum("volume").alias("volume"),
         F.count("*").alias("bars"),
     )
@@ -138,8 +138,11 @@ def snapshot(symbols: Symbols, closes: DataFrame, bars: DataFrame, sentiments: D
     last_close = closes.groupBy("company").agg(
         F.max("utc_day").alias("close_day"), F.max_by("c", "utc_day").alias("last_close")
     )
-    last_bar = bars.groupBy("company").agg(
-        F.max("seconds_timestamp").alias("bar_second"), bar_ops.last_price().alias("bar_price")
+    last_bar = (
+        bars.groupBy("company", day_number("seconds_timestamp"))
+        .agg(F.max("seconds_timestamp").alias("second"), bar_ops.last_price().alias("price"))
+        .groupBy("company")
+        .agg(F.max("second").alias("bar_second"), F.max_by("price", "second").alias("bar_price"))
     )
     newest = sentiments.agg(F.max("seconds_timestamp")).scalar()
     recent = F.when(F.col("seconds_timestamp") > newest - DAY, F.col("mention"))

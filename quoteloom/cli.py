@@ -38,6 +38,7 @@ _STREAMS = {
     "sentiment": SentimentUpsert,
     "hourly-activity": HourlyActivity,
 }
+_REVISION_STREAM = "revisions"
 _TABLES = [name for name, member in vars(Warehouse).items() if isinstance(member, cached_property)]
 
 _OPTIONS = {
@@ -51,7 +52,7 @@ _OPTIONS = {
     "--end": {"type": dt.date.fromisoformat, "help": "last day of the range"},
     "--fail-on-reject": {"action": "store_true", "help": "stop before any change if a response is bad"},
     "--how": {"choices": ("upsert", "append", "replace"), "default": "upsert"},
-    "--table": {"required": True, "choices": _TABLES},
+    "--table": {"required": True, "help": f"STREAM/TABLE as list-tables names it, or one of {', '.join(_TABLES)}"},
     "--rename": {"nargs": "*", "default": [], "metavar": "FIELD=COLUMN", "help": "the files' names for columns"},
     "--new-ids": {"action": "store_true", "help": "the files have no row_id"},
     "--flush-seconds": {"type": int, "default": FLUSH_SECONDS},
@@ -78,9 +79,30 @@ class Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse)
 
+    def stream_job(self, name: str, symbols: Symbols) -> StreamJob:
+        path = self.warehouse.stream_path(name)
+        if name == _REVISION_STREAM:
+            return RevisionMerge(self.spark, path)
+        options = {"closes": lambda: closes(self.warehouse.raw_prices.read())} if _STREAMS[name] is LatestQuotes else {}
+        return _STREAMS[name](self.spark, path, symbols, **options)
+
+    @cached_property
+    def tables(self) -> dict[str, Table]:
+        """The tables of the batch jobs and of every stream, by the name that ``--table`` takes."""
+        jobs = {name: self.stream_job(name, Symbols.of(self.spark, [])) for name in (*_STREAMS, _REVISION_STREAM)}
+        streamed = {f"{stream}/{name}": table for stream, job in jobs.items() for name, table in job.tables.items()}
+        return {name: getattr(self.warehouse, name) for name in _TABLES} | streamed
+
     @property
     def table(self) -> Table:
-        return getattr(self.warehouse, self.args.table)
+        if self.args.table not in self.tables:
+            raise SystemExit(f"There is no table {self.args.table}; list-tables names them all.")
+        return self.tables[self.args.table]
+
+    @property
+    def field_names(self) -> dict[str, str]:
+        """What the files call each column that ``--rename`` names."""
+        return {column: field for field, column in (pair.split("=") for pair in self.args.rename)}
 
     @property
     def symbols(self) -> Symbols:
@@ -217,16 +239,21 @@ def screen_bars(run: Run):
 @_command(*_FILES, "--table", "--rename", "--new-ids")
 def import_history(run: Run):
     """Fill an empty table with rows that were collected elsewhere, such as a document store's export."""
-    renamed = dict(pair.split("=") for pair in run.args.rename)
     wanted = run.table.read([]).drop(*["row_id"] if run.args.new_ids else [])
-    in_files = wanted.withColumnsRenamed({column: field for field, column in renamed.items()})
-    return maintenance.import_history(run.table, run.input(in_files.schema).withColumnsRenamed(renamed))
+    rows = run.input(wanted.withColumnsRenamed(run.field_names).schema)
+    return maintenance.import_history(run.table, rows.toDF(*wanted.columns))
+
+
+@_command("--warehouse")
+def list_tables(run: Run):
+    """List the tables of the batch jobs and of the streams."""
+    return "\n".join(run.tables)
 
 
-@_command("--warehouse", "--table", "--output", "--format")
+@_command("--warehouse", "--table", "--output", "--format", "--rename")
 def read_table(run: Run):
     """Show or export a table."""
-    return run.table.read()
+    return run.table.read().withColumnsRenamed(run.field_names)
 
 
 @_command("--warehouse", "--table")
@@ -238,15 +265,13 @@ def list_obsolete(run: Run):
 @_command("stream", *_FOLLOW, "--symbols")
 def stream(run: Run):
     """Start or resume a stream over trades or sentiment."""
-    kind, path, raw = _STREAMS[run.args.stream], run.warehouse.stream_path(run.args.stream), run.warehouse.raw_prices
-    options = {"closes": lambda: closes(raw.read())} if kind is LatestQuotes else {}
-    return run.follow(kind(run.spark, path, run.symbols, **options))
+    return run.follow(run.stream_job(run.args.stream, run.symbols))
 
 
 @_command(*_FOLLOW)
 def stream_revisions(run: Run):
     """Start or resume the stream that applies revisions to its own copy of the raw prices."""
-    job = RevisionMerge(run.spark, run.warehouse.stream_path("revisions"))
+    job = RevisionMerge(run.spark, run.warehouse.stream_path(_REVISION_STREAM))
     job.seed(run.warehouse.raw_prices.read())
     return run.follow(job)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -42,6 +43,14 @@ def floor_to(value: Column | str, step: int) -> Column:
     return as_column(value) - F.pmod(value, F.lit(step))
 
 
+def in_order(major: Column | str, minor: Column | str, minor_bits: int) -> Column:
+    """One decimal that sorts like a pair of integers, one of 32 and one of 64 bits, and cannot overflow.
+
+    Unlike a struct it has a fixed width, so that ``max_by`` over it is a hash aggregate and sorts nothing.
+    """
+    return as_column(major) * F.lit(Decimal(2**minor_bits)) + as_column(minor)
+
+
 def per_positive(amount: Column | str, base: Column | str) -> Column:
     """``amount / base``, null unless ``base`` is positive."""
     base = as_column(base)

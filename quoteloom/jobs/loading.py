@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.sources.edits import upsert
+from quoteloom.functions.numbers import or_zero
+from quoteloom.runtime import materialize_measuring
+from quoteloom.sources.edits import Change, upsert
 from quoteloom.sources.table import Table
 
 
@@ -24,14 +26,26 @@ class LoadReport:
     deleted: int = 0
     written: int = 0
 
-
-def quarantine(
-    table: Table, rows: DataFrame, is_rejected: Column, id_column: str, fail_on_reject: bool = False
-) -> tuple[int, int]:
-    """Set the rejected ``rows`` aside, each once however often the job runs. Returns rows read and rejected."""
-    read, rejected = rows.agg(F.count("*"), F.count_if(is_rejected)).collect()[0]
-    if rejected:
-        upsert(table, rows.where(is_rejected), [id_column])
+    def after(self, change: Change) -> LoadReport:
+        return LoadReport(self.read, self.rejected, change.deleted, change.inserted)
+
+
+def screen(
+    quarantine: Table,
+    rows: DataFrame,
+    is_rejected: Column,
+    id_column: str,
+    fail_on_reject: bool = False,
+    stands_for: Column | int = 1,
+) -> tuple[DataFrame, LoadReport]:
+    """Materialize ``rows`` and set the rejected ones aside, each once however often the job runs.
+
+    Returns all the rows, and a report in which each counts as the number of rows read that it ``stands_for``.
+    """
+    rows, seen = materialize_measuring(rows, read=or_zero(F.sum(F.lit(stands_for))), rejected=F.count_if(is_rejected))
+    report = LoadReport(**seen)
+    if report.rejected:
+        upsert(quarantine, rows.where(is_rejected), [id_column])
         if fail_on_reject:
-            raise RejectedInput(f"{rejected} of {read} rows were rejected; see {table.path}")
-    return read, rejected
+            raise RejectedInput(f"{report.rejected} of {report.read} rows were rejected; see {quarantine.path}")
+    return rows, report

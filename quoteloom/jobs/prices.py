@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import epoch_day, utc_day
-from quoteloom.jobs.loading import LoadReport, quarantine
+from quoteloom.jobs.loading import LoadReport, screen
 from quoteloom.operators import candles, prices, requests
 from quoteloom.runtime import materialize
 from quoteloom.schemas import DAY_KEY, REQUEST_KEY
@@ -72,8 +72,7 @@ def load_strictly(
     Returns each day's outcome, which is also kept in ``day_commits``, and its number of ``rows_after``.
     """
     responses = read_responses(warehouse.spark, responses_path, start, end, file_format)
-    judged = materialize(candles.judge_responses(requests.latest_responses(responses, symbols)))
-    quarantine(warehouse.rejected_candles, judged, candles.is_rejected(), "response_id")
+    judged, _ = _screen(warehouse, requests.latest_responses(responses, symbols))
     every_day = responses.select("ds").distinct()
     outcomes = materialize(
         judged.unionByName(every_day, allowMissingColumns=True)
@@ -112,10 +111,9 @@ def backfill(
     end = end or requests.answered_span(responses)[1]
     raw = warehouse.raw_prices
     stored = raw.read(requests.day_numbers(start, end)).select("company", utc_day("day_timestamp").alias("ds"))
-    present = symbols.keep(stored.distinct())
+    present = materialize(symbols.keep(stored.distinct()))
     missing = requests.latest_responses(responses, symbols).join(present, REQUEST_KEY, "left_anti")
-    judged = materialize(candles.judge_responses(missing))
-    quarantine(warehouse.rejected_candles, judged, candles.is_rejected(), "response_id")
+    judged, _ = _screen(warehouse, missing)
     log.info("Backfilled %d candles", raw.append(edits.with_row_ids(candles.candle_rows(judged), raw, DAY_KEY)))
     refresh_changes(warehouse)
 
@@ -142,19 +140,19 @@ def refresh_changes(
     occurring, so that a candle which a reload withdrew does not linger.
     """
     raw = warehouse.raw_prices.read() if raw is None else raw
-    read = raw.count()
-    if not read and reloaded is None:
+    current = prices.current_candles(raw, F.count("*").alias("copies"))
+    current, report = screen(
+        warehouse.incomplete_prices, current, ~prices.is_complete(), "row_id", stands_for=F.col("copies")
+    )
+    if not report.read and reloaded is None:
         log.info("The raw price table is empty")
-        return LoadReport()
+        return report
 
-    current = materialize(prices.current_candles(raw))
-    _, rejected = quarantine(warehouse.incomplete_prices, current, ~prices.is_complete(), "row_id")
     processed, complete = warehouse.daily_prices, current.where(prices.is_complete())
     companies, days = complete.select("company"), processed.slices_touched_by(complete)
     if reloaded is not None:
         companies, days = companies.union(reloaded[0].frame), [*days, *map(epoch_day, reloaded[1])]
-    change = edits.replace_rows(processed, days, Symbols(companies).drop, prices.daily_changes(current))
-    report = LoadReport(read, rejected, change.deleted, change.inserted)
+    report = report.after(edits.replace_rows(processed, days, Symbols(companies).drop, prices.daily_changes(current)))
     log.info("Processed prices: %s", report)
     return report
 
@@ -166,15 +164,16 @@ def purge_day(warehouse: Warehouse, day: dt.date, symbols: Symbols | None = None
     return deleted
 
 
+def _screen(warehouse: Warehouse, responses: DataFrame, fail_on_reject: bool = False) -> tuple[DataFrame, LoadReport]:
+    judged = candles.judge_responses(responses)
+    return screen(warehouse.rejected_candles, judged, candles.is_rejected(), "response_id", fail_on_reject)
+
+
 def _load_days(
     warehouse: Warehouse, responses: DataFrame, symbols: Symbols, days: list[dt.date], fail_on_reject: bool
 ) -> LoadReport:
-    judged = materialize(candles.judge_responses(requests.latest_responses(responses, symbols)))
-    read, rejected = quarantine(
-        warehouse.rejected_candles, judged, candles.is_rejected(), "response_id", fail_on_reject
-    )
-    change = _replace_days(warehouse, judged, symbols, days)
-    report = LoadReport(read, rejected, change.deleted, change.inserted)
+    judged, report = _screen(warehouse, requests.latest_responses(responses, symbols), fail_on_reject)
+    report = report.after(_replace_days(warehouse, judged, symbols, days))
     log.info("Raw prices, %d days: %s", len(days), report)
     return report
 

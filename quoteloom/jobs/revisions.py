@@ -30,7 +30,7 @@ class MergeReport:
 
 def _as_raw_rows(revisions: DataFrame, raw: Table) -> DataFrame:
     """Each revision once, a later one under a greater ``row_id``."""
-    return materialize(edits.with_row_ids(once_each(revisions), raw, ["revision_id"], rising=True))
+    return materialize(edits.with_row_ids(once_each(revisions, "revision_id"), raw, ["revision_id"], rising=True))
 
 
 def append(warehouse: Warehouse, revisions: DataFrame) -> int:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import epoch_day, sentiment_ds, sentiment_range
-from quoteloom.jobs.loading import LoadReport, quarantine
+from quoteloom.jobs.loading import LoadReport, screen
 from quoteloom.operators import requests, sentiment
+from quoteloom.runtime import materialize
 from quoteloom.schemas import REQUEST_KEY
 from quoteloom.sources import edits
 from quoteloom.sources.landed import read_responses
@@ -69,10 +70,10 @@ def backfill(
     responses = read_responses(warehouse.spark, responses_path, start, end, file_format)
     end = end or requests.answered_span(responses)[1]
     stored = warehouse.sentiments.read(day - 1 for day in requests.day_numbers(start, end))
-    present = symbols.keep(stored.select("company", sentiment_ds("seconds_timestamp").alias("ds")).distinct())
+    answered = stored.select("company", sentiment_ds("seconds_timestamp").alias("ds"))
+    present = materialize(symbols.keep(answered.distinct()))
     missing = requests.latest_responses(responses, symbols).join(present, REQUEST_KEY, "left_anti")
-    judged = sentiment.judge_once(missing)
-    quarantine(warehouse.rejected_sentiments, judged, ~sentiment.is_accepted(), "response_id")
+    judged, _ = _screen(warehouse, missing)
     log.info("Backfilled %d sentiment rows", warehouse.sentiments.append(_new_rows(warehouse, judged)))
 
     outcomes = requests.daily_outcomes(
@@ -91,6 +92,11 @@ def backfill(
     return outcomes.join(added, "ds", "left").fillna({"rows_added": 0, "mentions_added": 0})
 
 
+def _screen(warehouse: Warehouse, responses: DataFrame, fail_on_reject: bool = False) -> tuple[DataFrame, LoadReport]:
+    judged = sentiment.judged_for_blending(responses)
+    return screen(warehouse.rejected_sentiments, judged, ~sentiment.is_accepted(), "response_id", fail_on_reject)
+
+
 def _new_rows(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
     return edits.with_row_ids(sentiment.blend(judged), warehouse.sentiments, ["company", "at_time"])
 
@@ -98,10 +104,7 @@ def _new_rows(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
 def _load_days(
     warehouse: Warehouse, responses: DataFrame, symbols: Symbols, days: list[dt.date], fail_on_reject: bool
 ) -> LoadReport:
-    judged = sentiment.judge_once(requests.latest_responses(responses, symbols))
-    read, rejected = quarantine(
-        warehouse.rejected_sentiments, judged, ~sentiment.is_accepted(), "response_id", fail_on_reject
-    )
+    judged, report = _screen(warehouse, requests.latest_responses(responses, symbols), fail_on_reject)
     covered = F.col("seconds_timestamp").between(*sentiment_range(sentiment_ds("seconds_timestamp")))
     change = edits.replace_rows(
         warehouse.sentiments,
@@ -109,6 +112,6 @@ def _load_days(
         lambda stored: stored.where(~covered).unionByName(symbols.drop(stored.where(covered))),
         _new_rows(warehouse, judged),
     )
-    report = LoadReport(read, rejected, change.deleted, change.inserted)
+    report = report.after(change)
     log.info("Sentiment, %d days: %s", len(days), report)
     return report

@@ -7,10 +7,9 @@ import logging
 from pyspark.sql import DataFrame
 
 from quoteloom.functions.payloads import without_good_payloads
-from quoteloom.jobs.loading import LoadReport, quarantine
+from quoteloom.jobs.loading import LoadReport, screen
 from quoteloom.operators import trades
 from quoteloom.operators.latest import once_each
-from quoteloom.runtime import materialize
 from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.warehouse import Warehouse
 
@@ -19,8 +18,8 @@ log = logging.getLogger(__name__)
 
 def screen_messages(warehouse: Warehouse, messages: DataFrame) -> tuple[DataFrame, LoadReport]:
     """Judge each message once and quarantine the rejected ones. Returns all the judged messages."""
-    judged = materialize(without_good_payloads(trades.judge_messages(once_each(messages)), trades.is_rejected()))
-    return judged, LoadReport(*quarantine(warehouse.rejected_messages, judged, trades.is_rejected(), "msg_seq"))
+    judged = without_good_payloads(trades.judge_messages(once_each(messages, "msg_seq")), trades.is_rejected())
+    return screen(warehouse.rejected_messages, judged, trades.is_rejected(), "msg_seq")
 
 
 def run(warehouse: Warehouse, messages: DataFrame, symbols: Symbols) -> LoadReport:

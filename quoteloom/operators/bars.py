@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import sorted_median
-from quoteloom.functions.times import day_number
+from quoteloom.functions.numbers import in_order, sorted_median
+from quoteloom.functions.times import DAY, day_number
 from quoteloom.operators.ordered import with_neighbours
-from quoteloom.operators.trades import ARRIVAL_ORDER
 from quoteloom.schemas import SECOND_KEY
 
 BAR_ORDER = ["seconds_timestamp", "row_id"]
@@ -17,7 +16,7 @@ BAR_ORDER = ["seconds_timestamp", "row_id"]
 def second_bars(trades: DataFrame, *within: str) -> DataFrame:
     """Fold trades into bars. The price is that of the last trade to arrive, not of the latest by trade time."""
     return trades.groupBy(*within, *SECOND_KEY).agg(
-        F.max_by("price", F.struct(*ARRIVAL_ORDER)).alias("price"), F.sum("volume").alias("volume")
+        F.max_by("price", in_order("msg_seq", "list_index", 32)).alias("price"), F.sum("volume").alias("volume")
     )
 
 
@@ -36,19 +35,20 @@ def priced(stored: DataFrame) -> DataFrame:
     return stored.where(F.col("price") > 0)
 
 
-def first_price() -> Column:
-    """Aggregate: the price of the first bar by time, then by order of writing."""
-    return F.min_by("price", F.struct(*BAR_ORDER))
+def order_in_day() -> Column:
+    """Orders the bars of one UTC day by time, then by order of writing."""
+    return in_order(F.pmod("seconds_timestamp", F.lit(DAY)).cast("int"), "row_id", 64)
 
 
 def last_price() -> Column:
-    """Aggregate: the price of the last bar by time, then by order of writing."""
-    return F.max_by("price", F.struct(*BAR_ORDER))
+    """Aggregate: the price of the last bar of a group that lies within one UTC day."""
+    return F.max_by("price", order_in_day())
 
 
-def ohlc() -> list[Column]:
+def ohlc(order: Column | str) -> list[Column]:
     """Aggregates: the open, high, low and close of a group of bars."""
-    return [first_price().alias("o"), F.max("price").alias("h"), F.min("price").alias("l"), last_price().alias("c")]
+    opening, closing = F.min_by("price", order), F.max_by("price", order)
+    return [opening.alias("o"), F.max("price").alias("h"), F.min("price").alias("l"), closing.alias("c")]
 
 
 def turnover() -> Column:

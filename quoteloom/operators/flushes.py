@@ -128,12 +128,12 @@ def replay_flushes(messages: DataFrame, symbols: Symbols, flush_seconds: int = F
     cuts = find_cuts(arrivals, ["connection_id"], ["msg_seq"])
 
     trade = ["list_index", "company", "seconds_timestamp", "price", "volume"]
-    unpacked = unpack_trades(judge_messages(once_each(messages)), keep_empty=True)
+    unpacked = unpack_trades(judge_messages(once_each(messages, "msg_seq")), keep_empty=True)
     rows = unpacked.select("connection_id", "msg_seq", received_us, *trade)
     if cuts is None:
         rows = rows.withColumns({BLOCK: F.lit(UNCUT), **dict.fromkeys(_ENTRY, F.lit(None).cast("long"))})
     else:
-        entries = _entry_states(cuts.with_block(once_each(arrivals.where(cuts.is_cut))), interval)
+        entries = _entry_states(cuts.with_block(once_each(arrivals.where(cuts.is_cut), "msg_seq")), interval)
         rows = cuts.with_block(rows).join(F.broadcast(entries), _BLOCK_KEY, "left")
 
     schema = rows.drop(*_ENTRY).schema.toNullable().add("push_count", "long").add("flushed", "boolean")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,7 @@ def latest_per_key(rows: DataFrame, key: list[str], by: str, *also: Column) -> D
     return rows.groupBy(*key).agg(*picks, *also)
 
 
-def once_each(rows: DataFrame) -> DataFrame:
-    """Every row of a feed once. Rows that share an id are copies, so they need no comparing by id."""
-    return rows.distinct()
+def once_each(rows: DataFrame, id_column: str) -> DataFrame:
+    """Every row of a feed once. Rows that share an id are copies, so payloads are neither hashed nor compared."""
+    is_first = F.lag(id_column).over(Window.partitionBy(id_column).orderBy(id_column)).isNull()
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")

@@ -28,9 +28,9 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("company").orderBy(F.unix_date("utc_day"))
 
 
-def current_candles(raw: DataFrame) -> DataFrame:
-    """The candle written last for each symbol and day."""
-    return latest_per_key(raw, DAY_KEY, "row_id")
+def current_candles(raw: DataFrame, *also: Column) -> DataFrame:
+    """The candle written last for each symbol and day, and the aggregates in ``also`` over that day's rows."""
+    return latest_per_key(raw, DAY_KEY, "row_id", *also)
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
@@ -140,7 +140,8 @@ def version_history(raw: DataFrame, revisions: DataFrame) -> DataFrame:
         return rows.select(*DAY_KEY, *source, F.struct(*MEASURES).alias("candle"))
 
     order = ["revised", "source_id"]
-    lined_up = entries(raw, "row_id", False).unionByName(entries(once_each(revisions), "revision_id", True))
+    revised = entries(once_each(revisions, "revision_id"), "revision_id", True)
+    lined_up = entries(raw, "row_id", False).unionByName(revised)
     compared = with_preceding(lined_up, DAY_KEY, order, before=preceding_value("candle"))
     versions = materialize(compared.where(~F.col("candle").eqNullSafe(F.col("before"))).drop("before"))
     totals = versions.groupBy(*DAY_KEY).agg(F.count("*").alias("versions"))

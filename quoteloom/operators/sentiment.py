@@ -14,7 +14,7 @@ from quoteloom.functions import payloads
 from quoteloom.functions.numbers import all_of, floor_to, or_zero, per_positive
 from quoteloom.functions.times import MINUTE, parse_time_text, sentiment_range, utc_day
 from quoteloom.operators.latest import latest_per_key
-from quoteloom.runtime import evaluate_once, materialize
+from quoteloom.runtime import evaluate_once
 from quoteloom.schemas import COUNTS, DOUBLE, LONG, SCORES, SECOND_KEY, STRING, columns
 
 PLATFORMS = ("twitter", "reddit")
@@ -136,9 +136,9 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return evaluate_once(aligned, [*responses.columns, "records"], verdict=verdict, times=F.col("times"))
 
 
-def judge_once(responses: DataFrame) -> DataFrame:
-    """The judged responses, materialized with just what quarantine and blending need."""
-    return materialize(payloads.without_good_payloads(judge_responses(responses).drop("records"), ~is_accepted()))
+def judged_for_blending(responses: DataFrame) -> DataFrame:
+    """The judged responses with just what quarantine and blending need."""
+    return payloads.without_good_payloads(judge_responses(responses).drop("records"), ~is_accepted())
 
 
 def platform_records(responses: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def unpack_trades(judged: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def tracked_trades(messages: DataFrame, symbols: Symbols) -> DataFrame:
     """The trades of tracked symbols in a message log. A redelivered message counts once."""
-    return symbols.keep(unpack_trades(judge_messages(once_each(messages))))
+    return symbols.keep(unpack_trades(judge_messages(once_each(messages, "msg_seq"))))
 
 
 def delay_ms() -> Column:

@@ -223,7 +223,8 @@ GROUP BY ALL
 def untracked_trade_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols whose trades are left out for not being tracked, and the tracked symbol that each resembles."""
     data = Inputs(spark, data_dir)
-    return feeds.untracked_symbols(unpack_trades(judge_messages(once_each(data["trade_messages"]))), data.symbols)
+    judged = judge_messages(once_each(data["trade_messages"], "msg_seq"))
+    return feeds.untracked_symbols(unpack_trades(judged), data.symbols)
 
 
 UNTRACKED_TRADE_SYMBOLS_SQL = f"""

@@ -123,7 +123,7 @@ FROM days
 
 def candle_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candle response, retries included, with its verdict and, if it is good, its measures."""
-    judged = candles.judge_responses(once_each(Inputs(spark, data_dir)["candle_responses"]))
+    judged = candles.judge_responses(once_each(Inputs(spark, data_dir)["candle_responses"], "response_id"))
     return judged.select("response_id", "company", "ds", "verdict", *MEASURES)
 
 
@@ -192,7 +192,7 @@ def sentiment_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         listed = F.filter("records", lambda record: record["platform"] == platform)
         return F.when(sentiment.is_accepted(), F.size(listed)).cast("long").alias(f"{platform}_records")
 
-    judged = sentiment.judge_responses(once_each(Inputs(spark, data_dir)["sentiment_responses"]))
+    judged = sentiment.judge_responses(once_each(Inputs(spark, data_dir)["sentiment_responses"], "response_id"))
     return judged.select("response_id", "company", "ds", "verdict", *map(length, sentiment.PLATFORMS))
 
 

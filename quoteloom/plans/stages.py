@@ -91,7 +91,7 @@ FROM counting_candles
 
 def candle_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each required key that a candle response with a good status lacks, retries included."""
-    judged = candles.judge_responses(once_each(Inputs(spark, data_dir)["candle_responses"]))
+    judged = candles.judge_responses(once_each(Inputs(spark, data_dir)["candle_responses"], "response_id"))
     missing = F.explode(payloads.missing_keys(candles.REQUIRED_KEYS)).alias("missing_key")
     return judged.where(F.col("verdict") == "missing_keys").select("response_id", *REQUEST_KEY, missing)
 
@@ -293,7 +293,7 @@ _TRADE = ["msg_seq", "list_index", "company", "price", "volume", "trade_ms"]
 
 
 def _judged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trades.judge_messages(once_each(Inputs(spark, data_dir)["trade_messages"]))
+    return trades.judge_messages(once_each(Inputs(spark, data_dir)["trade_messages"], "msg_seq"))
 
 
 def parse_trade_json(spark: SparkSession, data_dir: str) -> DataFrame:

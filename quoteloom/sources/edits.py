@@ -7,7 +7,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quoteloom.sources.symbols import Symbols
@@ -41,14 +41,23 @@ def with_row_ids(rows: DataFrame, table: Table, order: list[str], rising: bool =
 def replace_rows(
     table: Table, slices: Iterable[int], survivors: Callable[[DataFrame], DataFrame], rows: DataFrame
 ) -> Change:
-    """Within ``slices`` keep only ``survivors(stored rows)``, and add ``rows``."""
+    """Within ``slices`` keep only ``survivors(stored rows)``, and add ``rows``. The write itself does the counting."""
     slices = set(slices).intersection(table.slices())
     rows = rows.select(*table.schema.names)
     if not slices:
         return Change(inserted=table.append(rows))
-    before, inserted = table.read(slices).count(), rows.count()
-    after = table.rewrite(slices, lambda stored: survivors(stored).unionByName(rows))
-    return Change(deleted=before + inserted - after, inserted=inserted)
+    snapshot, read, written = table.read(slices), Observation(), Observation()
+
+    def change(stored: DataFrame) -> DataFrame:
+        kept = survivors(stored.observe(read, F.count("*").alias("rows")))
+        both = kept.unionByName(rows.withColumn("_added", F.lit(True)), allowMissingColumns=True)
+        return both.observe(written, F.count("_added").alias("rows"))
+
+    after = table.rewrite(slices, change)
+    if not after:
+        # Spark drops a plan that gives no rows, and what it observed with it.
+        return Change(deleted=snapshot.count())
+    return Change(deleted=read.get["rows"] + written.get["rows"] - after, inserted=written.get["rows"])
 
 
 def delete_days(table: Table, days: Iterable[int], symbols: Symbols | None = None) -> Change:

@@ -2,8 +2,8 @@
 
 Plain Parquet has no DELETE or MERGE. Overwriting partitions in place loses rows if a job dies between
 removing the old files and moving the new ones in, and it cannot empty a partition. So a change writes its
-rows to a new folder and then publishes a small index that says which folders hold each *slice* (a day, an
-hour or a hash bucket). Readers see the table before the change or after it, slices that were not touched
+rows to a new folder and then publishes a small index that says which folders hold each *slice* (a day or an
+hour). Readers see the table before the change or after it, slices that were not touched
 keep their files, and nothing is ever overwritten or deleted::
 
     prices/data/0000000002-9f3c1a7e/_shelf=602/part-*.parquet
@@ -42,11 +42,6 @@ def hour_slice(seconds: Column | str) -> Column:
     return clip(floor_div(seconds, HOUR), -1, _HOURS_TO_2100)
 
 
-def hash_slice(key: str) -> Column:
-    """Slices a table that has no time by its key."""
-    return F.pmod(F.xxhash64(key), F.lit(SLICES_PER_SHELF))
-
-
 @dataclass(frozen=True)
 class _Index:
     version: int = 0
@@ -137,16 +132,18 @@ class Table:
         self._seen = following
         return written["rows"]
 
-    def merge_small_files(self) -> None:
-        """Rewrite the slices that appends have scattered, except those that the last write still added to."""
+    def merge_small_files(
+        self, fold: Callable[[DataFrame], DataFrame] = lambda stored: stored, even_current: bool = False
+    ) -> None:
+        """Rewrite the slices that appends have scattered; by default not those that the last write added to."""
         index = self._index()
         scattered = [
             key
             for key, names in index.folders.items()
-            if len(names) > MAX_FOLDERS_PER_SLICE and _version_of(names[-1]) < index.version
+            if len(names) > MAX_FOLDERS_PER_SLICE and (even_current or _version_of(names[-1]) < index.version)
         ]
         if scattered:
-            self.rewrite(scattered, lambda stored: stored)
+            self.rewrite(scattered, fold)
 
     def obsolete_paths(self) -> list[str]:
         """The folders and old indexes that the current version does not read, for a retention policy to remove."""

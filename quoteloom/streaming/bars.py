@@ -13,7 +13,7 @@ from quoteloom.operators.ordered import earlier_rows
 from quoteloom.operators.trades import ARRIVAL_ORDER, is_on_time
 from quoteloom.runtime import concurrently
 from quoteloom.schemas import DOUBLE, INT, LONG, STRING, columns
-from quoteloom.sources.edits import merge, with_row_ids
+from quoteloom.sources.edits import with_row_ids
 from quoteloom.sources.symbols import Symbols
 from quoteloom.sources.table import hour_slice
 from quoteloom.sources.warehouse import bar_table
@@ -42,7 +42,7 @@ class SecondBars(TradeStream):
 
     def __init__(self, spark: SparkSession, path: str, symbols: Symbols):
         super().__init__(spark, path, symbols)
-        self.bars = bar_table(spark, self.path)
+        self.bars = self.tables["bars"] = bar_table(spark, self.path)
 
     def update(self, trades: DataFrame, batch_id: int) -> None:
         append_flush(self.bars, trades.withColumn("push_count", F.lit(batch_id)), batch_id, self._to_bars)
@@ -61,9 +61,9 @@ class MinuteCandles(TradeStream):
 
     def __init__(self, spark: SparkSession, path: str, symbols: Symbols):
         super().__init__(spark, path, symbols)
-        self.candles = self._table("candles", _CANDLES, hour_slice("minute_start"))
+        self.candles = self.add_totals("candles", _CANDLES, self._fold, hour_slice("minute_start"))
         arrival_hour = hour_slice(floor_div("received_ms", MILLIS))
-        self.untimely_trades = self._table("untimely_trades", schemas.TICKS, arrival_hour)
+        self.untimely_trades = self.add_table("untimely_trades", schemas.TICKS, arrival_hour)
 
     def update(self, trades: DataFrame, batch_id: int) -> None:
         point = F.struct("trade_ms", *ARRIVAL_ORDER, "price")
@@ -79,7 +79,7 @@ class MinuteCandles(TradeStream):
         )
         concurrently(
             self.spark,
-            lambda: merge(self.candles, single, self._fold, batch_id),
+            lambda: self.candles.add(single, batch_id),
             lambda: append_flush(self.untimely_trades, trades.where(~is_on_time()), batch_id),
         )
 
@@ -105,7 +105,7 @@ class SlidingVwap(TradeStream):
     def __init__(self, spark: SparkSession, path: str, symbols: Symbols, window_minutes: int = 5):
         super().__init__(spark, path, symbols)
         self.window_minutes = window_minutes
-        self.windows = self._table("windows", _WINDOWS, hour_slice("window_start"))
+        self.windows = self.add_totals("windows", _WINDOWS, self._fold, hour_slice("window_start"))
 
     def update(self, trades: DataFrame, batch_id: int) -> None:
         minute = floor_to("seconds_timestamp", MINUTE).alias("window_start")
@@ -113,7 +113,7 @@ class SlidingVwap(TradeStream):
             trades.select("company", minute, F.lit(1).alias("trades"), "volume", turnover().alias("turnover"))
         )
         starts = F.array(*[F.col("window_start") - back * MINUTE for back in range(self.window_minutes)])
-        merge(self.windows, minutes.withColumn("window_start", F.explode(starts)), self._fold, batch_id)
+        self.windows.add(minutes.withColumn("window_start", F.explode(starts)), batch_id)
 
     @staticmethod
     def _fold(windows: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ class TradeBursts(TradeStream):
     def __init__(self, spark: SparkSession, path: str, symbols: Symbols, quiet_ms: int = MINUTE * MILLIS):
         super().__init__(spark, path, symbols)
         self.quiet_ms = quiet_ms
-        self.bursts = self._table("bursts", _BURSTS, hour_slice(floor_div("end_ms", MILLIS)))
+        self.bursts = self.add_totals("bursts", _BURSTS, self._join_up, hour_slice(floor_div("end_ms", MILLIS)))
 
     def update(self, trades: DataFrame, batch_id: int) -> None:
         single = trades.where(is_on_time()).select(
@@ -145,15 +145,11 @@ class TradeBursts(TradeStream):
             F.col("price").alias("high"),
             F.col("price").alias("low"),
         )
-        # No pause fits inside a stretch of quiet_ms, so the window below sees one row per stretch, not per trade.
-        stretches = self._fold(single.withColumn("burst", floor_div("start_ms", self.quiet_ms)))
-        # Bursts are sliced by their end, so those that a trade can join lie from just before its time on.
-        first_hour = single.agg(F.min(hour_slice(floor_div(F.col("start_ms") - self.quiet_ms, MILLIS)))).collect()[0][0]
-        if first_hour is not None:
-            hours = [hour for hour in self.bursts.slices() if hour >= first_hour]
-            self.bursts.rewrite(hours, lambda stored: self._join_up(stored.unionByName(stretches)), batch_id)
-
-    def _join_up(self, stretches: DataFrame) -> DataFrame:
+        self.bursts.add(single, batch_id)
+
+    def _join_up(self, parts: DataFrame) -> DataFrame:
+        # No pause fits between starts within quiet_ms, so the window below sees one row per stretch, not per trade.
+        stretches = self._fold(parts.withColumn("burst", floor_div("start_ms", self.quiet_ms)))
         order = ["start_ms", "end_ms"]
         pause = F.col("start_ms") - F.max("end_ms").over(earlier_rows(["company"], order))
         marked = stretches.withColumn("after_pause", pause > self.quiet_ms)

@@ -32,11 +32,11 @@ def append_flush(
 class MessageIntake:
     """Quarantines rejected messages, and keeps a receipt for each message so as to know a redelivery."""
 
-    def __init__(self, spark: SparkSession, path: str, symbols: Symbols):
+    def __init__(self, job: StreamJob, symbols: Symbols):
         self._symbols = symbols
         arrival_hour = hour_slice(F.unix_seconds("received_at"))
-        self.receipts = Table(spark, f"{path}/receipts", _RECEIPTS, arrival_hour, id_column="msg_seq")
-        self.rejected = Table(spark, f"{path}/rejected_messages", schemas.REJECTED_MESSAGES, arrival_hour)
+        self.receipts = job.add_table("receipts", _RECEIPTS, arrival_hour, id_column="msg_seq")
+        self.rejected = job.add_table("rejected_messages", schemas.REJECTED_MESSAGES, arrival_hour)
 
     def take(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[Action]]:
         """The tracked trades in the batch's new messages, and the writes that record it. They may run in any order."""
@@ -52,7 +52,7 @@ class MessageIntake:
         Only a number that is not above the highest so far can be a redelivery, and a copy has the arrival
         time of its original. So only those hours' receipts are read, and in an orderly feed none.
         """
-        messages, highest = once_each(batch), self.receipts.last_id()
+        messages, highest = once_each(batch, "msg_seq"), self.receipts.last_id()
         if highest is None:
             return messages
         hours = self.receipts.slices_touched_by(batch.where(F.col("msg_seq") <= highest))
@@ -67,7 +67,7 @@ class TradeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, symbols: Symbols):
         super().__init__(spark, path)
-        self.messages = MessageIntake(spark, self.path, symbols)
+        self.messages = MessageIntake(self, symbols)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         trades, records = self.messages.take(batch, batch_id)

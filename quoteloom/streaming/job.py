@@ -2,32 +2,36 @@
 
 The jobs keep their state in the tables that they maintain, not in Spark's state store. A watermark would
 bound that store only by dropping late rows, and trades arrive hours late and sentiment a day late. So each
-micro-batch is first aggregated by itself, which also spreads a busy symbol over all tasks, and then merged
-into the few slices of the table that it touches. A table remembers the last batch it took, so a batch that
-is repeated after a failure changes nothing.
+micro-batch is aggregated by itself, which also spreads a busy symbol over all tasks, and its partial results
+are appended; readers fold them. A table remembers the last batch it took, so a batch that is repeated after a
+failure changes nothing.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quoteloom.operators.trades import FLUSH_SECONDS
+from quoteloom.runtime import prepare
 from quoteloom.sources.landed import stream_files
 from quoteloom.sources.table import Table
+from quoteloom.streaming.totals import Totals
 
 
 class StreamJob(ABC):
-    """A stream whose tables and progress live together below ``path``. Starting it again resumes it."""
+    """A stream whose ``tables`` and progress live together below ``path``. Starting it again resumes it."""
 
     feeds: tuple[StructType, ...]
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.path = path.rstrip("/")
+        self.tables: dict[str, Table] = {}
 
     def start(
         self, *inboxes: str, flush_seconds: int | None = FLUSH_SECONDS, file_format: str = "parquet", **options: str
@@ -61,5 +65,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stream has stored so far."""
 
-    def _table(self, name: str, schema: StructType, slice_by: Column) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", schema, slice_by)
+    def add_table(self, name: str, schema: StructType, slice_by: Column, id_column: str | None = None) -> Table:
+        self.tables[name] = Table(self.spark, f"{self.path}/{name}", schema, slice_by, id_column)
+        return self.tables[name]
+
+    def add_totals(
+        self, name: str, schema: StructType, fold: Callable[[DataFrame], DataFrame], slice_by: Column | None = None
+    ) -> Totals:
+        totals = self.tables[name] = Totals(self.spark, f"{self.path}/{name}", schema, fold, slice_by)
+        return totals

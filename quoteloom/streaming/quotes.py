@@ -16,21 +16,13 @@ from quoteloom.operators.ordered import preceding_value, with_preceding
 from quoteloom.operators.trades import ARRIVAL_ORDER
 from quoteloom.runtime import materialize
 from quoteloom.schemas import DOUBLE, INT, LONG, STRING, columns
-from quoteloom.sources.edits import merge
 from quoteloom.sources.symbols import Symbols
-from quoteloom.sources.table import hash_slice, hour_slice
+from quoteloom.sources.table import hour_slice
 from quoteloom.streaming.intake import TradeStream, append_flush
 
 _QUOTE = ["trade_ms", *ARRIVAL_ORDER, "price"]
 _QUOTES = columns(
-    company=STRING,
-    trade_ms=LONG,
-    msg_seq=LONG,
-    list_index=INT,
-    price=DOUBLE,
-    trades=LONG,
-    trade_day=LONG,
-    prior_close=DOUBLE,
+    company=STRING, trade_ms=LONG, msg_seq=LONG, list_index=INT, price=DOUBLE, prior_close=DOUBLE, trades=LONG
 )
 _LAST_PRICES = columns(company=STRING, msg_seq=LONG, list_index=INT, price=DOUBLE)
 _ALERTS = columns(
@@ -60,40 +52,38 @@ class LatestQuotes(TradeStream):
         refresh_seconds: float = HOUR,
     ):
         super().__init__(spark, path, symbols)
-        self.quotes = self._table("quotes", _QUOTES, hash_slice("company"))
+        self.quotes = self.add_totals("quotes", _QUOTES, self._fold)
         self._closes, self._refresh_seconds = closes, refresh_seconds
         self._last_closes: DataFrame | None = None
         self._refreshed_at = -math.inf
 
     def update(self, trades: DataFrame, batch_id: int) -> None:
-        merge(self.quotes, trades.select("company", *_QUOTE, F.lit(1).alias("trades")), self._fold, batch_id)
-
-    def _fold(self, quotes: DataFrame) -> DataFrame:
-        latest = quotes.groupBy("company").agg(
-            F.max(F.struct(*_QUOTE)).alias("last"),
-            F.sum("trades").alias("trades"),
-            F.max("trade_day").alias("stored_day"),
-            F.max("prior_close").alias("stored_close"),
-        )
-        trade_day = floor_div("last.trade_ms", DAY * MILLIS).alias("trade_day")
-        return self._with_prior_close(latest.select("*", "last.*", trade_day).drop("last"))
+        latest = self._fold(trades.select("company", *_QUOTE, F.lit(1).alias("trades")))
+        self.quotes.add(self._with_prior_close(latest), batch_id)
+
+    @staticmethod
+    def _fold(quotes: DataFrame) -> DataFrame:
+        last = F.max(F.struct(*quotes.drop("company", "trades").columns)).alias("last")
+        folded = quotes.groupBy("company").agg(last, F.sum("trades").alias("trades"))
+        return folded.select("company", "last.*", "trades")
 
     def _with_prior_close(self, quotes: DataFrame) -> DataFrame:
         """A symbol's last close is nearly always the prior one, so a batch rarely has to search the history."""
         if time.monotonic() - self._refreshed_at >= self._refresh_seconds:
-            self._last_closes = materialize(latest_per_key(self._history(), ["company"], "close_day"))
+            first_day = F.min("close_day").alias("first_day")
+            self._last_closes = materialize(latest_per_key(self._history(), ["company"], "close_day", first_day))
             self._refreshed_at = time.monotonic()
 
-        is_prior = F.col("close_day") < F.col("trade_day")
-        is_known = F.col("close_day").isNull() | is_prior | F.col("stored_day").eqNullSafe(F.col("trade_day"))
+        trade_day = floor_div("trade_ms", DAY * MILLIS)
+        is_prior = F.col("close_day") < trade_day
+        needs_search = F.coalesce(~is_prior & (F.col("first_day") < trade_day), F.lit(False))
         joined = materialize(quotes.join(self._last_closes, "company", "left"))
-        prior_close = F.when(is_prior, F.col("c")).otherwise(F.col("stored_close")).alias("prior_close")
-        known = joined.where(is_known).select(*quotes.columns, prior_close)
-        unknown = joined.where(~is_known).select(*quotes.columns)
+        known = joined.where(~needs_search).select(*quotes.columns, F.when(is_prior, F.col("c")).alias("prior_close"))
+        unknown = joined.where(needs_search).select(*quotes.columns)
         if unknown.isEmpty():
             return known
         searched = unknown.join(self._history(), "company", "left").groupBy(*quotes.columns)
-        return known.union(searched.agg(F.max_by("c", F.when(is_prior, F.col("close_day")))))
+        return materialize(known.union(searched.agg(F.max_by("c", F.when(is_prior, F.col("close_day"))))))
 
     def _history(self) -> DataFrame:
         return self._closes().select("company", F.unix_date("utc_day").alias("close_day"), "c")
@@ -112,8 +102,8 @@ class PriceJumpAlerts(TradeStream):
     def __init__(self, spark: SparkSession, path: str, symbols: Symbols, band: tuple[float, float] = (0.95, 1.05)):
         super().__init__(spark, path, symbols)
         self.band = band
-        self.alerts = self._table("alerts", _ALERTS, hour_slice(floor_div("trade_ms", MILLIS)))
-        self.last_prices = self._table("last_prices", _LAST_PRICES, hash_slice("company"))
+        self.alerts = self.add_table("alerts", _ALERTS, hour_slice(floor_div("trade_ms", MILLIS)))
+        self.last_prices = self.add_totals("last_prices", _LAST_PRICES, self._fold)
 
     def update(self, trades: DataFrame, batch_id: int) -> None:
         priced = trades.where(F.col("price") > 0).select(*_LAST_PRICES.names, "trade_ms")
@@ -127,8 +117,12 @@ class PriceJumpAlerts(TradeStream):
             .where(F.col("trade_ms").isNotNull() & ~F.col("price_ratio").between(*self.band))
         )
         append_flush(self.alerts, materialize(jumps), batch_id)
-        last = series.groupBy("company").agg(F.max(F.struct(*ARRIVAL_ORDER, "price")).alias("last"))
-        self.last_prices.rewrite(self.last_prices.slices(), lambda _: last.select("company", "last.*"), batch_id)
+        self.last_prices.add(priced, batch_id)
+
+    @staticmethod
+    def _fold(prices: DataFrame) -> DataFrame:
+        last = F.max(F.struct(*ARRIVAL_ORDER, "price")).alias("last")
+        return prices.groupBy("company").agg(last).select("company", "last.*")
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -20,7 +20,7 @@ class RevisionMerge(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.prices = self._table("prices", schemas.REVISED_PRICES, day_number("day_timestamp"))
+        self.prices = self.add_table("prices", schemas.REVISED_PRICES, day_number("day_timestamp"))
 
     def seed(self, raw: DataFrame) -> None:
         """Start the table from the current raw candles, unless an earlier run has filled it."""

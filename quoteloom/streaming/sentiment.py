@@ -2,52 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quoteloom import schemas
 from quoteloom.functions.numbers import floor_to, or_zero
-from quoteloom.functions.times import HOUR, day_number, sentiment_ds, sentiment_range
+from quoteloom.functions.times import HOUR, day_number, sentiment_ds
 from quoteloom.operators import sentiment
 from quoteloom.operators.latest import latest_per_key, once_each
 from quoteloom.runtime import Action, concurrently, materialize
 from quoteloom.schemas import DATE, DOUBLE, LONG, REQUEST_KEY, STRING, columns
 from quoteloom.sources import edits
 from quoteloom.sources.symbols import Symbols
-from quoteloom.sources.table import Table, hour_slice
+from quoteloom.sources.table import hour_slice
 from quoteloom.streaming.intake import MessageIntake
 from quoteloom.streaming.job import StreamJob
 
 _ANSWERS = columns(company=STRING, ds=DATE, response_id=LONG)
-_HOURS = columns(company=STRING, hour_start=LONG, trades=LONG, volume=DOUBLE, mention=LONG, net_mention=LONG)
+_TRADED = columns(company=STRING, hour_start=LONG, trades=LONG, volume=DOUBLE)
+_MENTIONED = columns(
+    company=STRING, ds=DATE, response_id=LONG, hours=ArrayType(columns(hour_start=LONG, mention=LONG, net_mention=LONG))
+)
 
 
 class ResponseIntake:
-    """Quarantines rejected responses, and tracks which response is in force for each request."""
+    """Judges the tracked symbols' responses and quarantines the rejected ones."""
 
-    def __init__(self, spark: SparkSession, path: str, symbols: Symbols, rejected_can_win: bool):
+    def __init__(self, job: StreamJob, symbols: Symbols):
         self._symbols = symbols
-        self._rejected_can_win = rejected_can_win
-        self._in_force = Table(spark, f"{path}/responses_in_force", _ANSWERS, F.unix_date("ds"))
-        self.rejected = Table(spark, f"{path}/rejected_responses", schemas.REJECTED_RESPONSES, F.unix_date("ds"))
-
-    def take(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, list[Action]]:
-        """The requests that the batch answers anew, their blended rows, and the writes that record the batch."""
-        judged = sentiment.judge_once(self._symbols.keep(once_each(batch)))
-        entrants = judged if self._rejected_can_win else judged.where(sentiment.is_accepted())
-        winners = materialize(self._winners(entrants.select(*_ANSWERS.names)))
-        records = [
-            lambda: edits.upsert(self._in_force, winners, REQUEST_KEY, batch_id),
-            lambda: edits.upsert(self.rejected, judged.where(~sentiment.is_accepted()), ["response_id"], batch_id),
-        ]
-        return winners.select(*REQUEST_KEY), sentiment.blend(judged.join(winners, "response_id", "left_semi")), records
+        self.rejected = job.add_table("rejected_responses", schemas.REJECTED_RESPONSES, F.unix_date("ds"))
 
-    def _winners(self, entrants: DataFrame) -> DataFrame:
-        """The response in force wins again, with the same rows, so the tables may be written in any order."""
-        stored = self._in_force.read(self._in_force.slices_touched_by(entrants))
-        best = latest_per_key(entrants, REQUEST_KEY, "response_id")
-        contested = best.join(stored.withColumnRenamed("response_id", "in_force"), REQUEST_KEY, "left")
-        return contested.where(F.col("in_force").isNull() | (F.col("response_id") >= F.col("in_force")))
+    def take(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Action]:
+        """The batch's judged responses, and the write that quarantines the rejected ones."""
+        judged = materialize(sentiment.judged_for_blending(self._symbols.keep(once_each(batch, "response_id"))))
+        rejected = judged.where(~sentiment.is_accepted())
+        return judged, lambda: edits.upsert(self.rejected, rejected, ["response_id"], batch_id)
 
 
 class SentimentUpsert(StreamJob):
@@ -60,12 +50,27 @@ class SentimentUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, symbols: Symbols):
         super().__init__(spark, path)
-        self.responses = ResponseIntake(spark, self.path, symbols, rejected_can_win=False)
-        self.sentiments = self._table("sentiments", schemas.LIVE_SENTIMENTS, day_number("seconds_timestamp"))
+        self.responses = ResponseIntake(self, symbols)
+        self._in_force = self.add_table("responses_in_force", _ANSWERS, F.unix_date("ds"))
+        self.sentiments = self.add_table("sentiments", schemas.LIVE_SENTIMENTS, day_number("seconds_timestamp"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests, rows, records = self.responses.take(batch, batch_id)
-        concurrently(self.spark, lambda: self._replace(requests, rows, batch_id), *records)
+        judged, quarantine = self.responses.take(batch, batch_id)
+        winners = materialize(self._winners(judged.where(sentiment.is_accepted()).select(*_ANSWERS.names)))
+        rows = sentiment.blend(judged.join(winners, "response_id", "left_semi"))
+        concurrently(
+            self.spark,
+            lambda: self._replace(winners.select(*REQUEST_KEY), rows, batch_id),
+            lambda: edits.upsert(self._in_force, winners, REQUEST_KEY, batch_id),
+            quarantine,
+        )
+
+    def _winners(self, entrants: DataFrame) -> DataFrame:
+        """The response in force wins again, with the same rows, so the tables may be written in any order."""
+        stored = self._in_force.read(self._in_force.slices_touched_by(entrants))
+        best = latest_per_key(entrants, REQUEST_KEY, "response_id")
+        contested = best.join(stored.withColumnRenamed("response_id", "in_force"), REQUEST_KEY, "left")
+        return contested.where(F.col("in_force").isNull() | (F.col("response_id") >= F.col("in_force")))
 
     def _replace(self, requests: DataFrame, rows: DataFrame, batch_id: int) -> None:
         def replaced(stored: DataFrame) -> DataFrame:
@@ -88,46 +93,57 @@ class HourlyActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, symbols: Symbols):
         super().__init__(spark, path)
-        self.messages = MessageIntake(spark, self.path, symbols)
-        self.responses = ResponseIntake(spark, self.path, symbols, rejected_can_win=True)
-        self.hours = self._table("hours", _HOURS, hour_slice("hour_start"))
+        self.messages = MessageIntake(self, symbols)
+        self.responses = ResponseIntake(self, symbols)
+        self.traded = self.add_totals("traded_hours", _TRADED, self._sum_trades, hour_slice("hour_start"))
+        self.mentioned = self.add_totals("mentioned_hours", _MENTIONED, self._newest_answers, F.unix_date("ds"))
 
     def combine(self, *streams: DataFrame) -> DataFrame:
-        """Both feeds go through one query, so that the table has a single writer."""
+        """Both feeds go through one query, so that the job has a single record of its progress."""
         messages, responses = streams
         return messages.unionByName(responses, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         messages = batch.where(F.col("msg_seq").isNotNull()).select(*schemas.MESSAGES.names)
         responses = batch.where(F.col("response_id").isNotNull()).select(*schemas.RESPONSES.names)
-        (trades, message_records), (requests, blended, response_records) = concurrently(
-            self.spark, lambda: self.messages.take(messages, batch_id), lambda: self.responses.take(responses, batch_id)
-        )
         concurrently(
-            self.spark, lambda: self._update(trades, requests, blended, batch_id), *message_records, *response_records
+            self.spark, lambda: self._add_trades(messages, batch_id), lambda: self._add_mentions(responses, batch_id)
         )
 
-    def _update(self, trades: DataFrame, requests: DataFrame, blended: DataFrame, batch_id: int) -> None:
-        hour = floor_to("seconds_timestamp", HOUR).alias("hour_start")
-        traded = trades.select("company", hour, F.lit(1).alias("trades"), "volume")
-        net_mention = (or_zero("positive_mention") - or_zero("negative_mention")).alias("net_mention")
-        mentioned = blended.select("company", hour, or_zero("mention").alias("mention"), net_mention)
-
-        def updated(stored: DataFrame) -> DataFrame:
-            dated = stored.withColumn("ds", sentiment_ds("hour_start"))
-            marked = dated.join(requests.withColumn("outdated", F.lit(True)), REQUEST_KEY, "left")
-            standing = marked.withColumns(
-                {name: F.when(F.col("outdated").isNull(), F.col(name)) for name in ("mention", "net_mention")}
+    def _add_trades(self, messages: DataFrame, batch_id: int) -> None:
+        trades, records = self.messages.take(messages, batch_id)
+        single = trades.select("company", _hour_start(), F.lit(1).alias("trades"), "volume")
+        concurrently(self.spark, lambda: self.traded.add(single, batch_id), *records)
+
+    def _add_mentions(self, responses: DataFrame, batch_id: int) -> None:
+        """A response is one row that holds all its hours, so that a newer one replaces them together."""
+        judged, quarantine = self.responses.take(responses, batch_id)
+        hours = (
+            sentiment.blend(judged)
+            .groupBy("response_id", _hour_start())
+            .agg(
+                F.sum(or_zero("mention")).alias("mention"),
+                F.sum(or_zero("positive_mention") - or_zero("negative_mention")).alias("net_mention"),
             )
-            parts = standing.unionByName(traded, allowMissingColumns=True)
-            parts = parts.unionByName(mentioned, allowMissingColumns=True)
-            sums = [F.sum(name).alias(name) for name in ("trades", "volume", "mention", "net_mention")]
-            hours = parts.groupBy("company", "hour_start").agg(*sums)
-            return hours.where(F.col("trades").isNotNull() | F.col("mention").isNotNull())
+            .groupBy("response_id")
+            .agg(F.collect_list(F.struct("hour_start", "mention", "net_mention")).alias("hours"))
+        )
+        answers = judged.select(*_ANSWERS.names).join(hours, "response_id", "left")
+        concurrently(self.spark, lambda: self.mentioned.add(answers, batch_id), quarantine)
+
+    @staticmethod
+    def _sum_trades(hours: DataFrame) -> DataFrame:
+        return hours.groupBy("company", "hour_start").agg(*(F.sum(name).alias(name) for name in ("trades", "volume")))
 
-        requested = requests.select(F.explode(F.sequence(*sentiment_range("ds"), F.lit(HOUR))).alias("hour_start"))
-        edits.rewrite_touched(self.hours, traded.select("hour_start").union(requested), updated, batch_id)
+    @staticmethod
+    def _newest_answers(answers: DataFrame) -> DataFrame:
+        return latest_per_key(answers, REQUEST_KEY, "response_id")
 
     def result(self) -> DataFrame:
-        """The hours with a trade. Sentiment for the other hours waits in the table for one."""
-        return self.hours.read().where(F.col("trades").isNotNull())
+        """The hours with a trade. Sentiment for the other hours waits in its table for one."""
+        mentions = self.mentioned.read().select("company", F.inline("hours"))
+        return self.traded.read().join(mentions, ["company", "hour_start"], "left")
+
+
+def _hour_start() -> Column:
+    return floor_to("seconds_timestamp", HOUR).alias("hour_start")

@@ -47,6 +47,8 @@ def test_documents_of_another_store_are_imported_under_new_ids(call, warehouse,
     call(f"{command} --new-ids --rename timestamp=day_timestamp")
     stored = warehouse.raw_prices.read()
     assert_rows(stored.distinct().drop("row_id"), [("AAA", 86400, 2.0, None, None, None, 7.0)] * 2)
+    call(f"read-table HERE --table raw_prices --rename timestamp=day_timestamp --output {tmp_path}/out")
+    assert_rows(warehouse.spark.read.parquet(f"{tmp_path}/out").select("timestamp"), [(86400,)] * 2)
 
 
 def test_sentiment_from_load_to_export(call, spark, awkward_dir, tmp_path):
@@ -84,6 +86,21 @@ def test_streams_that_start_from_the_raw_prices(call, inbox, spark, awkward_dir,
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/revised"), live.STREAM_REVISION_MERGE_SQL, awkward_dir)
 
 
+def test_every_table_of_a_stream_can_be_read_and_cleaned(call, inbox, spark, warehouse, tmp_path, capsys):
+    call(f"stream minute-candles HERE SYMBOLS --once --inbox {inbox('trade_messages')}")
+    capsys.readouterr()
+    call("list-tables HERE")
+    names = [name for name in capsys.readouterr().out.split() if name.startswith("minute-candles/")]
+    streams = Path(warehouse.path, "streams")
+    assert {streams / name for name in names} == {index.parent for index in streams.glob("*/*/index")}
+    for name in names:
+        call(f"read-table HERE --table {name} --output {tmp_path}/out/{name}")
+        assert spark.read.parquet(f"{tmp_path}/out/{name}").count()
+        call(f"list-obsolete HERE --table {name}")
+    with pytest.raises(SystemExit, match="no table minute-candles/progress"):
+        call("read-table HERE --table minute-candles/progress")
+
+
 def test_each_remaining_command_changes_its_table(call, warehouse):
     for command, table in (
         ("reload-candles SYMBOLS IN=candle_responses --day 2022-10-21 --fail-on-reject", warehouse.raw_prices),

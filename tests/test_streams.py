@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import Future
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -16,12 +17,12 @@ from quoteloom.plans import live
 from quoteloom.plans.inputs import TABLES, Inputs
 from quoteloom.sources.landed import from_records
 from quoteloom.sources.symbols import Symbols
-from quoteloom.sources.table import Table
 from quoteloom.streaming.bars import MinuteCandles, SecondBars, SlidingVwap, TradeBursts
 from quoteloom.streaming.quotes import LatestQuotes, PriceJumpAlerts
 from quoteloom.streaming.replay import LogReplay, count_bounds, replay
 from quoteloom.streaming.revisions import RevisionMerge
 from quoteloom.streaming.sentiment import HourlyActivity, SentimentUpsert
+from quoteloom.streaming.totals import Totals
 from tests import awkward_market, samples
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import message, trades
@@ -53,7 +54,7 @@ def flush_half_way(job, *inboxes: Path) -> None:
     def fail(*_):
         raise ConnectionError("lost between two tables")
 
-    last_table = [member for member in vars(job).values() if isinstance(member, Table)][-1]
+    last_table = list(job.tables.values())[-1]
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="between two tables"):
         patch.setattr(last_table, "rewrite", fail)
         flush(job, *inboxes)
@@ -191,3 +192,30 @@ def test_a_late_trade_joins_two_bursts_across_an_hour(spark, tmp_path):
         flush(job, inbox)
     bursts = job.result().select(F.col("start_ms") - MS, F.col("end_ms") - MS, "trades")
     assert_rows(bursts, [(-60_000, 60_000, 3), (120_001, 120_001, 1)])
+
+
+TOTALLING = ["minute_candles", "sliding_vwap", "bursts", "jump_alerts", "latest_quotes", "hourly_activity"]
+
+
+@pytest.fixture(scope="module")
+def busy_hours(spark, tmp_path_factory, background) -> dict[str, Future]:
+    return {name: background.submit(check_busy_hour, spark, tmp_path_factory.mktemp(name), name) for name in TOTALLING}
+
+
+@pytest.mark.parametrize("name", TOTALLING)
+def test_a_flush_writes_only_its_own_rows(busy_hours, name):
+    busy_hours[name].result()
+
+
+def check_busy_hour(spark, tmp_path: Path, name: str) -> None:
+    """Twenty flushes in one hour, each with a new symbol. Rewriting the hour would write every row ten times."""
+    companies = [f"S{number}" for number in range(20)]
+    data = Inputs(spark, samples.write_tables(tmp_path, tracked_symbols=[(company,) for company in companies]))
+    job = JOBS[name][0](data, str(tmp_path / "job"))
+    for number, company in enumerate(companies):
+        at = MS + 600_000 + number * 30_000
+        batch = from_records(spark, [message(number, at, trades((company, 1, at, 1)))], schemas.MESSAGES)
+        job.process(job.combine(batch, *(from_records(spark, [], feed) for feed in job.feeds[1:])), number)
+    totals = next(table for table in job.tables.values() if isinstance(table, Totals))
+    written = sum(pq.read_metadata(path).num_rows for path in Path(totals.path).rglob("*.parquet"))
+    assert totals.read().select("company").distinct().count() == 20 and written < 2 * totals.read().count()
