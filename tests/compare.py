@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -66,11 +66,27 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(frame: DataFrame) -> None:
+    """No cross join and no row-by-row Python."""
+    plan = physical_plan(frame)
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert node not in plan, f"The plan has a {node}"
+
+
+def with_plan_check(method: Callable) -> Callable:
+    """A DataFrame method that first checks the plan. After a write or a checkpoint, only a scan is left to check."""
+
+    def checked(frame: DataFrame, *args, **options):
+        assert_scalable(frame)
+        return method(frame, *args, **options)
+
+    return checked
+
+
 def check_query(query: catalog.Query, spark: SparkSession, data_dir: Path) -> None:
-    """No cross join or row-by-row Python, and the rows of the query's SQL. Without SQL, the tables must be empty."""
+    """A scalable plan, and the rows of the query's SQL. Without SQL, the tables must be empty."""
     result = query(spark, str(data_dir))
-    plan = physical_plan(result)
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert_scalable(result)
     if statement := catalog.sql_of(query):
         assert_matches_sql(result, statement, data_dir)
     else:

@@ -7,16 +7,26 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from quoteloom import runtime
 from quoteloom.plans.inputs import Inputs
 from quoteloom.sources.warehouse import Warehouse
 from tests import awkward_market, samples
-from tests.compare import check_query
+from tests.compare import check_query, with_plan_check
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def plan_checks() -> Iterator[None]:
+    """Throughout the tests, every plan that is written or checkpointed is checked first."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", with_plan_check(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "write", property(with_plan_check(DataFrame.write.fget)))
+        yield
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, plan_checks) -> SparkSession:
     """A session far from UTC, so that every test also shows that the time zone does not matter."""
     session = (
         runtime.session_builder("quoteloom-tests")
@@ -37,7 +47,8 @@ def spark(tmp_path_factory) -> SparkSession:
 def cramped(spark) -> SparkSession:
     """A session whose limits are so low that a few hundred rows take the paths meant for huge tables."""
     session = spark.newSession()
-    for limit, value in ((runtime.BLOCK_ROWS, 7), (runtime.BROADCAST_BYTES, 0), (runtime.TILE_SYMBOLS, 3)):
+    limits = {runtime.BLOCK_ROWS: 7, runtime.BROADCAST_BYTES: 0, runtime.BLOCK_RETURNS: 700, runtime.TILE_SYMBOLS: 2}
+    for limit, value in limits.items():
         session.conf.set(limit.key, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
@@ -86,3 +97,9 @@ def query_checks(request, spark, cramped, sample_dir, awkward_dir, empty_dir, ba
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Runs a ready-made query on a data folder that holds just the given rows."""
+    return lambda query, **tables: query(spark, str(samples.write_tables(tmp_path, **tables)))

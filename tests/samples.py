@@ -81,4 +81,19 @@ def price_rows(closes: dict[str, Sequence[float | None]], first_day: int = 1) ->
         for place, close in enumerate(series)
         if close is not None
     ]
-    return [(row_id, *row) for row_id, row in enumerate(candles)]
+    return numbered(candles)
+
+
+def numbered(rows: Iterable[Sequence]) -> list[tuple]:
+    """The rows with ids in the order given."""
+    return [(row_id, *row) for row_id, row in enumerate(rows)]
+
+
+def bar_rows(*bars: tuple) -> list[tuple]:
+    """Stored bars from ``(company, second, price, volume)``."""
+    return numbered((*bar, 0) for bar in bars)
+
+
+def mood_rows(*moods: tuple) -> list[tuple]:
+    """Stored sentiment from ``(company, second, mentions, positive ones, negative ones)``."""
+    return numbered((company, second, 1.0, *counts, 0.5, -0.5) for company, second, *counts in moods)

@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from quoteloom import runtime
-from quoteloom.plans import daily, social, stages
+from quoteloom.plans import daily, health, intraday, loads, social, stages
 from quoteloom.sources.landed import read_responses
-from tests.compare import physical_plan
+from tests.compare import check_query, physical_plan
 from tests.samples import october
 
 
@@ -51,3 +51,33 @@ def test_reports_on_closes_read_no_other_measure(spark, sample_dir):
 def test_rankings_are_cut_to_their_top_before_the_shuffle(spark, sample_dir, query):
     lines = physical_plan(query(spark, sample_dir)).splitlines()
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        intraday.intraday_candles,
+        intraday.minute_grid_fill,
+        intraday.realized_volatility,
+        intraday.volume_clock_candles,
+        stages.second_last_price,
+        health.symbol_snapshot,
+        health.bars_candle_reconciliation,
+        loads.trade_bars_flush_replay,
+    ],
+)
+def test_bars_and_trades_are_folded_without_sorting(spark, sample_dir, query):
+    assert "SortAggregate" not in physical_plan(query(spark, sample_dir))
+
+
+def test_redeliveries_are_found_by_number_and_not_by_payload(spark, sample_dir):
+    lines = physical_plan(stages.second_volume(spark, sample_dir)).splitlines()
+    assert not [line for line in lines if "payload" in line and ("Exchange" in line or "Aggregate" in line)]
+
+
+def test_the_plan_check_sees_plans_that_were_materialized(spark, sample_dir):
+    def hidden_cross_join(session, _):
+        return runtime.materialize(session.range(2).crossJoin(session.range(2).toDF("other")))
+
+    with pytest.raises(AssertionError, match="NestedLoop|Cartesian"):
+        check_query(hidden_cross_join, spark, sample_dir)
