@@ -33,7 +33,9 @@ MAX_DISTANCE = 4
 SEED = 42
 
 # Rows of a Hadamard matrix: any two differ in half their bits, so each coordinate tells something new.
-PIVOTS = np.array([sum(((row & bit).bit_count() & 1) << bit for bit in range(64)) for row in range(1, 64, 2)], np.uint64)
+PIVOTS = np.array(
+    [sum((row & bit).bit_count() % 2 << bit for bit in range(64)) for row in range(1, 64, 2)], np.uint64
+)
 _PIVOTS_PER_STEP = 8
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
@@ -58,6 +60,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     A to Z are lower-cased. A text with fewer words is one shingle, and a text without words has fingerprint 0.
     """
+    if shingle_words < 1:
+        raise ValueError("A shingle needs at least one word.")
 
     def fingerprint(block: pa.RecordBatch) -> dict:
         ids = {name: block[name] for name in ("doc_id", *KEY)}
@@ -66,7 +70,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return map_blocks(bytes_of(docs), fingerprint, f"doc_id long, {KEY_FIELDS}, fingerprint long")
 
 
-def pivot_survivors(values: np.ndarray, cells: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def pivot_survivors(
+    values: np.ndarray, cells: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of the pairs within a cell whose pivot distances nowhere differ by more than ``max_distance``.
 
     Rows are sorted by their first coordinate and each is compared with the next, the next but one and so on while
@@ -88,9 +94,9 @@ def pivot_survivors(values: np.ndarray, cells: np.ndarray, max_distance: int) ->
 
 
 def _links(members: pa.Table, max_distance: int) -> pa.Table:
-    """A link from every node to the least one that the verified pairs of these cells connect it with."""
+    """A link from every fingerprint to the least one that the verified pairs of these cells connect it with."""
     values = members["fingerprint"].to_numpy().view(np.uint64)
-    nodes, node = np.unique(members["node"].to_numpy(), return_inverse=True)
+    nodes, node = np.unique(values.view(np.int64), return_inverse=True)
     group = np.arange(len(nodes))
     for a, b in pivot_survivors(values, members["cell"].to_numpy(), max_distance):
         new = (np.bitwise_count(values[a] ^ values[b]) <= max_distance) & (group[node[a]] != group[node[b]])
@@ -102,7 +108,8 @@ def _links(members: pa.Table, max_distance: int) -> pa.Table:
 
 def _cell_masks(varying: Column, parts: int) -> Column:
     """``parts`` masks, each of the bits that do not vary and of every ``parts``-th bit that does."""
-    bits = F.filter(F.array(*(F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(64))), lambda bit: varying.bitwiseAND(bit) != 0)
+    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda at: F.call_function("shiftleft", F.expr("1L"), at))
+    bits = F.filter(bits, lambda bit: varying.bitwiseAND(bit) != 0)
 
     def mask(part: Column) -> Column:
         block = F.filter(bits, lambda _, position: position % parts == part)
@@ -112,13 +119,13 @@ def _cell_masks(varying: Column, parts: int) -> Column:
 
 
 def _cells(nodes: DataFrame, max_distance: int) -> Iterator[DataFrame]:
-    """The nodes in cells of bounded size, such that any two within ``max_distance`` share a cell."""
+    """Distinct fingerprints in cells of bounded size, such that any two within ``max_distance`` share a cell."""
     parts = max_distance + 1
 
     def divided(members: DataFrame) -> DataFrame:
-        members = members.select("node", "fingerprint", F.explode("masks").alias("mask"))
+        members = members.select("fingerprint", F.explode("masks").alias("mask"))
         cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        return members.select("node", "fingerprint", cell.alias("cell"))
+        return members.select("fingerprint", cell.alias("cell"))
 
     blocks = np.array([sum(1 << bit for bit in range(part, 64, parts)) for part in range(parts)], np.uint64)
     members = divided(nodes.withColumn("masks", F.lit(blocks.view(np.int64))))
@@ -130,24 +137,23 @@ def _cells(nodes: DataFrame, max_distance: int) -> Iterator[DataFrame]:
         if not crowded.count():
             yield members
             return
-        members = lookup(members, crowded, "cell", ["node"])
+        members = lookup(members, crowded, "cell", ["fingerprint"])
         yield members.where("masks IS NULL").drop("masks")
         members = stash(divided(members).distinct(), "cells")
 
 
-def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """The fingerprints with each row's ``rank``, which is its id with nulls last, and its component's least."""
-    if shingle_words < 1 or not 0 <= max_distance < 64:
-        raise ValueError("A shingle needs at least one word, and the distance must be from 0 to 63 bits.")
-    prints = stash(fingerprints(docs, shingle_words), "fingerprints")
-    prints = prints.withColumn("rank", F.coalesce("doc_id", F.lit(2**63 - 1)))
-    nodes = stash(prints.groupBy("fingerprint").agg(F.min("rank").alias("node")), "distinct-fingerprints")
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the ``first`` row that has it, and a ``root`` that its component shares."""
+    if not 0 <= max_distance < 64:
+        raise ValueError("The distance must be from 0 to 63 bits.")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", *KEY)).alias("first")
+    nodes = stash(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
     members = reduce(DataFrame.unionByName, _cells(nodes, max_distance))
-    groups = group_count(members.count() * 2 * len(PIVOTS), GROUP_BYTES.of(docs.sparkSession))
+    groups = group_count(members.count() * 2 * len(PIVOTS), GROUP_BYTES.of(prints.sparkSession))
     tables = members.withColumn("group", dealt(groups, "cell")).groupBy("group")
     roots = least_reachable(tables.applyInArrow(lambda cells: _links(cells, max_distance), "a long, b long"))
-    least = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("least"))
-    return salted_lookup(prints, least, "fingerprint", KEY)
+    nodes = nodes.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    return nodes.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -156,17 +162,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     Fingerprints are linked if they differ in at most ``max_distance`` bits; that includes the 0 of texts without
     words. A component whose ids are all null has a null ``component_id``.
     """
-    rows = _components(docs, shingle_words, max_distance)
-    component = F.when(F.col("least") == F.col("rank"), F.col("doc_id")).otherwise(F.col("least"))
-    return rows.select("doc_id", "fingerprint", component.alias("component_id"))
+    prints = stash(fingerprints(docs, shingle_words), "fingerprints")
+    nodes = stash(_components(prints, max_distance), "components")
+    names = nodes.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
+    named = salted_lookup(nodes.drop("first"), names, "root", ["fingerprint"])
+    return salted_lookup(prints, named, "fingerprint", KEY).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each component, with all its columns: the smallest id, and of equal ids one by hash."""
-    winners = _components(docs, shingle_words, max_distance).where("rank = least")
-    winners = winners.groupBy("fingerprint", "key_id").agg(F.min("key_text").alias("key_text"))
+    nodes = _components(fingerprints(docs, shingle_words), max_distance)
+    winners = nodes.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     rows = with_source(docs).join(winners.select(*KEY), KEY, "left_semi")
     copy = F.row_number().over(Window.partitionBy(*KEY).orderBy("doc_id"))
     return as_source(rows.withColumn("copy", copy).where("copy = 1"), docs)

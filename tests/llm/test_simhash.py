@@ -38,7 +38,7 @@ def near_copies(count: int) -> list[tuple[int, str]]:
 
 @pytest.mark.parametrize("max_distance", [0, 4])
 def test_crowded_cells_lose_no_link(tight, max_distance):
-    rows = odd_rows() + near_copies(120)
+    rows = odd_rows() + [({1: None, 2: 8}.get(doc_id % 10, doc_id), text) for doc_id, text in near_copies(120)]
     expected = brute_force(rows, max_distance)
     assert 15 < len({component for *_, component in expected}) < len(rows)
     assert_rows(simhash.near_duplicates(documents(tight, rows), max_distance=max_distance), expected)
