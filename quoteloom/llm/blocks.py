@@ -15,7 +15,9 @@ BLOCK_BYTES = 256 * 1024
 _BASE = 0x9E3779B97F4A7C15
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows in slices whose ``column`` holds about ``size`` bytes. A longer value is never cut."""
     for batch in batches:
         ends, row = bounds_of(pc.binary_length(batch[column]).to_numpy()), 0

@@ -93,7 +93,8 @@ def _repairs(encoder: WordEncoder, texts: Strings, bounds: np.ndarray) -> dict[i
         low = word_bounds.take(np.searchsorted(word_bounds, join, "left") - reach, mode="clip").clip(min=floor)
         high = word_bounds.take(np.searchsorted(word_bounds, join, "right") + reach - 1, mode="clip").clip(max=ceiling)
         stretches = (_encode_ranges(encoder, texts, *ends) for ends in ((low, join), (join, high), (low, high)))
-        for chunk, at_floor, at_ceiling, tail, head, seam in zip(pending.tolist(), low == floor, high == ceiling, *stretches):
+        tries = zip(pending.tolist(), low == floor, high == ceiling, *stretches)
+        for chunk, at_floor, at_ceiling, tail, head, seam in tries:
             if (at_floor or seam[:width] == tail[:width]) and (at_ceiling or seam[-width:] == head[-width:]):
                 repairs[chunk] = tail, head, seam
         pending, reach = pending[[chunk not in repairs for chunk in pending.tolist()]], 2 * reach
@@ -126,7 +127,7 @@ def _encode_block(encoder: WordEncoder, block: pa.RecordBatch, chunk_bytes: int)
 
 
 def _with_shared_chunks(docs: DataFrame, definition: str, chunk_bytes: int) -> DataFrame:
-    """``doc_id`` and the compressed ``text``, with the start and the ids of its ``chunks`` that occur more than once."""
+    """``doc_id`` and the compressed ``text``, with the start and ids of its ``chunks`` that occur more than once."""
     texts = bytes_of(docs)
     schema = f"{KEY_FIELDS}, start long, length long, digest binary"
     places = stash(map_blocks(texts, partial(_places, chunk_bytes=chunk_bytes), schema), "chunks")

@@ -6,16 +6,17 @@ Tokens of many sequences lie in one array. ``features`` has a row per feature te
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+from quoteloom.functions.descent import minimise
+
 FEATURES = 2**20
 
 _START = 2
 _SCORE_LIMIT = 50.0
+_TOLERANCE = 0.02
 
 
 def _messages(steps: np.ndarray) -> np.ndarray:
@@ -58,29 +59,7 @@ class Crf:
         return inside / (outside + inside)
 
 
-def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
-    """Limited-memory BFGS on a convex function that returns its value and gradient."""
-    value, gradient = objective(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=8)
-    for _ in range(steps):
-        direction, shares = -gradient, []
-        for moved, turned in reversed(history):
-            shares.append(moved @ direction / (moved @ turned))
-            direction = direction - shares[-1] * turned
-        moved, turned = history[-1] if history else (np.ones(1), np.full(1, 1 + np.linalg.norm(gradient)))
-        direction = direction * (moved @ turned) / (turned @ turned)
-        for moved, turned in history:
-            direction = direction + moved * (shares.pop() - turned @ direction / (moved @ turned))
-        while (trial := objective(point + direction))[0] > value + 1e-4 * (gradient @ direction):
-            direction = direction / 2
-        if value - trial[0] <= 1e-4 * abs(value):
-            break
-        history.append((direction, trial[1] - gradient))
-        point, (value, gradient) = point + direction, trial
-    return point
-
-
-def fit_crf(features: np.ndarray, is_first: np.ndarray, tags: np.ndarray, ridge: float = 0.1, steps: int = 60) -> Crf:
+def fit_crf(features: np.ndarray, is_first: np.ndarray, tags: np.ndarray, ridge: float = 0.1) -> Crf:
     """Maximise the conditional likelihood of the tags under an L2 penalty. Without any tag 1, nothing gets it."""
     weights = np.zeros(FEATURES, np.float32)
     if not tags.any():
@@ -103,6 +82,6 @@ def fit_crf(features: np.ndarray, is_first: np.ndarray, tags: np.ndarray, ridge:
         value = np.log(paths.sum(axis=(0, 1))).sum() - likelihood + ridge / 2 * parameters @ parameters
         return value, np.append(expected_moves.ravel() - seen_moves, by_feature) + ridge * parameters
 
-    fitted = minimise(loss, np.zeros(6 + len(used)), steps)
+    fitted = minimise(loss, np.zeros(6 + len(used)), _TOLERANCE)
     weights[used] = fitted[6:]
     return Crf(weights, fitted[:6].reshape(3, 2))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quoteloom.functions.numbers import all_of
+
 MIN_SUPPORT = 3
 
 Statistics = Mapping[str, np.ndarray]
@@ -47,7 +47,8 @@ class DecisionList:
         """One ``CASE`` expression: the text of the rule that rejects a row, or null."""
         case = F.when(F.lit(False), F.lit(""))
         for rule in self.rules:
-            case = case.when(reduce(operator.and_, (test.holds(F.col(test.statistic)) for test in rule)), describe(rule))
+            meets = all_of(test.holds(F.col(test.statistic)) for test in rule)
+            case = case.when(meets, describe(rule))
         return case
 
 

@@ -91,7 +91,7 @@ def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
 
 def _kth_greatest(rows: DataFrame, value: Column, k: int) -> int:
-    """An integer that just the ``k`` greatest values and their ties reach, by narrowing a histogram; nothing is sorted."""
+    """An integer that just the ``k`` greatest values and their ties reach, found by narrowing a histogram."""
     low, high, total = rows.agg(F.min(value), F.max(value), F.count(value)).first()
     while k < total and low < high:
         width = (high - low) // _SELECTION_BINS + 1
@@ -105,7 +105,7 @@ def _kth_greatest(rows: DataFrame, value: Column, k: int) -> int:
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Mark as ``kept`` the ``k`` rows whose ``log_weight`` plus Gumbel noise is greatest; ``weights`` is read repeatedly.
+    """Mark as ``kept`` the ``k`` rows of a stashed table whose ``log_weight`` plus Gumbel noise is greatest.
 
     The noise is a hash of the row, so a retried task draws the same. Repeated rows tie and are kept together.
     """
@@ -132,7 +132,7 @@ def select_by_importance(
     seed: int = 0,
     examples_per_label: int = EXAMPLES_PER_LABEL,
 ) -> DataFrame:
-    """Per row: ``doc_id``, its ``log_weight`` and ``sampling_key``, and whether it is among the ``k`` that are ``kept``.
+    """Per row: ``doc_id``, its ``log_weight`` and ``sampling_key``, and whether it is among the ``k`` ``kept``.
 
     The target model is fitted on at most ``examples_per_label`` documents labelled 1, the raw model on all documents.
     By default ``k`` is the number of documents that weigh as much as good ones do, as judged by as many examples of

@@ -44,7 +44,7 @@ def _pieces(block: pa.RecordBatch, encoder: WordEncoder, capacity: int, end_id:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
-    """Each row's ids followed by ``end_id``, cut only if they exceed ``capacity``; then the first piece is the short one.
+    """Each row's ids and then ``end_id``, cut only if they exceed ``capacity``; the first piece is the short one.
 
     Per piece: ``doc_id``, its number ``piece``, the ``start`` in its document, its ``length`` and its ``ids`` as
     little-endian 32-bit numbers. A null or empty text is one piece that holds ``end_id`` alone.
@@ -182,10 +182,9 @@ def pack(
 
 
 def sequences(placements: DataFrame) -> DataFrame:
-    """Placed token pieces as training rows: ``sequence_id``, its ``ids``, and each piece's ``doc_ids`` and ``offsets``."""
+    """Placed token pieces as training rows: ``sequence_id``, ``ids``, and the pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     packed = placements.groupBy("sequence_id").agg(pieces)
-    return packed.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    contents = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+    return packed.select("sequence_id", ids.alias("ids"), *contents)

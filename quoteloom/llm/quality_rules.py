@@ -7,6 +7,8 @@ so judging a corpus is a single scan without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +38,8 @@ RATIOS = {
 }
 
 
-def _windows(items: Column, describe) -> Column:
-    """``describe`` of every window of the items."""
+def _windows(items: str, describe: Callable[[Column, Column], Column]) -> Column:
+    """``describe`` of every window of the items and its start; null if they are too few."""
     starts = F.sequence(F.lit(1), F.size(items) - REPEAT_WINDOW + 1)
     described = F.transform(starts, lambda start: describe(F.slice(items, start, REPEAT_WINDOW), start))
     return F.when(F.size(items) >= REPEAT_WINDOW, described)
@@ -45,18 +47,21 @@ def _windows(items: Column, describe) -> Column:
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``. Hashes clear most texts; the windows of the others are sorted and compared as text."""
-    keep = rows.columns
-    hashes = _windows(F.col("word_hashes"), lambda window, _: F.xxhash64(window))
-    may_repeat = F.size(F.array_distinct(hashes)) <= F.size("words") - REPEAT_WINDOW
-    windows = _windows(F.col("words"), lambda window, at: F.struct(F.array_join(window, " ").alias("text"), at.alias("at")))
-    rows = evaluate_once(rows, keep, windows=F.when(may_repeat, F.sort_array(windows)))
+
+    def spelled(window: Column, start: Column) -> Column:
+        return F.struct(F.array_join(window, " ").alias("text"), start.alias("start"))
 
     def has_twin(window: Column, rank: Column) -> Column:
-        return (F.get("windows", rank - 1)["text"] == window["text"]) | (F.get("windows", rank + 1)["text"] == window["text"])
+        return window["text"].isin(*(F.get("windows", rank + step)["text"] for step in (-1, 1)))
 
-    rows = evaluate_once(rows, keep, starts=F.sort_array(F.filter("windows", has_twin)["at"]))
-    newly_covered = F.transform("starts", lambda at, rank: F.least(at - F.get("starts", rank - 1), F.lit(REPEAT_WINDOW)))
-    total = F.aggregate(newly_covered, F.lit(0), lambda so_far, more: so_far + more)
+    def newly_covered(start: Column, rank: Column) -> Column:
+        return F.least(start - F.get("starts", rank - 1), F.lit(REPEAT_WINDOW))
+
+    keep, hashes = rows.columns, _windows("word_hashes", lambda window, _: F.xxhash64(window))
+    may_repeat = F.size(F.array_distinct(hashes)) <= F.size("words") - REPEAT_WINDOW
+    rows = evaluate_once(rows, keep, windows=F.when(may_repeat, F.sort_array(_windows("words", spelled))))
+    rows = evaluate_once(rows, keep, starts=F.sort_array(F.filter("windows", has_twin)["start"]))
+    total = F.aggregate(F.transform("starts", newly_covered), F.lit(0), lambda so_far, more: so_far + more)
     return rows.select(*keep, F.coalesce(total, F.lit(0)).alias("n_repeat_words"))
 
 
@@ -119,6 +124,6 @@ def learn_quality_rules(
 
 
 def apply_quality_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
-    """:func:`text_statistics` with the first learned rule that it is ``rejected_by``, if any, and whether it is ``kept``."""
+    """:func:`text_statistics` with the first learned rule that a row is ``rejected_by``, and whether it is ``kept``."""
     judged = text_statistics(docs).withColumn("rejected_by", rules.first_match())
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())

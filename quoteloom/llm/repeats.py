@@ -90,7 +90,9 @@ def excerpts_by_least(hashes: np.ndarray, bounds: np.ndarray, window: int, ancho
     return Excerpts(first, end - first, hashes[position], position - first)
 
 
-def _runs_table(rows: pa.RecordBatch | pa.Table, bounds: np.ndarray, first: np.ndarray, windows: np.ndarray) -> pa.Table:
+def _runs_table(
+    rows: pa.RecordBatch | pa.Table, bounds: np.ndarray, first: np.ndarray, windows: np.ndarray
+) -> pa.Table:
     """Runs with the key of their row and their place in its document. A row that is an excerpt has its own place."""
     row = owner_at(bounds, first)
     origin = rows["first"].to_numpy()[row] if "first" in rows.column_names else 0

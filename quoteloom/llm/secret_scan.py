@@ -7,6 +7,7 @@ is tried on every text. The index is sharded by document, so no posting list is
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -41,7 +42,12 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -63,7 +69,7 @@ def _posting() -> Column:
 
 
 def trigram_index(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
-    """Per ``shard`` of documents and ``trigram`` of those given: the ``postings`` of the texts that hold it in any case.
+    """Per ``shard`` of documents and given ``trigram``: the ``postings`` of the texts that hold it in any case.
 
     Texts are first cut into overlapping tiles, so that reading a trigram never costs the length of a text.
     """
@@ -109,7 +115,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def doubled(totals: Column, power: Column) -> Column:
         stride = F.pow(2, power).cast("int")
-        return F.transform(totals, lambda own, at: F.when(at >= stride, combine(own, totals[at - stride])).otherwise(own))
+        return F.transform(totals, lambda own, at: F.coalesce(combine(own, F.get(totals, at - stride)), own))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, doubled)
 
@@ -160,22 +166,30 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def _redacted(text: Column, findings: Column, placeholder: str) -> Column:
-    """The text around the secrets, joined by the placeholder. Overlapping secrets become one."""
+    """The text around the secrets, joined by the placeholder. Secrets that overlap or touch become one.
 
-    def joined(secrets: Column, reach: Column) -> Column:
+    The gaps are cut from UTF-32, in which finding an offset does not mean counting from the start of the text.
+    """
+
+    def gaps(secrets: Column) -> Column:
         starts = F.array_append(F.transform(secrets, lambda secret: secret[0]), F.length(text).cast("long"))
-        gaps = F.zip_with(F.array_prepend(reach, F.lit(0).cast("long")), starts, lambda a, b: F.array(a, b - a))
-        gaps = F.filter(gaps, lambda gap, at: (gap[1] > 0) | (at == 0) | (at == F.size(secrets)))
-        return F.array_join(F.transform(gaps, lambda gap: F.substring(text, gap[0] + 1, gap[1])), placeholder)
+        reach = _running(F.transform(secrets, lambda secret: secret[1]), F.greatest)
+        between = F.zip_with(F.array_prepend(reach, F.lit(0).cast("long")), starts, lambda a, b: F.array(a, b - a))
+        return F.filter(between, lambda gap, at: (gap[1] > 0) | (at == 0) | (at == F.size(secrets)))
+
+    def cut(wide: Column, gap: Column) -> Column:
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * gap[0] + 1, 4 * gap[1])), "UTF-32")
 
     ordered = F.sort_array(F.transform(findings, lambda found: F.array(found["secret_start"], found["end"])))
-    return _let(ordered, lambda secrets: joined(secrets, _running(F.transform(secrets, lambda s: s[1]), F.greatest)))
+    encoded = F.encode(F.make_valid_utf8(text), "UTF-32")
+    pieces = _let(encoded, lambda wide: F.transform(_let(ordered, gaps), lambda gap: cut(wide, gap)))
+    return F.array_join(pieces, placeholder)
 
 
 def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = PLACEHOLDER, length_column: str | None = None
 ) -> DataFrame:
-    """All rows and columns, with each secret in ``text`` replaced. A row without any, or with a null text, is unchanged.
+    """All rows and columns, with each secret in ``text`` replaced. Other rows, null texts included, are unchanged.
 
     If the table has the ``length_column``, it is set to the new number of code points in the rows that change.
     """

@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.anchor_index import IsHit
-from quoteloom.llm.blocks import RollingHash, Strings, Words, bounds_of, map_blocks, owners, runs, span_lists, window_starts
+from quoteloom.llm.blocks import (
+    RollingHash,
+    Strings,
+    Words,
+    bounds_of,
+    map_blocks,
+    owners,
+    runs,
+    span_lists,
+    window_starts,
+)
 from quoteloom.llm.repeats import Excerpts, Symbols, excerpts_by_least, repeated_symbols, with_verdicts
 
 WINDOW_WORDS = 35

@@ -15,10 +15,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.blocks import RollingHash, Strings, among, bounds_of, covered, group_starts, map_blocks, mix, owners, runs, span_lists
+from quoteloom.functions.descent import minimise
+from quoteloom.llm.blocks import (
+    RollingHash,
+    Strings,
+    among,
+    bounds_of,
+    covered,
+    group_starts,
+    map_blocks,
+    mix,
+    owners,
+    runs,
+    span_lists,
+)
 from quoteloom.llm.cluster import stash
 from quoteloom.llm.corpus import bytes_of, label_sample, source_column, with_source
-from quoteloom.llm.crf import FEATURES, Crf, fit_crf, minimise
+from quoteloom.llm.crf import FEATURES, Crf, fit_crf
 
 THRESHOLD = 0.3
 EXAMPLES_PER_LABEL = 5_000
@@ -38,9 +51,8 @@ _CUE_EVIDENCE = 8.0
 # Intercept, slope on the toxic mass and slope on the length that the score has before it has seen an example.
 _PRIOR_CURVE = np.array([-4.0, 5.0, 0.0])
 
-_PLANE = [chr(point) for point in range(0x10000)]
-_FOLDED = np.array([ord(letter.lower()[0]) if letter.isalnum() else 0 for letter in _PLANE], np.uint16)
-del _PLANE
+# Each character of the basic plane in lower case, or 0 if it is neither letter nor digit.
+_FOLDED = np.array([ord(sign.lower()[0]) if sign.isalnum() else 0 for sign in map(chr, range(0x10000))], np.uint16)
 
 _SEQUENCE_FIELDS = "features binary, tags binary, is_toxic boolean"
 
@@ -198,9 +210,10 @@ def _fit_curve(tagged: pa.Table) -> tuple[float, float, float]:
     def loss(curve: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds, away = terms @ curve, curve - _PRIOR_CURVE
         surprise = np.logaddexp(0, log_odds)
-        return (surprise - label * log_odds).sum() + away @ away / 2, (np.exp(log_odds - surprise) - label) @ terms + away
+        value = (surprise - label * log_odds).sum() + away @ away / 2
+        return value, (np.exp(log_odds - surprise) - label) @ terms + away
 
-    return tuple(minimise(loss, _PRIOR_CURVE, 100).tolist())
+    return tuple(minimise(loss, _PRIOR_CURVE, 1e-9).tolist())
 
 
 def _signed(block: pa.RecordBatch) -> dict:

@@ -14,7 +14,7 @@ from quoteloom.llm.word_encoder import read_tokenizer, tokenizer_file
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import documents, odd_rows, prose, sha256
 
-PIECES = [" ", " ", "  ", "\n", "\t", "a", "Bé", "'s", "'", "12", "!?", "́", " ", "中", "😀", "<|endoftext|>", "Σ"]
+PIECES = [*"  \n\ta'́ 中😀Σ", "  ", "Bé", "'s", "12", "!?", "<|endoftext|>"]
 
 
 def expected(name, rows):
@@ -28,7 +28,7 @@ def expected(name, rows):
 def test_repaired_joins_give_the_ids_of_the_whole_text(tight, name):
     chance = random.Random(0)
     rows = odd_rows() + [(100 + n, "".join(chance.choices(PIECES, k=400))) for n in range(300)]
-    rows += [(500, prose(1, 400).replace(" ", "")), (501, prose(1, 400).replace(" ", "  "))]
+    rows += [(500, prose(1, 400).replace(" ", "")), (501, prose(1, 400).replace(" ", "\u00a0 "))]
     result = bpe.round_trip(documents(tight, rows), tokenizer_file(name), chunk_bytes=48)
     assert_rows(result.select("doc_id", "ids", "text"), expected(name, rows))
 

@@ -25,9 +25,8 @@ def test_exactly_the_k_greatest_keys_are_kept(spark, k):
 
 
 def test_rows_are_drawn_in_proportion_to_their_weights(spark):
-    first, second = (
-        table_of(importance.gumbel_top_k(weights(spark, 200_000), 2000, seed).where("kept"))["key_id"] for seed in (1, 2)
-    )
+    draws = (importance.gumbel_top_k(weights(spark, 200_000), 2000, seed) for seed in (1, 2))
+    first, second = (table_of(draw.where("kept"))["key_id"] for draw in draws)
     assert (first % 2).mean() == pytest.approx(0.75, abs=0.03) and len(set(first) & set(second)) < 100
 
 
@@ -45,7 +44,8 @@ def test_unseen_junk_goes_and_unseen_prose_stays(spark, sample_dir):
 
 
 def test_the_filter_keeps_rows_as_they_are(spark):
-    good = [(n, prose(n, 5 + 9 * n)) for n in range(60)] + [(None, prose(70, 50)), (0, prose(0, 5)), (71, prose(71, 60_000))]
+    good = [(n, prose(n, 5 + 9 * n)) for n in range(60)]
+    good += [(None, prose(70, 50)), good[0], (71, prose(71, 60_000))]
     bad = [(100 + n, junk(n)) for n in range(16)] + [(None, junk(20)), (200, None), (201, " ")]
     known = [(n, 1) for n in range(30)] + [(100 + n, 0) for n in range(8)] + [(40, None), (None, 0)]
     kept = importance.drop_unimportant(documents(spark, good + bad), labels(spark, "quality", known))

@@ -37,8 +37,8 @@ def fewest_bins(lengths, capacity, loads=()) -> int:
     if not lengths:
         return len(loads)
     first, *rest = lengths
-    fitting = [(*loads[:at], load + first, *loads[at + 1 :]) for at, load in enumerate(loads) if load + first <= capacity]
-    return min(fewest_bins(rest, capacity, option) for option in [*fitting, (*loads, first)])
+    options = [(*loads[:at], load + first, *loads[at + 1 :]) for at, load in enumerate((*loads, 0))]
+    return min(fewest_bins(rest, capacity, option) for option in options if max(option) <= capacity)
 
 
 @settings(max_examples=300, deadline=None, database=None)

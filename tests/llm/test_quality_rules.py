@@ -53,14 +53,16 @@ def test_the_first_matching_rule_is_reported(spark):
 def test_learned_rules_hold_on_unseen_labels(spark, sample_dir):
     docs, known = queries.read_documents(spark, sample_dir), queries.read_labels(spark, sample_dir)
     rules = learn_quality_rules(docs, known.where(F.col("doc_id") % 3 > 0))
-    unseen = table_of(apply_quality_rules(docs, rules).join(known, "doc_id").where("doc_id % 3 = 0 AND NOT base_failed"))
+    judged = apply_quality_rules(docs, rules).where("doc_id % 3 = 0 AND NOT base_failed")
+    unseen = table_of(judged.join(known, "doc_id"))
     kept = unseen.groupby("quality")["kept"].mean()
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 
 
 def test_without_usable_labels_only_the_fixed_rules_apply(spark):
     docs = documents(spark, odd_rows())
-    assert learn_quality_rules(docs, labels(spark, "quality", [(5, None), (None, 0), (8, 1), (8, 1), (1, 0)])).rules == ()
+    known = labels(spark, "quality", [(5, None), (None, 0), (8, 1), (8, 1), (1, 0)])
+    assert learn_quality_rules(docs, known).rules == ()
     assert apply_quality_rules(docs, DecisionList()).where("kept = base_failed").count() == 0
 
 

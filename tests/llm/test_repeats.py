@@ -59,7 +59,8 @@ def check_suffix_array(data: bytes):
     assert order.tolist() == sorted(range(len(data)), key=lambda at: data[at:])
     previous, common = permuted_common_prefixes(text, order)
     assert previous[order[1:]].tolist() == order[:-1].tolist()
-    assert common.tolist() == [len(os.path.commonprefix([data[at:], data[other:]])) for at, other in enumerate(previous)]
+    prefixes = (os.path.commonprefix([data[at:], data[other:]]) for at, other in enumerate(previous))
+    assert common.tolist() == list(map(len, prefixes))
 
 
 @settings(max_examples=200, deadline=None, database=None)

@@ -20,13 +20,14 @@ HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP00" * 2
 PIECES = [
     *("token", "PassWord", "passwd", "API_KEY", "apikey", "ſecret", "secret", "AKIA", "Bearer ", "ghp_", "db://me:"),
-    *("=", ":", " = ", '"', "'", " ", "\n", "@", "😀", "İ", "short", "long-enough", HEX, HEX[1:], ACCESS, ACCESS[:15]),
+    *"=:\"' \n@😀İ﻿",
+    *(" = ", "short", "long-enough", HEX, HEX[1:], ACCESS, ACCESS[:15]),
 ]
 
 
 def brute_force(text: str | None, rules=RULES) -> list[dict]:
     found = [
-        {"start": match.start(), "rule": n, "end": match.end(), "secret_start": match.start(rule.group), "kind": rule.kind}
+        dict(start=match.start(), rule=n, end=match.end(), secret_start=match.start(rule.group), kind=rule.kind)
         for n, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -100,7 +101,8 @@ def test_redaction_replaces_just_the_secrets(spark):
         return text and "".join(mark if at in hidden else text[at] for at, mark in enumerate(marked))
 
     rows = tricky_rows()
-    assert_rows(ids_and_texts(redact_secrets(documents(spark, rows))), [(doc_id, redacted(text)) for doc_id, text in rows])
+    cleaned = ids_and_texts(redact_secrets(documents(spark, rows)))
+    assert_rows(cleaned, [(doc_id, redacted(text)) for doc_id, text in rows])
 
 
 def test_redaction_updates_the_length_of_changed_rows(spark):
@@ -114,7 +116,8 @@ def test_the_query_agrees_with_a_full_scan(spark, sample_dir, sample_rows):
         found = brute_force(text)
         listed = [(f["rule"], f"{f['kind']}:{f['start']}:{f['end']}") for f in found]
         counts = [sum(rule == n for rule, _ in listed) for n in range(3)]
-        return doc_id, *counts, sha256(",".join(span for rule, span in listed if rule < 3)), ",".join(s for _, s in listed)
+        base = ",".join(span for rule, span in listed if rule < 3)
+        return doc_id, *counts, sha256(base), ",".join(span for _, span in listed)
 
     assert_rows(queries.secret_findings(spark, sample_dir), [expected(*row) for row in sample_rows])
 

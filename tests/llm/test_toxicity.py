@@ -46,7 +46,8 @@ def test_transitions_carry_a_span_over_tokens_that_say_nothing():
 @pytest.fixture(scope="module")
 def model(spark):
     copied = f"{insulting(7)} bystander"
-    rows = [(n, insulting(n) if n % 4 == 0 else prose(n, 60)) for n in range(400)] + [(400 + n, copied) for n in range(30)]
+    rows = [(n, insulting(n) if n % 4 == 0 else prose(n, 60)) for n in range(400)]
+    rows += [(400 + n, copied) for n in range(30)]
     known = [(n, int(n % 4 == 0 or n >= 400)) for n in range(430)] + [(None, 1), (1, None)]
     return toxicity.fit_toxicity(documents(spark, rows), labels(spark, "toxic", known))
 

@@ -51,7 +51,7 @@ def odd_rows() -> Rows:
         (None, None),
         (-9, f"{prose(6, 30)} {passage} {prose(7, 30)}"),
         (2**62, f"{passage} {prose(8, 50)}"),
-        (11, "İstanbul ẞ ΣΑΣ é   x  y\u0085 z 中文 😀 \x00 it's <|endoftext|>  <|startoftext|> ﻿"),
+        (11, "İstanbul ẞ ΣΑΣ e\u0301 \u00a0 x\u2003 y\u0085 z 中文 😀 \x00 it's <|endoftext|>  <|startoftext|> \ufeff"),
         (12, "ha " * 300 + "a" * 700),
         (13, f"{prose(9, 60_000)}\n{passage}"),
     ]
@@ -59,9 +59,8 @@ def odd_rows() -> Rows:
 
 def documents(spark: SparkSession, rows: Rows, partitions: int = 3) -> DataFrame:
     """The rows as documents, followed by the ``CLASHING`` columns, which are all null."""
-    table = pa.table(
-        {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    )
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    table = pa.table({"doc_id": ids, "text": texts})
     extras = [F.lit(None).cast("string").alias(name) for name in CLASHING]
     return spark.createDataFrame(table).repartition(partitions).select("*", *extras)
 
