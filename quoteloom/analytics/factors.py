@@ -63,7 +63,11 @@ def factors(returns: DataFrame, count: int = 3) -> DataFrame:
         return no_rows(returns.sparkSession, _FACTORS)
 
     def multiply(trial: np.ndarray) -> np.ndarray:
-        return series.sum_over_symbols(units, calendar, lambda matrix: matrix.T @ (matrix @ trial), trial.shape)
+        def product(batch: pa.RecordBatch) -> np.ndarray:
+            matrix, _ = series.by_calendar(batch, calendar)
+            return matrix.T @ (matrix @ trial)
+
+        return series.sum_over_symbols(units, product, trial.shape)
 
     strengths, directions = _leading_eigenpairs(multiply, len(calendar), count)
     shares = strengths / units.count()

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from quoteloom import schemas
 from quoteloom.jobs import maintenance, prices, revisions, sentiment, ticks
+from quoteloom.jobs.publishing import Collections
 from quoteloom.operators.prices import closes
 from quoteloom.operators.trades import FLUSH_SECONDS
 from quoteloom.plans import catalog
@@ -59,6 +60,7 @@ _OPTIONS = {
     "--once": {"action": "store_true", "help": "take what has landed so far, then stop"},
     "--data": {"required": True, "help": "folder of the eight input tables"},
     "--output": {"help": "folder to append the rows to, instead of showing the first ones"},
+    "--target": {"required": True, "help": "new folder for the collections"},
     "stream": {"choices": _STREAMS},
     "query": {"choices": catalog.queries(), "metavar": "QUERY", "help": "a name from list-queries"},
 }
@@ -256,6 +258,13 @@ def read_table(run: Run):
     return run.table.read().withColumnsRenamed(run.field_names)
 
 
+@_command("--warehouse", "--target")
+def publish_collections(run: Run):
+    """Publish prices, sentiment and bars as JSON documents under their readers' field names."""
+    stores = run.warehouse.raw_prices, run.warehouse.sentiments, run.warehouse.bars
+    return Collections(*(store.read().drop("at_time") for store in stores), run.args.target).publish()
+
+
 @_command("--warehouse", "--table")
 def list_obsolete(run: Run):
     """List the paths that a table no longer reads."""

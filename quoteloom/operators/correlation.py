@@ -31,16 +31,20 @@ _CANCELLATION = 1e-5
 
 
 def unit_series(returns: DataFrame) -> DataFrame:
-    """The gathered returns of each symbol that can have a correlation, centred and scaled to length 1."""
+    """The gathered returns of each symbol that can have a correlation, centred and scaled to length 1.
+
+    ``deviation`` is the standard deviation that they had before.
+    """
     gathered = series.gather(
         returns,
         "day_return",
         F.avg("day_return").alias("mean"),
-        F.sqrt(F.var_pop("day_return") * F.count("*")).alias("length"),
+        F.stddev_pop("day_return").alias("deviation"),
+        F.count("*").alias("returns"),
         (varies("day_return") & (F.count("*") >= MIN_RETURNS)).alias("usable"),
     )
-    scaled = F.transform("values", lambda value: (value - F.col("mean")) / F.col("length"))
-    return materialize(gathered.where("usable").select("company", "days", scaled.alias("values")))
+    scaled = F.transform("values", lambda value: (value - F.col("mean")) / (F.col("deviation") * F.sqrt("returns")))
+    return materialize(gathered.where("usable").select("company", "days", scaled.alias("values"), "deviation"))
 
 
 def calendar_of(units: DataFrame) -> np.ndarray:

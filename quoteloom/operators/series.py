@@ -56,12 +56,12 @@ def by_calendar(series: pa.RecordBatch, calendar: np.ndarray) -> tuple[np.ndarra
 
 
 def sum_over_symbols(
-    series: DataFrame, calendar: np.ndarray, term: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
+    series: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of ``term``, an array of ``shape``, over the symbol-by-day matrices of all batches of series."""
+    """The sum of ``term``, an array of ``shape``, over all batches of series. Tasks add up their own."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((term(by_calendar(batch, calendar)[0]) for batch in in_steps(batches)), np.zeros(shape))
+        total = sum(map(term, in_steps(batches)), np.zeros(shape))
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
 

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.analytics import indicators
-from quoteloom.experiments import anomalies, backtests, clusters, forecasts, garch, pairs, walk_forward
+from quoteloom.experiments import (
+    anomalies,
+    backtests,
+    clusters,
+    forecasts,
+    garch,
+    orders,
+    pairs,
+    portfolios,
+    walk_forward,
+)
 from quoteloom.plans import sql
 from quoteloom.plans.inputs import Inputs
 from quoteloom.runtime import scratch_path
@@ -114,10 +124,45 @@ def sentiment_return_regression(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def pairs_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlated pairs, whether their spread reverts, and what trading it earns on later days."""
+    """The correlated pairs whose spread reverts, and what trading it earns on later days."""
     return pairs.backtest(_split_adjusted_closes(Inputs(spark, data_dir)))
 
 
+def portfolio_rebalance_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily equity of one account that rotates weekly into the strongest symbols and pays for its trades."""
+    return portfolios.momentum_rotation(Inputs(spark, data_dir).closes)
+
+
+def minimum_variance_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of all symbols, without short sales, whose daily return varies least."""
+    return portfolios.minimum_variance(Inputs(spark, data_dir).returns)
+
+
+def order_fill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of an order on yesterday's sentiment the stored bars would have filled, and at what price."""
+    data = Inputs(spark, data_dir)
+    return orders.replay_orders(orders.sentiment_orders(data.sentiments), data.bars)
+
+
+ORDER_FILL_REPLAY_SQL = f"""
+WITH {sql.MENTIONS}, {sql.BARS},
+orders AS (
+    SELECT company, utc_day + 1 AS utc_day, if(tone > 0, 'buy', 'sell') AS side FROM mention_days m
+    WHERE tone <> 0 AND m.utc_day + 1 IN (SELECT utc_day FROM bars)
+),
+met AS (
+    SELECT *, greatest(floor(volume / 10), 0) AS offer,
+           sum(offer) OVER (PARTITION BY company, utc_day ORDER BY seconds_timestamp, row_id) AS offered,
+           least(offered, 1000) - least(offered - offer, 1000) AS shares
+    FROM bars WHERE seconds_timestamp - epoch(utc_day) BETWEEN 48600 AND 71999
+)
+SELECT company, utc_day, side, coalesce(sum(shares), 0)::BIGINT AS filled, {sql.FIRST_PRICE} AS arrival_price,
+       sum(shares * price) / nullif(sum(shares), 0) AS fill_price,
+       max(seconds_timestamp) FILTER (shares > 0) AS last_fill_second
+FROM orders LEFT JOIN met USING (company, utc_day) GROUP BY ALL
+"""
+
+
 def next_day_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the held-out days, the learned probability that each symbol closes higher."""
     data = Inputs(spark, data_dir)

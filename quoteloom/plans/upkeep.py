@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quoteloom import schemas
 from quoteloom.functions.times import DAY, epoch_day, iso_date
 from quoteloom.jobs import maintenance, prices, revisions
+from quoteloom.jobs.publishing import Collections
 from quoteloom.operators.prices import current_candles, daily_changes
 from quoteloom.plans import sql
 from quoteloom.plans.inputs import Inputs
@@ -217,3 +218,40 @@ DOCUMENT_EXPORT_ROUNDTRIP_SQL = f"""
 SELECT row_id, company, seconds_timestamp, {sql.date_of("seconds_timestamp")}::VARCHAR AS utc_date, {sql.BLEND}
 FROM stored_sentiments
 """
+
+
+def collector_collections_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The stores published as four collections of JSON documents, and a profile of their fields as read back.
+
+    They go below ``target``, by default to scratch space.
+    """
+    data = Inputs(spark, data_dir)
+    stores = data["raw_daily_prices"], data["stored_sentiments"], data["stored_bars"]
+    collections = Collections(*stores, target or scratch_path(spark, "collections"))
+    collections.publish()
+    return collections.field_profile()
+
+
+_FIELD_VALUES = """
+    SELECT '{x}' AS collection_name, *, number IS NOT NULL AS is_filled
+    FROM (SELECT company, COLUMNS(lambda name: name NOT IN ('company', 'row_id', 'price_date'))::DOUBLE FROM {x})
+    UNPIVOT INCLUDE NULLS (number FOR field_name IN (COLUMNS(* EXCLUDE company)))"""
+
+COLLECTOR_COLLECTIONS_EXPORT_SQL = f"""
+WITH {sql.CLOSES},
+raw_prices AS (SELECT * RENAME (day_timestamp AS timestamp) FROM raw_daily_prices),
+processed_prices AS (SELECT * RENAME (day_timestamp AS timestamp) FROM ({sql.changes_of("current_candles")})),
+sentiments AS (
+    SELECT * RENAME (positive_mention AS positiveMention, negative_mention AS negativeMention,
+                     positive_score AS positiveScore, negative_score AS negativeScore)
+    FROM stored_sentiments
+),
+bars AS (FROM stored_bars),
+fields AS (
+    {sql.each(("raw_prices", "processed_prices", "sentiments", "bars"), _FIELD_VALUES, " UNION ALL ")}
+    UNION ALL SELECT 'processed_prices', company, 'date', NULL, price_date IS NOT NULL FROM processed_prices
+)
+SELECT collection_name, company, field_name, count(*) AS documents, count(*) FILTER (is_filled) AS filled,
+       min(number) AS least_value, max(number) AS greatest_value
+FROM fields GROUP BY ALL
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 from pathlib import Path
 
@@ -51,6 +52,16 @@ def test_documents_of_another_store_are_imported_under_new_ids(call, warehouse,
     assert_rows(warehouse.spark.read.parquet(f"{tmp_path}/out").select("timestamp"), [(86400,)] * 2)
 
 
+def test_collections_are_published_once(call, warehouse, tmp_path, capsys):
+    call("import-history HERE --table raw_prices IN=raw_daily_prices")
+    call(f"publish-collections HERE --target {tmp_path}/out")
+    assert f"'raw_prices': {warehouse.raw_prices.read().count()}" in capsys.readouterr().out
+    lines = [line for path in tmp_path.glob("out/raw_prices/*.json") for line in path.read_text().splitlines()]
+    assert {tuple(json.loads(line)) for line in lines} == {("company", "timestamp", "c", "o", "l", "h", "v")}
+    with pytest.raises(FileExistsError, match="raw_prices, processed_prices"):
+        call(f"publish-collections HERE --target {tmp_path}/out")
+
+
 def test_sentiment_from_load_to_export(call, spark, awkward_dir, tmp_path):
     call("load-sentiment HERE SYMBOLS IN=sentiment_responses --end 2022-10-21")
     call("backfill-sentiment HERE SYMBOLS IN=sentiment_responses")
