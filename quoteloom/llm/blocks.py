@@ -27,9 +27,15 @@ def blocks(
             row = stop
 
 
-def map_blocks(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_blocks(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, size: int = BLOCK_BYTES
+) -> DataFrame:
     """Apply ``function`` to each block of rows with a binary ``text``. It returns the columns of ``schema``."""
-    return rows.mapInArrow(lambda batches: (pa.record_batch(function(block)) for block in blocks(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(function(block)) for block in blocks(batches, size=size))
+
+    return rows.mapInArrow(apply, schema)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

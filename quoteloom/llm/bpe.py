@@ -17,12 +17,12 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from quoteloom.llm.blocks import RollingHash, Strings, blocks, bounds_of, map_blocks, owner_at, ranges
+from quoteloom.llm.blocks import RollingHash, Strings, bounds_of, map_blocks, owner_at, ranges
 from quoteloom.llm.cluster import salted_lookup, stash
 from quoteloom.llm.corpus import KEY, KEY_FIELDS, bytes_of
-from quoteloom.llm.word_encoder import ENCODING_BLOCK_BYTES, ID_TYPE, WordEncoder, read_tokenizer
+from quoteloom.llm.merges import ID_TYPE
+from quoteloom.llm.word_encoder import ENCODING_BLOCK_BYTES, WordEncoder
 
 CHUNK_BYTES = 512
 
@@ -65,13 +65,11 @@ def _listed_chunks(block: pa.RecordBatch, texts: Strings) -> tuple[pa.StructArra
     return chunks, origins + chunks.field("start").to_numpy()
 
 
-def _encode_shared(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for block in blocks(batches, size=ENCODING_BLOCK_BYTES):
-        encoder, texts = encoder or WordEncoder(definition), Strings.of(block["text"])
-        chunks, starts = _listed_chunks(block, texts)
-        ids = _encode_ranges(encoder, texts, starts, starts + chunks.field("length").to_numpy())
-        yield pa.record_batch({"digest": chunks.field("digest"), "ids": _compressed(ids)})
+def _encode_shared(encoder: WordEncoder, block: pa.RecordBatch) -> dict:
+    texts = Strings.of(block["text"])
+    chunks, starts = _listed_chunks(block, texts)
+    ids = _encode_ranges(encoder, texts, starts, starts + chunks.field("length").to_numpy())
+    return {"digest": chunks.field("digest"), "ids": _compressed(ids)}
 
 
 def _compressed(values: Iterable[bytes]) -> pa.Array:
@@ -101,7 +99,7 @@ def _repairs(encoder: WordEncoder, texts: Strings, bounds: np.ndarray) -> dict[i
     return repairs
 
 
-def _encode_block(encoder: WordEncoder, block: pa.RecordBatch, chunk_bytes: int) -> pa.RecordBatch:
+def _encode_block(encoder: WordEncoder, block: pa.RecordBatch, chunk_bytes: int) -> dict:
     texts = Strings.of(pa.array(_decompressed(block["text"]), pa.binary()))
     bounds = chunk_bounds(texts, chunk_bytes)
     shared, starts = _listed_chunks(block, texts)
@@ -116,17 +114,15 @@ def _encode_block(encoder: WordEncoder, block: pa.RecordBatch, chunk_bytes: int)
         tail, head, seam = repairs.get(chunk, (b"", b"", b""))
         ids[len(ids) - len(tail) :] = seam + chunk_ids[chunk][len(head) :]
         ends.append(len(ids) // ID_TYPE.itemsize)
-    return pa.record_batch(
-        {
-            "doc_id": block["doc_id"],
-            "ids": pa.ListArray.from_arrays(np.array(ends, np.int32)[first_chunk], np.frombuffer(ids, "<i4")),
-            "n_chunks": np.diff(first_chunk),
-            "n_reused": block["chunks"].value_lengths().fill_null(0).cast(pa.int64()),
-        }
-    )
+    return {
+        "doc_id": block["doc_id"],
+        "ids": pa.ListArray.from_arrays(np.array(ends, np.int32)[first_chunk], np.frombuffer(ids, "<i4")),
+        "n_chunks": np.diff(first_chunk),
+        "n_reused": block["chunks"].value_lengths().fill_null(0).cast(pa.int64()),
+    }
 
 
-def _with_shared_chunks(docs: DataFrame, definition: str, chunk_bytes: int) -> DataFrame:
+def _with_shared_chunks(docs: DataFrame, encoder: WordEncoder, chunk_bytes: int) -> DataFrame:
     """``doc_id`` and the compressed ``text``, with the start and ids of its ``chunks`` that occur more than once."""
     texts = bytes_of(docs)
     schema = f"{KEY_FIELDS}, start long, length long, digest binary"
@@ -136,30 +132,31 @@ def _with_shared_chunks(docs: DataFrame, definition: str, chunk_bytes: int) -> D
     shared = places.groupBy("digest").agg(first_place, F.count("*").alias("places")).where("places > 1")
     wanted = F.collect_list(F.struct("start", "length", "digest")).alias("chunks")
     sources = texts.join(shared.select("digest", "place.*").groupBy(*KEY).agg(wanted), KEY)
-    encoded = stash(sources.mapInArrow(partial(_encode_shared, definition), "digest binary, ids binary"), "chunk-ids")
+    encoded = map_blocks(sources, partial(_encode_shared, encoder), "digest binary, ids binary", ENCODING_BLOCK_BYTES)
 
     def compress(block: pa.RecordBatch) -> dict:
         ids = {name: block[name] for name in ("doc_id", *KEY)}
         return {**ids, "text": _compressed(Strings.of(block["text"]).to_list())}
 
-    reused = salted_lookup(places, encoded, "digest", KEY).where("ids IS NOT NULL")
+    reused = salted_lookup(places, stash(encoded, "chunk-ids"), "digest", KEY).where("ids IS NOT NULL")
     reused = reused.groupBy(*KEY).agg(F.collect_list(F.struct("start", "ids")).alias("chunks"))
     return map_blocks(texts, compress, f"doc_id long, {KEY_FIELDS}, text binary").join(reused, KEY, "left").drop(*KEY)
 
 
-def _encoded(
-    definition: str, chunk_bytes: int, decoding: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for block in blocks(batches, size=ENCODING_BLOCK_BYTES // 4):
-        encoder = encoder or WordEncoder(definition)
-        encoded = _encode_block(encoder, block, chunk_bytes)
-        yield encoded.append_column("text", _decoded(encoder.tokenizer, encoded["ids"])) if decoding else encoded
+def _encoded(docs: DataFrame, tokenizer_path: str, chunk_bytes: int, with_text: bool) -> DataFrame:
+    encoder = WordEncoder(tokenizer_path)
+
+    def encode_block(block: pa.RecordBatch) -> dict:
+        columns = _encode_block(encoder, block, chunk_bytes)
+        return columns | {"text": _decoded(encoder, columns["ids"])} if with_text else columns
+
+    schema = f"{_ENCODED_FIELDS}, text string" if with_text else _ENCODED_FIELDS
+    return map_blocks(_with_shared_chunks(docs, encoder, chunk_bytes), encode_block, schema, ENCODING_BLOCK_BYTES // 2)
 
 
-def _decoded(tokenizer: Tokenizer, ids: pa.ListArray) -> pa.Array:
+def _decoded(encoder: WordEncoder, ids: pa.ListArray) -> pa.Array:
     lists = ids.to_numpy(zero_copy_only=False)
-    return pa.array([tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in lists], pa.string())
+    return pa.array([encoder.tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in lists], pa.string())
 
 
 def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -169,26 +166,21 @@ def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES)
     text become their ids, and nothing is truncated or padded. A null or empty text has no ids. ``chunk_bytes`` is
     the mean length of a chunk, on which the ids do not depend.
     """
-    definition = read_tokenizer(tokenizer_path)
-    chunked = _with_shared_chunks(docs, definition, chunk_bytes)
-    return chunked.mapInArrow(partial(_encoded, definition, chunk_bytes, False), _ENCODED_FIELDS)
+    return _encoded(docs, tokenizer_path, chunk_bytes, with_text=False)
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """:func:`encode` with the ``text`` that :func:`decode` makes of the ids, in the same pass."""
-    definition = read_tokenizer(tokenizer_path)
-    chunked = _with_shared_chunks(docs, definition, chunk_bytes)
-    return chunked.mapInArrow(partial(_encoded, definition, chunk_bytes, True), f"{_ENCODED_FIELDS}, text string")
+    return _encoded(docs, tokenizer_path, chunk_bytes, with_text=True)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and the ``text`` of each row's ``ids``, special tokens included. Null and unknown ids are skipped."""
-    definition = read_tokenizer(tokenizer_path)
+    encoder = WordEncoder(tokenizer_path)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": _decoded(tokenizer, batch["ids"])})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": _decoded(encoder, batch["ids"])})
 
     ids = F.filter(F.coalesce(F.col("ids").cast("array<int>"), F.array()), lambda token: token >= 0)
     rows = encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))

@@ -8,19 +8,19 @@ again. A new packing is taken only if it is no longer than the old one, so no ex
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.blocks import Strings, blocks, bounds_of, group_starts, owners, ranges
+from quoteloom.llm.blocks import Strings, bounds_of, group_starts, map_blocks, owners, ranges
 from quoteloom.llm.cluster import dealt, group_count, stash
 from quoteloom.llm.corpus import bytes_of
-from quoteloom.llm.word_encoder import ENCODING_BLOCK_BYTES, ID_TYPE, WordEncoder, read_tokenizer
+from quoteloom.llm.merges import ID_TYPE
+from quoteloom.llm.word_encoder import ENCODING_BLOCK_BYTES, WordEncoder
 
 CAPACITY = 2048
 PARTITION_PIECES = 50_000
@@ -29,7 +29,7 @@ EXCHANGES = 4
 _PLACED_FIELDS = "item long, length long, sequence_id long, offset long, room long, partition long, gap long"
 
 
-def _pieces(block: pa.RecordBatch, encoder: WordEncoder, capacity: int, end_id: int) -> pa.RecordBatch:
+def _pieces(block: pa.RecordBatch, encoder: WordEncoder, capacity: int, end_id: int) -> dict:
     encoded = encoder.encode(Strings.of(block["text"]))
     ids = np.insert(encoded.data.view(ID_TYPE), encoded.bounds[1:] // ID_TYPE.itemsize, end_id)
     tokens = np.diff(encoded.bounds) // ID_TYPE.itemsize + 1
@@ -38,9 +38,7 @@ def _pieces(block: pa.RecordBatch, encoder: WordEncoder, capacity: int, end_id:
     end = tokens[row] - (counts[row] - 1 - piece) * capacity
     length = np.minimum(end, capacity)
     pieces = Strings(ids.view(np.uint8), bounds_of(length) * ID_TYPE.itemsize).to_arrow()
-    return pa.record_batch(
-        {"doc_id": block["doc_id"].take(row), "piece": piece, "start": end - length, "length": length, "ids": pieces}
-    )
+    return {"doc_id": block["doc_id"].take(row), "piece": piece, "start": end - length, "length": length, "ids": pieces}
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -49,16 +47,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     Per piece: ``doc_id``, its number ``piece``, the ``start`` in its document, its ``length`` and its ``ids`` as
     little-endian 32-bit numbers. A null or empty text is one piece that holds ``end_id`` alone.
     """
-    definition = read_tokenizer(tokenizer_path)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for block in blocks(batches, size=ENCODING_BLOCK_BYTES):
-            encoder = encoder or WordEncoder(definition)
-            yield _pieces(block, encoder, capacity, end_id)
-
-    texts = bytes_of(docs).select("doc_id", "text")
-    return texts.mapInArrow(cut, "doc_id long, piece long, start long, length long, ids binary")
+    cut = partial(_pieces, encoder=WordEncoder(tokenizer_path), capacity=capacity, end_id=end_id)
+    schema = "doc_id long, piece long, start long, length long, ids binary"
+    return map_blocks(bytes_of(docs).select("doc_id", "text"), cut, schema, ENCODING_BLOCK_BYTES)
 
 
 def lower_bound(counts: np.ndarray) -> int:

@@ -1,28 +1,30 @@
-"""Encoding text inside a task, so that the tokenizer sees each distinct word only once."""
+"""Encoding a block of texts inside a task, so that each distinct word is encoded only once."""
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from quoteloom.llm.blocks import Strings
+from quoteloom.llm.merges import ID_TYPE, Merges
 
-ID_TYPE = np.dtype("<u4")
 ENCODING_BLOCK_BYTES = 2 * 1024 * 1024
 
-_CACHED_WORDS = 300_000
-_LONGEST_CACHED = 64
+_LONGEST_PLAIN_WORD = 32
 _WORDS_PER_CALL = 4096
 
-# Steps of a tokenizer that never look across a space that ends a word.
-_WORD_LOCAL_STEPS = {"NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel", "Whitespace", "WhitespaceSplit"}
-_PROBE = "It's 12 345,6 naïve  Cafés - (a b) ... \n\n x\ty 's 中 文 ! ? \u00a0 end \n"
+# Steps of a tokenizer that can work word by word, and a text on which a tokenizer must show that its own do.
+_WORD_LOCAL_STEPS = {"NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel"}
+_PROBE = "It's 12 345,6 naïve  Cafés - (a b) ... \n\n x\ty 's end.\nNew_line3 中 文 ! ?\r\n  e-mail\n(so)\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,64 +40,109 @@ def _step_types(step: dict | None) -> Iterator[str]:
         yield step["type"]
 
 
-def read_tokenizer(path: str) -> str:
-    """The definition in a file of the ``tokenizers`` library. It travels with the tasks, so executors need no copy.
+def _is_byte_level(parts: dict) -> bool:
+    """Whether a tokenizer file has plain byte-level merges, and no added token that could be part of a word."""
+    model, steps = parts["model"], {*_step_types(parts["normalizer"]), *_step_types(parts["pre_tokenizer"])}
+    extras = [model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    for added in parts["added_tokens"]:
+        extras += [added["lstrip"], added["rstrip"], added["single_word"], added["content"].strip().isalpha()]
+    return model["type"] == "BPE" and {"ByteLevel"} <= steps <= _WORD_LOCAL_STEPS and not any(extras)
 
-    Raises ``ValueError`` for a tokenizer whose tokens may depend on text beyond the end of a word.
-    """
-    definition = Path(path).read_text(encoding="utf-8")
-    parts, encoder = json.loads(definition), WordEncoder(definition)
-    steps = {*_step_types(parts["normalizer"]), *_step_types(parts["pre_tokenizer"])}
-    by_word = encoder.encode(Strings.of(pa.array([_PROBE]))).data.view(ID_TYPE).tolist()
-    whole = encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    if not parts["pre_tokenizer"] or not steps <= _WORD_LOCAL_STEPS or by_word != whole:
-        raise ValueError(f"The tokenizer in {path} does not encode a text word by word.")
-    return definition
+
+def _ending_in(characters: Iterable[str]) -> np.ndarray:
+    """For any last two bytes of a text, whether they are how one of the characters ends."""
+    table = np.zeros((256, 256), bool)
+    for character in characters:
+        table[..., *character.encode()[-2:]] = True
+    return table
 
 
 class WordEncoder:
-    """Gives exactly the tokenizer's ids, without added special tokens, truncation or padding.
+    """Gives exactly the ids of the tokenizer in a file, without added special tokens, truncation or padding.
 
-    A word here runs up to a space that follows anything but white space. Byte-pair tokenizers start afresh there,
-    so a text's ids are those of its words in a row. Malformed UTF-8 is read as U+FFFD.
+    A byte-level tokenizer starts afresh where white space begins, where letters end and after a lone line break, so
+    a text's ids are those of such words in a row. Words of plain letters are merged here, all at once; the few others
+    go to the ``tokenizers`` library. Malformed UTF-8 is read as U+FFFD. The encoder travels with the tasks, so
+    executors need no copy of the file.
+
+    Raises ``ValueError`` for a tokenizer of another kind.
     """
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._may_be_space = np.zeros((256, 256), bool)
-        self._may_be_space[:, :33] = True
-        for space in filter(str.isspace, map(chr, range(0x80, 0x3001))):
-            self._may_be_space[tuple(space.encode()[-2:])] = True
+    def __init__(self, path: str):
+        self._definition = Path(path).read_text(encoding="utf-8")
+        parts = json.loads(self._definition)
+        refusal = f"The tokenizer in {path} is not byte-level BPE that encodes a text word by word."
+        if not _is_byte_level(parts):
+            raise ValueError(refusal)
+        self._merges = Merges(parts["model"])
+        self._lowers = self._pieces("A") == self._pieces("a")
+        self._keeps_space = self._pieces(" a") != self._pieces("a")
+
+        letters = self._plain_letters()
+        self._plain_word = f"^ ?[{letters}]+$"
+        self._is_letter = _ending_in(letters)
+        self._may_be_space = _ending_in(filter(str.isspace, map(chr, range(0x3001))))
+        reserved = "".join(token["content"] for token in parts["added_tokens"])
+        self._may_begin_word = np.array([byte < 128 and chr(byte) not in letters + reserved for byte in range(256)])
+
+        probe = Strings.of(pa.array([_PROBE]))
+        words = Strings(probe.data, self.word_bounds(probe)).to_list()
+        if [piece for word in words for piece in self._pieces(word.decode())] != self._pieces(_PROBE):
+            raise ValueError(refusal)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "tokenizer"}
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _pieces(self, text: str) -> list[str]:
+        normalised = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    def _plain_letters(self) -> str:
+        """The Latin, Greek and Cyrillic letters that are merged here just as the library would."""
+        letters = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+        probes = pa.array([f" a{letter}{letter}a" for letter in letters])
+        return "".join(compress(letters, pc.equal(self._plain_ids(probes), self._library_ids(probes)).to_pylist()))
 
     def word_bounds(self, texts: Strings) -> np.ndarray:
         """Where the words begin, and where the last one ends. The bounds of the texts are among them."""
+        signs = np.flatnonzero(self._may_begin_word.take(texts.data))
+        before = tuple(texts.data.take(signs - back, mode="clip") for back in (2, 1))
         is_bound = np.zeros(len(texts.data) + 1, bool)
-        spaces = np.flatnonzero(texts.data == 32)
-        before = (texts.data.take(spaces - back, mode="clip") for back in (2, 1))
-        is_bound[spaces] = ~self._may_be_space[tuple(before)]
+        is_blank = (texts.data[signs] == ord(" ")) | (is_break := texts.data[signs] == ord("\n"))
+        is_bound[signs] = np.where(is_blank, ~self._may_be_space[before], self._is_letter[before])
+        line_starts = signs[is_break & is_bound[signs]] + 1
+        is_bound[line_starts] |= self._is_letter[0, texts.data.take(line_starts, mode="clip")]
         is_bound[texts.bounds] = True
         return np.flatnonzero(is_bound)
 
-    def _tokenize(self, words: list[bytes]) -> Iterator[bytes]:
+    def _plain_ids(self, words: pa.Array) -> pa.Array:
+        words = words if self._keeps_space else pc.ascii_ltrim(words, " ")
+        return self._merges.apply(Strings.of(pc.utf8_lower(words) if self._lowers else words)).to_arrow()
+
+    def _library_ids(self, words: pa.Array) -> pa.Array:
+        encoded = [pa.array([], pa.binary())]
         for start in range(0, len(words), _WORDS_PER_CALL):
-            part = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
+            part = [word.decode(errors="replace") for word in Strings.of(words.slice(start, _WORDS_PER_CALL)).to_list()]
             encoding = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(part) + 1)) * ID_TYPE.itemsize
-            yield from Strings(np.array(encoding.ids, ID_TYPE).view(np.uint8), bounds).to_list()
+            encoded.append(Strings(np.array(encoding.ids, ID_TYPE).view(np.uint8), bounds).to_arrow())
+        return pa.concat_arrays(encoded)
 
     def encode(self, texts: Strings) -> Strings:
         """The ids of each text, as little-endian 32-bit numbers."""
         bounds = self.word_bounds(texts)
         words = Strings(texts.data, bounds).to_arrow().dictionary_encode()
-        distinct = Strings.of(words.dictionary).to_list()
-        encoded = list(map(self._known.get, distinct))
-        new = [number for number, ids in enumerate(encoded) if ids is None]
-        for number, ids in zip(new, self._tokenize([distinct[number] for number in new])):
-            encoded[number] = ids
-            if len(self._known) < _CACHED_WORDS and len(distinct[number]) <= _LONGEST_CACHED:
-                self._known[distinct[number]] = ids
-        ids = Strings.of(pa.array(encoded, pa.large_binary()).take(words.indices))
+        distinct = words.dictionary.view(pa.string())
+        is_short = pc.binary_length(distinct).to_numpy() <= _LONGEST_PLAIN_WORD
+        is_plain = is_short & pc.match_substring_regex(distinct, self._plain_word).to_numpy(zero_copy_only=False)
+        encoded = [self._library_ids(distinct.filter(~is_plain)), self._plain_ids(distinct.filter(is_plain))]
+        place = np.where(is_plain, len(encoded[0]) + is_plain.cumsum(), (~is_plain).cumsum()) - 1
+        ids = Strings.of(pa.concat_arrays(encoded).take(place[words.indices.to_numpy()]))
         return Strings(ids.data, ids.bounds[np.searchsorted(bounds, texts.bounds)])

@@ -4,13 +4,14 @@ import json
 import random
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from quoteloom.llm import bpe, queries
 from quoteloom.llm.blocks import Strings
-from quoteloom.llm.word_encoder import read_tokenizer, tokenizer_file
+from quoteloom.llm.word_encoder import WordEncoder, tokenizer_file
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import documents, odd_rows, prose, sha256
 
@@ -33,6 +34,17 @@ def test_repaired_joins_give_the_ids_of_the_whole_text(tight, name):
     assert_rows(result.select("doc_id", "ids", "text"), expected(name, rows))
 
 
+@pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
+def test_words_are_split_and_merged_as_the_library_does(name):
+    chance = random.Random(1)
+    signs = [*map(chr, range(0x600)), *map(chr, range(0x2000, 0x2070)), *PIECES * 40, *"etaoinshrAB.-" * 60]
+    texts = ["".join(chance.choices(signs, k=chance.randrange(40))) for _ in range(20_000)]
+    texts += [unit * times for unit in ("a", "in", " the", "é") for times in range(40)]
+    encoded = WordEncoder(tokenizer_file(name)).encode(Strings.of(pa.array(texts)))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoded.to_list()]
+    assert found == [ids for _, ids, _ in expected(name, enumerate(texts))]
+
+
 def test_a_passage_is_cut_alike_at_any_offset_and_reused(spark):
     passage = prose(1, 3000)
     rows = [(1, f"{prose(2, 7)} {passage}"), (2, f"{prose(3, 131)} {passage} end"), (3, prose(4, 3000))]
@@ -63,7 +75,7 @@ def test_a_tokenizer_that_looks_across_words_is_refused(tmp_path):
     definition["normalizer"] = {"type": "Prepend", "prepend": "x"}
     (path := tmp_path / "tokenizer.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="word by word"):
-        read_tokenizer(str(path))
+        WordEncoder(str(path))
 
 
 def test_the_query_agrees_with_the_tokenizer(spark, sample_dir, sample_rows):
