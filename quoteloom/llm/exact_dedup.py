@@ -23,7 +23,7 @@ _MERGE_WIDTHS = (256, 1)
 
 def text_digest(text: Column) -> Column:
     """The SHA-256 of the normalised text. The pattern skips single spaces, which are most of the white space."""
-    return F.unhex(F.sha2(F.regexp_replace(text, rf"{SPACE}{{2,}}|[\x09-\x0D]", " "), 256))
+    return F.unhex(F.sha2(F.regexp_replace(text, rf"{SPACE}(?:{SPACE}+|(?<!\x20))", " "), 256))
 
 
 def _merge(summaries: DataFrame, counters: int) -> DataFrame:
