@@ -160,8 +160,12 @@ def _uncrowded(finder: Finder, excerpts: DataFrame) -> Iterator[DataFrame]:
 
 
 def _lone_runs(finder: Finder, shard: pa.Table) -> pa.Table:
+    """The windows that occur once. An excerpt that has its anchor to itself has nothing to be compared with."""
     windows = shard["windows"].to_numpy()
-    lone = ~finder.repeated(shard) & np.repeat(shard["copies"].to_numpy() == 1, windows)
+    _, anchor, sharers = np.unique(shard["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+    lone = np.repeat(shard["copies"].to_numpy() == 1, windows)
+    if (has_rival := sharers[anchor] > 1).any():
+        lone[np.repeat(has_rival, windows)] &= ~finder.repeated(shard.filter(has_rival))
     first, end = runs(lone, bounds_of(windows))
     return _runs_table(shard, bounds_of(windows), first, end - first)
 
