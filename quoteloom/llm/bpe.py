@@ -27,6 +27,7 @@ from quoteloom.llm.word_encoder import ENCODING_BLOCK_BYTES, WordEncoder
 CHUNK_BYTES = 512
 
 _HASH_BYTES = 32
+_COMPRESSED_BLOCK_BYTES = ENCODING_BLOCK_BYTES // 2
 _ENCODED_FIELDS = "doc_id long, ids array<int>, n_chunks long, n_reused long"
 
 
@@ -65,20 +66,34 @@ def _listed_chunks(block: pa.RecordBatch, texts: Strings) -> tuple[pa.StructArra
     return chunks, origins + chunks.field("start").to_numpy()
 
 
-def _encode_shared(encoder: WordEncoder, block: pa.RecordBatch) -> dict:
-    texts = Strings.of(block["text"])
-    chunks, starts = _listed_chunks(block, texts)
-    ids = _encode_ranges(encoder, texts, starts, starts + chunks.field("length").to_numpy())
-    return {"digest": chunks.field("digest"), "ids": _compressed(ids)}
+def _compressed(values: Iterable[bytes], width: int = 1) -> pa.Array:
+    """Values made of ``width``-byte numbers, transposed so that like bytes are adjacent, and compressed.
+
+    Spark's fast shuffle codec would save a third of a text and little of its ids; this more than halves both.
+    """
+    planes = (np.frombuffer(value, np.uint8).reshape(-1, width).tobytes("F") for value in values)
+    return pa.array(map(zstandard.ZstdCompressor().compress, planes), pa.binary())
+
 
+def _decompressed(values: pa.Array, width: int = 1) -> list[bytes]:
+    planes = map(zstandard.ZstdDecompressor().decompress, Strings.of(values).to_list())
+    return [np.frombuffer(value, np.uint8).reshape(width, -1).tobytes("F") for value in planes]
 
-def _compressed(values: Iterable[bytes]) -> pa.Array:
-    """Spark's fast codec saves a third of a text and little of its ids; this one halves both."""
-    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, values), pa.binary())
 
+def _compress_texts(block: pa.RecordBatch) -> dict:
+    ids = {name: block[name] for name in ("doc_id", *KEY)}
+    return {**ids, "text": _compressed(Strings.of(block["text"]).to_list())}
 
-def _decompressed(values: pa.Array) -> list[bytes]:
-    return list(map(zstandard.ZstdDecompressor().decompress, Strings.of(values).to_list()))
+
+def _decompress_texts(block: pa.RecordBatch) -> Strings:
+    return Strings.of(pa.array(_decompressed(block["text"]), pa.binary()))
+
+
+def _encode_shared(encoder: WordEncoder, block: pa.RecordBatch) -> dict:
+    texts = _decompress_texts(block)
+    chunks, starts = _listed_chunks(block, texts)
+    ids = _encode_ranges(encoder, texts, starts, starts + chunks.field("length").to_numpy())
+    return {"digest": chunks.field("digest"), "ids": _compressed(ids, ID_TYPE.itemsize)}
 
 
 def _repairs(encoder: WordEncoder, texts: Strings, bounds: np.ndarray) -> dict[int, tuple[bytes, bytes, bytes]]:
@@ -100,12 +115,12 @@ def _repairs(encoder: WordEncoder, texts: Strings, bounds: np.ndarray) -> dict[i
 
 
 def _encode_block(encoder: WordEncoder, block: pa.RecordBatch, chunk_bytes: int) -> dict:
-    texts = Strings.of(pa.array(_decompressed(block["text"]), pa.binary()))
+    texts = _decompress_texts(block)
     bounds = chunk_bounds(texts, chunk_bytes)
     shared, starts = _listed_chunks(block, texts)
     reused = np.searchsorted(bounds, starts)
     own = np.setdiff1d(np.arange(len(bounds) - 1), reused)
-    chunk_ids = dict(zip(reused.tolist(), _decompressed(shared.field("ids"))))
+    chunk_ids = dict(zip(reused.tolist(), _decompressed(shared.field("ids"), ID_TYPE.itemsize)))
     chunk_ids.update(zip(own.tolist(), _encode_ranges(encoder, texts, bounds[own], bounds[own + 1])))
 
     repairs, first_chunk = _repairs(encoder, texts, bounds), np.searchsorted(bounds, texts.bounds)
@@ -124,23 +139,20 @@ def _encode_block(encoder: WordEncoder, block: pa.RecordBatch, chunk_bytes: int)
 
 def _with_shared_chunks(docs: DataFrame, encoder: WordEncoder, chunk_bytes: int) -> DataFrame:
     """``doc_id`` and the compressed ``text``, with the start and ids of its ``chunks`` that occur more than once."""
-    texts = bytes_of(docs)
     schema = f"{KEY_FIELDS}, start long, length long, digest binary"
-    places = stash(map_blocks(texts, partial(_places, chunk_bytes=chunk_bytes), schema), "chunks")
+    places = stash(map_blocks(bytes_of(docs), partial(_places, chunk_bytes=chunk_bytes), schema), "chunks")
+    texts = map_blocks(bytes_of(docs), _compress_texts, f"doc_id long, {KEY_FIELDS}, text binary")
 
     first_place = F.min(F.struct(*KEY, "start", "length")).alias("place")
     shared = places.groupBy("digest").agg(first_place, F.count("*").alias("places")).where("places > 1")
     wanted = F.collect_list(F.struct("start", "length", "digest")).alias("chunks")
     sources = texts.join(shared.select("digest", "place.*").groupBy(*KEY).agg(wanted), KEY)
-    encoded = map_blocks(sources, partial(_encode_shared, encoder), "digest binary, ids binary", ENCODING_BLOCK_BYTES)
-
-    def compress(block: pa.RecordBatch) -> dict:
-        ids = {name: block[name] for name in ("doc_id", *KEY)}
-        return {**ids, "text": _compressed(Strings.of(block["text"]).to_list())}
+    schema = "digest binary, ids binary"
+    encoded = map_blocks(sources, partial(_encode_shared, encoder), schema, _COMPRESSED_BLOCK_BYTES)
 
     reused = salted_lookup(places, stash(encoded, "chunk-ids"), "digest", KEY).where("ids IS NOT NULL")
     reused = reused.groupBy(*KEY).agg(F.collect_list(F.struct("start", "ids")).alias("chunks"))
-    return map_blocks(texts, compress, f"doc_id long, {KEY_FIELDS}, text binary").join(reused, KEY, "left").drop(*KEY)
+    return texts.join(stash(reused, "reused-ids"), KEY, "left").drop(*KEY)
 
 
 def _encoded(docs: DataFrame, tokenizer_path: str, chunk_bytes: int, with_text: bool) -> DataFrame:
@@ -151,7 +163,7 @@ def _encoded(docs: DataFrame, tokenizer_path: str, chunk_bytes: int, with_text:
         return columns | {"text": _decoded(encoder, columns["ids"])} if with_text else columns
 
     schema = f"{_ENCODED_FIELDS}, text string" if with_text else _ENCODED_FIELDS
-    return map_blocks(_with_shared_chunks(docs, encoder, chunk_bytes), encode_block, schema, ENCODING_BLOCK_BYTES // 2)
+    return map_blocks(_with_shared_chunks(docs, encoder, chunk_bytes), encode_block, schema, _COMPRESSED_BLOCK_BYTES)
 
 
 def _decoded(encoder: WordEncoder, ids: pa.ListArray) -> pa.Array:
