@@ -22,8 +22,7 @@ class Condition:
     is_above: bool
     threshold: float
 
-    def holds(self, values):
-        """The test, on an array or on a Spark column."""
+    def holds[Values: (Column, np.ndarray)](self, values: Values) -> Values:
         return values > self.threshold if self.is_above else values <= self.threshold
 
     def __str__(self) -> str:

@@ -68,9 +68,10 @@ def _posting() -> Column:
     return F.xxhash64(*KEY)
 
 
-def trigram_index(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
-    """Per ``shard`` of documents and given ``trigram``: the ``postings`` of the texts that hold it in any case.
+def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
+    """Per ``shard`` of documents and ``trigram``: the ``postings`` of the texts that hold it in any case.
 
+    By default every ASCII trigram is indexed, which pays if the index is stored and serves many sets of rules.
     Texts are first cut into overlapping tiles, so that reading a trigram never costs the length of a text.
     """
     shards = group_count(docs.count(), SHARD_DOCUMENTS.of(docs.sparkSession))
@@ -80,8 +81,8 @@ def trigram_index(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
         rows = rows.select("posting", "tile", F.explode(starts).alias("start"))
         rows = rows.select("posting", F.substring("tile", F.col("start"), F.lit(width + 2)).alias("tile"))
     rows = rows.select("posting", F.col("tile").cast("string").alias("trigram"))
-    rows = rows.where(F.col("trigram").isin(sorted(trigrams))).distinct()
-    by_shard = rows.groupBy(dealt(shards, "posting").alias("shard"), "trigram")
+    wanted = F.col("trigram").rlike(r"\p{ASCII}{3}") if trigrams is None else F.col("trigram").isin(sorted(trigrams))
+    by_shard = rows.where(wanted).distinct().groupBy(dealt(shards, "posting").alias("shard"), "trigram")
     return by_shard.agg(F.collect_list("posting").alias("postings"))
 
 
@@ -100,6 +101,7 @@ def candidates(index: DataFrame, queries: dict[int, Query]) -> DataFrame:
         F.struct(F.lit(rule).alias("rule"), _matching(query, F.col("lists")).alias("postings"))
         for rule, query in queries.items()
     ]
+    index = index.where(F.col("trigram").isin(sorted(trigrams_of(*queries.values()))))
     found = index.groupBy("shard").agg(lists).select(F.inline(F.array(*answers)))
     found = found.select("rule", F.explode("postings").alias("posting"))
     return found.groupBy("posting").agg(F.collect_list("rule").alias("rules"))
@@ -141,12 +143,12 @@ def _verified(text: Column, rule: Rule, number: int) -> Column:
     return _let(lengths(F.regexp_extract_all(text, pattern, 0)), located)
 
 
-def _with_findings(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _with_findings(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None = None) -> DataFrame:
     """``with_source(docs)`` with each row's ``findings``."""
     queries = {n: query for n, rule in enumerate(rules) if (query := trigram_query(rule.pattern)) != EVERYTHING}
     rows = with_source(docs)
     if queries:
-        index = trigram_index(docs, set().union(*map(trigrams_of, queries.values())))
+        index = trigram_index(docs, trigrams_of(*queries.values())) if index is None else index
         rows = rows.withColumn("posting", _posting()).join(candidates(index, queries), "posting", "left")
     text, nothing = F.coalesce(F.col(source_column(docs, "text")).cast("string"), F.lit("")), F.array().cast(_FINDINGS)
     found = [nothing]
@@ -156,13 +158,15 @@ def _with_findings(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return evaluate_once(rows, rows.columns, findings=F.sort_array(F.concat(*found)))
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
     """Per row: ``doc_id`` and its ``findings``, by start and then in the order of the rules; none for a null text.
 
     A finding has the ``kind`` and number of its ``rule``, the ``start`` and exclusive ``end`` of the match, and the
     ``secret_start``, all in code points. Findings of different rules may overlap.
+
+    ``index`` is a stored :func:`trigram_index` of these documents. Without one, just the rules' trigrams are indexed.
     """
-    return _with_findings(docs, rules).select("doc_id", "findings")
+    return _with_findings(docs, rules, index).select("doc_id", "findings")
 
 
 def _redacted(text: Column, findings: Column, placeholder: str) -> Column:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.descent import minimise
@@ -198,7 +198,7 @@ class ToxicityModel:
         return tagged.select("doc_id", score.alias("score"), (score >= threshold).alias("is_toxic"), "spans")
 
 
-def _brevity(n_tokens):
+def _brevity[Count: (Column, np.ndarray)](n_tokens: Count) -> Count:
     """From 1 for an empty text towards 0 for a long one, in which a doubtful word is more likely an accident."""
     return 200 / (200 + n_tokens)
 
@@ -232,16 +232,18 @@ def fit_toxicity(
     label_column: str = "toxic",
     examples_per_label: int = EXAMPLES_PER_LABEL,
     sequences_per_kind: int = SEQUENCES_PER_KIND,
+    max_cues: int = MAX_CUES,
 ) -> ToxicityModel:
     """Learn a model from at most ``examples_per_label`` documents of each label; null labels are ignored.
 
     Copies count as one example, or every rare word of a much-copied toxic text would pass for a cue. Without
-    toxic examples the model finds nothing toxic.
+    toxic examples the model finds nothing toxic. The other two bounds are those of :func:`fit_tagger` and
+    :func:`tags_from_labels`.
     """
     labelled = bytes_of(docs).join(F.broadcast(label_sample(labels, label_column, examples_per_label)), "doc_id")
     labelled = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     signed = map_blocks(labelled, _signed, "label long, text binary, signature long")
     distinct = signed.groupBy("signature", "label").agg(F.min("text").alias("text")).drop("signature")
     examples = stash(distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism), "examples")
-    tagger = fit_tagger(tags_from_labels(examples), sequences_per_kind)
+    tagger = fit_tagger(tags_from_labels(examples, max_cues), sequences_per_kind)
     return ToxicityModel(tagger, _fit_curve(tag_documents(examples, tagger).drop("spans").toArrow()))

@@ -103,5 +103,5 @@ def trigram_query(pattern: str) -> Query:
         return EVERYTHING
 
 
-def trigrams_of(query: Query) -> set[str]:
-    return {query} if isinstance(query, str) else set().union(*map(trigrams_of, query.parts))
+def trigrams_of(*queries: Query) -> set[str]:
+    return set().union(*({query} if isinstance(query, str) else trigrams_of(*query.parts) for query in queries))

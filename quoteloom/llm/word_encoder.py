@@ -24,7 +24,7 @@ _WORDS_PER_CALL = 4096
 
 # Steps of a tokenizer that can work word by word, and a text on which a tokenizer must show that its own do.
 _WORD_LOCAL_STEPS = {"NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel"}
-_PROBE = "It's 12 345,6 naïve  Cafés - (a b) ... \n\n x\ty 's end.\nNew_line3 中 文 ! ?\r\n  e-mail\n(so)\n"
+_PROBE = "It's 12 345,6 naïve  Cafés - (a b) ... \n\n x\ty 's end.\nNew_line3 中 文 ! ?\r\n\u00a0 e-mail\n(so)\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -115,8 +115,8 @@ class WordEncoder:
         signs = np.flatnonzero(self._may_begin_word.take(texts.data))
         before = tuple(texts.data.take(signs - back, mode="clip") for back in (2, 1))
         is_bound = np.zeros(len(texts.data) + 1, bool)
-        is_blank = (texts.data[signs] == ord(" ")) | (is_break := texts.data[signs] == ord("\n"))
-        is_bound[signs] = np.where(is_blank, ~self._may_be_space[before], self._is_letter[before])
+        is_space, is_break = (texts.data[signs] == byte for byte in b" \n")
+        is_bound[signs] = np.where(is_space | is_break, ~self._may_be_space[before], self._is_letter[before])
         line_starts = signs[is_break & is_bound[signs]] + 1
         is_bound[line_starts] |= self._is_letter[0, texts.data.take(line_starts, mode="clip")]
         is_bound[texts.bounds] = True

@@ -15,7 +15,7 @@ from quoteloom.llm.word_encoder import WordEncoder, tokenizer_file
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import documents, odd_rows, prose, sha256
 
-PIECES = [*"  \n\ta'́ 中😀Σ", "  ", "Bé", "'s", "12", "!?", "<|endoftext|>"]
+PIECES = [*"  \n\ta'\u0301\u00a0中😀Σ", "  ", "Bé", "'s", "12", "!?", "<|endoftext|>"]
 
 
 def expected(name, rows):

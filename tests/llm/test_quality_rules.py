@@ -26,7 +26,7 @@ def brute_force(doc_id, text):
 def test_statistics_agree_with_brute_force(spark, sample_rows):
     chance, fifteen = random.Random(0), " ".join(f"w{n}" for n in range(15))
     rows = odd_rows() + sample_rows + [(-1, f"{fifteen} {prose(1, filler)} {fifteen}") for filler in (69, 70)]
-    rows += [(-2, "".join(chance.choices(["a ", "a ", "<b>\n", "\n", "  ", "\r\n"], k=n))) for n in range(150)]
+    rows += [(-2, "".join(chance.choices(["a ", "a ", "<b>\n", "\n", "\u2028 ", "\r\n"], k=n))) for n in range(150)]
     statistics = text_statistics(documents(spark, rows)).select("doc_id", *COUNTS, "base_failed")
     assert_rows(statistics, [brute_force(*row) for row in rows])
 

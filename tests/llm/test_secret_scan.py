@@ -20,7 +20,7 @@ HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP00" * 2
 PIECES = [
     *("token", "PassWord", "passwd", "API_KEY", "apikey", "ſecret", "secret", "AKIA", "Bearer ", "ghp_", "db://me:"),
-    *"=:\"' \n@😀İ﻿",
+    *"=:\"' \n@😀İ\ufeff",
     *(" = ", "short", "long-enough", HEX, HEX[1:], ACCESS, ACCESS[:15]),
 ]
 
@@ -89,6 +89,13 @@ def test_the_index_names_only_texts_with_all_the_trigrams(spark):
     assert secret_scan.candidates(secret_scan.trigram_index(docs, trigrams_of(query)), {0: query}).count() == 2
 
 
+def test_a_stored_index_of_all_trigrams_serves_new_rules(spark, tmp_path):
+    rows, rules = tricky_rows()[:60], [Rule("word", "(?i)long-enough|short")]
+    secret_scan.trigram_index(documents(spark, rows)).write.parquet(str(tmp_path / "index"))
+    found = find_secrets(documents(spark, rows), rules, spark.read.parquet(str(tmp_path / "index")))
+    assert_rows(found, [(doc_id, brute_force(text, rules)) for doc_id, text in rows])
+
+
 def test_rules_without_trigrams_need_no_index(spark):
     found = find_secrets(documents(spark, [(1, "pin 1234")]), [Rule("pin", r"\d{4}")])
     assert rows_of(found.select("findings.start")) == [([4],)]

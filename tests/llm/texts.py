@@ -52,7 +52,7 @@ def odd_rows() -> Rows:
         (-9, f"{prose(6, 30)} {passage} {prose(7, 30)}"),
         (2**62, f"{passage} {prose(8, 50)}"),
         (11, "İstanbul ẞ ΣΑΣ e\u0301 \u00a0 x\u2003 y\u0085 z 中文 😀 \x00 it's <|endoftext|>  <|startoftext|> \ufeff"),
-        (12, "ha " * 300 + "a" * 700),
+        (12, "ha " * 300 + "z" * 700),
         (13, f"{prose(9, 60_000)}\n{passage}"),
     ]
 
