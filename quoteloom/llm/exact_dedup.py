@@ -38,10 +38,10 @@ def _merge(summaries: DataFrame, counters: int) -> DataFrame:
 def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """A Misra-Gries summary: at most ``counters`` digests, each with a ``count`` that is a lower bound.
 
-    Each partition is summarised and the summaries are merged in a tree (Agarwal et al., "Mergeable Summaries").
+    Each ``block`` is summarised and the summaries are merged in a tree (Agarwal et al., "Mergeable Summaries").
     Every digest with more than one in ``counters + 1`` of the rows is in the result.
     """
-    summary = _merge(digests.select(F.spark_partition_id().alias("block"), "digest", F.lit(1).alias("count")), counters)
+    summary = _merge(digests.select("block", "digest", F.lit(1).alias("count")), counters)
     for width in _MERGE_WIDTHS:
         summary = _merge(summary.withColumn("block", F.col("block") % width), counters)
     return summary.drop("block")
@@ -53,7 +53,8 @@ def _winners(digests: DataFrame) -> DataFrame:
 
 def _digests_and_heavy_winners(docs: DataFrame, counters: int) -> tuple[DataFrame, DataFrame]:
     """All digests, and the verified winners of the frequent ones: at most ``counters`` rows, marked for broadcast."""
-    digests = stash(texts_of(docs).select("doc_id", text_digest(F.col("text")).alias("digest")), "digests")
+    digests = texts_of(docs).select("doc_id", text_digest(F.col("text")).alias("digest"))
+    digests = stash(digests.withColumn("block", F.spark_partition_id()), "digests")
     suspects = digests.join(F.broadcast(frequent_digests(digests, counters)), "digest", "left_semi")
     return digests, F.broadcast(stash(_winners(suspects).where("group_size > 1"), "heavy-digests"))
 

@@ -43,7 +43,7 @@ def test_one_row_of_each_text_stays(tight, counters):
 def test_the_summary_is_bounded_and_misses_no_frequent_digest(spark):
     number = F.col("id")
     digest = F.when(number % 3 == 0, -1).when(number % 4 == 0, -2).otherwise(number % 700)
-    digests = spark.range(0, 6000, 1, 11).select(digest.alias("digest"))
+    digests = spark.range(6000).select(digest.alias("digest"), (number % 11 * 128).alias("block"))
     truth, summary = Counter(row[0] for row in rows_of(digests)), dict(rows_of(frequent_digests(digests, 9)))
     assert len(summary) <= 9
     assert all(count - 6000 / 10 <= summary.get(key, 0) <= count for key, count in truth.items())
