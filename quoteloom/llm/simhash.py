@@ -1,6 +1,6 @@
 """Near-duplicate detection on SimHash fingerprints, with pivot distance tables.
 
-Each fingerprint gets a row of Hamming distances to fixed reference fingerprints, the pivots. By the triangle
+Each fingerprint gets a row of Hamming distances to a fixed set of fingerprints, the pivots. By the triangle
 inequality two fingerprints are at least as far apart as their rows differ in any coordinate, which discards nearly
 all pairs; the survivors are verified bit by bit.
 

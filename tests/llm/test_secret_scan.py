@@ -78,6 +78,21 @@ def test_findings_agree_with_a_full_scan(tight):
     assert_rows(find_secrets(documents(tight, rows)), [(doc_id, brute_force(text)) for doc_id, text in rows])
 
 
+def test_each_kind_is_found_from_its_least_length_on(spark):
+    cases = {
+        "😀 Api_Key': 'made-up8 passwd=made-up": [("assign", 2, 21)],
+        f"{ACCESS[:15]} {ACCESS[:16]}": [("access", 16, 32)],
+        f"{HEX[1:]} {HEX.upper()} {HEX}": [("hex", 65, 97)],
+        "-----BEGIN EC PRIVATE KEY-----\nMADEUP==\n-----END EC PRIVATE KEY-----.": [("private_key", 0, 68)],
+        "eyJmadeup00.eyJmadeup00.madeup00": [("web_token", 0, 32)],
+        "Bearer madeup00madeup00made": [("bearer", 0, 27)],
+        "db://me:madeup@host https://host:80/a@b": [("url_password", 2, 14)],
+        "ghp_madeup00madeup00made": [("prefixed_token", 0, 24)],
+    }
+    found = dict(rows_of(find_secrets(documents(spark, list(enumerate(cases))))))
+    assert [[(f["kind"], f["start"], f["end"]) for f in found[n]] for n in range(len(cases))] == list(cases.values())
+
+
 def test_a_failing_match_still_uses_up_its_text(spark):
     docs = documents(spark, [(1, "token=token:made-up-value"), (2, "token:made-up-value")])
     assert_rows(find_secrets(docs).select("doc_id", "findings.end"), [(1, []), (2, [19])])
