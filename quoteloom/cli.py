@@ -58,7 +58,7 @@ _OPTIONS = {
     "--new-ids": {"action": "store_true", "help": "the files have no row_id"},
     "--flush-seconds": {"type": int, "default": FLUSH_SECONDS},
     "--once": {"action": "store_true", "help": "take what has landed so far, then stop"},
-    "--data": {"required": True, "help": "folder of the eight input tables"},
+    "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"help": "folder to append the rows to, instead of showing the first ones"},
     "--target": {"required": True, "help": "new folder for the collections"},
     "stream": {"choices": _STREAMS},

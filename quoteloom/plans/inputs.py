@@ -23,6 +23,7 @@ TABLES = {
     "price_revisions": schemas.REVISIONS,
     "stored_sentiments": schemas.STORED_SENTIMENTS,
     "stored_bars": schemas.STORED_BARS,
+    "imported_daily_prices": schemas.RAW_PRICES,
 }
 
 

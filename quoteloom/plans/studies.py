@@ -17,14 +17,15 @@ from quoteloom.experiments import (
     portfolios,
     walk_forward,
 )
+from quoteloom.operators import prices
 from quoteloom.plans import sql
 from quoteloom.plans.inputs import Inputs
 from quoteloom.runtime import scratch_path
 
 
-def _split_adjusted_closes(data: Inputs) -> DataFrame:
+def _split_adjusted(closes: DataFrame) -> DataFrame:
     """Closes on which a split does not look like a crash that a short position would earn from."""
-    adjusted = indicators.split_adjusted(data.closes)
+    adjusted = indicators.split_adjusted(closes)
     return adjusted.select("company", "utc_day", F.col("adjusted_c").alias("c"), F.col("adjusted_v").alias("v"))
 
 
@@ -125,7 +126,17 @@ def sentiment_return_regression(spark: SparkSession, data_dir: str) -> DataFrame
 
 def pairs_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlated pairs whose spread reverts, and what trading it earns on later days."""
-    return pairs.backtest(_split_adjusted_closes(Inputs(spark, data_dir)))
+    return pairs.backtest(_split_adjusted(Inputs(spark, data_dir).closes))
+
+
+def archive_pairs_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs trading over the stored symbols together with the imported archive of further listings.
+
+    The two sources need not agree, so a symbol that both have is taken from the store alone.
+    """
+    data = Inputs(spark, data_dir)
+    further = prices.closes(data["imported_daily_prices"]).join(data.closes, "company", "left_anti")
+    return pairs.backtest(_split_adjusted(data.closes.unionByName(further)))
 
 
 def portfolio_rebalance_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,4 +205,4 @@ def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and sentiment models, retrained and tuned month by month and compared out of sample."""
     data = Inputs(spark, data_dir)
-    return walk_forward.search(_split_adjusted_closes(data), data.sentiments)
+    return walk_forward.search(_split_adjusted(data.closes), data.sentiments)

@@ -226,6 +226,18 @@ def test_a_reverting_pair_is_found_beside_a_drifting_symbol_that_is_closer_to_bo
     assert_rows(found.select("company_a", "company_b"), [("A", "C")])
 
 
+def test_an_archived_listing_is_paired_with_the_stored_prices_of_its_twin(ask):
+    random = np.random.default_rng(9)
+    stored, unrelated = 50 * np.exp(np.cumsum(random.normal(0, 0.02, (2, 200)), axis=1))
+    archive = {"A.FUND": (stored * random.uniform(0.99, 1.01, 200)).tolist(), "A": unrelated.tolist()}
+    found = ask(
+        studies.archive_pairs_backtest,
+        raw_daily_prices=samples.price_rows({"A": stored.tolist()}),
+        imported_daily_prices=samples.price_rows(archive),
+    )
+    assert_rows(found.select("company_a", "company_b", "trading_days"), [("A", "A.FUND", 50)])
+
+
 def test_every_strong_pair_is_tested_for_reversion(spark, sample_dir):
     closes = Inputs(spark, sample_dir.with_name("sf0.1")).closes
     days = history(closes).assign(move=lambda rows: rows.groupby("company").c.pct_change())
