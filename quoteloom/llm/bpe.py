@@ -138,7 +138,10 @@ def _encode_block(encoder: WordEncoder, block: pa.RecordBatch, chunk_bytes: int)
 
 
 def _with_shared_chunks(docs: DataFrame, encoder: WordEncoder, chunk_bytes: int) -> DataFrame:
-    """``doc_id`` and the compressed ``text``, with the start and ids of its ``chunks`` that occur more than once."""
+    """``doc_id`` and the compressed ``text``, with the start and ids of its ``chunks`` that occur more than once.
+
+    Repeated rows share a key, so only one of them supplies chunks, and they all get the same set back.
+    """
     schema = f"{KEY_FIELDS}, start long, length long, digest binary"
     places = stash(map_blocks(bytes_of(docs), partial(_places, chunk_bytes=chunk_bytes), schema), "chunks")
     texts = map_blocks(bytes_of(docs), _compress_texts, f"doc_id long, {KEY_FIELDS}, text binary")
@@ -146,12 +149,12 @@ def _with_shared_chunks(docs: DataFrame, encoder: WordEncoder, chunk_bytes: int)
     first_place = F.min(F.struct(*KEY, "start", "length")).alias("place")
     shared = places.groupBy("digest").agg(first_place, F.count("*").alias("places")).where("places > 1")
     wanted = F.collect_list(F.struct("start", "length", "digest")).alias("chunks")
-    sources = texts.join(shared.select("digest", "place.*").groupBy(*KEY).agg(wanted), KEY)
+    sources = texts.dropDuplicates(KEY).join(shared.select("digest", "place.*").groupBy(*KEY).agg(wanted), KEY)
     schema = "digest binary, ids binary"
     encoded = map_blocks(sources, partial(_encode_shared, encoder), schema, _COMPRESSED_BLOCK_BYTES)
 
     reused = salted_lookup(places, stash(encoded, "chunk-ids"), "digest", KEY).where("ids IS NOT NULL")
-    reused = reused.groupBy(*KEY).agg(F.collect_list(F.struct("start", "ids")).alias("chunks"))
+    reused = reused.groupBy(*KEY).agg(F.collect_set(F.struct("start", "ids")).alias("chunks"))
     return texts.join(stash(reused, "reused-ids"), KEY, "left").drop(*KEY)
 
 

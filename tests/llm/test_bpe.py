@@ -90,3 +90,9 @@ def test_the_query_agrees_with_the_tokenizer(spark, sample_dir, sample_rows):
 def test_tables_without_text(spark, rows):
     result = bpe.round_trip(documents(spark, rows), tokenizer_file(queries.WORD_TOKENIZER))
     assert_rows(result, [(doc_id, [], 0, 0, "") for doc_id, _ in rows])
+
+
+def test_repeated_rows_get_each_shared_chunk_once(spark):
+    encoded = bpe.encode(documents(spark, [(None, prose(1, 600))] * 50), tokenizer_file(queries.WORD_TOKENIZER))
+    [(n_chunks, n_reused, rows)] = rows_of(encoded.groupBy("n_chunks", "n_reused").count())
+    assert n_reused == n_chunks > 1 and rows == 50
