@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.llm.blocks import Strings, among, blocks, group_starts, owners
@@ -25,6 +25,9 @@ IsHit = Callable[[np.ndarray], np.ndarray]
 _INDEXED, _TWICE = 1, 2
 _HASH_BITS = 0xFFFFFFFC
 
+# What a row takes up in a group besides its text.
+_ROW_BYTES = 32
+
 
 def _slots(anchors: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket in the upper half, and an entry without flags in the lower."""
@@ -66,6 +69,22 @@ def _hits(probes: pa.Table) -> pa.Table:
     return pa.table({"group": probes["group"].take(sender), "hits": hits})
 
 
+def _thinned(texts: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """Rows with the same hits as ``texts`` that can be dealt by key into groups of ``size``, and their bytes.
+
+    The repeats of a row share its key and so its group. Two of them prove as much as any number, so if further
+    ones would fill a group, they are dropped in the tasks that read them.
+    """
+    length = F.max(F.length("text").cast("long")) + _ROW_BYTES
+    keys = texts.groupBy(*KEY).agg(F.count("*").alias("rows"), length.alias("length"))
+    needed, surplus = F.least("rows", F.lit(2)) * F.col("length"), (F.col("rows") - 2) * F.col("length")
+    total, most_surplus = keys.agg(F.sum(needed), F.max(surplus)).fillna(0).first()
+    if most_surplus > size:
+        repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy("doc_id"))
+        texts = texts.withColumn("repeat", repeat).where("repeat <= 2").drop("repeat")
+    return texts, total
+
+
 def apply_with_hits(
     texts: DataFrame, anchors: Anchors, spacing: int, function: Callable[[pa.Table, IsHit], pa.Table], schema: str
 ) -> DataFrame:
@@ -73,9 +92,10 @@ def apply_with_hits(
 
     ``anchors`` gives a block's hashes, about one per ``spacing`` bytes, and whether each is indexed or only probes.
     A hit is an anchor that is indexed somewhere and occurs at least twice. The test misses none, and wrongly
-    accepts about one anchor in a thousand at any size of corpus.
+    accepts about one anchor in a thousand at any size of corpus. Of a much-repeated row, a group holds only two.
     """
-    total, size = texts.agg(F.sum(F.length("text"))).first()[0] or 0, GROUP_BYTES.of(texts.sparkSession)
+    size = GROUP_BYTES.of(texts.sparkSession)
+    texts, total = _thinned(texts, size)
     buckets = group_count(4 * total // spacing, size)
 
     def groups():

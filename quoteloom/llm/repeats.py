@@ -181,7 +181,7 @@ def with_verdicts(docs: DataFrame, finder: Finder) -> DataFrame:
     shards = excerpts.withColumn("shard", shard).groupBy("shard")
     lone = shards.applyInArrow(lambda rows: _lone_runs(finder, rows), _RUN_FIELDS).withColumn("lone", F.lit(True))
     suspect = found.where("copies IS NULL").select(*_RUN, F.lit(False).alias("lone"))
-    verdicts = F.collect_list(F.struct("first", "windows", "lone")).alias("verdicts")
+    verdicts = F.collect_set(F.struct("first", "windows", "lone")).alias("verdicts")
     return texts.join(suspect.unionByName(lone).groupBy(*KEY).agg(verdicts), KEY, "left").drop(*KEY)
 
 

@@ -9,13 +9,17 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quoteloom.llm import queries
+from quoteloom.llm.anchor_index import apply_with_hits
+from quoteloom.llm.corpus import bytes_of
 from quoteloom.llm.induced_sort import permuted_common_prefixes, suffix_array
-from quoteloom.llm.substring_dedup import remove_repeated_words
+from quoteloom.llm.repeats import with_verdicts
+from quoteloom.llm.substring_dedup import BlockAnchorFinder, remove_repeated_words
 from quoteloom.llm.suffix_dedup import remove_repeated_bytes
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import documents, odd_rows, prose, split
@@ -85,6 +89,22 @@ def test_words_on_odd_rows_and_crowded_anchors(tight, window):
     assert_rows(remove_repeated_words(documents(tight, rows), window), expected_words(rows, window))
 
 
+def test_a_much_repeated_row_reaches_its_group_only_twice(tight):
+    texts, finder = bytes_of(documents(tight, [(None, prose(1, 80))] * 500)), BlockAnchorFinder(35)
+    sizes = apply_with_hits(texts, finder.anchors, 6, lambda group, _: pa.table({"rows": [len(group)]}), "rows long")
+    assert rows_of(sizes) == [(2,)]
+
+
+def test_a_much_repeated_row_is_still_removed_from_every_copy(tight):
+    rows = [(None, prose(1, 80))] * 200 + [(None, None)] * 200 + [(1, f"{prose(1, 50)} {prose(2, 50)}")]
+    assert_rows(remove_repeated_words(documents(tight, rows)), expected_words(rows, 35))
+
+
+def test_repeated_rows_share_one_list_of_verdicts(spark):
+    judged = with_verdicts(documents(spark, [(7, prose(1, 80))] * 50), BlockAnchorFinder(35))
+    assert [len(verdicts) for (verdicts,) in rows_of(judged.select("verdicts"))] == [1] * 50
+
+
 def test_matches_do_not_cross_documents(spark):
     words = split(prose(50, 60))
     rows = [(1, " ".join(words[:25]) + " "), (2, " ".join(words[25:50])), (3, " ".join(words))]
