@@ -9,6 +9,7 @@ logistic curve turns their total into a score. Only the text goes into a score.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from quoteloom.llm.blocks import (
     among,
     bounds_of,
     covered,
-    group_starts,
     map_blocks,
     mix,
     owners,
@@ -47,6 +47,8 @@ _TEMPLATES = _CUE_TEMPLATES + 1
 # A cue is this many times as common in toxic documents as in clean ones, with this log-likelihood ratio to chance.
 _CUE_LIFT = 12.0
 _CUE_EVIDENCE = 8.0
+# The most uses that one document adds to a count. A cue needs more, so it never rests on one document.
+_CUE_USES_BY_PASS = (1, 4)
 
 # Intercept, slope on the toxic mass and slope on the length that the score has before it has seen an example.
 _PRIOR_CURVE = np.array([-4.0, 5.0, 0.0])
@@ -111,27 +113,48 @@ def tags_from_spans(annotated: DataFrame) -> DataFrame:
     return map_blocks(rows, tag, _SEQUENCE_FIELDS)
 
 
-def _cue_counts(block: pa.RecordBatch) -> dict:
-    """In how many toxic and clean documents of a block each word and stem occurs."""
-    tokens = Tokens(block["text"])
-    cues, cue = np.unique(tokens.hashes[:_CUE_TEMPLATES].ravel(), return_inverse=True)
-    pairs = np.sort(cue * len(block) + np.tile(owners(tokens.first), _CUE_TEMPLATES))
-    cue, row = np.divmod(pairs[group_starts(pairs)], len(block))
-    clean, toxic = np.bincount(2 * cue + block["label"].to_numpy()[row], minlength=2 * len(cues)).reshape(-1, 2).T
-    return {"cue": cues.view(np.int64), "toxic": toxic, "clean": clean}
-
+def _cue_counts(block: pa.RecordBatch, known: np.ndarray, max_uses: int) -> dict:
+    """The uses of each word and stem in a block's clean documents, and in its toxic ones without a ``known`` cue.
 
-def tags_from_labels(examples: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
-    """Training sequences from a binary ``text`` and its ``label``, tagged by the ``max_cues`` most telling cues."""
+    A document adds up to ``max_uses``, one for each different pair of words, so that stutter counts once.
+    """
+    tokens, label = Tokens(block["text"]), block["label"].to_numpy()
+    row, hashes = owners(tokens.first), tokens.hashes[:_CUE_TEMPLATES]
+    is_explained = (label == 1) & (np.bincount(row, among(hashes, known).any(axis=0), len(block)) > 0)
+    word_pairs = mix(hashes[0] + 3 * np.where(tokens.places > 0, np.roll(hashes[0], 1), 0))
+    counted = np.unique(word_pairs + row.astype(np.uint64), return_index=True)[1]
+    counted = counted[~is_explained[row[counted]]]
+    cues, cue = np.unique(hashes[:, counted].ravel(), return_inverse=True)
+    places, uses = np.unique(cue * len(block) + np.tile(row[counted], _CUE_TEMPLATES), return_counts=True)
+    cue, row = np.divmod(places, len(block))
+    totals = np.bincount(2 * cue + label[row], uses.clip(max=max_uses), 2 * len(cues)).astype(np.int64)
+    return {"cue": cues.view(np.int64), "toxic": totals[1::2], "clean": totals[::2]}
+
+
+def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
+    """The sorted hashes of the words and stems that most surely mark toxic documents.
+
+    The first pass counts documents. A language with few toxic examples has too few of those, so the second pass
+    takes the toxic documents that no cue explains yet, and also counts how often each of them uses a word or stem.
+    """
     n_toxic, n_clean = examples.agg(*(F.count_if(F.col("label") == label) + 1 for label in (1, 0))).first()
-    counts = map_blocks(examples, _cue_counts, "cue long, toxic long, clean long")
-    counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (n_toxic + n_clean)
     evidence = toxic * F.log(toxic / n_toxic / share) + F.coalesce(clean * F.log(clean / n_clean / share), F.lit(0.0))
-    telling = counts.where((toxic / n_toxic >= _CUE_LIFT * clean / n_clean) & (evidence >= _CUE_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "cue").limit(max_cues).select("cue")
-    cues = np.sort(best.toArrow()["cue"].to_numpy().view(np.uint64))
+    is_telling = (toxic / n_toxic >= _CUE_LIFT * clean / n_clean) & (evidence >= _CUE_EVIDENCE)
+    cues = np.empty(0, np.uint64)
+    for max_uses in _CUE_USES_BY_PASS:
+        count = partial(_cue_counts, known=cues, max_uses=max_uses)
+        counts = map_blocks(examples, count, "cue long, toxic long, clean long")
+        counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        best = counts.where(is_telling & (toxic > max_uses)).orderBy(evidence.desc(), "cue").limit(max_cues - len(cues))
+        cues = np.union1d(cues, best.select("cue").toArrow()["cue"].to_numpy().view(np.uint64))
+    return cues
+
+
+def tags_from_labels(examples: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
+    """Training sequences from a binary ``text`` and its ``label``, tagged by the ``max_cues`` most telling cues."""
+    cues = _telling_cues(examples, max_cues)
 
     def tag(block: pa.RecordBatch) -> dict:
         tokens = Tokens(block["text"])

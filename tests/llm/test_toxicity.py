@@ -64,6 +64,18 @@ def test_odd_rows_score_as_clean(spark, model):
     assert len(scored) == len(odd_rows()) and scored["score"].between(0, 0.1).all()
 
 
+def test_a_stem_is_learned_from_two_documents_that_keep_using_it_but_not_from_one(spark):
+    def ranting(seed: int, stem: str) -> str:
+        return " ".join(f"{prose(seed + n, 6)} {stem}{ending}" for n, ending in enumerate(["a", "en", "ix", "ot", "u"]))
+
+    rows = [(n, insulting(n) if n % 8 == 0 else prose(n, 60)) for n in range(400)]
+    rows += [(400, ranting(1000, "quorx")), (401, ranting(2000, "quorx")), (402, ranting(3000, "jelv"))]
+    known = [(n, int(n % 8 == 0 or n >= 400)) for n, _ in rows]
+    fitted = toxicity.fit_toxicity(documents(spark, rows), labels(spark, "toxic", known))
+    scored = fitted.score(documents(spark, [(1, ranting(4000, "quorx")), (2, ranting(5000, "jelv"))]))
+    assert sorted(rows_of(scored.select("doc_id", "is_toxic"))) == [(1, True), (2, False)]
+
+
 def test_a_tagger_learns_from_annotated_spans(spark):
     rows = [(n, f"{'vexwit' if n % 2 else 'friend'} {prose(n, 20)}", [(0, 6)] if n % 2 else None) for n in range(80)]
     annotated = spark.createDataFrame(rows, "doc_id long, text string, spans array<struct<start: long, end: long>>")
