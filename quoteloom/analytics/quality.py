@@ -14,6 +14,8 @@ from quoteloom.operators.prices import by_day, candle_faults
 from quoteloom.schemas import DAY_KEY
 from quoteloom.sources.symbols import Symbols
 
+_PRICE_SALTS = 16
+
 
 def store_counts(**stores: tuple[DataFrame, str]) -> DataFrame:
     """Exact rows, keys and symbols per store and day. Each store is given with the name of its time column."""
@@ -97,15 +99,17 @@ def reconcile_bars(bars: DataFrame, closes: DataFrame) -> DataFrame:
     key = ["company", "utc_day"]
     dated = bars.withColumn("utc_day", utc_day("seconds_timestamp"))
     candles = closes.join(F.broadcast(dated.select("utc_day").distinct()), "utc_day", "left_semi")
-    # Bars are folded per price first, so that a busy symbol's day reaches the join as few rows.
+    # Bars are folded per price first, and the prices of a busy symbol's day meet its candle in several tasks.
     levels = dated.groupBy(*key, "price").agg(
         F.max(bar_ops.order_in_day()).alias("last_bar"),
         F.sum("volume").alias("volume"),
         F.count("*").alias("bars"),
     )
+    levels = levels.withColumn("salt", F.pmod(F.hash("price"), F.lit(_PRICE_SALTS)))
+    bounds = candles.select(*key, "l", "h", F.explode(F.sequence(F.lit(0), F.lit(_PRICE_SALTS - 1))).alias("salt"))
     outside = (F.col("price") < F.col("l")) | (F.col("price") > F.col("h"))
     days = (
-        levels.join(candles.select(*key, "l", "h"), key, "left")
+        levels.join(bounds, [*key, "salt"], "left")
         .unionByName(candles.select(*key, "c", "v"), allowMissingColumns=True)
         .groupBy(*key)
         .agg(

@@ -101,6 +101,15 @@ def test_reconciliation_with_a_missing_side_and_a_null_bound(ask):
     )
 
 
+def test_reconciliation_counts_each_of_a_busy_days_prices_once(ask):
+    prices = [(0, "A", DAY, 100.0, 100.0, 11.0, 180.0, 400.0)]
+    bars = bar_rows(*[("A", DAY + price, price, 1) for price in range(1, 201)])
+    assert_rows(
+        ask(health.bars_candle_reconciliation, raw_daily_prices=prices, stored_bars=bars),
+        [("A", october(20), "both", 200.0, 200.0, 100.0, 400.0, 2.0, 0.5, 30)],
+    )
+
+
 def test_the_snapshot_looks_back_less_than_a_day_from_the_newest_mention(ask):
     snapshot = ask(
         health.symbol_snapshot,
