@@ -18,8 +18,9 @@ from itertools import combinations_with_replacement, product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quoteloom.functions.numbers import varies
 from quoteloom.operators import series
@@ -108,8 +109,21 @@ def _correlate(left: pa.RecordBatch, right: pa.RecordBatch) -> Tile:
     return Tile(left, right, correlation, shared)
 
 
+def meetings(dealt: DataFrame) -> GroupedData:
+    """The rows of every two blocks that meet, by ``bucket``, ``low`` and ``high``.
+
+    Within a ``bucket``, a row of a ``block`` meets its ``partners``: a list of blocks, or all below a number.
+    """
+    partners = F.col("partners")
+    if not isinstance(dealt.schema["partners"].dataType, ArrayType):
+        partners = F.sequence(F.lit(0), partners - 1)
+    copies = dealt.withColumn("partner", F.explode(partners))
+    ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return copies.withColumns(ends).drop("partner", "partners").groupBy("bucket", "low", "high")
+
+
 def map_tiles(dealt: DataFrame, keep: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
-    """What ``keep`` returns for every tile. Within a ``bucket``, each ``block`` meets those below its ``partners``."""
+    """What ``keep`` returns for every tile of the :func:`meetings` of the dealt series."""
     tile_symbols = TILE_SYMBOLS.of(dealt.sparkSession)
 
     def compare(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
@@ -123,9 +137,7 @@ def map_tiles(dealt: DataFrame, keep: Callable[[Tile], pa.Table], schema: str) -
         kept = [keep(_correlate(a, b)) for a, b in sides if len(a) and len(b)]
         return pa.concat_tables(kept).combine_chunks() if kept else pa.table({})
 
-    copies = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-    meetings = copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return meetings.groupBy("bucket", "low", "high").applyInArrow(lambda key, members: compare(key, members), schema)
+    return meetings(dealt).applyInArrow(lambda key, members: compare(key, members), schema)
 
 
 def market_size(units: DataFrame) -> tuple[int, int]:

@@ -2,8 +2,11 @@
 
 Two series can only be alike on the days that they share. So each series *hosts* a window, its own span rounded to a
 fixed grid, and the series with longer spans *visit* that window with just their days in it. Within a window, series are
-hashed by the random direction nearest to them, several times over, and a host is compared exactly with all that share
-one of its buckets. Late listings and unusual calendars are hashed like any other series.
+hashed by the random direction nearest to them, several times over, and a host is compared with all that share one of
+its buckets. A window has as many buckets as its hosts fill, so one with few hosts costs a visitor a single copy.
+
+What goes to the buckets is a *sketch*, one byte per day of the window. The series themselves are dealt into *groups*,
+and each is sent only to the groups in which its sketch found a likely partner. There it is compared exactly.
 
 Which pairs are found depends on the data alone, not on how the work is divided.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators import series
-from quoteloom.operators.correlation import Tile, calendar_of, market_size
+from quoteloom.operators.correlation import Tile, calendar_of, market_size, meetings
 from quoteloom.operators.prices import MIN_RETURNS
 from quoteloom.runtime import materialize
 
@@ -37,6 +41,24 @@ _JUMP = 6
 _TRIALS = 10_000
 _SEED = 7
 
+# What each byte of a sketch stands for, in typical moves of its series. Steps grow with the size, so that a jump does
+# not flatten the ordinary days. The last byte is a missing day.
+_STEPS_PER_MOVE = 12
+_LARGEST_STEP = 127
+_MISSING = 255
+_LEVELS = np.append(np.sinh(np.arange(-_LARGEST_STEP, _LARGEST_STEP + 1) / _STEPS_PER_MOVE), 0).astype(np.float32)
+# Sketches may fall this far short of the threshold. Their rounding moves a correlation by far less.
+_SKETCH_MARGIN = 0.05
+_SKETCHES_PER_STEP = 512
+# More groups mean fewer needless exact comparisons, but more copies of a series that has many partners.
+_SYMBOLS_PER_GROUP_PAIR = 256
+
+
+def _median(values: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """The median of each row's ``used`` values, as a column; infinite where there are none."""
+    ordered, counts = np.sort(np.where(used, values, np.inf), axis=1), used.sum(axis=1, keepdims=True)
+    return np.take_along_axis(ordered, np.hstack([(counts - 1) // 2, counts // 2]), axis=1).mean(axis=1, keepdims=True)
+
 
 @dataclass(frozen=True)
 class DirectionHash:
@@ -48,8 +70,13 @@ class DirectionHash:
 
     @classmethod
     def sized(cls, symbols: int, cosine: float) -> DirectionHash:
-        """Buckets of half the root of the number of symbols, and enough tables for ``MISS_RATE`` at ``cosine``."""
-        buckets = max(2, 2 * math.sqrt(symbols), symbols / _MAX_BUCKET_SYMBOLS)
+        """As few buckets as hold the symbols, and enough tables for ``MISS_RATE`` at ``cosine``.
+
+        Smaller buckets would need more tables, and every table is one more copy of each sketch.
+        """
+        buckets = symbols / _MAX_BUCKET_SYMBOLS
+        if buckets <= 1:
+            return cls(directions=1, digits=0, tables=1)
         digits = math.ceil(math.log(buckets, _MAX_DIRECTIONS))
         directions = math.ceil(buckets ** (1 / digits))
         first, noise = np.random.default_rng(_SEED).standard_normal((2, _TRIALS, directions))
@@ -63,10 +90,12 @@ class DirectionHash:
         A jump decides a correlation if both series have its day, and must not hide it if only one has. So every
         other table sees the returns with their jumps clipped.
         """
-        limit = _JUMP * np.nanmedian(np.where(filled, np.abs(values), np.nan), axis=1, keepdims=True)
+        names, random = np.zeros((len(values), self.tables), np.int64), np.random.default_rng(_SEED)
+        if not self.digits:
+            return names
+        limit = _JUMP * _median(np.abs(values), filled)
         views = values, np.where(limit > 0, values.clip(-limit, limit), values)
         views = [(view - view.mean(axis=1, where=filled, keepdims=True)) * filled for view in views]
-        names, random = np.zeros((len(values), self.tables), np.int64), np.random.default_rng(_SEED)
         for table, _ in np.ndindex(self.tables, self.digits):
             drawn = random.standard_normal((values.shape[1], self.directions))
             nearest = (views[table % 2] @ (drawn / np.linalg.norm(drawn, axis=0))).argmax(axis=1)
@@ -82,55 +111,109 @@ def _with_windows(units: DataFrame) -> DataFrame:
     return units.withColumns({"length": end + F.pmod(-end, step) - start, "start": start})
 
 
-def _memberships(units: DataFrame, hashing: DirectionHash) -> DataFrame:
-    """Each series' ``buckets`` in every ``window`` that it hosts or visits. The calendar bounds the windows."""
+def _sketch(values: np.ndarray, filled: np.ndarray) -> np.ndarray:
+    """Each row's returns as one byte a day. Its centre and scale are lost, which a correlation does not need."""
+    moves = values - _median(values, filled)
+    steps = np.rint(np.arcsinh(moves / _median(np.abs(moves), filled & (moves != 0))) * _STEPS_PER_MOVE)
+    return np.where(filled, steps.clip(-_LARGEST_STEP, _LARGEST_STEP) + _LARGEST_STEP, _MISSING).astype(np.uint8)
+
+
+def _alike(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """For every two sketches, whether their series may have a correlation of ``threshold`` on their shared days."""
+    (x, in_x), (y, in_y) = ((_LEVELS[side], (side != _MISSING).astype(np.float32)) for side in (left, right))
+    shared, sum_x, sum_y = in_x @ in_y.T, x @ in_y.T, in_x @ y.T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spreads = ((x * x) @ in_y.T - sum_x**2 / shared) * (in_x @ (y * y).T - sum_y**2 / shared)
+        weak = x @ y.T - sum_x * sum_y / shared < (threshold - _SKETCH_MARGIN) * np.sqrt(spreads)
+    return (shared >= MIN_RETURNS) & ~weak
+
+
+def _memberships(units: DataFrame, threshold: float) -> DataFrame:
+    """Each series' ``sketch`` and ``buckets`` in every ``window`` that it hosts or visits.
+
+    The calendar bounds the windows.
+    """
     units, calendar = _with_windows(units.select("company", "days", "values")), calendar_of(units)
-    windows = sorted(map(tuple, units.select("length", "start").distinct().collect()))
+    hosts = {(length, start): count for length, start, count in units.groupBy("length", "start").count().collect()}
+    windows = {window: DirectionHash.sized(hosts[window], threshold * _WEAKENING) for window in sorted(hosts)}
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = {window: number for number, window in enumerate(windows)}
         for batch in series.in_steps(batches):
             values, filled = series.by_calendar(batch, calendar)
             hosted = np.array([numbers[own] for own in zip(batch["length"].to_pylist(), batch["start"].to_pylist())])
-            for number, (length, start) in enumerate(windows):
+            for number, ((length, start), hashing) in enumerate(windows.items()):
                 days = slice(*np.searchsorted(calendar, (start, start + length)))
                 rows = np.flatnonzero((hosted >= number) & (filled[:, days].sum(axis=1) >= MIN_RETURNS))
                 if rows.size:
-                    buckets = list(hashing.buckets(values[rows, days], filled[rows, days]))
+                    seen = values[rows, days], filled[rows, days]
                     place = {"window": np.full(len(rows), number), "is_host": hosted[rows] == number}
-                    yield pa.record_batch({"company": batch["company"].take(rows), **place, "buckets": buckets})
+                    digest = {"sketch": [row.tobytes() for row in _sketch(*seen)], "buckets": [*hashing.buckets(*seen)]}
+                    yield pa.record_batch({"company": batch["company"].take(rows), **place, **digest})
 
-    return materialize(units.mapInArrow(hashed, "company string, window long, is_host boolean, buckets array<long>"))
+    schema = "company string, window long, is_host boolean, sketch binary, buckets array<long>"
+    return materialize(units.mapInArrow(hashed, schema))
 
 
-def likely_tiles(units: DataFrame, threshold: float) -> DataFrame:
-    """Deal the series for ``map_tiles`` so that nearly all pairs with a correlation of ``threshold`` meet.
-
-    A bucket of any size is split into blocks, hosts first. Visitors meet hosts only, and are sent nowhere else.
-    """
-    symbols, block_symbols = market_size(units)
-    members = _memberships(units, DirectionHash.sized(symbols, threshold * _WEAKENING))
+def _in_buckets(members: DataFrame, block_symbols: int) -> DataFrame:
+    """Deal the sketches. A bucket of any size is split into blocks, hosts first, and visitors meet hosts only."""
     members = members.select("*", F.posexplode("buckets").alias("table", "name"))
-    members = members.withColumn("bucket", F.concat_ws(":", "window", "table", "name")).drop("window", "name")
-    is_host, hosts, visitors = F.col("is_host"), F.col("host_blocks"), F.col("visitor_blocks")
+    members = members.withColumn("bucket", F.concat_ws(":", "window", "table", "name"))
+    is_host, draw = F.col("is_host"), F.xxhash64("company")
     sizes = members.groupBy("bucket").agg(
         F.ceil(F.count_if(is_host) / block_symbols).alias("host_blocks"),
         F.ceil(F.count_if(~is_host) / block_symbols).alias("visitor_blocks"),
     )
+    hosts, visitors = F.col("host_blocks"), F.col("visitor_blocks")
+    return members.join(F.broadcast(sizes.where(hosts > 0)), "bucket").select(
+        "company",
+        "group",
+        "sketch",
+        "bucket",
+        F.when(is_host, F.pmod(draw, hosts)).otherwise(hosts + F.pmod(draw, visitors)).alias("block"),
+        F.when(is_host, hosts + visitors).otherwise(hosts).alias("partners"),
+    )
+
+
+def _partner_groups(sketches: DataFrame, groups: int, threshold: float) -> DataFrame:
+    """Each company that has likely partners, with the ``partner_groups`` in which they are."""
+
+    def screen(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        _, low, high = (part.as_py() for part in key)
+        codes = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint8).reshape(len(members), -1)
+        block, group = members["block"].to_numpy(), members["group"].to_numpy()
+        left, right = (
+            np.split(rows, range(_SKETCHES_PER_STEP, len(rows), _SKETCHES_PER_STEP))
+            for rows in (np.flatnonzero(block == low), np.flatnonzero(block == high))
+        )
+        wanted = np.zeros((len(members), groups), bool)
+        for a, b in combinations_with_replacement(left, 2) if low == high else product(left, right):
+            alike = _alike(codes[a], codes[b], threshold)
+            rows, columns = np.nonzero(np.triu(alike, 1) if a is b else alike)
+            wanted[a[rows], group[b[columns]]] = wanted[b[columns], group[a[rows]]] = True
+        rows, partner_groups = np.nonzero(wanted)
+        return pa.table({"company": members["company"].take(rows), "group": partner_groups})
+
+    found = meetings(sketches).applyInArrow(lambda key, members: screen(key, members), "company string, group long")
+    return found.groupBy("company").agg(F.collect_set("group").alias("partner_groups"))
+
+
+def likely_tiles(units: DataFrame, threshold: float) -> DataFrame:
+    """Deal the series for ``map_tiles`` so that nearly all pairs with a correlation of ``threshold`` meet, each once.
+
+    A series is shuffled once for each block of a group with a likely partner, however many buckets the two share.
+    """
+    symbols, block_symbols = market_size(units)
+    groups = max(1, math.ceil(math.sqrt(symbols / _SYMBOLS_PER_GROUP_PAIR)))
+    blocks = groups * max(1, math.ceil(symbols / groups / block_symbols))
     draw = F.xxhash64("company")
-    places = {
-        "block": F.when(is_host, F.pmod(draw, hosts)).otherwise(hosts + F.pmod(draw, visitors)),
-        "partners": F.when(is_host, hosts + visitors).otherwise(hosts),
-    }
-    placed = members.join(sizes.where(hosts > 0), "bucket").withColumns(places)
-    return units.join(placed.drop("is_host", "host_blocks", "visitor_blocks"), "company")
+    members = _memberships(units, threshold).withColumn("group", F.pmod(draw, F.lit(groups)))
+    wanted = _partner_groups(_in_buckets(members, block_symbols), groups, threshold)
+    met = F.transform("partner_groups", lambda group: F.sequence(group, F.lit(blocks - 1), F.lit(groups)))
+    places = {"bucket": F.lit(0), "block": F.pmod(draw, F.lit(blocks)), "partners": F.flatten(met)}
+    return units.join(wanted.hint("merge"), "company").withColumns(places).drop("partner_groups")
 
 
 def strong_cells(tile: Tile, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of a hashed tile's strong pairs, without those that an earlier table has found."""
-    rows, columns = np.nonzero(tile.correlation >= threshold)
-    left, right = (side["buckets"].flatten().to_numpy().reshape(len(side), -1) for side in (tile.left, tile.right))
-    for table in range(tile.left["table"][0].as_py()):
-        is_new = left[rows, table] != right[columns, table]
-        rows, columns = rows[is_new], columns[is_new]
-    return rows, columns
+    """The rows and columns of a tile's strong pairs."""
+    return np.nonzero(tile.correlation >= threshold)

@@ -130,6 +130,38 @@ def test_hashing_saves_most_comparisons_despite_late_listings_and_a_weekend_symb
     assert work.compared.sum() < 0.5 * symbols * (symbols - 1) / 2
 
 
+def sector_market(symbols: int, days: int = 120) -> pd.DataFrame:
+    """Made-up returns in sectors of three symbols, every fifth of which is listed late."""
+    random = np.random.default_rng(11)
+    sectors = np.repeat(random.normal(size=(days, symbols // 3)), 3, axis=1)
+    values = 0.8 * sectors + 0.6 * random.normal(size=sectors.shape)
+    values[:, ::5][np.arange(days)[:, None] < random.integers(10, 70, symbols // 5)] = np.nan
+    return pd.DataFrame(values / 50, columns=[f"S{number:04}" for number in range(symbols)])
+
+
+def test_the_hashed_search_ships_a_series_to_its_partners_and_not_to_every_bucket(spark):
+    def shipped(tile: correlation.Tile) -> pa.Table:
+        return pa.table({"company": pa.concat_arrays([tile.left["company"], tile.right["company"]]).unique()})
+
+    matrix = sector_market(300).assign(ALONE=np.random.default_rng(12).normal(0, 0.02, 120))
+    dealt = likely_pairs.likely_tiles(correlation.unit_series(as_returns(spark, matrix)), 0.6)
+    copies = table_of(correlation.map_tiles(dealt, shipped, "company string")).company.value_counts()
+    assert copies.max() <= 2 and "ALONE" not in copies and len(copies) > 250
+
+
+def test_pairs_are_found_when_a_window_has_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(likely_pairs, "_MAX_BUCKET_SYMBOLS", 16)
+    matrix, divided = sector_market(300), spark.newSession()
+    divided.conf.set(BLOCK_RETURNS.key, 120 * 12)
+    assert_rows(*(found_pairs(as_returns(session, matrix), matrix, 0.97) for session in (spark, divided)))
+
+
+def test_a_huge_jump_on_a_day_that_the_partner_lacks_does_not_hide_a_pair(spark):
+    matrix = sector_market(30)
+    matrix.iloc[100] = [1e6, np.nan, np.nan] * 10
+    found_pairs(as_returns(spark, matrix), matrix, 1)
+
+
 def test_the_exact_search_ships_a_series_once_per_block_and_not_once_per_tile(spark):
     values = np.random.default_rng(6).normal(0, 0.02, (50, 600))
     session = spark.newSession()
