@@ -1,4 +1,8 @@
-"""Pairs trading: find symbols whose price spread reverts, and trade that spread on later days."""
+"""Pairs trading: find symbols whose price spread reverts, and trade that spread on later days.
+
+Both sides of every join here grow with the market, and Spark underestimates them. So the joins ask for a merge, and
+no price history is broadcast.
+"""
 
 from __future__ import annotations
 
@@ -66,8 +70,8 @@ def _reverting_in_tile(tile: Tile) -> pa.Table:
 def reverting_pairs(closes: DataFrame) -> DataFrame:
     """The strongly correlated pairs whose log spread passes the Engle-Granger test, with the fit of that spread."""
     logs = series.gather(closes.withColumn("log_close", F.log("c")), "log_close")
-    dealt = likely_tiles(unit_series(prices.returns(closes)), STRONG)
-    dealt = dealt.join(logs.select("company", F.struct("days", "values").alias("log_closes")), "company")
+    logs = logs.select("company", F.struct("days", "values").alias("log_closes"))
+    dealt = likely_tiles(unit_series(prices.returns(closes)), STRONG).join(logs.hint("merge"), "company")
     measures = ", ".join(f"{name} double" for name in ("correlation", *_FIT))
     return map_tiles(dealt, _reverting_in_tile, f"company_a string, company_b string, {measures}")
 
@@ -84,8 +88,8 @@ def _spreads(pairs: DataFrame, days: DataFrame) -> DataFrame:
 
     spread = F.col("a") - F.col("hedge_ratio") * F.col("b")
     return (
-        pairs.join(side("a"), "company_a")
-        .join(side("b"), ["company_b", "utc_day"])
+        pairs.join(side("a").hint("merge"), "company_a")
+        .join(side("b").hint("merge"), ["company_b", "utc_day"])
         .withColumn("z", (spread - F.col("spread_mean")) / F.col("spread_deviation"))
         .withColumn("last_z", F.lag("z").over(_in_time()))
     )

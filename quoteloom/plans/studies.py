@@ -135,7 +135,8 @@ def archive_pairs_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     The two sources need not agree, so a symbol that both have is taken from the store alone.
     """
     data = Inputs(spark, data_dir)
-    further = prices.closes(data["imported_daily_prices"]).join(data.closes, "company", "left_anti")
+    stored = data.closes.select("company").distinct().hint("merge")
+    further = prices.closes(data["imported_daily_prices"]).join(stored, "company", "left_anti")
     return pairs.backtest(_split_adjusted(data.closes.unionByName(further)))
 
 

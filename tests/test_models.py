@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from quoteloom.operators.sentiment import daily_totals
 from quoteloom.plans import studies
 from quoteloom.plans.inputs import Inputs
 from tests import samples
-from tests.compare import assert_rows, rows_of, table_of
+from tests.compare import assert_rows, physical_plan, rows_of, table_of
 from tests.samples import midnight, october
 
 
@@ -238,6 +239,16 @@ def test_an_archived_listing_is_paired_with_the_stored_prices_of_its_twin(ask):
     assert_rows(found.select("company_a", "company_b", "trading_days"), [("A", "A.FUND", 50)])
 
 
+def test_pairs_trading_over_the_archive_broadcasts_nothing_that_is_kept_per_symbol(ask):
+    stored, archived = 50 * np.exp(np.cumsum(np.random.default_rng(10).normal(0, 0.02, (2, 60)), axis=1))
+    found = ask(
+        studies.archive_pairs_backtest,
+        raw_daily_prices=samples.price_rows({"A": stored.tolist()}),
+        imported_daily_prices=samples.price_rows({"B": archived.tolist()}),
+    )
+    assert not re.search(r"BroadcastHashJoin \[company", physical_plan(found))
+
+
 def test_every_strong_pair_is_tested_for_reversion(spark, sample_dir):
     closes = Inputs(spark, sample_dir.with_name("sf0.1")).closes
     days = history(closes).assign(move=lambda rows: rows.groupby("company").c.pct_change())
