@@ -20,6 +20,7 @@ from quoteloom.functions.numbers import or_zero
 from quoteloom.operators import prices, series
 from quoteloom.operators.correlation import Tile, map_tiles, unit_series
 from quoteloom.operators.likely_pairs import likely_tiles, strong_cells
+from quoteloom.runtime import materialize
 
 PAIR = ["company_a", "company_b"]
 
@@ -67,11 +68,15 @@ def _reverting_in_tile(tile: Tile) -> pa.Table:
     return pa.table({**dict(zip(pairs.column_names, pairs.columns)), **fit}).filter(reverts)
 
 
+def _log_closes(closes: DataFrame) -> DataFrame:
+    """Each ``company`` with its gathered ``log_closes``."""
+    logs = series.gather(closes.withColumn("log_close", F.log("c")), "log_close")
+    return logs.select("company", F.struct("days", "values").alias("log_closes"))
+
+
 def reverting_pairs(closes: DataFrame) -> DataFrame:
     """The strongly correlated pairs whose log spread passes the Engle-Granger test, with the fit of that spread."""
-    logs = series.gather(closes.withColumn("log_close", F.log("c")), "log_close")
-    logs = logs.select("company", F.struct("days", "values").alias("log_closes"))
-    dealt = likely_tiles(unit_series(prices.returns(closes)), STRONG).join(logs.hint("merge"), "company")
+    dealt = likely_tiles(unit_series(prices.returns(closes)), STRONG).join(_log_closes(closes).hint("merge"), "company")
     measures = ", ".join(f"{name} double" for name in ("correlation", *_FIT))
     return map_tiles(dealt, _reverting_in_tile, f"company_a string, company_b string, {measures}")
 
@@ -81,15 +86,22 @@ def _in_time() -> WindowSpec:
 
 
 def _spreads(pairs: DataFrame, days: DataFrame) -> DataFrame:
-    """Per pair and shared day: the log prices ``a`` and ``b``, and their spread ``z`` as the pair's fit scales it."""
-
-    def side(name: str) -> DataFrame:
-        return days.select(F.col("company").alias(f"company_{name}"), "utc_day", F.log("c").alias(name))
+    """Per pair and shared day: the log prices ``a`` and ``b``, and their spread ``z`` as the pair's fit scales it.
 
-    spread = F.col("a") - F.col("hedge_ratio") * F.col("b")
+    A pair is shuffled as one row, and unfolds into its days in the task that trades it.
+    """
+    pairs = materialize(pairs)
+    legs = pairs.select(F.explode(F.array(*PAIR)).alias("company"))
+    logs = materialize(_log_closes(days.join(legs.hint("merge"), "company", "left_semi")))
+    for leg in "ab":
+        pairs = pairs.join(logs.toDF(f"company_{leg}", leg).hint("merge"), f"company_{leg}")
+
+    day, spread = F.col("day"), F.col("a") - F.col("hedge_ratio") * F.col("b")
+    on_day = {leg: F.element_at(f"{leg}.values", F.array_position(f"{leg}.days", day).cast("int")) for leg in "ab"}
     return (
-        pairs.join(side("a").hint("merge"), "company_a")
-        .join(side("b").hint("merge"), ["company_b", "utc_day"])
+        pairs.withColumn("day", F.explode(F.array_intersect("a.days", "b.days")))
+        .where(day.isNotNull())
+        .withColumns({"utc_day": F.date_from_unix_date(day), **on_day})
         .withColumn("z", (spread - F.col("spread_mean")) / F.col("spread_deviation"))
         .withColumn("last_z", F.lag("z").over(_in_time()))
     )

@@ -249,6 +249,17 @@ def test_pairs_trading_over_the_archive_broadcasts_nothing_that_is_kept_per_symb
     assert not re.search(r"BroadcastHashJoin \[company", physical_plan(found))
 
 
+def test_the_days_of_traded_pairs_are_not_shuffled(ask):
+    random = np.random.default_rng(11)
+    base = 50 * np.exp(np.cumsum(random.normal(0, 0.02, 200)))
+    twins = {name: (base * random.uniform(0.99, 1.01, 200)).tolist() for name in "ABC"}
+    twins["B"][170], twins["C"][180:183] = 0.0, [0.0] * 3
+    found = ask(studies.pairs_trading_backtest, raw_daily_prices=samples.price_rows(twins))
+    after_the_last_join = physical_plan(found).partition("Join")[0]
+    assert "Window" in after_the_last_join and "Exchange" not in after_the_last_join
+    assert_rows(found.select(*pairs.PAIR, "trading_days"), [("A", "B", 49), ("A", "C", 47), ("B", "C", 46)])
+
+
 def test_every_strong_pair_is_tested_for_reversion(spark, sample_dir):
     closes = Inputs(spark, sample_dir.with_name("sf0.1")).closes
     days = history(closes).assign(move=lambda rows: rows.groupby("company").c.pct_change())
