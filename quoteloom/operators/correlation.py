@@ -11,9 +11,9 @@ every two blocks to meet; ``operators.likely_pairs`` gets by with far less, and
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from quoteloom.runtime import BLOCK_RETURNS, TILE_SYMBOLS, materialize
 
 # A variance below this share of the sum of squares has lost too many digits to trust.
 _CANCELLATION = 1e-5
+_STRIP_ROWS = 128
 
 
 def unit_series(returns: DataFrame) -> DataFrame:
@@ -92,21 +93,46 @@ def _careful_correlation(x: np.ndarray, y: np.ndarray, shared: np.ndarray) -> np
 
 
 def _correlate(left: pa.RecordBatch, right: pa.RecordBatch) -> Tile:
+    """The tile of two sides, filled a strip of rows at a time so that the sums behind it never have its full size."""
     calendar = np.union1d(*(pc.unique(side["days"].flatten()).to_numpy() for side in (left, right)))
-    (x, has_x), (y, has_y) = series.by_calendar(left, calendar), series.by_calendar(right, calendar)
-    in_x, in_y = has_x.astype(float), has_y.astype(float)
-    shared, sum_x, squares_x = in_x @ in_y.T, x @ in_y.T, (x * x) @ in_y.T
-    sum_y, squares_y = (sum_x.T, squares_x.T) if left is right else (in_x @ y.T, in_x @ (y * y).T)
-    counts = np.triu(shared >= MIN_RETURNS, 1) if left is right else shared >= MIN_RETURNS
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
-        correlation = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-        doubtful = counts & ((spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y))
-        for row in np.flatnonzero(doubtful.any(axis=1)):
-            others = doubtful[row]
-            correlation[row, others] = _careful_correlation(x[row], y[others], has_x[row] & has_y[others])
-    correlation = np.where(counts, correlation.clip(-1, 1), np.nan)
-    return Tile(left, right, correlation, shared)
+    (values, filled), (y, has_y) = series.by_calendar(left, calendar), series.by_calendar(right, calendar)
+    in_y, y_squared = has_y.astype(float), y * y
+    tile = Tile(left, right, np.empty((len(left), len(right))), np.empty((len(left), len(right)), np.int32))
+    for start in range(0, len(left), _STRIP_ROWS):
+        strip = slice(start, start + _STRIP_ROWS)
+        x, has_x, in_x = values[strip], filled[strip], filled[strip].astype(float)
+        shared, sum_x, squares_x = in_x @ in_y.T, x @ in_y.T, (x * x) @ in_y.T
+        sum_y, squares_y = in_x @ y.T, in_x @ y_squared.T
+        counts = np.triu(shared >= MIN_RETURNS, start + 1) if left is right else shared >= MIN_RETURNS
+        with np.errstate(divide="ignore", invalid="ignore"):
+            spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
+            correlation = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+            doubtful = counts & ((spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y))
+            for row in np.flatnonzero(doubtful.any(axis=1)):
+                others = doubtful[row]
+                correlation[row, others] = _careful_correlation(x[row], y[others], has_x[row] & has_y[others])
+        tile.correlation[strip], tile.shared_days[strip] = np.where(counts, correlation.clip(-1, 1), np.nan), shared
+    return tile
+
+
+def _side(batches: list[pa.RecordBatch], rows: np.ndarray) -> pa.RecordBatch:
+    """Some rows, numbered through all ``batches``, by name. Taking them from a table would copy all of it."""
+    spans = pairwise(np.cumsum([0, *map(len, batches)]))
+    parts = [batch.take(rows[(rows >= start) & (rows < end)] - start) for batch, (start, end) in zip(batches, spans)]
+    return pa.Table.from_batches(parts).sort_by("company").combine_chunks().to_batches()[0]
+
+
+def _tile_sides(batches: list[pa.RecordBatch], low: int, high: int, size: int) -> Iterator[tuple[pa.RecordBatch, ...]]:
+    """The two sides of each tile of two blocks. Only the sides in use are copied out of the ``batches``."""
+    places = pa.Table.from_batches(batches).select(["company", "block"])
+    by_name = pc.sort_indices(places["company"]).to_numpy().astype(np.int64)
+    left, right = (by_name[places["block"].to_numpy()[by_name] == block] for block in (low, high))
+    for first in range(0, len(left), size):
+        side = _side(batches, left[first : first + size])
+        if low == high:
+            yield side, side
+        for second in range(first + size if low == high else 0, len(right), size):
+            yield side, _side(batches, right[second : second + size])
 
 
 def meetings(dealt: DataFrame) -> GroupedData:
@@ -126,18 +152,12 @@ def map_tiles(dealt: DataFrame, keep: Callable[[Tile], pa.Table], schema: str) -
     """What ``keep`` returns for every tile of the :func:`meetings` of the dealt series."""
     tile_symbols = TILE_SYMBOLS.of(dealt.sparkSession)
 
-    def compare(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        _, low, high = key
-        members = members.sort_by("company")
-        left, right = (
-            members.filter(pc.equal(members["block"], block)).combine_chunks().to_batches(tile_symbols)
-            for block in (low, high)
-        )
-        sides = combinations_with_replacement(left, 2) if low == high else product(left, right)
-        kept = [keep(_correlate(a, b)) for a, b in sides if len(a) and len(b)]
-        return pa.concat_tables(kept).combine_chunks() if kept else pa.table({})
+    def compare(key: tuple[pa.Scalar, ...], members: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, low, high = (part.as_py() for part in key)
+        for left, right in _tile_sides(list(members), low, high, tile_symbols):
+            yield from keep(_correlate(left, right)).combine_chunks().to_batches()
 
-    return meetings(dealt).applyInArrow(lambda key, members: compare(key, members), schema)
+    return meetings(dealt).applyInArrow(compare, schema)
 
 
 def market_size(units: DataFrame) -> tuple[int, int]:

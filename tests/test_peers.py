@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quoteloom.analytics import factors, peers
 from quoteloom.operators import correlation, forest, likely_pairs
@@ -171,6 +173,33 @@ def test_the_exact_search_ships_a_series_once_per_block_and_not_once_per_tile(sp
     assert_rows(correlation.all_tiles(correlation.unit_series(returns)).select("partners").distinct(), [(30,)])
 
 
+def test_a_task_holds_no_second_copy_of_its_blocks(spark):
+    def held(tile: correlation.Tile) -> pa.Table:
+        return pa.table({"held": [pa.total_allocated_bytes()]})
+
+    session, matrix = spark.newSession(), sector_market(600)
+    session.conf.set(TILE_SYMBOLS.key, 40)
+    one_block = {"bucket": F.lit(0), "block": F.lit(0), "partners": F.lit(1)}
+    dealt = correlation.unit_series(as_returns(session, matrix)).withColumns(one_block)
+    block_bytes = 12 * matrix.count().sum()
+    assert table_of(correlation.map_tiles(dealt, held, "held long")).held.max() < 1.5 * block_bytes
+
+
+def test_a_full_tile_is_exact_and_needs_little_memory_beside_itself(spark):
+    matrix = sector_market(1020, days=110)
+    units = correlation.unit_series(as_returns(spark, matrix)).toArrow()
+    side = units.sort_by("company").combine_chunks().to_batches()[0]
+    tracemalloc.start()
+    try:
+        tile = correlation._correlate(side, side)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * tile.correlation.nbytes
+    expected = np.where(np.tri(1020, dtype=bool), np.nan, matrix.corr(min_periods=30))
+    np.testing.assert_allclose(tile.correlation, expected, rtol=0, atol=1e-12)
+
+
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_forest_and_groups_of_long_chains_and_ties(request, session):
     random = Random(5)
