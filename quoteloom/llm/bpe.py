bpe_round_trip: drop the repeated shuffles around shared chunks

Symptom: Tokenizing 0.51 GB of documents shuffled 1,309 MB, 2.57 times the input.
Evidence: Every text was shuffled twice (375 and 374 MB), and looking up the chunks' ids took 282 MB because every chunk was salted, crowded or not.
Fix: Fetch the shared chunks and hand out their ids in one plan: both joins read one shuffle of the texts, and the chunk counts already at hand limit salting to crowded chunks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 841 -> 802 s, shuffle 1.60 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.31 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5605 -> 5296 s, shuffle 16.01 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 20.90 -> 13.12 GB, longest task 44 -> 46 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 456 -> 428 s, shuffle 0.53 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.59 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 70 -> 69 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.blocks import RollingHash, Strings, bounds_of, map_blocks, owner_at, ranges
-from quoteloom.llm.cluster import salted_lookup, stash
+from quoteloom.llm.cluster import has_crowd, salted_lookup, stash
 from quoteloom.llm.corpus import KEY, KEY_FIELDS, bytes_of
 from quoteloom.llm.merges import ID_TYPE
 from quoteloom.llm.word_encoder import ENCODING_BLOCK_BYTES, WordEncoder
@@ -29,6 +29,8 @@ CHUNK_BYTES = 512
 _HASH_BYTES = 32
 _COMPRESSED_BLOCK_BYTES = ENCODING_BLOCK_BYTES // 2
 _ENCODED_FIELDS = "doc_id long, ids array<int>, n_chunks long, n_reused long"
+# Keys are never null. Saying so spares the inner join a filter of its own, so both joins can read the same shuffle.
+_TEXT_FIELDS = "doc_id long, key_id long not null, key_text long not null, text binary"
 
 
 def chunk_bounds(texts: Strings, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
@@ -140,22 +142,28 @@ def _encode_block(encoder: WordEncoder, block: pa.RecordBatch, chunk_bytes: int)
 def _with_shared_chunks(docs: DataFrame, encoder: WordEncoder, chunk_bytes: int) -> DataFrame:
     """``doc_id`` and the compressed ``text``, with the start and ids of its ``chunks`` that occur more than once.
 
-    Repeated rows share a key, so only one of them supplies chunks, and they all get the same set back.
+    The texts are shuffled once, for the join that fetches the shared chunks and for the one that hands out their ids.
+
+    Repeated rows share a key, so only one of them supplies chunks, and they all get the same set back. If an id is so
+    frequent that they could fill a task of the first join, they are folded ahead of it, in a shuffle of their own.
     """
+    is_crowded = has_crowd(bytes_of(docs), "doc_id")
     schema = f"{KEY_FIELDS}, start long, length long, digest binary"
     places = stash(map_blocks(bytes_of(docs), partial(_places, chunk_bytes=chunk_bytes), schema), "chunks")
-    texts = map_blocks(bytes_of(docs), _compress_texts, f"doc_id long, {KEY_FIELDS}, text binary")
+    texts = map_blocks(bytes_of(docs), _compress_texts, _TEXT_FIELDS)
 
     first_place = F.min(F.struct(*KEY, "start", "length")).alias("place")
-    shared = places.groupBy("digest").agg(first_place, F.count("*").alias("places")).where("places > 1")
-    wanted = F.collect_list(F.struct("start", "length", "digest")).alias("chunks")
-    sources = texts.dropDuplicates(KEY).join(shared.select("digest", "place.*").groupBy(*KEY).agg(wanted), KEY)
+    shared = stash(places.groupBy("digest").agg(first_place, F.count("*").alias("count")).where("count > 1"), "shared")
+    chunks = F.collect_list(F.struct("start", "length", "digest")).alias("chunks")
+    wanted = shared.select("digest", "place.*").groupBy(*KEY).agg(chunks)
+    sources = texts.dropDuplicates(KEY).join(wanted, KEY) if is_crowded else texts.join(wanted, KEY).dropDuplicates(KEY)
     schema = "digest binary, ids binary"
     encoded = map_blocks(sources, partial(_encode_shared, encoder), schema, _COMPRESSED_BLOCK_BYTES)
 
-    reused = salted_lookup(places, stash(encoded, "chunk-ids"), "digest", KEY).where("ids IS NOT NULL")
-    reused = reused.groupBy(*KEY).agg(F.collect_set(F.struct("start", "ids")).alias("chunks"))
-    return texts.join(stash(reused, "reused-ids"), KEY, "left").drop(*KEY)
+    reused = salted_lookup(places, encoded, "digest", KEY, counts=shared).where("ids IS NOT NULL")
+    # Grouped by KEY itself, the sets would be built in the last join's tasks, adding memory and barring a skew split.
+    reused = reused.groupBy(F.struct(*KEY).alias("key")).agg(F.collect_set(F.struct("start", "ids")).alias("chunks"))
+    return texts.join(reused.select("key.*", "chunks"), KEY, "left").drop(*KEY)
 
 
 def _encoded(docs: DataFrame, tokenizer_path: str, chunk_bytes: int, with_text: bool) -> DataFrame:

@@ -36,11 +36,16 @@ def group_count(total: int | None, size: int) -> int:
     return max(1, -(-(total or 0) // size))
 
 
-def dealt(groups: int, *keys: Column | str) -> Column:
+def dealt(groups: Column | int, *keys: Column | str) -> Column:
     """A number below ``groups`` that equal keys share."""
     return F.pmod(F.xxhash64(*keys), F.lit(groups))
 
 
+def has_crowd(rows: DataFrame, key: str) -> bool:
+    """Whether more than ``CROWD_ROWS`` rows have the same ``key``."""
+    return not rows.groupBy(key).count().where(F.col("count") > CROWD_ROWS.of(rows.sparkSession)).isEmpty()
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
     """Left-join a stashed ``table`` of narrow rows, one per ``key``, to ``rows`` in which a key may be very frequent.
 
@@ -51,8 +56,37 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: list[str]) ->
     return salted_lookup(rows, table, key, spread_by)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
-    """Left-join on ``key`` and a salt drawn from ``spread_by``. A table row is copied only to the salts in use."""
-    salted = rows.withColumn("salt", dealt(_SALTS, *spread_by))
-    copies = salted.select(key, "salt").distinct().join(table, key)
+def _with_salts(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """Add ``salts``: into how many parts of about ``CROWD_ROWS`` the row's key is divided.
+
+    Only the ``BROADCAST_ROWS`` most crowded keys are divided, which bounds the broadcast at any size. A key that
+    so many others outnumber has too small a share of the rows to hold up a task.
+    """
+    spark, key_hash = rows.sparkSession, F.xxhash64(key).alias("key_hash")
+    crowd = CROWD_ROWS.of(spark)
+    crowded = (
+        counts.where(F.col("count") > crowd)
+        .groupBy(key_hash)
+        .agg(F.least(F.ceil(F.max("count") / crowd), F.lit(_SALTS)).alias("salts"))
+        .orderBy(F.desc("salts"), "key_hash")
+        .limit(BROADCAST_ROWS.of(spark))
+    )
+    return rows.select("*", key_hash).join(F.broadcast(crowded), "key_hash", "left").drop("key_hash").fillna(1, "salts")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: list[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """Left-join on ``key`` and a salt drawn from ``spread_by``. A table row is copied only to the salts in use.
+
+    Finding those takes three shuffles, which a stashed table of ``counts``, the ``count`` of rows per key, saves.
+    With it only crowded keys are salted, and the table row of any other key is sent once.
+    """
+    if counts is None:
+        salted = rows.withColumn("salt", dealt(_SALTS, *spread_by))
+        copies = salted.select(key, "salt").distinct().join(table, key)
+    else:
+        own_salt, each_salt = dealt(F.col("salts"), *spread_by), F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+        salted = _with_salts(rows, counts, key).withColumn("salt", own_salt).drop("salts")
+        copies = _with_salts(table, counts, key).withColumn("salt", each_salt).drop("salts")
     return salted.join(copies, [key, "salt"], "left").drop("salt")

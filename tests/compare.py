@@ -66,6 +66,12 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run ``frame`` and give the plan that adaptive execution ended with."""
+    frame.collect()
+    return physical_plan(frame).partition("== Initial Plan ==")[0]
+
+
 def assert_scalable(frame: DataFrame) -> None:
     """No cross join and no row-by-row Python."""
     plan = physical_plan(frame)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -9,10 +10,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from quoteloom.llm import bpe, queries
+from quoteloom.llm import bpe, cluster, queries
 from quoteloom.llm.blocks import Strings
 from quoteloom.llm.word_encoder import WordEncoder, tokenizer_file
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, final_plan, rows_of
 from tests.llm.texts import documents, odd_rows, prose, sha256
 
 PIECES = [*"  \n\ta'\u0301\u00a0中😀Σ", "  ", "Bé", "'s", "12", "!?", "<|endoftext|>"]
@@ -96,3 +97,36 @@ def test_repeated_rows_get_each_shared_chunk_once(spark):
     encoded = bpe.encode(documents(spark, [(None, prose(1, 600))] * 50), tokenizer_file(queries.WORD_TOKENIZER))
     [(n_chunks, n_reused, rows)] = rows_of(encoded.groupBy("n_chunks", "n_reused").count())
     assert n_reused == n_chunks > 1 and rows == 50
+
+
+def test_texts_are_shuffled_once_for_both_joins(tight):
+    rows = [(doc_id, f"{prose(doc_id, 200)} {prose(0, 400)}") for doc_id in range(1, 5)]
+    plan = final_plan(bpe.encode(documents(tight, rows), tokenizer_file(queries.WORD_TOKENIZER)))
+    assert "ReusedExchange [doc_id" in plan
+
+
+def test_a_crowd_of_repeated_rows_is_split_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(cluster.CROWD_ROWS.key, 8)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1)
+    encoded = bpe.encode(documents(session, [(None, prose(1, 600))] * 50), tokenizer_file(queries.WORD_TOKENIZER))
+    assert "SortMergeJoin(skew=true) [key_id" in final_plan(encoded).partition("LeftOuter")[0]
+
+
+@pytest.mark.parametrize("repeats", [2, 30])
+def test_reuse_is_counted_over_crowded_chunks_and_odd_rows(tight, repeats):
+    def chunks_of(text):
+        texts = Strings.of(pa.array([text]))
+        return Strings(texts.data, bpe.chunk_bounds(texts)).to_list()
+
+    rows = odd_rows() + [(100 + n, f"{prose(100 + n, 50)} {prose(0, 400)}") for n in range(40)]
+    rows += [(None, prose(20, 300)), (None, None)] * repeats
+    chunks = [chunks_of(text) if text else [] for _, text in rows]
+    places = Counter(chunk for own in chunks for chunk in own)
+    wanted = [
+        (doc_id, ids, len(own), sum(places[chunk] > 1 for chunk in own))
+        for (doc_id, ids, _), own in zip(expected(queries.WORD_TOKENIZER, rows), chunks)
+    ]
+    assert_rows(bpe.encode(documents(tight, rows), tokenizer_file(queries.WORD_TOKENIZER)), wanted)
