sentiment_price_reaction: shuffle the bars once, by symbol and hour

Symptom: Measuring reactions on 0.06 GB of bars and sentiment shuffled 331 MB.
Evidence: The per-second bars were built twice (85 and 75 MB), then shuffled again for the running totals (123 MB) and the hourly closes (28 MB).
Fix: Shuffle the bars and the periods' ends once by symbol and hour, into as many tasks as the bar count needs (spark.quoteloom.taskBars), and take the seconds, totals and closes from that pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 709 -> 480 s, shuffle 3.56 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.55 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 713 -> 336 MB; at 6 GB of input CPU 2792 -> 1391 s, shuffle 22.92 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 3.28 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 632 -> 447 s, shuffle 3.17 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.55 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 747 -> 336 MB.

@@ -21,9 +21,9 @@ _FIVE_MINUTES = 5 * MINUTE
 _HALF_HOUR = 30 * MINUTE
 
 
-def per_second(bars: DataFrame) -> DataFrame:
-    """The last ``price`` and the total ``volume`` and ``turnover`` of each symbol and second."""
-    return bars.groupBy(*SECOND_KEY).agg(
+def per_second(bars: DataFrame, *within: str) -> DataFrame:
+    """The last ``price`` and the total ``volume`` and ``turnover`` of each symbol and second, ``within`` more keys."""
+    return bars.groupBy(*within, *SECOND_KEY).agg(
         F.max_by("price", "row_id").alias("price"),
         F.sum("volume").alias("volume"),
         F.sum(turnover()).alias("turnover"),

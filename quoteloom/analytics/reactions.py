@@ -5,7 +5,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.intraday import per_second
@@ -14,7 +16,7 @@ from quoteloom.functions.times import DAY, HOUR
 from quoteloom.operators import prices, sentiment
 from quoteloom.operators.ordered import preceding_value, with_preceding
 from quoteloom.operators.prices import by_day
-from quoteloom.runtime import materialize
+from quoteloom.runtime import TASK_BARS, materialize
 from quoteloom.schemas import SCORES, SECOND_KEY
 
 
@@ -76,50 +78,76 @@ def bars_with_sentiment(stored: DataFrame, sentiments: DataFrame, min_age: int =
     )
 
 
+def _ends_and_closes(ends: DataFrame, bars: DataFrame, tasks: int) -> DataFrame:
+    """What each end of a period finds in its clock hour, and each hour's last traded second, marked ``is_close``.
+
+    Both come from one shuffle of the bars by symbol and hour, which also spreads a busy symbol over the ``tasks``.
+    """
+    time, is_end = F.col("seconds_timestamp"), F.col("said_at").isNotNull()
+    is_start, hour = time == F.col("said_at") + HOUR, floor_div(time, HOUR)
+    rows = bars.unionByName(ends, allowMissingColumns=True).repartition(tasks, "company", hour).withColumn("hour", hour)
+    in_hour = Window.partitionBy("company", "hour")
+    before = in_hour.orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    after = in_hour.orderBy(time.desc())
+    tail = {
+        "last_price": F.first("price", ignorenulls=True).over(after),
+        "volume_after": F.sum("volume").over(after),
+        "ends_after": F.count("said_at").over(after),
+        "is_close": ~is_end & (time == F.max(F.when(~is_end, time)).over(after)),
+    }
+    head = {
+        "price_before": F.last("price", ignorenulls=True).over(before),
+        "volume_before": F.sum("volume").over(before),
+    }
+    return (
+        per_second(rows, "hour", "said_at", "net_mention")
+        .withColumns(tail)
+        .where("is_close OR ends_after > 0")
+        .withColumns(head)
+        .select(
+            "company",
+            "hour",
+            "is_close",
+            "price",
+            "said_at",
+            "net_mention",
+            F.when(is_start, F.col("price_before")).alias("price_before"),
+            F.when(is_start, F.col("last_price")).otherwise(F.col("price_before")).alias("last_price"),
+            F.when(is_start, F.col("volume_after")).otherwise(F.col("volume_before")).alias("volume"),
+        )
+        .where(F.col("is_close") | (is_end & F.coalesce("price_before", "last_price", "volume").isNotNull()))
+    )
+
+
 def price_reactions(sentiments: DataFrame, bars: DataFrame) -> DataFrame:
     """Price move and volume in the hour that starts when a sentiment row's own hour has ended.
 
     That period is the tail of one clock hour and the head of the next. Its two ends are sorted in among
     the traded seconds of those hours, where running totals give what lies after and before each.
     """
-    seconds = per_second(bars).select(*SECOND_KEY, "price", "volume")
-    time = F.col("seconds_timestamp")
-    ends = _before_some_bar(sentiments, bars, HOUR, 2 * HOUR).select(
+    spark, time, seen = bars.sparkSession, F.col("seconds_timestamp"), Observation()
+    ends = _before_some_bar(sentiments, bars.observe(seen, F.count("*").alias("bars")), HOUR, 2 * HOUR).select(
         "company",
         time.alias("said_at"),
         "net_mention",
         F.explode(F.array(time + HOUR, time + 2 * HOUR)).alias("seconds_timestamp"),
     )
-    hour = Window.partitionBy("company", floor_div(time, HOUR))
-    before = hour.orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
-    after = hour.orderBy(time.desc())
-    bar = F.when(F.col("price").isNotNull(), F.struct(time.alias("second"), "price"))
-    is_start = time == F.col("said_at") + HOUR
+    tasks = max(math.ceil(seen.get["bars"] / TASK_BARS.of(spark)), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    found = materialize(_ends_and_closes(ends, bars, tasks))
+    traded_hour = F.when(F.col("last_price").isNotNull(), F.col("hour"))
     periods = (
-        seconds.unionByName(ends, allowMissingColumns=True)
-        .select(
-            "company",
-            "said_at",
-            "net_mention",
-            F.when(is_start, F.max(bar).over(before)["price"]).alias("price_before"),
-            F.when(is_start, F.max(bar).over(after)).otherwise(F.max(bar).over(before)).alias("last_bar"),
-            F.when(is_start, F.sum("volume").over(after)).otherwise(F.sum("volume").over(before)).alias("volume"),
-        )
-        .where(F.col("said_at").isNotNull())
+        found.where("NOT is_close")
         .groupBy("company", "said_at", "net_mention")
         .agg(
             F.max("price_before").alias("price_before"),
-            floor_div(F.min("last_bar.second"), HOUR).alias("hour"),
-            F.max_by("last_bar.price", "last_bar.second").alias("end_price"),
+            F.min(traded_hour).alias("hour"),
+            F.max_by("last_price", traded_hour).alias("end_price"),
             F.sum("volume").alias("volume"),
         )
     )
     # If the start's own hour has no earlier bar, the price is the one with which the first traded hour opened.
-    opening = (
-        seconds.groupBy("company", floor_div(time, HOUR).alias("hour"))
-        .agg(F.max_by("price", time).alias("close"))
-        .select("company", "hour", F.lag("close").over(Window.partitionBy("company").orderBy("hour")).alias("open"))
-    )
+    previous_close = F.lag("price").over(Window.partitionBy("company").orderBy("hour"))
+    opening = found.where("is_close").select("company", "hour", previous_close.alias("open"))
     start_price = F.coalesce("price_before", "open")
     return periods.join(opening, ["company", "hour"]).select(
         "company",

@@ -30,6 +30,7 @@ class Limit:
 
 
 BLOCK_ROWS = Limit("spark.quoteloom.blockRows", 250_000)
+TASK_BARS = Limit("spark.quoteloom.taskBars", 150_000)
 BROADCAST_BYTES = Limit("spark.quoteloom.broadcastBytes", 64 * 1024 * 1024)
 BLOCK_RETURNS = Limit("spark.quoteloom.blockReturns", 4_000_000)
 TILE_SYMBOLS = Limit("spark.quoteloom.tileSymbols", 1024)

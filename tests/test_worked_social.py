@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import random
+import re
+
+from quoteloom.analytics import reactions
 from quoteloom.functions.times import HOUR
+from quoteloom.operators.sentiment import counted_rows
 from quoteloom.plans import social
-from tests.compare import assert_rows
-from tests.samples import bar_rows, midnight, mood_rows, october, price_rows, record, response, sentiment
+from quoteloom.runtime import materialize
+from tests.compare import assert_matches_sql, assert_rows, physical_plan
+from tests.samples import bar_rows, midnight, mood_rows, october, price_rows, record, response, sentiment, write_tables
 
 DAY = midnight(20)
 
@@ -99,6 +105,52 @@ def test_a_reaction_includes_its_first_second_but_not_its_last(ask):
     )
 
 
+def test_reactions_shuffle_the_bars_once_into_tasks_that_follow_their_number(spark, tmp_path, monkeypatch):
+    kept, session = [], spark.newSession()
+    session.conf.set("spark.quoteloom.taskBars", 100)
+    monkeypatch.setattr(reactions, "materialize", lambda rows: kept.append(rows) or materialize(rows))
+    bars = bar_rows(*(("A", DAY + second, 2, 1) for second in range(0, 3 * HOUR, 10)))
+    moods = mood_rows(("A", DAY, 9, 5, 0), ("A", DAY + 600, 9, 1, 3))
+    found = social.sentiment_price_reaction(session, write_tables(tmp_path, stored_bars=bars, stored_sentiments=moods))
+    assert "FileScan" not in physical_plan(found)
+    [summary] = kept
+    [shuffle] = re.findall("Exchange .*", physical_plan(summary).partition("FileScan")[0])
+    assert ", 11), REPARTITION_BY_NUM" in shuffle and summary.count() == 6
+
+
+def test_reactions_to_a_store_without_files(warehouse):
+    assert_rows(reactions.price_reactions(counted_rows(warehouse.sentiments.read()), warehouse.bars.read()), [])
+
+
+def test_overlapping_reactions_may_begin_at_any_second(ask, tmp_path):
+    chance = random.Random(0)
+
+    def somewhere():
+        return chance.choice("AAAB"), chance.randrange(-4 * HOUR, 4 * HOUR, 300) + chance.choice([-1, 0, 0, 1])
+
+    bars = bar_rows(*((*somewhere(), chance.randrange(50), chance.random()) for _ in range(200)))
+    moods = mood_rows(*((*somewhere(), 9, chance.randrange(9), 0) for _ in range(60)))
+    found = ask(social.sentiment_price_reaction, stored_bars=bars, stored_sentiments=moods)
+    assert_matches_sql(found, social.SENTIMENT_PRICE_REACTION_SQL, tmp_path)
+
+
+def test_reactions_count_repeated_bars_and_pass_over_null_keys(ask):
+    bars = [
+        (0, "A", DAY - 9 * HOUR, 4.0, 1.0, 0),
+        *[(1, "A", DAY + HOUR + 70, 2.0, 3.0, 0)] * 2,
+        (None, "A", DAY + HOUR + 80, 9.0, 1.0, 0),
+        (2, "A", DAY + HOUR + 90, None, 50.0, 0),
+        (3, "B", None, 9.0, 50.0, 0),
+        (4, None, DAY + HOUR + 70, 9.0, 50.0, 0),
+        (5, "B", DAY + HOUR, 5.0, None, 0),
+    ]
+    moods = mood_rows(("A", DAY + 60, 9, 1, 0), ("A", None, 9, 1, 0), (None, DAY + 60, 9, 1, 0), ("B", DAY, 9, 0, 2))
+    assert_rows(
+        ask(social.sentiment_price_reaction, stored_bars=bars, stored_sentiments=moods * 2),
+        [("A", DAY + 60, 1, 4.0, 2.0, 0.5, 7.0), ("B", DAY, -2, None, 5.0, None, None)],
+    )
+
+
 def test_a_lag_needs_ten_pairs(ask):
     prices = price_rows({"A": [1.0, 2.0] * 6, "FLAT": [1.0] * 11})
     moods = mood_rows(*((name, midnight(day), 2, day % 2, 0) for name in ("A", "FLAT") for day in range(1, 11)))
