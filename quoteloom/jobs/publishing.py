@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quoteloom.operators.prices import current_candles, daily_changes
+from quoteloom.operators.prices import current_candles, daily_changes, is_complete
 from quoteloom.runtime import concurrently
 from quoteloom.sources import exports
 from quoteloom.sources.files import Folder
@@ -27,15 +27,20 @@ FIELD_NAMES = {
 }
 
 
+def _as_documents(rows: DataFrame) -> DataFrame:
+    return rows.drop("row_id").withColumnsRenamed(FIELD_NAMES)
+
+
 class Collections:
     """The raw prices, processed prices, sentiment and bars, each as a folder of documents below ``path``."""
 
     def __init__(self, raw: DataFrame, sentiments: DataFrame, bars: DataFrame, path: str):
         self._spark = raw.sparkSession
         self._folder = Folder(self._spark, path)
+        self._raw = raw
         processed = daily_changes(current_candles(raw))
         tables = {"raw_prices": raw, "processed_prices": processed, "sentiments": sentiments, "bars": bars}
-        self._documents = {name: rows.drop("row_id").withColumnsRenamed(FIELD_NAMES) for name, rows in tables.items()}
+        self._documents = {name: _as_documents(rows) for name, rows in tables.items()}
 
     def publish(self) -> dict[str, int]:
         """Write every collection and return its number of documents. An empty one gets no folder.
@@ -44,11 +49,28 @@ class Collections:
         """
         if taken := [name for name in self._documents if self._folder.has(name)]:
             raise FileExistsError(f"{self._folder.path} already holds {', '.join(taken)}")
-        writes = [partial(exports.append_documents, rows, self._path(name)) for name, rows in self._documents.items()]
-        written = dict(zip(self._documents, concurrently(self._spark, *writes)))
+        writes = self._write_prices, partial(self._write, "sentiments"), partial(self._write, "bars")
+        prices, sentiments, bars = concurrently(self._spark, *writes)
+        written = dict(zip(self._documents, (*prices, sentiments, bars)))
         log.info("Documents published: %s", written)
         return written
 
+    def _write(self, name: str, has_rows: bool = False) -> int:
+        return exports.append_documents(self._documents[name], self._path(name), has_rows=has_rows)
+
+    def _write_prices(self) -> tuple[int, int]:
+        """Write and count the raw prices, then the processed ones.
+
+        The newest raw row is a current candle. If the first write finds it complete, there are processed prices,
+        and the current candles need not be computed an extra time to see that.
+        """
+        if exports.is_empty(self._raw):
+            return 0, 0
+        newest = Observation()
+        raw = self._raw.observe(newest, F.max_by(is_complete(), "row_id").alias("is_complete"))
+        raw_count = exports.append_documents(_as_documents(raw), self._path("raw_prices"), has_rows=True)
+        return raw_count, self._write("processed_prices", has_rows=bool(newest.get["is_complete"]))
+
     def read(self, name: str) -> DataFrame:
         schema = self._documents[name].schema
         if not self._folder.has(name):

@@ -13,14 +13,19 @@ from quoteloom.sources.landed import read_files
 log = logging.getLogger(__name__)
 
 
-def append_rows(rows: DataFrame, data_source: str, **options: str) -> int:
+def is_empty(rows: DataFrame) -> bool:
+    """Stops at the first split that has a row, where ``DataFrame.isEmpty`` starts a task on every split."""
+    return not rows.select().take(1)
+
+
+def append_rows(rows: DataFrame, data_source: str, *, has_rows: bool = False, **options: str) -> int:
     """Append ``rows`` through a file format or connector and return their number.
 
     ``options`` go to the writer as they are, such as ``path`` or a connector's update mode. An empty batch
-    does not touch the target.
+    does not touch the target. Looking for a row computes part of ``rows`` twice, so pass ``has_rows`` if one is known.
     """
     count = 0
-    if not rows.isEmpty():
+    if has_rows or not is_empty(rows):
         written = Observation()
         observed = rows.observe(written, F.count("*").alias("rows"))
         observed.write.format(data_source).options(**options).mode("append").save()
@@ -29,9 +34,9 @@ def append_rows(rows: DataFrame, data_source: str, **options: str) -> int:
     return count
 
 
-def append_documents(rows: DataFrame, path: str) -> int:
+def append_documents(rows: DataFrame, path: str, *, has_rows: bool = False) -> int:
     """Add one JSON document per row to a folder. A null is written as null, so every document has every key."""
-    return append_rows(rows, "json", path=path, ignoreNullFields="false")
+    return append_rows(rows, "json", has_rows=has_rows, path=path, ignoreNullFields="false")
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
